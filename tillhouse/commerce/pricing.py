@@ -7,7 +7,7 @@ from tillhouse.commerce import rules
 from tillhouse.commerce.calendar import promotion_name, promotion_points
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import divide_rounded, from_cents, to_cents, widen
+from tillhouse.functions.money import divide_rounded, from_cents, to_cents
 from tillhouse.models.sales import latest_lines, latest_orders
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.numbering import number_rows
@@ -17,7 +17,7 @@ HEADER_TOLERANCE_CENTS = 1
 
 def _percent_of_gross(price: ColumnOrName, percent: ColumnOrName) -> Column:
     """A percentage of price times quantity, unrounded, in hundredths of a cent."""
-    return widen(to_cents(price)) * F.col("quantity") * as_column(percent)
+    return to_cents(price) * F.col("quantity") * as_column(percent)
 
 
 def _rounded_cents(hundredths: Column) -> Column:
@@ -103,7 +103,7 @@ def convert_to_usd(orders: DataFrame, quotes: DataFrame) -> DataFrame:
             "rate_source": F.coalesce(*(F.when(rate.isNotNull(), name) for name, rate in candidates.items())),
         }
     )
-    converted = divide_rounded(widen(to_cents("total_amount_local")), F.col("rate").cast("decimal(38,20)"))
+    converted = divide_rounded(to_cents("total_amount_local"), F.col("rate").cast("decimal(38,20)"))
     return rated.select(
         "order_id",
         "currency",

@@ -26,11 +26,6 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def widen(integer: ColumnOrName) -> Column:
-    """An integer as a decimal, so that products of it cannot overflow 64 bits."""
-    return as_column(integer).cast("decimal(19,0)")
-
-
 def divide_rounded(numerator: Column, denominator: Column | int) -> Column:
     """The exact quotient of integers or decimals, rounded to an integer, halves away from zero.
 
@@ -42,6 +37,14 @@ def divide_rounded(numerator: Column, denominator: Column | int) -> Column:
 
 
 def allocate_cents(total: Column, part: Column, whole: Column) -> Column:
-    """The share ``part / whole`` of ``total``, all in cents; 0 when there is no whole to share."""
-    share = divide_rounded(widen(total) * widen(part), whole)
-    return F.when(whole != 0, share).otherwise(0)
+    """The share ``part / whole`` of ``total``, all in cents; 0 when there is no whole to share.
+
+    Decimals are many times slower than 64-bit integers, so only products that could overflow
+    those, of amounts above twenty million, are computed in them.
+    """
+    fits = F.greatest(F.abs(total), F.abs(part)) < 2**31
+    return (
+        F.when(whole.isNull() | (whole == 0), 0)
+        .when(fits, divide_rounded(total * part, whole))
+        .otherwise(divide_rounded(total.cast("decimal(19,0)") * part, whole))
+    )

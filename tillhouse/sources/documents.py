@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.entities import Entity
-from tillhouse.sources.json_forms import elements_sql, is_object_sql, with_json
+from tillhouse.sources.json_forms import json_sql, with_json
 from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable, distinct_values
@@ -30,13 +30,14 @@ def split_documents(documents: DataFrame, entity: Entity) -> DataFrame:
     The text comes from ``from_json`` because a VARIANT would write 2.0 back as 2, which the
     loader must be able to tell apart. The VARIANT says which elements really are objects.
     """
+    objects = "array<struct<_: variant>>"
     if entity.full_extract:
-        values = f"try_variant_get(json, '$.{entity.name}', 'variant')"
+        values = json_sql(objects, f".{entity.name}")
         texts = f"from_json(body, '{entity.name} array<string>').{entity.name}"
     else:
-        values, texts = "json", "from_json(body, 'array<string>')"
-    keep_objects = f"(value, text) -> if({is_object_sql('value')}, text, NULL)"
-    records = f"array_compact(zip_with({elements_sql(values)}, {texts}, {keep_objects}))"
+        values, texts = json_sql(objects), "from_json(body, 'array<string>')"
+    kept = f"zip_with({values}, {texts}, (value, text) -> if(value IS NULL, NULL, text))"
+    records = f"filter({kept}, text -> text IS NOT NULL)"
     return with_json(documents, "body").withColumn("records", F.expr(records)).drop("json")
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.entities import Entity
-from tillhouse.sources.json_forms import elements_sql, is_object_sql, scalar_sql, with_json
+from tillhouse.sources.json_forms import (
+    IS_BLANK,
+    is_array_sql,
+    is_object_sql,
+    json_sql,
+    scalar_sql,
+    with_json,
+)
 from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable
@@ -23,23 +30,36 @@ MAX_COLUMNS = 10_000
 
 def with_members(lines: DataFrame) -> DataFrame:
     """Add ``members``, the top-level fields of each ``line``; null unless it is one JSON object."""
-    members = F.expr("try_cast(json AS map<string, variant>)")
+    members = F.expr(json_sql("map<string, variant>"))
     return with_json(lines, "line").withColumn("members", members).drop("json")
 
 
+def _form_sql(value: str) -> str:
+    """SQL for the index in TYPES of the first type whose form a VARIANT has; null for JSON null."""
+    index = {name: position for position, name in enumerate(TYPES)}
+    return f"""CASE
+        WHEN is_variant_null({value}) THEN NULL
+        WHEN {is_object_sql(value)} THEN {index["struct"]}
+        WHEN {is_array_sql(value)} THEN {index["array"]}
+        WHEN schema_of_variant({value}) = 'STRING' THEN CASE
+            WHEN NOT startswith(substr(CAST({value} AS string), 5), '-') THEN {index["string"]}
+            WHEN {scalar_sql(value, "timestamp")} IS NOT NULL THEN {index["timestamp"]}
+            WHEN {scalar_sql(value, "date")} IS NOT NULL THEN {index["date"]}
+            ELSE {index["string"]} END
+        WHEN schema_of_variant({value}) = 'BIGINT' THEN {index["bigint"]}
+        WHEN schema_of_variant({value}) = 'BOOLEAN' THEN {index["boolean"]}
+        ELSE {index["double"]}
+    END"""
+
+
 def infer_fields(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """``field``, ``inferred_type`` and ``value_count`` for the ``members`` of each group.
 
     All records are examined, not a sample, so one stray value widens a field: bigint to double,
     anything else to string. A field that is always null is a string.
     """
-    tests = [f"{scalar_sql('value', name)} IS NOT NULL" for name in SCALAR_TYPES]
-    tests += [is_object_sql("value"), f"{elements_sql('value')} IS NOT NULL", "true"]
-    branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
-    form = F.expr(f"CASE WHEN is_variant_null(value) THEN NULL {branches} END")
-
     values = records.select(*per, F.explode_outer("members").alias("field", "value"))
-    forms = values.where("field IS NOT NULL").select(*per, "field", form.alias("form"))
+    forms = values.where("field IS NOT NULL").select(*per, "field", F.expr(_form_sql("value")).alias("form"))
     seen = forms.groupBy(*per, "field").agg(
         F.min("form").alias("least"),
         F.max("form").alias("greatest"),
@@ -115,7 +135,7 @@ def load_autodetected(
         return
     stored = detected_columns(table)
     with cached(with_members(zone.read(entity, pending))) as lines:
-        rejected = lines.where(r"members IS NULL AND NOT line RLIKE r'^[ \t]*\z'")
+        rejected = lines.where(f"members IS NULL AND NOT {IS_BLANK}")
         unseen = ~F.col("file").isin(sorted(set(pending) & set(quarantine.state.get("files", ()))))
         quarantine.append(rejected.where(unseen).select("line_id", "dt", "line"), files=landed)
 

@@ -29,6 +29,7 @@ _TIMESTAMP = r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d
 _DATE = r"^((?!0000)\d{4}-\d\d?-\d\d?)\z"
 
 BLANK = "blank"
+IS_BLANK = r"line RLIKE r'^[ \t]*\z'"
 
 
 def scalar_sql(value: str, type_name: str) -> str:
@@ -50,73 +51,76 @@ def is_object_sql(value: str) -> str:
     return f"(try_cast({value} AS struct<_: variant>) IS NOT NULL)"
 
 
-def elements_sql(value: str) -> str:
-    """SQL for the elements of a VARIANT; null unless it is an array."""
-    return f"try_cast({value} AS array<variant>)"
+def is_array_sql(value: str) -> str:
+    return f"(try_cast({value} AS array<struct<_: variant>>) IS NOT NULL)"
 
 
-def _member(value: str, key: str) -> str:
-    return f"try_variant_get({value}, '$.{key}', 'variant')"
+def with_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``json``, to be read with ``json_sql``: null unless ``text`` is exactly one JSON value.
+
+    The parser stops after one value, so the text is wrapped in an array together with its own
+    hash. That hash is the second element only if nothing else stands before it.
+    """
+    wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    whole = F.expr(f"if(try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text}), _wrapped, NULL)")
+    return rows.withColumn("_wrapped", wrapped).withColumn("json", whole).drop("_wrapped")
 
 
-def _is_missing(value: str) -> str:
-    return f"CAST({value} AS string) IS NULL"
+def json_sql(type_name: str, path: str = "") -> str:
+    """SQL for the part of ``json`` at a path such as '.users', or null if it has another shape."""
+    return f"try_variant_get(json, '$[0]{path}', '{type_name}')"
 
 
-def _typed(value: str, kind: DataType, depth: int = 0) -> str:
-    """SQL for a VARIANT as any declared type, with null wherever a part has the wrong form."""
+def _outline(kind: DataType) -> str:
+    """The declared type under its JSON keys, with every scalar left as a VARIANT."""
     if isinstance(kind, StructType):
-        members = ", ".join(
-            f"'{field.name}', {_typed(_member(value, json_key(field)), field.dataType, depth)}"
-            for field in kind
-        )
-        return f"CASE WHEN {is_object_sql(value)} THEN named_struct({members}) END"
+        return f"struct<{', '.join(f'{json_key(f)}: {_outline(f.dataType)}' for f in kind)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_outline(kind.elementType)}>"
+    return "variant"
+
+
+def _typed(outline: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for a part of the outline as its declared type, with null for scalars in a wrong form."""
+    if isinstance(kind, StructType):
+        members = (f"'{f.name}', {_typed(f'{outline}.{json_key(f)}', f.dataType, depth)}" for f in kind)
+        return f"CASE WHEN {outline} IS NOT NULL THEN named_struct({', '.join(members)}) END"
     if isinstance(kind, ArrayType):
         element = f"element{depth}"
-        converted = _typed(element, kind.elementType, depth + 1)
-        return f"transform({elements_sql(value)}, {element} -> {converted})"
-    return scalar_sql(value, kind.simpleString())
+        return f"transform({outline}, {element} -> {_typed(element, kind.elementType, depth + 1)})"
+    return scalar_sql(outline, kind.simpleString())
+
 
+def _is_missing(path: str) -> str:
+    return f"try_variant_get(json, '$[0]{path}', 'string') IS NULL"
 
-def _members_survived(value: str, prefix: str, kind: StructType, depth: int = 0) -> str:
+
+def _members_survived(prefix: str, path: str, kind: StructType, depth: int = 0) -> str:
     return " AND ".join(
-        _survived(_member(value, json_key(field)), f"{prefix}{field.name}", field.dataType, depth)
-        for field in kind
+        _survived(f"{prefix}{f.name}", f"{path}.{json_key(f)}", f.dataType, depth) for f in kind
     )
 
 
-def _survived(value: str, typed: str, kind: DataType, depth: int) -> str:
-    """SQL that is true if typing lost nothing: every null in ``typed`` was absent or null in JSON."""
+def _survived(typed: str, path: str, kind: DataType, depth: int) -> str:
+    """SQL that is true if typing lost nothing: every null in ``typed`` is absent or null in JSON."""
     parts = "true"
     if isinstance(kind, StructType):
-        parts = _members_survived(value, f"{typed}.", kind, depth)
+        parts = _members_survived(f"{typed}.", path, kind, depth)
     elif isinstance(kind, ArrayType):
-        raw, converted = f"raw{depth}", f"typed{depth}"
-        each = _survived(raw, converted, kind.elementType, depth + 1)
-        checks = f"zip_with({elements_sql(value)}, {typed}, ({raw}, {converted}) -> {each})"
-        parts = f"NOT array_contains({checks}, false)"
-    return f"if({typed} IS NULL, {_is_missing(value)}, {parts})"
+        element, index = f"element{depth}", f"index{depth}"
+        each = _survived(element, f"{path}[' || {index} || ']", kind.elementType, depth + 1)
+        parts = f"NOT array_contains(transform({typed}, ({element}, {index}) -> {each}), false)"
+    return f"if({typed} IS NULL, {_is_missing(path)}, {parts})"
 
 
-def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Add the VARIANT column ``json``: null unless the ``text`` column is exactly one JSON value.
+def with_declared_fields(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Add a column per declared field of ``line``, null where it is absent or mistyped.
 
-    The parser stops after one value, so the text is wrapped in an array together with its own
-    hash. That hash is the second element only if nothing else stands before it.
+    ``json`` and ``outline`` are added too; the outline is null unless the line is an object.
     """
-    wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    whole = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text})"
-    value = F.expr(f"CASE WHEN {whole} THEN variant_get(_wrapped, '$[0]', 'variant') END")
-    return rows.withColumn("_wrapped", wrapped).withColumn("json", value).drop("_wrapped")
-
-
-def with_declared_fields(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add ``json`` and a column per declared field of ``line``, null where absent or mistyped."""
-    fields = (
-        f"{_typed(_member('json', json_key(field)), field.dataType)} AS {field.name}"
-        for field in entity.declared
-    )
-    return with_json(lines, "line").selectExpr("*", *fields)
+    outlined = with_json(lines, "line").withColumn("outline", F.expr(json_sql(_outline(entity.declared))))
+    fields = (f"{_typed(f'outline.{json_key(f)}', f.dataType)} AS {f.name}" for f in entity.declared)
+    return outlined.selectExpr("*", *fields)
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -125,18 +129,18 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     The reason is the first that applies of 'blank', 'malformed', 'not_object', 'missing_key'
     (the key or ingestion_ts) and 'bad_type'. Undeclared fields never fail a line.
     """
-    required = (entity.key, "ingestion_ts")
-    reason = rf"""CASE
-        WHEN line RLIKE r'^[ \t]*\z' THEN '{BLANK}'
+    missing = (f"{key} IS NULL AND {_is_missing(f'.{key}')}" for key in (entity.key, "ingestion_ts"))
+    reason = f"""CASE
+        WHEN {IS_BLANK} THEN '{BLANK}'
         WHEN json IS NULL THEN 'malformed'
-        WHEN NOT {is_object_sql("json")} THEN 'not_object'
-        WHEN {" OR ".join(_is_missing(_member("json", key)) for key in required)} THEN 'missing_key'
-        WHEN NOT ({_members_survived("json", "", entity.declared)}) THEN 'bad_type'
+        WHEN outline IS NULL THEN 'not_object'
+        WHEN {" OR ".join(missing)} THEN 'missing_key'
+        WHEN NOT ({_members_survived("", "", entity.declared)}) THEN 'bad_type'
     END"""
     # A filter on a plain column would be pushed down and parse the line again for every field.
     # Filters stop at a generator.
-    judged = F.explode(F.array(F.expr(reason)))
-    return with_declared_fields(lines, entity).withColumn("reason", judged).drop("json")
+    judged = with_declared_fields(lines, entity).withColumn("reason", F.explode(F.array(F.expr(reason))))
+    return judged.drop("json", "outline")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
