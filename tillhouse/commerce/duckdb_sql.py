@@ -24,7 +24,8 @@ FROM {LINES}"""
 CONVERTED_ORDERS = f"""
 WITH quoted AS (
     SELECT o.*, (SELECT arg_max(q.rate, q.fetched_at) FROM fx_rates q
-                 WHERE q.currency = o.currency AND q.rate > 0 AND {day("q.fetched_at")} = {day("o.order_date")}) AS quote
+                 WHERE q.currency = o.currency AND q.rate > 0
+                   AND {day("q.fetched_at")} = {day("o.order_date")}) AS quote
     FROM {ORDERS} o),
 rated AS (
     SELECT *,
@@ -62,14 +63,16 @@ VOLUME_AGAINST_CALENDAR = f"""
 WITH actual AS (
     SELECT {day("order_date")} AS sale_date, count(*) AS orders FROM {ORDERS} WHERE order_date IS NOT NULL GROUP BY 1),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS sale_date FROM actual),
+    SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS sale_date
+    FROM actual),
 compared AS (
     SELECT sale_date,
            CAST(floor(200 * if(isodow(sale_date) >= 6, 1.3, 1) * if(day(sale_date) >= 25, 1.2, 1)
                       * if(strftime(sale_date, '%m-%d') = '11-25', 3, 1)) AS BIGINT) AS expected_orders,
            coalesce(orders, 0) AS actual_orders
     FROM calendar LEFT JOIN actual USING (sale_date))
-SELECT *, (actual_orders / sum(actual_orders) OVER ()) / (expected_orders / sum(expected_orders) OVER ()) AS volume_index
+SELECT *,
+       (actual_orders / sum(actual_orders) OVER ()) / (expected_orders / sum(expected_orders) OVER ()) AS volume_index
 FROM compared"""
 
 _SEGMENT = f"""CASE WHEN {draw("segment", "user_id")} < 0.2 THEN 'high'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.commerce import behaviour, pricing
 from tillhouse.commerce.calendar import volume_against_calendar
-from tillhouse.models.dimensions import catalog
+from tillhouse.models.dimensions import current_products
 from tillhouse.models.staging import STG_USERS
 from tillhouse.sources.exports import Exports
 
@@ -12,7 +12,7 @@ from tillhouse.sources.exports import Exports
 def reprice_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every line at today's catalog price, and compare with what was booked."""
     bronze = Exports(spark, data_dir)
-    return pricing.reprice(bronze.order_items, catalog(bronze, "price"))
+    return pricing.reprice(bronze.order_items, current_products(bronze, "price"))
 
 
 def promotion_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def order_header_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_tier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the catalog by price, and give the dearest fifth most of the merchandising weight."""
-    return pricing.price_tiers(catalog(Exports(spark, data_dir), "price"))
+    return pricing.price_tiers(current_products(Exports(spark, data_dir), "price"))
 
 
 def expected_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def segment_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its rule-based return rate and the USD expected to come back."""
     bronze = Exports(spark, data_dir)
-    return behaviour.expected_returns(bronze.orders, bronze.order_items, catalog(bronze, "category"))
+    return behaviour.expected_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"))

@@ -18,3 +18,9 @@ def or_unknown(label: ColumnOrName) -> Column:
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z only; full Unicode folding would merge letters such as the Kelvin sign."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def sql_literal(text: str) -> str:
+    """The text as a quoted Spark SQL string."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

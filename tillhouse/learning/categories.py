@@ -34,7 +34,9 @@ def impute_categories(products: DataFrame, held_out: Column) -> DataFrame:
     """
     current = latest_rows(products, "id", ["category", "title", "description", "brand", "price"])
     label = F.nullif(ascii_lower("category"), F.lit(UNKNOWN.lower()))
-    described = current.select(F.col("id").alias("product_id"), label.alias("known_category"), _tokens().alias("tokens"))
+    described = current.select(
+        F.col("id").alias("product_id"), label.alias("known_category"), _tokens().alias("tokens")
+    )
     described = materialize(described.withColumn("trains", F.col("known_category").isNotNull() & ~held_out))
     training, wanted = described.where("trains"), described.where("NOT trains")
 

@@ -11,7 +11,7 @@ from tillhouse.learning.demand import forecast_demand
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.returns import predict_returns
 from tillhouse.learning.segments import behaviour_clusters
-from tillhouse.models.dimensions import catalog
+from tillhouse.models.dimensions import current_products
 from tillhouse.models.sales import latest_lines, units_sold, with_category
 from tillhouse.operators.joins import spread_join
 from tillhouse.reports.customers import attributable_orders
@@ -27,24 +27,24 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return behaviour_clusters(Exports(spark, data_dir).orders)
 
 
-def return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the orders of 2025 how likely each later order is to be returned."""
+def return_prediction(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """Learn from earlier orders how likely each later order is to be returned."""
     bronze = Exports(spark, data_dir)
-    return predict_returns(bronze.orders, bronze.order_items, catalog(bronze, "category"), TRAIN_BEFORE)
+    return predict_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"), train_before)
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
     """Forecast four weeks of daily units per category, and compare with what sold."""
     bronze = Exports(spark, data_dir)
-    return forecast_demand(with_category(units_sold(bronze), bronze), FORECAST_FROM)
+    return forecast_demand(with_category(units_sold(bronze), bronze), first_day)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend ten catalog products to each buyer, from the purchases of 2025."""
+def product_recommendations(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """Recommend ten catalog products to each buyer, from everyone's earlier purchases."""
     bronze = Exports(spark, data_dir)
-    headers = attributable_orders(bronze.orders).where(F.col("sale_date") < TRAIN_BEFORE)
+    headers = attributable_orders(bronze.orders).where(F.col("sale_date") < train_before)
     bought = spread_join(latest_lines(bronze.order_items, "product_id"), headers, "order_id")
-    listed = catalog(bronze, "category").withColumn("category", ascii_lower(or_unknown("category")))
+    listed = current_products(bronze, "category").withColumn("category", ascii_lower(or_unknown("category")))
     return recommend(spread_join(bought, listed, "product_id"))
 
 

@@ -30,7 +30,8 @@ def _commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
 def _contents(lines: DataFrame, categories: DataFrame, names: list[str]) -> DataFrame:
     """Per order: its lines, its deepest discount, and a bit for each named category that it holds."""
     index = F.array_position(F.lit(names).cast("array<string>"), F.col("category")).cast("int")
-    bits = categories.where(index > 0).select("product_id", F.call_function("shiftleft", F.lit(1).cast("bigint"), index - 1).alias("bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index - 1)
+    bits = categories.where(index > 0).select("product_id", bit.alias("bit"))
     described = spread_join(latest_lines(lines, "product_id", "discount_pct"), bits, "product_id", "left")
     return described.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.max("discount_pct").alias("discount"), F.bit_or("bit").alias("categories")
@@ -81,7 +82,8 @@ def predict_returns(orders: DataFrame, lines: DataFrame, categories: DataFrame,
     else:
         methods = _commonest(known.where("label IS NOT NULL"), "payment_method", MAX_PAYMENT_METHODS)
         known, features = _with_customer_rate(known, overall), _features(methods, len(names))
-        training = known.where("label IS NOT NULL").select("label", array_to_vector(F.array(*features)).alias("features"))
+        vector = array_to_vector(F.array(*features))
+        training = known.where("label IS NOT NULL").select("label", vector.alias("features"))
         model = LogisticRegression(regParam=0.001, maxIter=30).fit(training)
         # Sums over partitions differ in their last bits from run to run; rounded weights do not.
         terms = (round(float(weight), 5) * feature for weight, feature in zip(model.coefficients, features))

@@ -1,9 +1,8 @@
 """The daily and per-category sales aggregates, and the ways to refresh them."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import timedelta
-from typing import Any
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,15 @@ from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.merge import merge_into
 from tillhouse.storage.catalog import Catalog
-from tillhouse.storage.table import Partition, StoredTable, has_value
+from tillhouse.storage.dated import DatedTable, in_periods, overlapping
+from tillhouse.storage.table import Partition, StoredTable
 
 TRAILING_DAYS = 1
 MEASURES = ("total_orders", "total_items", "total_amount_usd")
 
+type FactsSince = Callable[[date | None], DataFrame]
+"""Gives the fact rows dated on or after a day, or all of them for None."""
+
 
 def _measures() -> list[Column]:
     """Every order status counts, returns included. A sum is null only if all its values are."""
@@ -44,33 +47,34 @@ class Aggregate:
     summarise: Callable[[DataFrame], DataFrame]
     dashboard: str
 
+    def stamped(self, **stamps: object) -> "Aggregate":
+        """The same aggregate, with constant columns that mark the rows a refresh writes."""
+        columns = {name: F.lit(value) for name, value in stamps.items()}
+        return replace(self, summarise=lambda facts: self.summarise(facts).withColumns(columns))
+
     def publish(self, table: StoredTable, catalog: Catalog) -> str:
-        """Publish the table and the dashboard's view of it, and return that view's name."""
-        source = catalog.publish("gold", self.name, table.select_sql())
-        select = f"SELECT {', '.join(self.keys + MEASURES)} FROM {source}"
+        """Publish the dashboard's view of the table, and return that view's name."""
+        select = f"SELECT {', '.join(self.keys + MEASURES)} FROM ({table.select_sql()})"
         return catalog.publish("gold", self.dashboard, select)
 
     def rebuild(self, table: StoredTable, fact: StoredTable) -> None:
         version = fact.version
         table.overwrite(self.summarise(fact.read(version)), fact_version=version)
 
-    def merge_trailing_days(
-        self, table: StoredTable, facts: DataFrame, days: int = TRAILING_DAYS
-    ) -> None:
+    def merge_trailing_days(self, table: StoredTable, facts_since: FactsSince, days: int = TRAILING_DAYS) -> None:
         """Recompute and merge only the newest stored day, ``days`` before it, and later days.
 
         Older days stay as they are even if late rows have outdated them, and no row is deleted.
         """
         if not table.exists():
-            table.overwrite(self.summarise(facts))
+            table.overwrite(self.summarise(facts_since(None)))
             return
-        newest = table.read().agg(F.max("sale_date")).first()[0]
-        day = F.col("sale_date")
-        in_window = day.isNotNull() if newest is None else day >= newest - timedelta(days)
-        merge_into(table, self.summarise(facts.where(in_window)), self.keys)
+        newest = table.read().agg(F.max("sale_date")).first()[0] or date.min
+        first_day = newest - min(timedelta(days), newest - date.min)
+        merge_into(table, self.summarise(facts_since(first_day)), self.keys)
 
     def replace_changed_days(
-        self, table: StoredTable, fact: StoredTable, days: Collection[Partition] | None = None
+        self, table: StoredTable, fact: DatedTable, days: Collection[Partition] | None = None
     ) -> None:
         """Replace the days that the fact rewrote since this table last saw it, however old they are.
 
@@ -81,36 +85,31 @@ class Aggregate:
         seen, version = table.state.get("fact_version"), fact.version
         if seen is None:
             self.rebuild(table, fact)
-        elif seen != version:
-            days = fact.partitions_changed_since(seen) if days is None else days
-            fresh = self.summarise(fact.read_partitions(days, version))
-            _replace_days(table, fresh, days, fact_version=version)
+            return
+        if seen == version:
+            return
+        periods = fact.partitions_changed_since(seen) if days is None else days
+        fresh = self.summarise(fact.read_periods(periods, version))
+        if table.partition_by == "sale_date":
+            table.replace_partitions(fresh, overlapping(table.partitions(), periods), fact_version=version)
+        else:
+            unchanged = table.read().where(~in_periods("sale_date", periods))
+            table.overwrite(fresh.unionByName(unchanged), fact_version=version)
 
 
 DAILY_SALES = Aggregate("agg_daily_sales", ("sale_date",), daily_sales, "daily_kpis")
-CATEGORY_SALES = Aggregate(
-    "agg_sales_by_category", ("sale_date", "category"), category_sales, "category_performance"
-)
+CATEGORY_SALES = Aggregate("agg_sales_by_category", ("sale_date", "category"), category_sales, "category_performance")
 AGGREGATES = (DAILY_SALES, CATEGORY_SALES)
 
 
-def _replace_days(
-    table: StoredTable, rows: DataFrame, days: Collection[Partition], **state: Any
-) -> None:
-    if table.partition_by == "sale_date":
-        table.replace_partitions(rows, days, **state)
-    else:
-        table.overwrite(rows.unionByName(table.read().where(~has_value("sale_date", days))), **state)
-
-
-def changed_lines(fact: StoredTable, since: int) -> dict[Partition, int]:
+def changed_lines(fact: DatedTable, since: int) -> dict[Partition, int]:
     """Per day, how many lines entered or left it, or changed what they add to its totals.
 
-    Only the days that the fact rewrote after version ``since`` are compared.
+    Only the folders that the fact rewrote after version ``since`` are compared.
     """
-    days = fact.partitions_changed_since(since)
+    rewritten = fact.partitions_changed_since(since)
     compared = ("sale_date", "order_item_id", "order_id", "quantity", "final_price_usd")
-    before, after = (fact.read_partitions(days, v).select(*compared) for v in (since, None))
+    before, after = (fact.read_partitions(rewritten, version).select(*compared) for version in (since, None))
     differing = before.union(after).groupBy(*compared).count().where("count = 1")
     counts = differing.groupBy(F.col("sale_date").cast("string")).agg(F.count_distinct("order_item_id"))
     return dict(counts.collect())

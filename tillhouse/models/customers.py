@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.history import HistoryRule
 from tillhouse.operators.latest import latest_rows
-from tillhouse.operators.merge import merge_into
 from tillhouse.operators.numbering import number_rows
 from tillhouse.storage.table import StoredTable
 
@@ -18,6 +17,9 @@ CUSTOMER_HISTORY = HistoryRule("user_id", TRACKED_COLUMNS, close_missing=True)
 FIRST_CUSTOMER_KEY = 1_000_001
 END_OF_TIME = date(9999, 12, 31)
 
+# The partition of the dimension that holds the current versions.
+CURRENT = ("true",)
+
 
 def as_one_extract(users: DataFrame) -> DataFrame:
     """The current users table as one extract: a row per user, all stamped with its newest time."""
@@ -58,8 +60,20 @@ def merge_customer_dimension(table: StoredTable, history: DataFrame) -> None:
         return
     stored, versions = table.read(), _dimension_rows(history)
     greatest_key = stored.agg(F.max("customer_key")).first()[0] or FIRST_CUSTOMER_KEY - 1
-    unseen = versions.join(stored, "scd_id", "left_anti")
-    still_current = stored.where("is_current").select("scd_id", "customer_key")
-    closed = versions.where("NOT is_current").join(still_current, "scd_id")
-    changes = with_customer_keys(unseen, greatest_key + 1).unionByName(closed)
-    merge_into(table, changes, ["scd_id"], update=["valid_to", "is_current"])
+    inserted = with_customer_keys(versions.join(stored, "scd_id", "left_anti"), greatest_key + 1)
+
+    closures = versions.where("NOT is_current").selectExpr("scd_id", "valid_to AS closed_on")
+    were_current = table.read_partitions(CURRENT).join(closures, "scd_id", "left")
+    updated = were_current.withColumns(
+        {"valid_to": F.coalesce("closed_on", "valid_to"), "is_current": F.isnull("closed_on")}
+    )
+    table.replace_partitions(updated.select(stored.columns).unionByName(inserted), CURRENT)
+
+
+def with_merge_action(dimension: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``action``: whether each row was 'inserted', 'closed' or 'kept' since an earlier state."""
+    before = earlier.selectExpr("customer_key", "is_current AS was_current")
+    action = """CASE WHEN was_current IS NULL THEN 'inserted'
+                     WHEN was_current AND NOT is_current THEN 'closed'
+                     ELSE 'kept' END AS action"""
+    return dimension.join(before, "customer_key", "left").selectExpr(*dimension.columns, action)

@@ -18,7 +18,7 @@ PRODUCT_HISTORY = HistoryRule(
 )
 
 
-def catalog(bronze: Bronze, *columns: str) -> DataFrame:
+def current_products(bronze: Bronze, *columns: str) -> DataFrame:
     """``product_id`` and the named staging columns, one row per product now in the catalog."""
     return latest_rows(STG_PRODUCTS.of(bronze), "product_id", columns)
 

@@ -7,18 +7,18 @@ misses rows that arrive apart from their order. ``rework_affected_orders`` misse
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
-from tillhouse.models.customers import CUSTOMER_HISTORY, with_customer_keys
-from tillhouse.models.sales import allocate_usd, latest_lines, latest_orders, with_line_totals
-from tillhouse.operators.history import HistoryRule, open_first_versions
-from tillhouse.operators.joins import join_valid_at, spread_join
+from tillhouse.models.sales import allocate_usd, huge_orders, latest_lines, latest_orders
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import arrival_column, rows_after
 from tillhouse.operators.merge import merge_into
-from tillhouse.storage.scratch import staged
-from tillhouse.storage.table import StoredTable, distinct_values
+from tillhouse.operators.stacking import stack
+from tillhouse.session import side_by_side
+from tillhouse.storage.dated import DatedTable, Period
+from tillhouse.storage.scratch import cached, staged
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -40,13 +40,15 @@ FACT_COLUMNS = (
 )
 FIRST_LOADED_COLUMNS = ("customer_key", "product_key")
 
+NO_POSITIONS = {"orders_through": None, "lines_through": None}
+
 type FactBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 """Turns deliveries of orders and of lines into fact rows with ``order_id`` and ``sale_date``."""
 
 
-def fact_table(spark: SparkSession, path: str) -> StoredTable:
-    """Laid out by day, so that a refresh rewrites, and an aggregate reads, only the days it needs."""
-    return StoredTable(spark, path, partition_by="sale_date")
+def fact_table(path: str, line_deliveries: DataFrame) -> DatedTable:
+    """The fact under ``path``, in folders of sale days, or of months if the deliveries are few."""
+    return DatedTable(line_deliveries.sparkSession, path, "sale_date", Period.suiting(line_deliveries))
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class SalesFact:
     customers: DataFrame
     products: DataFrame
 
-    def __call__(self, orders: DataFrame, lines: DataFrame, lines_after: int | None = None):
+    def __call__(self, orders: DataFrame, lines: DataFrame, lines_after: int | None = None) -> DataFrame:
         """The fact rows; with ``lines_after``, only of lines ingested since that position.
 
         A line takes its user's current version. Joining all versions would repeat the line.
@@ -64,22 +66,24 @@ class SalesFact:
         headers = latest_orders(
             orders, "user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts"
         )
-        lines = latest_lines(
+        current = latest_lines(
             lines, "product_id", "quantity", "unit_price", "discount_pct", "final_price", "ingestion_ts"
+        ).withColumnRenamed("ingestion_ts", "line_ts")
+        facts = allocate_usd(
+            spread_join(headers, self._customer_keys(), "user_id", "left"),
+            spread_join(current, self._product_keys(), "product_id", "left"),
+            huge_orders(lines),
         )
-        headers = spread_join(with_line_totals(headers, lines), self._customer_keys(), "user_id", "left")
-        wanted = rows_after(lines, "ingestion_ts", lines_after).drop("ingestion_ts")
-        facts = spread_join(allocate_usd(headers, wanted), self._product_keys(), "product_id", "left")
-        return facts.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
+        wanted = rows_after(facts, "line_ts", lines_after)
+        return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
 
     def outdated_orders(self, facts: DataFrame) -> DataFrame:
         """Stored orders with a product that changed category, or a user who has only now appeared."""
-        now = self._product_keys().select("product_id", F.struct("product_key", "category").alias("_now"))
+        now = self._product_keys().selectExpr("product_id", "struct(product_key, category) AS _now")
         recategorised = spread_join(facts, now, "product_id", "left").where(
             "NOT (product_key <=> _now.product_key AND category <=> _now.category)"
         )
-        keyless = facts.where("customer_key IS NULL")
-        identified = spread_join(keyless, self._customer_keys(), "user_id", "left_semi")
+        identified = _having(facts.where("customer_key IS NULL"), "user_id", self._customer_keys())
         return recategorised.select("order_id").union(identified.select("order_id"))
 
     def _customer_keys(self) -> DataFrame:
@@ -90,57 +94,53 @@ class SalesFact:
 
 
 def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct keys of ``wanted``."""
     return spread_join(rows, wanted.select(key), key, "left_semi")
 
 
-def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
     """Every delivery of each line that ever named one of the orders.
 
     A later delivery may have moved a line to another order, so the rows that name the orders
     are not enough to tell which lines they have now.
     """
-    named = _having(lines, "order_id", orders).select("order_item_id").distinct()
+    named = _having(lines, "order_id", order_ids).select("order_item_id").distinct()
     return _having(lines, "order_item_id", named)
 
 
-def _positions(**deliveries: DataFrame) -> dict[str, int]:
-    """The newest arrival in each non-empty frame, by name, fetched in one job."""
-    first, *others = (
-        rows.select(F.lit(name).alias("name"), F.unix_micros(arrival_column(rows)).alias("arrival"))
-        for name, rows in deliveries.items()
-    )
-    for other in others:
-        first = first.union(other)
-    return dict(first.groupBy("name").max("arrival").collect())
+def _positions(orders: DataFrame, lines: DataFrame) -> dict[str, int]:
+    """The newest arrival among the orders and among the lines, if they have any, in one job."""
+    arrivals = {
+        name: rows.selectExpr(f"unix_micros({arrival_column(rows)}) AS arrival")
+        for name, rows in zip(NO_POSITIONS, (orders, lines))
+    }
+    return dict(stack(arrivals, "name").groupBy("name").max("arrival").collect())
 
 
-def rebuild_fact(table: StoredTable, orders: DataFrame, lines: DataFrame, build: FactBuilder) -> None:
+def rebuild_fact(table: DatedTable, orders: DataFrame, lines: DataFrame, build: FactBuilder) -> None:
     """Replace the fact, and note how far the deliveries have been read."""
-    reached = {"orders_through": None, "lines_through": None}
-    reached |= _positions(orders_through=orders, lines_through=lines)
-    table.overwrite(build(orders, lines), **reached)
+    rows, reached = side_by_side(table.spark, lambda: build(orders, lines), lambda: _positions(orders, lines))
+    table.overwrite(rows, **NO_POSITIONS | reached)
 
 
-def merge_above_high_water_mark(
-    table: StoredTable, orders: DataFrame, lines: DataFrame, build: SalesFact
-) -> None:
+def merge_above_high_water_mark(table: DatedTable, orders: DataFrame, lines: DataFrame, build: SalesFact) -> None:
     """Merge the lines that, like their order, were ingested after the fact's newest row.
 
     Updated rows keep the surrogate keys they were first loaded with, and nothing is deleted.
     """
     mark = greatest_micros(table.read(), "ingestion_ts") if table.exists() else None
     if mark is None:
-        table.overwrite(build(orders, lines), orders_through=None, lines_through=None)
+        rebuild_fact(table, orders, lines, build)
         return
     new_orders = rows_after(orders, "ingestion_ts", mark)
-    order_ids = new_orders.select("order_id").distinct()
-    changes = build(new_orders, lines_of_orders(lines, order_ids), lines_after=mark)
-    update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
-    merge_into(table, changes, ["order_item_id"], update)
+    with cached(lines_of_orders(lines, new_orders.select("order_id").distinct())) as their_lines:
+        changes = build(new_orders, their_lines, lines_after=mark)
+        update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
+        merge_into(table, changes, ["order_item_id"], update)
 
 
 def rework_affected_orders(
-    table: StoredTable,
+    table: DatedTable,
     orders: DataFrame,
     lines: DataFrame,
     build: FactBuilder,
@@ -158,38 +158,19 @@ def rework_affected_orders(
     state = table.state
     new_orders = rows_after(orders, arrival_column(orders), state.get("orders_through"))
     new_lines = rows_after(lines, arrival_column(lines), state.get("lines_through"))
-    reached = _positions(orders_through=new_orders, lines_through=new_lines)
 
     line_history = _having(lines, "order_item_id", new_lines.select("order_item_id").distinct())
     affected = new_orders.select("order_id").union(line_history.select("order_id"))
     if outdated is not None:
         affected = affected.union(outdated(table.read()))
-    with staged(affected.dropna().distinct()) as order_ids:
-        days = distinct_values(_having(table.read(), "order_id", order_ids), "sale_date")
-        if not days and not reached:
-            return
-        kept = spread_join(table.read_partitions(days), order_ids, "order_id", "left_anti")
-        rebuilt = build(_having(orders, "order_id", order_ids), lines_of_orders(lines, order_ids))
-        table.replace_partitions(rebuilt.unionByName(kept), days, **reached)
-
-
-def point_in_time_sales(
-    orders: DataFrame, lines: DataFrame, user_extracts: DataFrame, product_extracts: DataFrame
-) -> DataFrame:
-    """Each sales line with the customer version and the catalog entry valid when it was ordered.
-
-    Users may order before their first extract, so their first version reaches back in time. A
-    product has no entry before it was listed or while it was missing from the catalog.
-    """
-    versions = CUSTOMER_HISTORY.versions(user_extracts).select("user_id", "valid_from", "valid_to", "role")
-    customers = open_first_versions(with_customer_keys(versions), "user_id")
-    listings = HistoryRule("product_id", ("category", "price"), close_missing=True)
-    entries = listings.versions(product_extracts).selectExpr(
-        "product_id", "valid_from", "valid_to", "category", "price AS list_price"
-    )
-    headers = latest_orders(orders, "user_id", "order_date")
-    headers = join_valid_at(headers, customers, "user_id", at="order_date")
-    sales = spread_join(latest_lines(lines, "product_id"), headers, "order_id")
-    return join_valid_at(sales, entries, "product_id", at="order_date").select(
-        "order_item_id", "user_id", "product_id", "order_date", "customer_key", "role", "category", "list_price"
-    )
+
+    with staged(affected.dropna().distinct()) as order_ids, cached(lines_of_orders(lines, order_ids)) as their_lines:
+        reached, touched, rebuilt = side_by_side(
+            table.spark,
+            lambda: _positions(new_orders, new_lines),
+            lambda: table.partitions_with(lambda facts: _having(facts, "order_id", order_ids)),
+            lambda: build(_having(orders, "order_id", order_ids), their_lines),
+        )
+        if reached or touched:
+            kept = spread_join(table.read_partitions(touched), order_ids, "order_id", "left_anti")
+            table.replace_partitions(rebuilt.unionByName(kept), touched, **reached)

@@ -1,91 +1,59 @@
 """Jobs that build one model each from a folder of exports, in a new run folder.
 
-The incremental ones replay history: they run once for each cut-off below, seeing only the rows
-ingested before it, and then once on everything.
+The incremental ones replay history. They run once for each of their ``cutoffs``, seeing only the
+rows ingested before it; the last cutoff, None, sees everything.
 """
 
-from dataclasses import replace
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.models.aggregates import (
-    CATEGORY_SALES,
-    DAILY_SALES,
-    MEASURES,
-    Aggregate,
-    changed_lines,
-)
+from tillhouse.models.aggregates import CATEGORY_SALES, DAILY_SALES, MEASURES, Aggregate, changed_lines
 from tillhouse.models.customers import (
     CUSTOMER_HISTORY,
     TRACKED_COLUMNS,
     customer_dimension_table,
     merge_customer_dimension,
     rebuild_customer_dimension,
+    with_merge_action,
 )
-from tillhouse.models.dimensions import (
-    PRODUCT_HISTORY,
-    date_dimension,
-    order_product_keys,
-    product_dimension,
-)
+from tillhouse.models.dimensions import PRODUCT_HISTORY, date_dimension, order_product_keys, product_dimension
 from tillhouse.models.facts import (
     FACT_COLUMNS,
     SalesFact,
     fact_table,
     merge_above_high_water_mark,
-    point_in_time_sales,
     rebuild_fact,
     rework_affected_orders,
 )
 from tillhouse.models.orders import current_orders_table, merge_orders
+from tillhouse.models.point_in_time import point_in_time_sales
 from tillhouse.models.sales import (
     allocate_usd,
     categorised_sales,
+    huge_orders,
     latest_lines,
     latest_orders,
     sales_lines,
-    with_line_totals,
-)
-from tillhouse.models.staging import (
-    STG_ORDER_ITEMS,
-    STG_ORDERS,
-    STG_PRODUCTS,
-    STG_USERS,
-    StagingView,
 )
+from tillhouse.models.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_USERS, StagingView
 from tillhouse.operators.history import snapshot_table
 from tillhouse.session import small_table
-from tillhouse.sources.entities import PRODUCTS, USERS
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import THREE_RUNS, TWO_RUNS, Cutoff, Exports
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.files import OwnedFolder
 from tillhouse.storage.scratch import run_folder
 from tillhouse.storage.table import StoredTable
 
-DECEMBER = datetime(2025, 12, 1, tzinfo=UTC)
-JANUARY = datetime(2026, 1, 1, tzinfo=UTC)
-TWO_RUNS = (JANUARY, None)
-THREE_RUNS = (DECEMBER, JANUARY, None)
-
-
-def run_catalog(run: OwnedFolder) -> Catalog:
-    """Namespaces of the run's own, so that a job never replaces a production view."""
-    return Catalog(run.spark, run.path, prefix=f"{run.name}_")
-
-
-def user_extracts(exports: Exports) -> DataFrame:
-    return STG_USERS.select(exports.history(USERS))
-
-
-def product_extracts(exports: Exports) -> DataFrame:
-    return STG_PRODUCTS.select(exports.history(PRODUCTS))
+# Silver views
 
 
 def _publish(spark: SparkSession, data_dir: str, view: StagingView) -> DataFrame:
-    catalog = run_catalog(run_folder(spark, "staging"))
+    catalog = Catalog.private_to(run_folder(spark, "staging"))
     return spark.table(view.publish(Exports(spark, data_dir), catalog))
 
 
@@ -109,9 +77,22 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, STG_PRODUCTS)
 
 
+def orders_upsert(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
+    """Maintain one current row per order by merging each run's new deliveries."""
+    exports = Exports(spark, data_dir)
+    table = current_orders_table(run_folder(spark, "orders") / "silver/orders_current", exports.orders)
+    for start, end in zip((None, *cutoffs), cutoffs):
+        batch = exports.before(end).orders
+        merge_orders(table, batch.where(F.col("ingestion_ts") >= instant(start)) if start else batch)
+    return table.read().drop("first_seen_on")
+
+
+# Snapshots and dimensions
+
+
 def _snapshot_customers(run: OwnedFolder, exports: Exports) -> DataFrame:
     snapshot = snapshot_table(run.spark, run / "snapshots/scd_customers")
-    CUSTOMER_HISTORY.apply(snapshot, user_extracts(exports))
+    CUSTOMER_HISTORY.apply(snapshot, STG_USERS.history(exports))
     return snapshot.read()
 
 
@@ -121,28 +102,23 @@ def _merge_customers(run: OwnedFolder, exports: Exports) -> DataFrame:
     return dimension.read()
 
 
-def _rebuild(run: OwnedFolder, name: str, rows: DataFrame) -> DataFrame:
-    table = StoredTable(run.spark, run / f"gold/{name}")
+def _store_dimension(name: str, rows: DataFrame) -> DataFrame:
+    table = StoredTable(rows.sparkSession, run_folder(rows.sparkSession, "dimension") / f"gold/{name}")
     table.overwrite(rows)
     return table.read()
 
 
-def _fact_builder(run: OwnedFolder, exports: Exports) -> SalesFact:
-    return SalesFact(_merge_customers(run, exports), product_dimension(STG_PRODUCTS.of(exports)))
-
-
-def scd_customers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the change history of customers, applying the extracts to it in two runs."""
+def scd_customers_snapshot(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """Store the change history of customers, applying each run's new extracts to it."""
     run, exports = run_folder(spark, "snapshot"), Exports(spark, data_dir)
-    for cutoff in TWO_RUNS:
-        history = _snapshot_customers(run, exports.before(cutoff))
-    return history.select("user_id", "valid_from", "valid_to", "scd_id", *TRACKED_COLUMNS)
+    histories = [_snapshot_customers(run, exports.before(cutoff)) for cutoff in cutoffs]
+    return histories[-1].select("user_id", "valid_from", "valid_to", "scd_id", *TRACKED_COLUMNS)
 
 
 def scd_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price and category history of products, with each product's versions numbered."""
     snapshot = snapshot_table(spark, run_folder(spark, "snapshot") / "snapshots/scd_products")
-    PRODUCT_HISTORY.apply(snapshot, product_extracts(Exports(spark, data_dir)))
+    PRODUCT_HISTORY.apply(snapshot, STG_PRODUCTS.history(Exports(spark, data_dir)))
     version = F.row_number().over(Window.partitionBy("product_id").orderBy("valid_from"))
     return snapshot.read().select(
         "product_id", "valid_from", "valid_to", version.alias("version_num"), *PRODUCT_HISTORY.tracked
@@ -150,8 +126,8 @@ def scd_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes between successive user extracts."""
-    versions = CUSTOMER_HISTORY.versions(user_extracts(Exports(spark, data_dir)))
+    """List the inserts, updates and deletes between successive user extracts."""
+    versions = CUSTOMER_HISTORY.versions(STG_USERS.history(Exports(spark, data_dir)))
     return CUSTOMER_HISTORY.changes(versions)
 
 
@@ -163,67 +139,62 @@ def dim_customers_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
-def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the customer dimension twice; ``action`` says what the second run did to each row."""
+def dim_customers_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """Merge the customer dimension run by run; ``action`` says what the last run did to each row."""
     run, exports = run_folder(spark, "customers"), Exports(spark, data_dir)
-    first, second = (_merge_customers(run, exports.before(cutoff)) for cutoff in TWO_RUNS)
-    earlier = first.selectExpr("customer_key", "is_current AS was_current")
-    action = F.expr("""CASE WHEN was_current IS NULL THEN 'inserted'
-                            WHEN was_current AND NOT is_current THEN 'closed'
-                            ELSE 'kept' END""")
-    return second.join(earlier, "customer_key", "left").select(
-        *first.columns, action.alias("action")
-    )
+    *_, before, after = (_merge_customers(run, exports.before(cutoff)) for cutoff in cutoffs)
+    return with_merge_action(after, before)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the product dimension from the newest extract."""
-    products = product_dimension(STG_PRODUCTS.of(Exports(spark, data_dir)))
-    return _rebuild(run_folder(spark, "products"), "dim_products", products)
+    return _store_dimension("dim_products", product_dimension(STG_PRODUCTS.of(Exports(spark, data_dir))))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the date dimension from the days on which orders were placed."""
-    days = date_dimension(Exports(spark, data_dir).orders)
-    return _rebuild(run_folder(spark, "dates"), "dim_date", days)
+    return _store_dimension("dim_date", date_dimension(Exports(spark, data_dir).orders))
 
 
 def surrogate_keys_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hashed key for each combination of order and product."""
+    """Give each combination of order and product a hashed key."""
     return order_product_keys(Exports(spark, data_dir).order_items)
 
 
+# The fact
+
+
+def _fact_builder(run: OwnedFolder, exports: Exports) -> SalesFact:
+    return SalesFact(_merge_customers(run, exports), product_dimension(STG_PRODUCTS.of(exports)))
+
+
 def fct_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the order-line fact with its dimension keys and allocated USD."""
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
-    fact = fact_table(spark, run / "gold/fct_sales")
+    fact = fact_table(run / "gold/fct_sales", exports.order_items)
     rebuild_fact(fact, exports.orders, exports.order_items, _fact_builder(run, exports))
     return fact.read().select(*FACT_COLUMNS)
 
 
-def fct_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact in two runs by high-water mark and keyed merge."""
+def fct_sales_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """Load the fact run by run, by high-water mark and keyed merge."""
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
-    fact = fact_table(spark, run / "gold/fct_sales")
-    for visible in map(exports.before, TWO_RUNS):
-        build = _fact_builder(run, visible)
-        merge_above_high_water_mark(fact, visible.orders, visible.order_items, build)
-    left_out = ("customer_key", "currency", "unit_price", "discount_pct", "final_price_local")
-    return fact.read().select(*FACT_COLUMNS).drop(*left_out)
-
+    fact = fact_table(run / "gold/fct_sales", exports.order_items)
+    for visible in map(exports.before, cutoffs):
+        merge_above_high_water_mark(fact, visible.orders, visible.order_items, _fact_builder(run, visible))
+    not_reported = ("customer_key", "currency", "unit_price", "discount_pct", "final_price_local", "sale_date")
+    return fact.read().drop(*not_reported)
 
-def _first_run_to_see(ingested: Column) -> Column:
-    return sum(((ingested >= instant(cutoff)).cast("int") for cutoff in THREE_RUNS[:-1]), F.lit(1))
 
-
-def _sales_with_last_run(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sales lines, with the run that brought the newest delivery naming their order."""
+def _sales_with_last_run(cutoffs: Sequence[Cutoff], orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sales lines, with the number of the run that brought the newest delivery naming their order."""
     newest_lines = lines.groupBy("order_id").agg(F.max("ingestion_ts").alias("line_ts"))
-    headers = latest_orders(
-        orders, "user_id", "order_date", "order_status", "total_amount_usd", "ingestion_ts"
-    ).join(newest_lines, "order_id")
+    headers = latest_orders(orders, "user_id", "order_date", "order_status", "total_amount_usd", "ingestion_ts")
+    newest = F.greatest("ingestion_ts", "line_ts")
+    last_run = sum(((newest >= instant(cutoff)).cast("int") for cutoff in cutoffs if cutoff), F.lit(1))
+    headers = headers.join(newest_lines, "order_id").withColumn("last_run", last_run)
     current = latest_lines(lines, "product_id", "quantity", "final_price")
-    return allocate_usd(with_line_totals(headers, current), current).select(
+    return allocate_usd(headers, current, huge_orders(lines)).selectExpr(
         "order_item_id",
         "order_id",
         "user_id",
@@ -231,31 +202,34 @@ def _sales_with_last_run(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "order_date",
         "order_status",
         "quantity",
-        F.col("final_price").alias("final_price_local"),
+        "final_price AS final_price_local",
         "final_price_usd",
-        _first_run_to_see(F.greatest("ingestion_ts", "line_ts")).alias("last_run"),
+        "last_run",
         "sale_date",
     )
 
 
-def fct_sales_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact in three runs that each rework only the affected orders, and lose nothing."""
+def fct_sales_late_arrivals(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
+    """Load the fact in runs that each rework only the affected orders, and lose nothing."""
     exports = Exports(spark, data_dir)
-    fact = fact_table(spark, run_folder(spark, "fact") / "gold/fct_sales")
-    for visible in map(exports.before, THREE_RUNS):
-        rework_affected_orders(fact, visible.orders, visible.order_items, _sales_with_last_run)
+    fact = fact_table(run_folder(spark, "fact") / "gold/fct_sales", exports.order_items)
+    for visible in map(exports.before, cutoffs):
+        rework_affected_orders(fact, visible.orders, visible.order_items, partial(_sales_with_last_run, cutoffs))
     return fact.read().drop("sale_date")
 
 
 def fct_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales line with the customer version and catalog entry valid when it was ordered."""
+    """Attach to each sales line the customer version and catalog entry valid when it was ordered."""
     exports = Exports(spark, data_dir)
     return point_in_time_sales(
-        exports.orders, exports.order_items, user_extracts(exports), product_extracts(exports)
+        exports.orders, exports.order_items, STG_USERS.history(exports), STG_PRODUCTS.history(exports)
     )
 
 
-def _daily_facts(exports: Exports) -> DataFrame:
+# Aggregates
+
+
+def _plain_sales(exports: Exports) -> DataFrame:
     return sales_lines(exports.orders, exports.order_items)
 
 
@@ -263,12 +237,12 @@ def _serve(spark: SparkSession, aggregate: Aggregate, facts: DataFrame) -> DataF
     run = run_folder(spark, "aggregate")
     table = StoredTable(spark, run / f"gold/{aggregate.name}")
     table.overwrite(aggregate.summarise(facts))
-    return spark.table(aggregate.publish(table, run_catalog(run)))
+    return spark.table(aggregate.publish(table, Catalog.private_to(run)))
 
 
 def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders, items and revenue per day, and publish them as the daily KPI view."""
-    return _serve(spark, DAILY_SALES, _daily_facts(Exports(spark, data_dir)))
+    return _serve(spark, DAILY_SALES, _plain_sales(Exports(spark, data_dir)))
 
 
 def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,32 +250,30 @@ def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(spark, CATEGORY_SALES, categorised_sales(Exports(spark, data_dir)))
 
 
-def _refresh_trailing(
-    spark: SparkSession, aggregate: Aggregate, first: DataFrame, second: DataFrame
-) -> DataFrame:
-    table = StoredTable(spark, run_folder(spark, "aggregate") / f"gold/{aggregate.name}")
-
-    def refresh(facts: DataFrame, refreshed: bool) -> None:
-        def marked(rows: DataFrame) -> DataFrame:
-            return aggregate.summarise(rows).withColumn("refreshed", F.lit(refreshed))
+def _sold_since(facts: DataFrame, first_day: date | None) -> DataFrame:
+    return facts if first_day is None else facts.where(f"sale_date >= DATE '{first_day}'")
 
-        replace(aggregate, summarise=marked).merge_trailing_days(table, facts)
 
-    refresh(first, refreshed=False)
-    refresh(second, refreshed=True)
+def _refresh_trailing(spark: SparkSession, aggregate: Aggregate, facts_by_run: Sequence[DataFrame]) -> DataFrame:
+    table = StoredTable(spark, run_folder(spark, "aggregate") / f"gold/{aggregate.name}")
+    for facts in facts_by_run:
+        marked = aggregate.stamped(refreshed=facts is facts_by_run[-1])
+        marked.merge_trailing_days(table, partial(_sold_since, facts))
     return table.read().select(*aggregate.keys, *MEASURES, "refreshed")
 
 
-def agg_daily_sales_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily aggregate, then merge a trailing window; ``refreshed`` marks the merged rows."""
-    runs = map(Exports(spark, data_dir).before, TWO_RUNS)
-    return _refresh_trailing(spark, DAILY_SALES, *map(_daily_facts, runs))
+def agg_daily_sales_trailing(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """Refresh the daily aggregate over a trailing window; ``refreshed`` marks the last run's rows."""
+    exports = Exports(spark, data_dir)
+    return _refresh_trailing(spark, DAILY_SALES, [_plain_sales(exports.before(cutoff)) for cutoff in cutoffs])
 
 
-def agg_sales_by_category_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the category aggregate, then merge a trailing window by day and category."""
-    runs = map(Exports(spark, data_dir).before, TWO_RUNS)
-    return _refresh_trailing(spark, CATEGORY_SALES, *map(categorised_sales, runs))
+def agg_sales_by_category_trailing(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS
+) -> DataFrame:
+    """Refresh the category aggregate over a trailing window, merging by day and category."""
+    exports = Exports(spark, data_dir)
+    return _refresh_trailing(spark, CATEGORY_SALES, [categorised_sales(exports.before(cutoff)) for cutoff in cutoffs])
 
 
 def _dated_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -309,30 +281,22 @@ def _dated_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return dated.select("order_item_id", "order_id", "quantity", "final_price_usd", "sale_date")
 
 
-def agg_affected_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_affected_days_refresh(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
     """Store the daily aggregate by day, then replace exactly the days whose lines have changed."""
     run = run_folder(spark, "aggregate")
-    first, second = map(Exports(spark, data_dir).before, TWO_RUNS)
-    fact = fact_table(spark, run / "gold/fct_sales")
+    first, *later = map(Exports(spark, data_dir).before, cutoffs)
+    fact = fact_table(run / "gold/fct_sales", first.order_items)
     table = StoredTable(spark, run / "gold/agg_daily_sales", partition_by="sale_date")
 
     rebuild_fact(fact, first.orders, first.order_items, _dated_sales)
     DAILY_SALES.rebuild(table, fact)
-    rework_affected_orders(fact, second.orders, second.order_items, _dated_sales)
-    changed = changed_lines(fact, since=table.state["fact_version"])
-    DAILY_SALES.replace_changed_days(table, fact, changed)
+    changed = {}
+    for visible in later:
+        rework_affected_orders(fact, visible.orders, visible.order_items, _dated_sales)
+        changed = changed_lines(fact, since=table.state["fact_version"])
+        DAILY_SALES.replace_changed_days(table, fact, changed)
 
     by_day = ((date.fromisoformat(day), count) for day, count in changed.items())
     counts = small_table(spark, by_day, "sale_date date, changed_lines long")
     daily = table.read().select("sale_date", *MEASURES)
     return daily.join(counts, "sale_date", "left").fillna({"changed_lines": 0})
-
-
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain one current row per order through three successive merges."""
-    exports = Exports(spark, data_dir)
-    table = current_orders_table(spark, run_folder(spark, "orders") / "silver/orders_current")
-    for start, end in zip((None, *THREE_RUNS), THREE_RUNS):
-        batch = exports.before(end).orders
-        merge_orders(table, batch.where(F.col("ingestion_ts") >= instant(start)) if start else batch)
-    return table.read().drop("first_seen_on")

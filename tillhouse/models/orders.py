@@ -1,11 +1,12 @@
 """The current-state orders table: one row per order, maintained by keyed merge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.merge import merge_into
+from tillhouse.storage.dated import DatedTable, Period
 from tillhouse.storage.table import StoredTable
 
 CHANGEABLE_COLUMNS = (
@@ -18,12 +19,13 @@ CHANGEABLE_COLUMNS = (
 )
 
 
-def current_orders_table(spark: SparkSession, path: str) -> StoredTable:
-    """Laid out by the day an order was first seen, which no update can change."""
-    return StoredTable(spark, path, partition_by="first_seen_on")
+def current_orders_table(path: str, deliveries: DataFrame) -> DatedTable:
+    """Laid out by the date an order was first seen, which no update can change."""
+    return DatedTable(deliveries.sparkSession, path, "first_seen_on", Period.suiting(deliveries))
 
 
 def _summarise(deliveries: DataFrame) -> DataFrame:
+    """One row per order from its distinct new deliveries; ``_deliveries`` counts its stored ones."""
     first = F.struct(
         F.col("order_status").alias("first_status"), F.col("ingestion_ts").alias("first_ingestion_ts")
     )

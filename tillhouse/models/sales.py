@@ -6,15 +6,16 @@ proportion to their local amounts. Every table and report on sales starts from h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import allocate_cents, from_cents, to_cents
 from tillhouse.functions.text import or_unknown
-from tillhouse.models.dimensions import catalog
+from tillhouse.models.dimensions import current_products
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.exports import Bronze
 
 
@@ -31,25 +32,39 @@ def latest_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return latest_rows(lines, "order_item_id", ["order_id", *columns])
 
 
-def with_line_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders that have lines, with the sum of their ``final_price`` as ``line_total_cents``.
+def huge_orders(line_deliveries: DataFrame) -> list[str]:
+    """The few orders, usually none, whose lines should not all meet in one task."""
+    return hot_keys(line_deliveries, "order_id")
+
+
+def _match_by_shuffle(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One shuffle and sort by order serves the total, the join and any later count of orders."""
+    total = F.sum("line_cents").over(Window.partitionBy("order_id"))
+    return lines.withColumn("line_total_cents", total).join(headers.hint("merge"), "order_id")
 
-    An aggregate and a join rather than a window, which would send a huge order to one task.
-    """
-    total = F.sum(to_cents("final_price")).alias("line_total_cents")
-    return headers.join(lines.groupBy("order_id").agg(total), "order_id")
 
+def _match_in_place(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines stay spread as they are, and their few headers and totals are sent to them."""
+    totals = lines.groupBy("order_id").agg(F.sum("line_cents").alias("line_total_cents"))
+    return lines.join(F.broadcast(totals.join(headers, "order_id")), "order_id")
 
-def allocate_usd(totalled_headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Match lines to the headers from ``with_line_totals`` and add ``final_price_usd``.
+
+def allocate_usd(headers: DataFrame, lines: DataFrame, huge: Sequence[str]) -> DataFrame:
+    """Match latest lines to latest headers, and add ``line_total_cents`` and ``final_price_usd``.
 
     Each line is rounded on its own, so an order's lines can miss its total by a few cents.
+    ``huge`` comes from ``huge_orders``; its bounded length is what bounds the broadcast.
     """
-    share = allocate_cents(
-        to_cents("total_amount_usd"), to_cents("final_price"), F.col("line_total_cents")
-    )
-    matched = spread_join(lines, totalled_headers, "order_id")
-    return matched.withColumn("final_price_usd", from_cents(share))
+    priced = lines.where("order_id IS NOT NULL").withColumn("line_cents", to_cents("final_price"))
+    if huge:
+        is_huge = F.col("order_id").isin(*huge)
+        matched = _match_by_shuffle(headers, priced.where(~is_huge)).unionByName(
+            _match_in_place(headers.where(is_huge), priced.where(is_huge))
+        )
+    else:
+        matched = _match_by_shuffle(headers, priced)
+    share = allocate_cents(to_cents("total_amount_usd"), F.col("line_cents"), F.col("line_total_cents"))
+    return matched.withColumn("final_price_usd", from_cents(share)).drop("line_cents")
 
 
 def sales_lines(
@@ -60,20 +75,26 @@ def sales_lines(
 ) -> DataFrame:
     """One row per line whose order exists, with the named columns and ``final_price_usd``."""
     headers = latest_orders(orders, "total_amount_usd", *order_columns)
-    lines = latest_lines(lines, "final_price", *line_columns)
-    return allocate_usd(with_line_totals(headers, lines), lines)
+    return allocate_usd(headers, latest_lines(lines, "final_price", *line_columns), huge_orders(lines))
 
 
 def with_category(lines: DataFrame, bronze: Bronze) -> DataFrame:
     """Add each line's current ``category``: 'Unknown' if it has none or is not in the catalog."""
-    categorised = spread_join(lines, catalog(bronze, "category"), "product_id", "left")
+    categorised = spread_join(lines, current_products(bronze, "category"), "product_id", "left")
     return categorised.withColumn("category", or_unknown("category"))
 
 
-def categorised_sales(bronze: Bronze, order_columns: Sequence[str] = ("order_date",)) -> DataFrame:
-    """Sales lines with their product, quantity and current category."""
-    lines = sales_lines(bronze.orders, bronze.order_items, order_columns, ("product_id", "quantity"))
-    return with_category(lines, bronze)
+def categorised_sales(bronze: Bronze, headers: DataFrame | None = None) -> DataFrame:
+    """Sales lines with their product, quantity and current category.
+
+    ``headers`` can replace the latest orders by ones with more columns. Categories are looked up
+    first, so the result is still partitioned by order when distinct orders are counted.
+    """
+    if headers is None:
+        headers = latest_orders(bronze.orders, "order_date", "total_amount_usd")
+    deliveries = bronze.order_items
+    lines = with_category(latest_lines(deliveries, "product_id", "quantity", "final_price"), bronze)
+    return allocate_usd(headers, lines, huge_orders(deliveries))
 
 
 def units_sold(bronze: Bronze) -> DataFrame:

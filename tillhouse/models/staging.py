@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.latest import lineage_columns
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Entity
-from tillhouse.sources.exports import Bronze
+from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.storage.catalog import Catalog
 
 
@@ -25,8 +25,13 @@ class StagingView:
         return bronze_rows.selectExpr(*self._projection(), *lineage_columns(bronze_rows))
 
     def of(self, bronze: Bronze) -> DataFrame:
+        """The view's current rows."""
         return self.select(bronze.table(self.entity))
 
+    def history(self, exports: Exports) -> DataFrame:
+        """The view's columns for every extract there has been, not just the newest."""
+        return self.select(exports.history(self.entity))
+
     def publish(self, bronze: Bronze, catalog: Catalog) -> str:
         """Publish the bronze table and this view over it, and return the view's name."""
         source = catalog.publish("bronze", self.entity.name, bronze.select_sql(self.entity))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import staged
-from tillhouse.storage.table import StoredTable, distinct_values
+from tillhouse.storage.table import StoredTable
 
 
 class RepeatedKeyError(ValueError):
@@ -53,13 +54,17 @@ def merge_into(
 ) -> None:
     """Upsert into a stored table in one commit, rewriting only partitions that hold a matched key."""
     with staged(source) as changes:
-        require_unique(changes, keys)
-        if not table.exists():
-            table.overwrite(changes, **state)
-        elif table.partition_by is None:
-            table.overwrite(upsert(table.read(), changes, keys, update), **state)
-        else:
-            matched = null_safe_join(table.read(), changes.select(*keys), keys, "left_semi")
-            touched = distinct_values(matched, table.partition_by)
-            merged = upsert(table.read_partitions(touched), changes, keys, update)
-            table.replace_partitions(merged, touched, **state)
+        if not table.exists() or table.partition_by is None:
+            require_unique(changes, keys)
+            merged = upsert(table.read(), changes, keys, update) if table.exists() else changes
+            table.overwrite(merged, **state)
+            return
+
+        def matched(stored: DataFrame) -> DataFrame:
+            return null_safe_join(stored, changes.select(*keys), keys, "left_semi")
+
+        touched, _ = side_by_side(
+            table.spark, lambda: table.partitions_with(matched), lambda: require_unique(changes, keys)
+        )
+        merged = upsert(table.read_partitions(touched), changes, keys, update)
+        table.replace_partitions(merged, touched, **state)

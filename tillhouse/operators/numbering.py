@@ -27,7 +27,7 @@ def number_rows(
     The rows are range-sorted over many partitions, and each one's number is its position in its
     partition plus the sizes of the partitions before it. Range bounds are sampled anew on every
     run of a plan, so the sorted rows are written down before they are counted. Only one size
-    per partition reaches the driver.
+    per partition is collected.
     """
     placed = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, POSITION_BITS).cast("int")

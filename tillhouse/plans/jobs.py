@@ -1,67 +1,59 @@
 """Whole warehouse runs over a folder of exports, each in a new run folder."""
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.models.aggregates import MEASURES
-from tillhouse.models.jobs import JANUARY, TWO_RUNS, run_catalog
 from tillhouse.plans.nightly import run_nightly
-from tillhouse.plans.warehouse import MODELS, Refresh, Warehouse
+from tillhouse.plans.warehouse import Refresh, Warehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources.bronze import BronzeStore
 from tillhouse.sources.entities import ENTITIES
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import JANUARY, TWO_RUNS, Cutoff, Exports
 from tillhouse.sources.landing import LandingZone
+from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.scratch import run_folder
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a warehouse up from the exports, run one night of landed files, and return category sales."""
     run = run_folder(spark, "nightly")
-    catalog = run_catalog(run)
-    warehouse = Warehouse(BronzeStore(spark, run.path).adopt(data_dir), run.path, catalog)
-    warehouse.run("setup", Refresh.FULL, test=False)
-
+    warehouse = Warehouse(BronzeStore(spark, run.path).adopt(data_dir), run.path)
     zone = LandingZone(spark, run / "landing", numbered=True)
-    run_nightly(zone.restore(Exports(spark, data_dir).landing_lines, ENTITIES), run.path, catalog)
+    side_by_side(
+        spark,
+        lambda: warehouse.run("setup", Refresh.FULL, test=False),
+        lambda: zone.restore(Exports(spark, data_dir).landing_lines, ENTITIES),
+    )
+    run_nightly(zone, run.path, Catalog.private_to(run))
     return warehouse.read("agg_sales_by_category")
 
 
 def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test every model as a full refresh, and count the rows of each as read back."""
     run = run_folder(spark, "build")
-    warehouse = Warehouse(Exports(spark, data_dir), run.path, run_catalog(run))
+    warehouse = Warehouse(Exports(spark, data_dir), run.path, Catalog.private_to(run))
     warehouse.run("build", Refresh.FULL)
-    counts = (
-        warehouse.read(model.name).select(
-            F.lit(model.name).alias("model"),
-            F.lit(model.layer).alias("layer"),
-            F.count("*").alias("row_count"),
-        )
-        for model in MODELS
-    )
-    return reduce(DataFrame.union, counts)
+    return warehouse.row_counts()
 
 
-def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay two scheduled high-water-mark runs, and return the daily aggregate they leave."""
+def medallion_incremental_run(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """Replay scheduled high-water-mark runs, and return the daily aggregate they leave."""
     run, exports = run_folder(spark, "scheduled"), Exports(spark, data_dir)
-    for number, cutoff in enumerate(TWO_RUNS, start=1):
-        warehouse = Warehouse(exports.before(cutoff), run.path, run_catalog(run))
-        warehouse.run(f"run-{number}", Refresh.HIGH_WATER_MARK)
-    return warehouse.read("agg_daily_sales").select("sale_date", *MEASURES)
+    for number, cutoff in enumerate(cutoffs, start=1):
+        Warehouse(exports.before(cutoff), run.path).run(f"run-{number}", Refresh.HIGH_WATER_MARK)
+    return Warehouse(exports, run.path).read("agg_daily_sales").select("sale_date", *MEASURES)
 
 
-def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: stop a run between the fact and the aggregates, then resume it from storage."""
+def medallion_restart(
+    spark: SparkSession, data_dir: str, built_before: datetime = JANUARY, stop_after: str = "fct_sales"
+) -> DataFrame:
+    """Run a restart drill: stop a run between two models, then resume it from storage alone."""
     run, exports = run_folder(spark, "restart"), Exports(spark, data_dir)
-
-    def open_warehouse(bronze: Exports) -> Warehouse:
-        return Warehouse(bronze, run.path, run_catalog(run))
-
-    open_warehouse(exports.before(JANUARY)).run("run-1", test=False)
-    open_warehouse(exports).run("run-2", stop_after="fct_sales")
-    resumed = open_warehouse(exports)
-    resumed.run("run-2")
+    Warehouse(exports.before(built_before), run.path).run("run-1", test=False)
+    Warehouse(exports, run.path).run("run-2", stop_after=stop_after)
+    resumed = Warehouse(exports, run.path)
+    resumed.run("run-2", test=False)
     return resumed.read("agg_daily_sales")

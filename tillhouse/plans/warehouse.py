@@ -27,6 +27,7 @@ from tillhouse.models.facts import (
 )
 from tillhouse.models.staging import STAGING_VIEWS
 from tillhouse.operators.history import snapshot_table
+from tillhouse.operators.stacking import stack
 from tillhouse.quality.rules import QualityReport, run_rules
 from tillhouse.quality.suites import ALL_RULES
 from tillhouse.session import concurrently
@@ -34,6 +35,7 @@ from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.exports import Bronze
 from tillhouse.storage import files
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import DatedTable
 from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -105,20 +107,21 @@ class RunResult:
 
 
 class Warehouse:
-    """The tables under ``root``, one folder and one catalog namespace per layer.
+    """The tables under ``root``, with one folder per layer.
 
-    All state lives in that folder, so any process can carry on where another stopped.
+    All state lives in that folder, so any process can carry on where another stopped. Given a
+    ``catalog``, each model is also published as a view in its layer's namespace.
     """
 
     def __init__(self, bronze: Bronze, root: str, catalog: Catalog | None = None):
         spark = self.spark = bronze.spark
         self.bronze = bronze
         self.root = root
-        self.catalog = catalog or Catalog(spark, root)
+        self.catalog = catalog
         self.tables = {
             "scd_customers": snapshot_table(spark, f"{root}/snapshots/scd_customers"),
             "dim_customers": customer_dimension_table(spark, f"{root}/gold/dim_customers"),
-            "fct_sales": fact_table(spark, f"{root}/gold/fct_sales"),
+            "fct_sales": fact_table(f"{root}/gold/fct_sales", bronze.order_items),
         } | {
             name: StoredTable(spark, f"{root}/gold/{name}")
             for name in ("dim_products", "dim_date", *_AGGREGATES)
@@ -133,6 +136,14 @@ class Warehouse:
             return _VIEWS[name].of(self.bronze)
         return self.tables[name].read()
 
+    def row_counts(self) -> DataFrame:
+        """Each ``model`` with its ``layer`` and its ``row_count`` as read back."""
+        counts = {
+            model.name: self.read(model.name).selectExpr(f"'{model.layer}' AS layer", "count(*) AS row_count")
+            for model in MODELS
+        }
+        return stack(counts, "model")
+
     def backfill_customers(self, user_extracts: DataFrame) -> None:
         """Feed past extracts into the snapshot. A run only ever sees the current one."""
         CUSTOMER_HISTORY.apply(self.tables["scd_customers"], user_extracts)
@@ -191,7 +202,8 @@ class Warehouse:
         finished = files.exists(self.spark, note)
         if not finished and model.name in self.tables:
             self._build(model.name, refresh)
-        self._publish(model)
+        if self.catalog is not None:
+            self._publish(model)
         if finished:
             return "resumed"
         files.create_json(self.spark, note, {"model": model.name, "refresh": refresh.value})
@@ -201,10 +213,10 @@ class Warehouse:
     def _publish(self, model: Model) -> None:
         if model.name in _VIEWS:
             _VIEWS[model.name].publish(self.bronze, self.catalog)
-        elif model.name in _AGGREGATES:
+            return
+        self.catalog.publish(model.layer, model.name, self.tables[model.name].select_sql())
+        if model.name in _AGGREGATES:
             _AGGREGATES[model.name].publish(self.tables[model.name], self.catalog)
-        else:
-            self.catalog.publish(model.layer, model.name, self.tables[model.name].select_sql())
 
     def _build(self, name: str, refresh: Refresh) -> None:
         table = self.tables[name]
@@ -224,7 +236,7 @@ class Warehouse:
             case _:
                 self._build_aggregate(_AGGREGATES[name], table, refresh)
 
-    def _build_fact(self, table: StoredTable, refresh: Refresh) -> None:
+    def _build_fact(self, table: DatedTable, refresh: Refresh) -> None:
         orders, lines = self.read("stg_orders"), self.read("stg_order_items")
         build = SalesFact(self.read("dim_customers"), self.read("dim_products"))
         match refresh:
@@ -241,6 +253,6 @@ class Warehouse:
             case Refresh.FULL:
                 aggregate.rebuild(table, fact)
             case Refresh.HIGH_WATER_MARK:
-                aggregate.merge_trailing_days(table, fact.read())
+                aggregate.merge_trailing_days(table, fact.read_since)
             case Refresh.LOSSLESS:
                 aggregate.replace_changed_days(table, fact)

@@ -12,6 +12,7 @@ from tillhouse.functions.money import from_cents, sum_or_zero, to_cents
 from tillhouse.models.aggregates import TRAILING_DAYS
 from tillhouse.models.sales import latest_lines, latest_orders, sales_lines
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.stacking import stack
 from tillhouse.quality.suites import BAD_QUANTITY, ORDER_STATUSES
 
 WARN_AFTER = timedelta(hours=24)
@@ -21,12 +22,6 @@ ERROR_AFTER = timedelta(hours=48)
 COVERED_LAG_DAYS = 1 + TRAILING_DAYS
 
 
-def stack(frames: dict[str, DataFrame], label: str) -> DataFrame:
-    """Frames with the same columns as one, each marked with its name in the column ``label``."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows hold: 'repeated' in one load, 'resent' in several, or 'both'."""
     keys = rows.groupBy(key).agg(

@@ -33,7 +33,8 @@ def _with(tables: dict[str, str]) -> str:
 
 
 def _count(table: str, column: str, rule: str, failing: str) -> str:
-    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS failures FROM ({failing})"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS failures
+               FROM ({failing})"""
 
 
 def _not_null(table: str, *columns: str) -> list[str]:
@@ -112,7 +113,9 @@ GOLD_FAILURES = _suite(
             "SELECT DISTINCT order_status FROM fct_sales WHERE order_status NOT IN ('completed', 'returned')",
         ),
         _count("fct_sales", "quantity", "positive", "FROM fct_sales WHERE coalesce(quantity, 0) <= 0"),
-        _count("agg_daily_sales", "total_amount_usd", "non_negative", "FROM agg_daily_sales WHERE total_amount_usd < 0"),
+        _count(
+            "agg_daily_sales", "total_amount_usd", "non_negative", "FROM agg_daily_sales WHERE total_amount_usd < 0"
+        ),
     ],
 )
 
@@ -183,7 +186,8 @@ SELECT sale_date, count(*) AS total_lines,
        count(*) FILTER (greatest(line_arrival, order_arrival) - sale_date > 2) AS beyond_window,
        CAST(max(greatest(line_arrival, order_arrival) - sale_date) AS INTEGER) AS max_lag_days
 FROM {sales()}
-JOIN (SELECT order_item_id, {day("min(ingestion_ts)")} AS line_arrival FROM raw_order_items GROUP BY 1) USING (order_item_id)
+JOIN (SELECT order_item_id, {day("min(ingestion_ts)")} AS line_arrival FROM raw_order_items GROUP BY 1)
+    USING (order_item_id)
 JOIN (SELECT order_id, {day("min(ingestion_ts)")} AS order_arrival FROM raw_orders GROUP BY 1) USING (order_id)
 WHERE sale_date IS NOT NULL GROUP BY sale_date"""
 

@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.jobs import product_extracts, run_catalog, user_extracts
 from tillhouse.models.staging import STAGING_VIEWS, STG_PRODUCTS, STG_USERS
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.warehouse import Refresh, Warehouse
 from tillhouse.quality import audits
 from tillhouse.quality.rules import QualityReport, run_rules
@@ -43,8 +43,8 @@ def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold layer from the whole history and report its failures per rule."""
     run, exports = run_folder(spark, "gold"), Exports(spark, data_dir)
-    warehouse = Warehouse(exports, run.path, run_catalog(run))
-    warehouse.backfill_customers(user_extracts(exports))
+    warehouse = Warehouse(exports, run.path)
+    warehouse.backfill_customers(STG_USERS.history(exports))
     return _announce(spark, "gold", warehouse.run("build", Refresh.FULL, select=["gold"]).tests)
 
 
@@ -52,7 +52,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze keys that fail the uniqueness tests, telling double loads from re-sends."""
     bronze = Exports(spark, data_dir)
     found = {e.name: audits.duplicate_keys(bronze.table(e), e.key) for e in ENTITIES}
-    return audits.stack(found, "table_name")
+    return stack(found, "table_name")
 
 
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,10 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Exports(spark, data_dir)
     orders, lines = bronze.orders, bronze.order_items
     of_lines = audits.orphan_values(lines, orders, "order_id").unionByName(
-        audits.orphan_values(lines, STG_PRODUCTS.of(bronze), "product_id", product_extracts(bronze))
+        audits.orphan_values(lines, STG_PRODUCTS.of(bronze), "product_id", STG_PRODUCTS.history(bronze))
     )
-    of_orders = audits.orphan_values(orders, STG_USERS.of(bronze), "user_id", user_extracts(bronze))
-    return audits.stack({"stg_order_items": of_lines, "stg_orders": of_orders}, "table_name")
+    of_orders = audits.orphan_values(orders, STG_USERS.of(bronze), "user_id", STG_USERS.history(bronze))
+    return stack({"stg_order_items": of_lines, "stg_orders": of_orders}, "table_name")
 
 
 def dq_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def dq_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "stg_orders": audits.non_positive_amounts(bronze.orders, "order_id", "total_amount_usd"),
         "stg_order_items": audits.non_positive_amounts(bronze.order_items, "order_item_id", "final_price"),
     }
-    return audits.stack(found, "model_name")
+    return stack(found, "model_name")
 
 
 def dq_fact_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +82,19 @@ def dq_fact_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     failing = audits.fact_violations(
         bronze.orders,
         bronze.order_items,
-        user_extracts(bronze).select("user_id"),
+        STG_USERS.history(bronze).select("user_id"),
         STG_PRODUCTS.of(bronze).select("product_id"),
     )
     return save(failing, run_folder(spark, "violations") / "audit/fact_violations")
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stale each source was at noon UTC on every day of the audited period."""
+def source_freshness(
+    spark: SparkSession, data_dir: str, first_check: datetime = FIRST_CHECK, last_check: datetime = LAST_CHECK
+) -> DataFrame:
+    """How stale each source was at the same time on every day of a period."""
     exports = Exports(spark, data_dir)
     sources = {entity.name: exports.history(entity) for entity in ENTITIES}
-    return audits.freshness(sources, FIRST_CHECK, checks=(LAST_CHECK - FIRST_CHECK).days + 1)
+    return audits.freshness(sources, first_check, checks=(last_check - first_check).days + 1)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_literal
 from tillhouse.session import small_table
 
 
@@ -49,7 +50,7 @@ def unique(table: str, column: str) -> Rule:
 
 def accepted_values(table: str, column: str, accepted: Iterable[str]) -> Rule:
     """Counts the distinct non-null values outside a list."""
-    listed = ", ".join(f"decode(x'{value.encode().hex()}', 'UTF-8')" for value in accepted)
+    listed = ", ".join(map(sql_literal, accepted))
     return Rule(table, column, "accepted_values", f"if({column} IN ({listed}), NULL, {column})", "1")
 
 
@@ -125,7 +126,7 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> QualityReport:
-    """Check every rule, however many fail. One count per rule reaches the driver."""
+    """Check every rule, however many fail. Only one count per rule is collected."""
     failures = dict(count_failures(tables, rules).collect()) if rules else {}
     return QualityReport(
         tuple(

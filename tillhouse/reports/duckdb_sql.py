@@ -39,7 +39,8 @@ SELECT strftime(m.month, '%Y-%m') AS year_month, m.category, {dollars("m.revenue
        m.revenue / nullif(sum(m.revenue) OVER (PARTITION BY m.month), 0) AS revenue_share,
        CAST(rank() OVER (PARTITION BY m.month ORDER BY m.revenue DESC) AS INTEGER) AS revenue_rank,
        {dollars("previous.revenue")} AS previous_revenue_usd
-FROM months m LEFT JOIN months previous ON previous.category = m.category AND previous.month = m.month - INTERVAL 1 MONTH"""
+FROM months m LEFT JOIN months previous
+  ON previous.category = m.category AND previous.month = m.month - INTERVAL 1 MONTH"""
 
 SALES_CUBE = f"""
 SELECT year_month, category, state, {SALES_MEASURES}
@@ -50,7 +51,8 @@ GROUP BY CUBE (year_month, category, state) HAVING count(*) > 0"""
 
 BEST_SELLERS = f"""
 SELECT category,
-       CAST(row_number() OVER (PARTITION BY category ORDER BY coalesce(sum(usd), 0) DESC, product_id) AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY coalesce(sum(usd), 0) DESC, product_id) AS INTEGER)
+           AS position,
        product_id, title, {dollars("coalesce(sum(usd), 0)")} AS revenue_usd,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(DISTINCT order_id) AS total_orders
 FROM {categorised_sales()} WHERE product_id IS NOT NULL GROUP BY category, product_id, title

@@ -5,18 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.models.aggregates import daily_sales
-from tillhouse.models.dimensions import catalog
-from tillhouse.models.jobs import user_extracts
-from tillhouse.models.sales import (
-    allocate_usd,
-    categorised_sales,
-    latest_lines,
-    latest_orders,
-    sales_lines,
-    units_sold,
-    with_category,
-    with_line_totals,
-)
+from tillhouse.models.dimensions import current_products
+from tillhouse.models.sales import categorised_sales, latest_orders, sales_lines, units_sold, with_category
+from tillhouse.models.staging import STG_USERS
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.reports import customers, products, sales, sketches
@@ -33,25 +24,25 @@ def daily_kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dashboard: monthly revenue, returns, share and rank."""
-    lines = categorised_sales(Exports(spark, data_dir), ("order_date", "order_status"))
-    return sales.monthly_category_performance(lines)
+    bronze = Exports(spark, data_dir)
+    headers = latest_orders(bronze.orders, "order_date", "order_status", "total_amount_usd")
+    return sales.monthly_category_performance(categorised_sales(bronze, headers))
 
 
 def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, category and the customer's state, with every subtotal."""
     bronze = Exports(spark, data_dir)
     homes = bronze.users.selectExpr("id AS user_id", "address.state", "ingestion_ts")
-    lines = latest_lines(bronze.order_items, "product_id", "quantity", "final_price")
-    headers = with_line_totals(latest_orders(bronze.orders, "user_id", "order_date", "total_amount_usd"), lines)
+    headers = latest_orders(bronze.orders, "user_id", "order_date", "total_amount_usd")
     headers = spread_join(headers, latest_rows(homes, "user_id", ["state"]), "user_id", "left")
-    return sales.sales_cube(with_category(allocate_usd(headers, lines), bronze))
+    return sales.sales_cube(categorised_sales(bronze, headers))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category by USD revenue."""
     bronze = Exports(spark, data_dir)
     lines = sales_lines(bronze.orders, bronze.order_items, (), ("product_id", "quantity"))
-    return sales.best_sellers(lines, catalog(bronze, "title", "category"))
+    return sales.best_sellers(lines, current_products(bronze, "title", "category"))
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +63,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find duplicate customers through the emails and phones they ever shared."""
-    return customers.identity_clusters(user_extracts(Exports(spark, data_dir)))
+    return customers.identity_clusters(STG_USERS.history(Exports(spark, data_dir)))
 
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +75,7 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each product's stock will last, as of the newest catalog extract."""
     bronze = Exports(spark, data_dir)
     counted_on = bronze.history(PRODUCTS).select(utc_date(F.max("ingestion_ts"))).scalar()
-    return products.stock_cover(catalog(bronze, "stock"), units_sold(bronze), counted_on)
+    return products.stock_cover(current_products(bronze, "stock"), units_sold(bronze), counted_on)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""A Spark session with the settings the warehouse runs best under, and two driver-side helpers."""
+"""The Spark session and the settings the warehouse runs best under."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +23,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_THREADS = 16
+
+_settings_lock = RLock()
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where tasks are few and listing a folder is cheap."""
@@ -38,20 +44,44 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillhouse").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a short block, those settings that the session has not chosen."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few driver-side rows as a local relation, which needs no Python workers to scan."""
+    """A few Python rows as a local relation, which needs no Python workers to scan."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which runs no job. It is sound for scans of files, not for joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply ``work`` to each item in its own thread, so independent Spark jobs share the cluster."""
+    """Apply ``work`` to the items in parallel threads, so independent Spark jobs share the cluster."""
     items = list(items)
     if len(items) < 2:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(min(len(items), MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different actions at the same time, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

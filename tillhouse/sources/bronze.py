@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, micros
-from tillhouse.session import concurrently, small_table
+from tillhouse.session import concurrently, side_by_side, small_table
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.sources.json_forms import BLANK, bad_lines, good_lines, parse_lines
 from tillhouse.sources.landing import LandingZone, day_of
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Partition, StoredTable
+from tillhouse.storage.table import Partition, StoredTable, no_rows_sql
 
 
-class DayLoad(NamedTuple):
+class LineCounts(NamedTuple):
     """What became of the lines of one landed day."""
 
-    dt: str
-    blank_lines: int
-    good_lines: int
-    bad_lines: int
-    rows_in_table: int
+    blank: int = 0
+    good: int = 0
+    bad: int = 0
 
 
 class BronzeStore(Bronze):
@@ -37,10 +35,10 @@ class BronzeStore(Bronze):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.stored = {e: StoredTable(spark, f"{root}/bronze/{e.name}") for e in ENTITIES}
+        self.stored = {entity: StoredTable(spark, f"{root}/bronze/{entity.name}") for entity in ENTITIES}
         self.quarantine = {
-            e: StoredTable(spark, f"{root}/quarantine/lines/{e.name}", partition_by="dt")
-            for e in ENTITIES
+            entity: StoredTable(spark, f"{root}/quarantine/lines/{entity.name}", partition_by="dt")
+            for entity in ENTITIES
         }
 
     @property
@@ -63,13 +61,10 @@ class BronzeStore(Bronze):
         stored, history = self.stored[entity], self._history(entity)
         if stored.exists() and not history:
             return stored.read()
-        start = history.table(entity) if history else self._no_rows(entity)
+        start = history.table(entity) if history else self.spark.sql(no_rows_sql(entity.schema))
         # A constant load time lets Spark skip the adopted files when asked for newer loads.
         start = start.selectExpr(
-            "*",
-            "CAST(NULL AS date) AS dt",
-            "CAST(NULL AS bigint) AS line_id",
-            "timestamp_micros(0) AS loaded_at",
+            "*", "CAST(NULL AS date) AS dt", "CAST(NULL AS bigint) AS line_id", "timestamp_micros(0) AS loaded_at"
         )
         return start.unionByName(stored.read()) if stored.exists() else start
 
@@ -77,14 +72,12 @@ class BronzeStore(Bronze):
         stored, history = self.stored[entity], self._history(entity)
         parts = [history.select_sql(entity)] if history else []
         parts += [stored.select_sql()] if stored.exists() else []
-        if not parts:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in entity.schema)
-            return f"SELECT {', '.join(nulls)} WHERE false"
         columns = ", ".join(entity.columns)
-        return " UNION ALL ".join(f"SELECT {columns} FROM ({part})" for part in parts)
+        return " UNION ALL ".join(f"SELECT {columns} FROM ({part})" for part in parts) or no_rows_sql(entity.schema)
 
-    def load_all(self, zone: LandingZone, entities: Iterable[Entity] = ENTITIES) -> "BronzeStore":
-        concurrently(self.spark, lambda entity: self.load(zone, entity), entities)
+    def load_all(self, zone: LandingZone, through: date | None = None) -> "BronzeStore":
+        """Load the four entities side by side."""
+        concurrently(self.spark, lambda entity: self.load(zone, entity, through), ENTITIES)
         return self
 
     def load(self, zone: LandingZone, entity: Entity, through: date | None = None) -> None:
@@ -93,46 +86,24 @@ class BronzeStore(Bronze):
         All pending days are parsed in one pass. Sales are appended. For a full extract, the newest
         day that has good lines replaces the table, unless the table already holds a newer one.
         """
-        stored = self.stored[entity]
-        state = stored.state
         landed = zone.files(entity)
-        loaded = set(state.get("files", ())).intersection(landed)
+        # Files that retention has removed are forgotten, which keeps the record short.
+        loaded = set(self.stored[entity].state.get("files", ())).intersection(landed)
         due = {name for name in landed if through is None or day_of(name) <= through.isoformat()}
-        pending = due - loaded
-        if entity.full_extract:
-            days = set(map(day_of, pending))
-            pending = {name for name in due if day_of(name) in days}
-        if not pending:
+        days = set(map(day_of, due - loaded))
+        if not days:
             return
+        # An extract is all the files of its day, even if some of them were loaded before.
+        pending = {name for name in due if day_of(name) in days} if entity.full_extract else due - loaded
 
         with cached(parse_lines(zone.read(entity, sorted(pending)), entity)) as parsed:
-            counts = _count_lines(parsed, set(map(day_of, pending)))
-            self._quarantine(entity, parsed, pending, loaded | pending)
-
-            log, size, extract_day = [], state.get("size", 0), state.get("extract_day", "")
-            replaced = False
-            for day, (blank, good, bad) in sorted(counts.items()):
-                if not entity.full_extract:
-                    size += good
-                elif good and day >= extract_day:
-                    size, extract_day, replaced = good, day, True
-                log.append(DayLoad(day, blank, good, bad, size))
-            progress = {"files": sorted(loaded | pending), "log": [*state.get("log", ()), *log]}
-
-            rows, loaded_at = self.stamp_rows(entity, parsed)
-            if not entity.full_extract:
-                stored.append(rows, size=size, loaded_at=loaded_at, **progress)
-            elif replaced:
-                extract = rows.where(F.col("dt") == date.fromisoformat(extract_day))
-                stored.overwrite(extract, size=size, extract_day=extract_day, history=None, **progress)
-            else:
-                stored.record(**progress)
-
-    def stamp_rows(self, entity: Entity, parsed: DataFrame) -> tuple[DataFrame, int]:
-        """The good lines as table rows, and the load time they carry."""
-        loaded_at = next_load_time(self.stored[entity])
-        rows = good_lines(parsed).select(*entity.columns, "dt", "line_id")
-        return rows.withColumn("loaded_at", instant(loaded_at)), loaded_at
+            counts, _ = side_by_side(
+                self.spark,
+                lambda: _count_lines(parsed, days),
+                lambda: self._set_aside(entity, parsed, pending, loaded | pending),
+            )
+            store = self._replace if entity.full_extract else self._append
+            store(entity, parsed, counts, sorted(loaded | pending))
 
     def load_log(self) -> DataFrame:
         """One row for each day that a load took in, accounting for every line of it."""
@@ -144,34 +115,57 @@ class BronzeStore(Bronze):
         counts = "total_lines long, blank_lines long, good_lines long, bad_lines long"
         return small_table(self.spark, entries, f"entity string, dt date, {counts}, rows_in_table long")
 
-    def _quarantine(self, entity: Entity, parsed: DataFrame, files: set[str], seen: set[str]) -> None:
-        """Set bad lines aside, except those that an interrupted load already did."""
+    def _append(self, entity: Entity, parsed: DataFrame, counts: dict[str, LineCounts], files: list[str]) -> None:
+        table = self.stored[entity]
+        state, loaded_at = table.state, next_load_time(table)
+        log, size = list(state.get("log", ())), state.get("size", 0)
+        for day, lines in sorted(counts.items()):
+            size += lines.good
+            log.append([day, *lines, size])
+        table.append(table_rows(parsed, entity, loaded_at), files=files, log=log, size=size, loaded_at=loaded_at)
+
+    def _replace(self, entity: Entity, parsed: DataFrame, counts: dict[str, LineCounts], files: list[str]) -> None:
+        table = self.stored[entity]
+        state, newest = table.state, None
+        log, size = list(state.get("log", ())), state.get("size", 0)
+        for day, lines in sorted(counts.items()):
+            if lines.good and day >= state.get("extract_day", ""):
+                size, newest = lines.good, day
+            log.append([day, *lines, size])
+        if newest is None:
+            table.record(files=files, log=log)
+            return
+        extract = table_rows(parsed, entity, next_load_time(table)).where(f"dt = DATE '{newest}'")
+        table.overwrite(extract, files=files, log=log, size=size, extract_day=newest, history=None)
+
+    def _set_aside(self, entity: Entity, parsed: DataFrame, pending: set[str], seen: set[str]) -> None:
+        """Quarantine the bad lines, except those that an interrupted load already did."""
         quarantine = self.quarantine[entity]
-        done = files.intersection(quarantine.state.get("files", ()))
-        if done != files:
-            fresh = parsed.where(~F.col("file").isin(sorted(done)))
-            quarantine.append(bad_lines(fresh), files=sorted(seen))
+        done = pending.intersection(quarantine.state.get("files", ()))
+        if done != pending:
+            quarantine.append(bad_lines(parsed.where(~F.col("file").isin(sorted(done)))), files=sorted(seen))
 
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
         return Exports(self.spark, folder) if folder else None
 
-    def _no_rows(self, entity: Entity) -> DataFrame:
-        return self.spark.createDataFrame([], entity.schema).limit(0)
-
 
 def next_load_time(table: StoredTable) -> int:
     """Now, in epoch microseconds, but after the table's last load even if the clock was set back."""
     return max(micros(datetime.now(UTC)), table.state.get("loaded_at", 0) + 1)
 
 
-def _count_lines(parsed: DataFrame, days: set[str]) -> dict[str, tuple[int, int, int]]:
-    """The blank, good and bad lines of each day."""
+def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int) -> DataFrame:
+    """The good lines as rows of the entity's bronze table."""
+    return good_lines(parsed).selectExpr(*entity.columns, "dt", "line_id").withColumn("loaded_at", instant(loaded_at))
+
+
+def _count_lines(parsed: DataFrame, days: set[str]) -> dict[str, LineCounts]:
     reason = F.col("reason")
     counted = parsed.groupBy(F.col("dt").cast("string")).agg(
         F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK)
     )
-    return dict.fromkeys(days, (0, 0, 0)) | {day: tuple(rest) for day, *rest in counted.collect()}
+    return dict.fromkeys(days, LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
 
 
 def remove_double_loads(table: StoredTable, days: Iterable[Partition]) -> None:

@@ -19,7 +19,7 @@ from tillhouse.storage.table import StoredTable, distinct_values
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``dt``, ``doc_id`` and ``body`` for each file under ``<folder>/dt=<day>/``."""
-    bodies = spark.read.text(folder, wholetext=True)
+    bodies = spark.read.schema("value string, dt date").text(folder, wholetext=True)
     doc_id = F.xxhash64("_metadata.file_path").alias("doc_id")
     return bodies.select("dt", doc_id, F.col("value").alias("body"))
 
@@ -55,27 +55,21 @@ def stamp(record: str, source: str, run_time: datetime) -> Column:
     return F.concat(opening, F.lit(closing))
 
 
-def land_documents(
-    documents: DataFrame,
-    entity: Entity,
-    zone: LandingZone,
-    quarantine_root: str,
-    run_time: datetime,
-) -> None:
-    """Land the records of one entity's documents and quarantine the unusable documents whole.
+def land_documents(documents: DataFrame, entity: Entity, zone: LandingZone, root: str, run_time: datetime) -> None:
+    """Land the records of one entity's documents, and quarantine unusable documents under ``root``.
 
     Every day among the documents is replaced, in the zone and in the quarantine, and no other.
     """
-    quarantine = unusable_documents(zone.spark, quarantine_root, entity)
-    days = distinct_values(documents, "dt")
+    quarantine = unusable_documents(zone.spark, root, entity)
     with cached(split_documents(documents, entity)) as split:
         # A document without records lands one blank line, so that its day is replaced too.
         records = split.select("dt", F.explode_outer("records").alias("record"))
         line = F.coalesce(stamp("record", entity.source, run_time), F.lit(""))
         zone.write(entity, records.select("dt", line.alias("line")))
         unusable = split.where("records IS NULL").select("doc_id", "dt", "body")
-        quarantine.replace_partitions(unusable, days)
+        quarantine.replace_partitions(unusable, distinct_values(split, "dt"))
 
 
-def unusable_documents(spark: SparkSession, quarantine_root: str, entity: Entity) -> StoredTable:
-    return StoredTable(spark, f"{quarantine_root}/{entity.name}", partition_by="dt")
+def unusable_documents(spark: SparkSession, root: str, entity: Entity) -> StoredTable:
+    """The quarantine for documents, which keeps their whole text."""
+    return StoredTable(spark, f"{root}/quarantine/documents/{entity.name}", partition_by="dt")

@@ -50,6 +50,9 @@ class Entity:
     full_extract: bool
     source: str
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def key(self) -> str:
         return self.declared.names[0]

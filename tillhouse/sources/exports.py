@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ TABLE_NAMES = {
     PRODUCTS: "product_extracts",
 }
 
+type Cutoff = datetime | None
+"""The time before which a replayed run sees rows; None for a run that sees them all."""
+
+# The runs that incremental jobs replay unless they are given others.
+DECEMBER = datetime(2025, 12, 1, tzinfo=UTC)
+JANUARY = datetime(2026, 1, 1, tzinfo=UTC)
+TWO_RUNS = (JANUARY, None)
+THREE_RUNS = (DECEMBER, JANUARY, None)
+
 
 class Bronze(ABC):
     """The four bronze tables, wherever they are kept."""
@@ -55,9 +64,9 @@ class Exports(Bronze):
 
     spark: SparkSession
     folder: str
-    cutoff: datetime | None = None
+    cutoff: Cutoff = None
 
-    def before(self, cutoff: datetime | None) -> "Exports":
+    def before(self, cutoff: Cutoff) -> "Exports":
         """The tables as they stood at an earlier time, to replay a past run."""
         return replace(self, cutoff=cutoff)
 

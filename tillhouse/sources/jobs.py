@@ -1,15 +1,16 @@
-"""Landing and bronze jobs. Each takes a session and a folder of exports, and works in a new run folder."""
+"""Landing and bronze jobs. Each reads a folder of exports and works in a new run folder."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.skew import on_all_cores
+from tillhouse.operators.stacking import stack
 from tillhouse.session import concurrently
+from tillhouse.sources.autodetect import load_autodetected, profile_columns
 from tillhouse.sources.bronze import BronzeStore, remove_double_loads
 from tillhouse.sources.documents import land_documents
 from tillhouse.sources.entities import (
@@ -21,92 +22,95 @@ from tillhouse.sources.entities import (
     SALES_ENTITIES,
     USERS,
     Entity,
-    json_key,
 )
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.inference import (
-    detected_columns,
-    infer_fields,
-    load_autodetected,
-    with_members,
-)
+from tillhouse.sources.inference import schema_drift
 from tillhouse.sources.json_forms import bad_lines, parse_lines, with_declared_fields
-from tillhouse.sources.landing import RETENTION_DAYS, LandingZone
-from tillhouse.storage.scratch import materialize, run_folder
-from tillhouse.storage.table import StoredTable, has_value
+from tillhouse.sources.landing import Feed, LandingZone
+from tillhouse.sources.listings import PAGE_SIZE, RowsOf, catalog_listing, first_pages, per_entity, sales_listing
+from tillhouse.sources.retention import apply_retention
+from tillhouse.storage.files import OwnedFolder
+from tillhouse.storage.scratch import run_folder
+from tillhouse.storage.table import StoredTable, distinct_values, has_value
 
 LANDING_TIME = datetime(2026, 2, 11, 2, tzinfo=UTC)
 RETENTION_DAY = date(2026, 3, 6)
 REPAIR_FROM, REPAIR_THROUGH = date(2025, 11, 1), date(2025, 11, 30)
-PAGE_SIZE = 100
 
-NAME_COLUMNS = {USERS: "username", PRODUCTS: "title"}
-AMOUNT_COLUMNS = {ORDERS: "total_amount_local", ORDER_ITEMS: "final_price"}
+
+def _rows_of(entity: Entity, archive: DataFrame) -> DataFrame:
+    """An entity's part of an archive, spread out for parsing."""
+    return on_all_cores(archive.where(F.col("entity") == entity.name))
 
 
-def per_entity(entities: Iterable[Entity], build: Callable[[Entity], DataFrame]) -> DataFrame:
-    """One frame per entity, stacked and labelled by a leading ``entity`` column."""
-    frames = (build(entity).select(F.lit(entity.name).alias("entity"), "*") for entity in entities)
-    return reduce(DataFrame.unionByName, frames)
+def _restore_landing(run: OwnedFolder, data_dir: str, feeds: Iterable[Feed]) -> LandingZone:
+    return LandingZone(run.spark, run / "landing").restore(Exports(run.spark, data_dir).landing_lines, feeds)
 
 
-def sales_summary(entity: Entity) -> list[Column | str]:
-    """The columns that orders and order lines can be listed under together."""
-    item = F.col("order_item_id") if entity is ORDER_ITEMS else F.lit(None).cast("string")
-    amount = F.col(AMOUNT_COLUMNS[entity]).alias("amount")
-    return ["dt", "order_id", item.alias("order_item_id"), "order_date", amount]
+# Landing
 
 
-def _land(
-    spark: SparkSession, data_dir: str, entities: Iterable[Entity]
-) -> Callable[[Entity], DataFrame]:
+def _land(spark: SparkSession, data_dir: str, entities: Iterable[Entity], run_time: datetime) -> RowsOf:
     """Land the fetched documents, and return a reader of what was landed."""
     run = run_folder(spark, "landing")
     zone = LandingZone(spark, run / "landing")
     documents = Exports(spark, data_dir).source_documents
 
     def land(entity: Entity) -> None:
-        own = documents.where(F.col("entity") == entity.name)
-        land_documents(own, entity, zone, run / "quarantine/documents", LANDING_TIME)
+        land_documents(_rows_of(entity, documents), entity, zone, run.path, run_time)
 
     concurrently(spark, land, entities)
     return lambda entity: with_declared_fields(zone.read(entity).where("line <> ''"), entity)
 
 
-def land_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_catalog_pages(spark: SparkSession, data_dir: str, run_time: datetime = LANDING_TIME) -> DataFrame:
     """Land fetched user and product pages as stamped lines, and list the lines as read back."""
-    landed = _land(spark, data_dir, CATALOG_ENTITIES)
-    return per_entity(
-        CATALOG_ENTITIES,
-        lambda entity: landed(entity).select(
-            "dt", "id", F.col(NAME_COLUMNS[entity]).alias("name"), "source", "ingestion_ts"
-        ),
-    )
+    return catalog_listing(_land(spark, data_dir, CATALOG_ENTITIES, run_time), "source", "ingestion_ts")
 
 
-def land_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_sales_exports(spark: SparkSession, data_dir: str, run_time: datetime = LANDING_TIME) -> DataFrame:
     """Land JSON array exports of orders and lines as stamped lines, and list them as read back."""
-    landed = _land(spark, data_dir, SALES_ENTITIES)
-    return per_entity(
-        SALES_ENTITIES,
-        lambda entity: landed(entity).select(*sales_summary(entity), "source", "ingestion_ts"),
-    )
+    return sales_listing(_land(spark, data_dir, SALES_ENTITIES, run_time), "source", "ingestion_ts")
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed lines that cannot be loaded by entity and day, each with its reason."""
+    lines = Exports(spark, data_dir).landing_lines
+    quarantine = BronzeStore(spark, run_folder(spark, "quarantine").path).quarantine
+
+    def set_aside(entity: Entity) -> None:
+        quarantine[entity].overwrite(bad_lines(parse_lines(_rows_of(entity, lines), entity)))
+
+    concurrently(spark, set_aside, ENTITIES)
+    rejected = per_entity(ENTITIES, lambda entity: quarantine[entity].read())
+    return rejected.select("line_id", "entity", "dt", "reason", "line")
+
+
+def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect the top-level fields of each landed day, and flag those that are not declared."""
+    return schema_drift(on_all_cores(Exports(spark, data_dir).landing_lines), ENTITIES)
+
+
+def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DAY) -> DataFrame:
+    """Lay the landed lines out, delete the expired day folders, and report what went and stayed."""
+    run = run_folder(spark, "retention")
+    feeds = distinct_values(Exports(spark, data_dir).landing_lines, "entity") or ENTITIES
+    return apply_retention(_restore_landing(run, data_dir, feeds), feeds, as_of, run.remove)
+
+
+# Bronze
 
 
 def bronze_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed days into empty bronze tables, and account for the lines of each day."""
     run = run_folder(spark, "ingest")
-    zone = LandingZone(spark, run / "landing")
-    zone.restore(Exports(spark, data_dir).landing_lines, ENTITIES)
-    return BronzeStore(spark, run.path).load_all(zone).load_log()
+    return BronzeStore(spark, run.path).load_all(_restore_landing(run, data_dir, ENTITIES)).load_log()
 
 
 def _load_onto_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     run = run_folder(spark, "ingest")
-    zone = LandingZone(spark, run / "landing")
-    zone.restore(Exports(spark, data_dir).landing_lines, [entity])
     store = BronzeStore(spark, run.path).adopt(data_dir, [entity])
-    store.load(zone, entity)
+    store.load(_restore_landing(run, data_dir, [entity]), entity)
     return store.table(entity).select(entity.columns)
 
 
@@ -153,107 +157,34 @@ def bronze_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files under detected schemas, and profile every column as it was stored.
-
-    ``first_dt`` is the first stored day with a value, which shows the fields that came later.
-    """
+    """Load the landed files under detected schemas, and profile every column as it was stored."""
     run = run_folder(spark, "autodetect")
-    zone = LandingZone(spark, run / "landing")
-    zone.restore(Exports(spark, data_dir).landing_lines, ENTITIES)
+    zone = _restore_landing(run, data_dir, ENTITIES)
     tables = {entity: StoredTable(spark, run / f"bronze/{entity.name}") for entity in ENTITIES}
 
     def load(entity: Entity) -> None:
         quarantine = StoredTable(spark, run / f"quarantine/{entity.name}", partition_by="dt")
         load_autodetected(zone, entity, tables[entity], quarantine)
 
-    def profile(entity: Entity) -> DataFrame:
-        columns = detected_columns(tables[entity]).values()
-        rows = tables[entity].read() if columns else spark.sql("SELECT date'1970-01-01' AS dt")
-        cells = [f"('{c.name}', '{c.stored_type}', `{c.name}` IS NOT NULL)" for c in columns]
-        shape = "array<struct<column_name: string, data_type: string, filled: boolean>>"
-        filled = rows.selectExpr("dt", f"inline(CAST(array({', '.join(cells)}) AS {shape}))")
-        return filled.groupBy("column_name", "data_type").agg(
-            F.count("*").alias("row_count"),
-            F.count_if("filled").alias("value_count"),
-            F.min(F.when(F.col("filled"), F.col("dt"))).alias("first_dt"),
-        )
-
     concurrently(spark, load, ENTITIES)
-    return per_entity(ENTITIES, profile)
-
-
-def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed lines that cannot be loaded by entity and day, each with its reason."""
-    lines = Exports(spark, data_dir).landing_lines
-    quarantine = BronzeStore(spark, run_folder(spark, "quarantine").path).quarantine
-
-    def set_aside(entity: Entity) -> None:
-        parsed = parse_lines(lines.where(F.col("entity") == entity.name), entity)
-        quarantine[entity].overwrite(bad_lines(parsed))
-
-    concurrently(spark, set_aside, ENTITIES)
-    rejected = per_entity(ENTITIES, lambda entity: quarantine[entity].read())
-    return rejected.select("line_id", "entity", "dt", "reason", "line")
-
-
-def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the top-level fields of each landed day, and flag those that are not declared."""
-    declared = {e.name: [json_key(field) for field in e.declared] for e in ENTITIES}
-    lines = Exports(spark, data_dir).landing_lines.where(F.col("entity").isin(list(declared)))
-    is_declared = F.coalesce(
-        *(F.when(F.col("entity") == name, F.col("field").isin(keys)) for name, keys in declared.items())
-    )
-    return infer_fields(with_members(lines), ["entity", "dt"]).withColumn("is_declared", is_declared)
-
+    return per_entity(ENTITIES, lambda entity: profile_columns(tables[entity]))
 
-def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the landed lines out, delete the expired day folders, and report what went and stayed."""
-    run = run_folder(spark, "retention")
-    zone = LandingZone(spark, run / "landing")
-    zone.restore(Exports(spark, data_dir).landing_lines, ENTITIES)
-
-    def count_lines(name: str) -> DataFrame:
-        lines = per_entity(ENTITIES, lambda entity: zone.read(entity).select("dt"))
-        return lines.groupBy("entity", "dt").agg(F.count("*").alias(name))
-
-    before = materialize(count_lines("lines_before"))
-    zone.apply_retention(ENTITIES, RETENTION_DAY, run.remove)
-    age = F.datediff(F.lit(RETENTION_DAY), "dt")
-    return before.join(count_lines("lines_after"), ["entity", "dt"], "left").select(
-        "entity",
-        "dt",
-        age.alias("age_days"),
-        F.when(age > RETENTION_DAYS, "deleted").otherwise("kept").alias("action"),
-        "lines_before",
-        F.coalesce("lines_after", F.lit(0)).alias("lines_after"),
-    )
 
-
-def bronze_day_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store order lines by load day, repair one month's double loads, and count each day's rows."""
+def bronze_day_rewrite(
+    spark: SparkSession, data_dir: str, first_day: date = REPAIR_FROM, last_day: date = REPAIR_THROUGH
+) -> DataFrame:
+    """Store order lines by load day, repair a period's double loads, and count each day's rows."""
     table = StoredTable(spark, run_folder(spark, "repair") / "order_items", partition_by="dt")
     table.overwrite(Exports(spark, data_dir).order_items.withColumn("dt", utc_date("ingestion_ts")))
-    before = table.read().select("dt", F.lit(False).alias("repaired"))
-    span = (REPAIR_THROUGH - REPAIR_FROM).days + 1
-    days = [(REPAIR_FROM + timedelta(days=offset)).isoformat() for offset in range(span)]
+    before = table.read()
+    days = [(first_day + timedelta(offset)).isoformat() for offset in range((last_day - first_day).days + 1)]
     remove_double_loads(table, days)
-    after = table.read().select("dt", F.lit(True).alias("repaired"))
-    counts = before.unionByName(after).groupBy("dt").agg(
-        F.count_if(~F.col("repaired")).alias("rows_before"),
-        F.count_if("repaired").alias("rows_after"),
-    )
-    return counts.withColumn("rewritten", has_value("dt", days))
-
 
-def source_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of users and of products: the 100 smallest ids of the newest extracts."""
-    bronze = Exports(spark, data_dir)
+    rows = stack({"before": before.select("dt"), "after": table.read().select("dt")}, "moment")
+    counts = (F.count_if(F.col("moment") == moment).alias(f"rows_{moment}") for moment in ("before", "after"))
+    return rows.groupBy("dt").agg(*counts).withColumn("rewritten", has_value("dt", days))
 
-    def records(entity: Entity) -> DataFrame:
-        name = NAME_COLUMNS[entity]
-        return latest_rows(bronze.table(entity), "id", [name]).withColumnRenamed(name, "name")
 
-    # Spark applies the rank limit in each partition first, so only short pages are shuffled.
-    position = F.row_number().over(Window.partitionBy("entity").orderBy("id"))
-    ranked = per_entity(CATALOG_ENTITIES, records).withColumn("position", position)
-    return ranked.where(F.col("position") <= PAGE_SIZE).select("entity", "id", "position", "name")
+def source_first_page(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
+    """List the first page of users and of products: the smallest ids of the newest extracts."""
+    return first_pages(Exports(spark, data_dir).table, size)

@@ -127,7 +127,8 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the declared fields of each ``line``, and the ``reason`` it cannot be loaded, if any.
 
     The reason is the first that applies of 'blank', 'malformed', 'not_object', 'missing_key'
-    (the key or ingestion_ts) and 'bad_type'. Undeclared fields never fail a line.
+    (the key or ingestion_ts) and 'bad_type'. Undeclared fields never fail a line. Only lines that
+    have a reason keep their raw text.
     """
     missing = (f"{key} IS NULL AND {_is_missing(f'.{key}')}" for key in (entity.key, "ingestion_ts"))
     reason = f"""CASE
@@ -140,7 +141,7 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     # A filter on a plain column would be pushed down and parse the line again for every field.
     # Filters stop at a generator.
     judged = with_declared_fields(lines, entity).withColumn("reason", F.explode(F.array(F.expr(reason))))
-    return judged.drop("json", "outline")
+    return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")).drop("json", "outline")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

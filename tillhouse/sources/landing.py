@@ -1,17 +1,19 @@
 """The landing zone: newline-delimited JSON under ``<root>/<entity>/dt=<day>/``."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, small_table
 from tillhouse.sources.entities import Entity
 from tillhouse.storage import files
 
-RETENTION_DAYS = 30
+type Feed = Entity | str
+"""An entity, or just a name: files can be landed and retired before anyone declares their schema."""
 
 _TEXT_SCHEMA = "value string, dt date"
 
@@ -33,49 +35,43 @@ class LandingZone:
     root: str
     numbered: bool = False
 
-    def folder(self, entity: Entity) -> str:
-        return f"{self.root}/{entity.name}"
+    def folder(self, feed: Feed) -> str:
+        """The feed's folder. Its name is escaped, so no name can point outside the zone."""
+        return f"{self.root}/{quote(str(feed), safe='').replace('.', '%2E') or '(unnamed)'}"
 
-    def day_folders(self, entity: Entity) -> dict[date, str]:
-        paths = files.matching(self.spark, f"{self.folder(entity)}/dt=*")
+    def day_folders(self, feed: Feed) -> dict[date, str]:
+        paths = files.matching(self.spark, f"{self.folder(feed)}/dt=*")
         return {date.fromisoformat(path.rpartition("=")[2]): path for path in paths}
 
-    def files(self, entity: Entity) -> list[str]:
-        """The entity's data files as ``dt=<day>/<name>``, oldest day first."""
-        paths = files.matching(self.spark, f"{self.folder(entity)}/dt=*/[^_.]*")
+    def files(self, feed: Feed) -> list[str]:
+        """The feed's data files as ``dt=<day>/<name>``, oldest day first."""
+        paths = files.matching(self.spark, f"{self.folder(feed)}/dt=*/[^_.]*")
         return ["/".join(path.split("/")[-2:]) for path in paths]
 
-    def write(self, entity: Entity, lines: DataFrame) -> None:
+    def write(self, feed: Feed, lines: DataFrame) -> None:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
         text = F.concat_ws("\t", "line_id", "line") if self.numbered else F.col("line")
         writer = lines.select(text.alias("value"), "dt").write.partitionBy("dt")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder(entity))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder(feed))
 
-    def restore(self, archive: DataFrame, entities: Iterable[Entity]) -> "LandingZone":
+    def restore(self, archive: DataFrame, feeds: Iterable[Feed]) -> "LandingZone":
         """Lay an archive of ``entity``, ``dt`` and ``line`` rows out as day folders."""
-        concurrently(
-            self.spark,
-            lambda entity: self.write(entity, archive.where(F.col("entity") == entity.name)),
-            entities,
-        )
+        concurrently(self.spark, lambda feed: self.write(feed, archive.where(F.col("entity") == str(feed))), feeds)
         return self
 
-    def read(self, entity: Entity, names: Iterable[str] | None = None) -> DataFrame:
+    def read(self, feed: Feed, names: Iterable[str] | None = None) -> DataFrame:
         """``dt``, ``file``, ``line_id`` and ``line`` for every line of the named files, or of all."""
-        names = self.files(entity) if names is None else names
-        paths = [f"{self.folder(entity)}/{name}" for name in names]
-        reader = self.spark.read.schema(_TEXT_SCHEMA).option("lineSep", "\n")
+        paths = [f"{self.folder(feed)}/{name}" for name in (self.files(feed) if names is None else names)]
         if not paths:
-            nothing = self.spark.createDataFrame([], f"{_TEXT_SCHEMA}, file string").limit(0)
-            return self.split_lines(nothing)
-        text = reader.option("basePath", self.folder(entity)).text(paths)
-        return self.split_lines(self._with_file(text))
+            return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, file string"))
+        reader = self.spark.read.schema(_TEXT_SCHEMA).option("lineSep", "\n")
+        return self.split_lines(_with_file(reader.option("basePath", self.folder(feed)).text(paths)))
 
-    def read_stream(self, entity: Entity, options: Mapping[str, str] | None = None) -> DataFrame:
+    def read_stream(self, feed: Feed, options: Mapping[str, str] | None = None) -> DataFrame:
         """Arriving files as raw text; pass each micro-batch through ``split_lines``."""
-        folder = files.make_folder(self.spark, self.folder(entity))
+        folder = files.make_folder(self.spark, self.folder(feed))
         reader = self.spark.readStream.schema(_TEXT_SCHEMA).options(**(options or {}))
-        return self._with_file(reader.option("lineSep", "\n").text(folder))
+        return _with_file(reader.option("lineSep", "\n").text(folder))
 
     def split_lines(self, text: DataFrame) -> DataFrame:
         """Number raw text lines: by their own prefix, or else by their position in the scan."""
@@ -86,23 +82,8 @@ class LandingZone:
             line_id, line = F.monotonically_increasing_id(), F.col("value")
         return text.select("dt", "file", line_id.alias("line_id"), line.alias("line"))
 
-    def expired_folders(self, entity: Entity, as_of: date, days: int = RETENTION_DAYS) -> list[str]:
-        """The day folders that are more than ``days`` old."""
-        return [path for day, path in self.day_folders(entity).items() if (as_of - day).days > days]
-
-    def apply_retention(
-        self,
-        entities: Iterable[Entity],
-        as_of: date,
-        remove: Callable[[str], None],
-        days: int = RETENTION_DAYS,
-    ) -> None:
-        """Hand every expired day folder to ``remove``, which the owner of the zone supplies."""
-        for entity in entities:
-            for path in self.expired_folders(entity, as_of, days):
-                remove(path)
-
-    @staticmethod
-    def _with_file(text: DataFrame) -> DataFrame:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return text.withColumn("file", F.concat(F.lit("dt="), "dt", F.lit("/"), name))
+
+def _with_file(text: DataFrame) -> DataFrame:
+    """Add ``file`` as ``LandingZone.files`` spells it. Spark reports file names URL-encoded."""
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return text.withColumn("file", F.expr(f"concat('dt=', CAST(dt AS string), '/', {name})"))

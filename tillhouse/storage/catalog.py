@@ -1,15 +1,25 @@
 """Named views, with one catalog namespace per warehouse layer."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
+from tillhouse.functions.text import sql_literal
+from tillhouse.storage.files import OwnedFolder
+
 
+@dataclass(frozen=True)
 class Catalog:
     """Publishes views as ``<prefix><layer>.<name>``; namespaces are located under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
-        self.root = root
-        self.prefix = prefix
+    spark: SparkSession
+    root: str
+    prefix: str = ""
+
+    @classmethod
+    def private_to(cls, run: OwnedFolder) -> "Catalog":
+        """Namespaces of the run's own, so that a one-off job never replaces a production view."""
+        return cls(run.spark, run.path, prefix=f"{run.name}_")
 
     def name(self, layer: str, view: str) -> str:
         return f"{self.prefix}{layer}.{view}"
@@ -19,7 +29,7 @@ class Catalog:
 
         The view keeps its SQL text and is resolved on every use, so it follows what it selects from.
         """
-        namespace = f"{self.prefix}{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{layer}'")
+        location = sql_literal(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {select}")
         return self.name(layer, view)

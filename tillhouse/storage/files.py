@@ -7,8 +7,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system and without relative parts."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing and return its fully qualified path."""
     file_system, location = _locate(spark, path)
@@ -27,14 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
-
-
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
     statuses = file_system.globStatus(location)
-    return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+    if not statuses:
+        return []
+    # Joined inside the JVM, since fetching each path on its own takes several round trips.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -75,8 +83,7 @@ class OwnedFolder:
 
     def remove(self, path: str) -> None:
         """Delete this folder or something inside it; any other path is refused."""
-        file_system, location = _locate(self.spark, path)
-        qualified = file_system.makeQualified(location).toString()
-        if not f"{qualified}/".startswith(f"{self.path}/"):
+        if not f"{qualified(self.spark, path)}/".startswith(f"{self.path}/"):
             raise PermissionError(f"{path} is outside {self.path}")
+        file_system, location = _locate(self.spark, path)
         file_system.delete(location, True)

@@ -21,15 +21,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions.text import sql_literal
+from tillhouse.session import default_settings
 from tillhouse.storage import files
 
 type Partition = str | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Commit:
+    """One version of a table. Version 0 stands for a table that was never written."""
+
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
@@ -43,13 +49,19 @@ def _partition_of(folder: str) -> Partition:
 
 def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     """The values of a partition column, such as its days, in the text form that tables take."""
-    return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
+    return {row[0] for row in rows.selectExpr(f"CAST({column} AS string)").distinct().collect()}
 
 
-def has_value(column: str, values: Collection[Partition]) -> Column:
+def has_value(column: ColumnOrName, values: Collection[Partition]) -> Column:
     """Whether a partition column holds one of the values; null matches None."""
-    texts = [NULL_PARTITION if value is None else value for value in values]
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)).isin(texts)
+    texts = sorted(NULL_PARTITION if value is None else value for value in values)
+    return F.coalesce(as_column(column).cast("string"), F.lit(NULL_PARTITION)).isin(texts)
+
+
+def no_rows_sql(schema: StructType) -> str:
+    """A query that has the schema and no rows."""
+    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return f"SELECT {', '.join(columns)} WHERE false"
 
 
 class StoredTable:
@@ -59,57 +71,60 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._listed: tuple[int, DataFrame] | None = None
+        self._newest_seen = Commit()
+        self._last_scan: tuple[int, DataFrame] | None = None
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._commit_at().version
+        return self._commit().version
 
     @property
     def state(self) -> dict[str, Any]:
-        return self._commit_at().state
+        """What the writers have recorded along with the rows."""
+        return dict(self._commit().state)
 
     def exists(self) -> bool:
-        return self._commit_at().schema is not None
+        return self._commit().schema is not None
+
+    def partitions(self, version: int | None = None) -> set[Partition]:
+        return {_partition_of(folder) for folder in self._commit(version).folders}
 
-    def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self._commit_at().folders}
+    def partitions_with(self, pick: Callable[[DataFrame], DataFrame]) -> set[Partition]:
+        """The partitions that hold any of the rows which ``pick`` keeps."""
+        return distinct_values(pick(self._scan(self._commit())), self.partition_by)
 
     def partitions_changed_since(self, version: int) -> set[Partition]:
         """The partitions that gained, lost or replaced files after an earlier version."""
-        then, now = set(self._commit_at(version).folders), set(self._commit_at().folders)
+        then, now = set(self._commit(version).folders), set(self._commit().folders)
         return {_partition_of(folder) for folder in then ^ now}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later commits do not affect the result."""
-        commit = self._commit_at(version)
-        if commit.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        listed = self._listed
-        if listed is None or listed[0] != commit.version:
-            listed = self._listed = commit.version, self._scan(commit)
-        return listed[1]
+        return self._from_layout(self._scan(self._commit(version)))
 
-    def read_partitions(
-        self, partitions: Collection[Partition], version: int | None = None
-    ) -> DataFrame:
-        return self.read(version).where(has_value(self.partition_by, partitions))
+    def read_partitions(self, partitions: Collection[Partition], version: int | None = None) -> DataFrame:
+        rows = self._scan(self._commit(version))
+        return self._from_layout(rows.where(has_value(self.partition_by, partitions)))
 
     def select_sql(self) -> str:
         """A query for the current version, to define a catalog view with."""
-        commit = self._commit_at()
-        schema = StructType.fromJson(commit.schema)
+        commit = self._commit()
+        schema = self.read(commit.version).schema
         if not commit.folders:
-            columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-            return f"SELECT {', '.join(columns)} WHERE false"
-        columns = ", ".join(f"`{name}`" for name in schema.names)
+            return no_rows_sql(schema)
+        # A view has no declared schema, so the type of a folder name would only be guessed.
+        columns = (
+            f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" if f.name == self.partition_by else f.name
+            for f in schema
+        )
         pattern = f"{self.path}/data/{{{','.join(commit.folders)}}}"
-        return f"SELECT {columns} FROM parquet.`{pattern}` WITH ('basePath' = '{self.path}/data')"
+        options = f"'basePath' = {sql_literal(f'{self.path}/data')}"
+        return f"SELECT {', '.join(columns)} FROM parquet.`{pattern}` WITH ({options})"
 
     def unreferenced_folders(self) -> list[str]:
         """Data folders that only older versions or failed writes use. They are never deleted here."""
-        live = set(self._commit_at().folders)
+        live = set(self._commit().folders)
         stored = self._list("write=*/*=*" if self.partition_by else "write=*")
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in live]
 
@@ -119,54 +134,74 @@ class StoredTable:
     def append(self, rows: DataFrame, **state: Any) -> None:
         self._write(rows, lambda folder: True, state)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], **state: Any
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], **state: Any) -> None:
         """Drop the named partitions and add the rows, which may also fall into other partitions."""
         self._write(rows, lambda folder: _partition_of(folder) not in partitions, state)
 
     def record(self, **state: Any) -> None:
         """Update the state without touching the rows."""
-        base = self._commit_at()
+        base = self._commit()
         self._publish(Commit(base.version + 1, base.schema, base.folders, base.state | state))
 
+    def _to_layout(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored. A subclass may add a partition column of its own."""
+        return rows
+
+    def _from_layout(self, stored: DataFrame) -> DataFrame:
+        return stored
+
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
-        base = self._commit_at()
+        base, stored = self._commit(), self._to_layout(rows)
         write = f"write=w{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/data/{write}"
         if self.partition_by:
             # Rebalancing gathers each partition into few files yet splits an oversized one.
-            gathered = rows.hint("rebalance", self.partition_by)
+            gathered = stored.hint("rebalance", self.partition_by)
             gathered.write.partitionBy(self.partition_by).parquet(target)
             added = self._list(f"{write}/*=*")
         else:
-            rows.write.parquet(target)
+            stored.write.parquet(target)
             added = [write]
         folders = [*filter(keep, base.folders), *added]
-        schema = rows.schema.toNullable().jsonValue()
+        schema = stored.schema.toNullable().jsonValue()
         self._publish(Commit(base.version + 1, schema, folders, base.state | state))
 
     def _publish(self, commit: Commit) -> None:
         files.create_json(self.spark, self._commit_path(commit.version), asdict(commit))
+        self._newest_seen = commit
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012}.json"
 
-    def _commit_at(self, version: int | None = None) -> Commit:
-        if version is None:
-            path = files.last_matching(self.spark, f"{self.path}/commits/[0-9]*.json")
-        else:
-            path = self._commit_path(version) if version else None
-        return Commit(**files.read_json(self.spark, path)) if path else Commit()
+    def _commit(self, version: int | None = None) -> Commit:
+        """A version's commit, by default the newest. Commits never change, so one is remembered."""
+        seen = self._newest_seen
+        if version is None and files.exists(self.spark, self._commit_path(seen.version + 1)):
+            newest = files.matching(self.spark, f"{self.path}/commits/[0-9]*.json")[-1]
+            seen = self._newest_seen = Commit(**files.read_json(self.spark, newest))
+        if version in (None, seen.version):
+            return seen
+        return Commit(**files.read_json(self.spark, self._commit_path(version))) if version else Commit()
 
     def _list(self, pattern: str) -> list[str]:
         paths = files.matching(self.spark, f"{self.path}/data/{pattern}")
         return [path.rpartition("/data/")[2] for path in paths]
 
     def _scan(self, commit: Commit) -> DataFrame:
+        """The stored rows of a commit. Its files are listed once, however often it is read."""
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        last = self._last_scan
+        if last is None or last[0] != commit.version:
+            last = self._last_scan = commit.version, self._open(commit)
+        return last[1]
+
+    def _open(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         if not commit.folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self.path}/data/{folder}" for folder in commit.folders]
-        return reader.parquet(*paths).select(schema.names)
+            return self.spark.sql(no_rows_sql(schema))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        # Spark would start one task for each folder that it lists.
+        with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))

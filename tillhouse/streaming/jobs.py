@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.customers import TRACKED_COLUMNS
-from tillhouse.models.dimensions import catalog
+from tillhouse.models.dimensions import current_products
 from tillhouse.models.sales import sales_lines
 from tillhouse.models.staging import STG_PRODUCTS
 from tillhouse.operators.joins import spread_join
 from tillhouse.sources.entities import SALES_ENTITIES, USERS
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.jobs import per_entity, sales_summary
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.listings import sales_listing
 from tillhouse.storage.scratch import run_folder
 from tillhouse.storage.table import distinct_values, has_value
 from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog, OrderLinePairs
@@ -39,15 +39,13 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         zone.restore(archive.where(has_value("dt", arrived)), SALES_ENTITIES)
         for query in [ingest.start() for ingest in ingests.values()]:
             query.awaitTermination()
-    return per_entity(
-        SALES_ENTITIES, lambda entity: ingests[entity].read().select(*sales_summary(entity), "ingestion_ts")
-    )
+    return sales_listing(lambda entity: ingests[entity].read(), "ingestion_ts")
 
 
 def stream_fct_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the order-line fact current from streams of orders and lines."""
     exports = Exports(spark, data_dir)
-    categories = catalog(exports, "category")
+    categories = current_products(exports, "category")
 
     def build(orders: DataFrame, lines: DataFrame) -> DataFrame:
         sales = sales_lines(orders, lines, ("user_id", "order_date", "order_status"), ("product_id", "quantity"))

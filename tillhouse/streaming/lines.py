@@ -41,7 +41,7 @@ class DistinctLineDeliveries:
     def start(self, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         bounded = lines.withWatermark("ingestion_ts", self.out_of_order)
         distinct = first_deliveries(bounded, ["order_item_id", "ingestion_ts"])
-        return for_each_batch(distinct, self.root, trigger, self.write_batch, stateful=True)
+        return for_each_batch(distinct, self.root, trigger, self.write_batch)
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
         append_once(self.deliveries, lines, batch_id)

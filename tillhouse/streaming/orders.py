@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import micros, micros_between, utc_date, utc_hour
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.text import or_unknown
+from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch
 from tillhouse.streaming.state import delivery_histories, first_deliveries
@@ -48,7 +49,7 @@ class DailyCurrencySales:
             "sign * delivery.returned AS returned_orders",
             "sign * delivery.cents AS cents",
         )
-        return for_each_batch(deltas, self.root, trigger, self.write_batch, stateful=True)
+        return for_each_batch(deltas, self.root, trigger, self.write_batch)
 
     def write_batch(self, deltas: DataFrame, batch_id: int) -> None:
         add_once(self.totals, deltas, ["sale_date", "currency"], batch_id, keep="total_orders > 0")
@@ -72,18 +73,20 @@ class HourlyOrders:
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         needed = orders.select("order_id", "order_date", "total_amount_usd", "ingestion_ts")
         placed = first_deliveries(needed, ["order_id"]).where("order_date IS NOT NULL")
-        return for_each_batch(placed, self.root, trigger, self.write_batch, stateful=True)
+        return for_each_batch(placed, self.root, trigger, self.write_batch)
 
-    def write_batch(self, placed: DataFrame, batch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         late = micros_between("order_date", "ingestion_ts") > micros(LATE_AFTER)
-        append_once(self.late_orders, placed.where(late), batch_id)
-        deltas = placed.select(
-            utc_hour("order_date").alias("window_start"),
-            (~late).cast("int").alias("on_time_orders"),
-            late.cast("int").alias("late_orders"),
-            F.coalesce(F.when(~late, to_cents("total_amount_usd")), F.lit(0)).alias("cents"),
-        )
-        add_once(self.totals, deltas, ["window_start"], batch_id)
+        # Written down first, so that feeding two tables updates the stream's state only once.
+        with staged(batch, reader=self.totals.spark) as placed:
+            deltas = placed.select(
+                utc_hour("order_date").alias("window_start"),
+                (~late).cast("int").alias("on_time_orders"),
+                late.cast("int").alias("late_orders"),
+                F.coalesce(F.when(~late, to_cents("total_amount_usd")), F.lit(0)).alias("cents"),
+            )
+            append_once(self.late_orders, placed.where(late), batch_id)
+            add_once(self.totals, deltas, ["window_start"], batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("on_time_usd", from_cents("cents")).drop("cents")
@@ -114,7 +117,7 @@ class OrderStatusChanges:
             F.col("delivery.total_amount_usd").alias("total_amount_usd"),
             F.datediff(utc_date("delivery.ingestion_ts"), utc_date("first_ts")).alias("days_since_first"),
         )
-        return for_each_batch(events, self.root, trigger, self.write_batch, stateful=True)
+        return for_each_batch(events, self.root, trigger, self.write_batch)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         append_once(self.events, events, batch_id)

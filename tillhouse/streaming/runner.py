@@ -1,7 +1,6 @@
 """Starting streams, and writing their batches to stored tables exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
-from threading import Lock
 from types import MappingProxyType
 from typing import Any
 
@@ -9,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.storage.scratch import staged
+from tillhouse.session import default_settings
+from tillhouse.storage import files
 from tillhouse.storage.table import StoredTable
 
 type Trigger = Mapping[str, Any]
@@ -23,67 +23,59 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a metric would cost one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No output here waits for the watermark; the next batch with data evicts old state anyway.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-_settings_lock = Lock()
+# A mounted file system renames atomically and Hadoop checksums it already. The defaults would
+# start several helper processes for every checkpoint file there.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
-    """Start a stream that checkpoints under ``root``.
-
-    A stream copies its session's settings as it starts, so the state settings that the caller
-    has not chosen are set for just that moment.
-    """
-    with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
-            return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    """Start a stream that checkpoints under ``root``. It keeps the settings it was started with."""
+    checkpoint = files.make_folder(spark, f"{root}/checkpoint")
+    settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if checkpoint.startswith("file:") else {})
+    with default_settings(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(
-    stream: DataFrame,
-    root: str,
-    trigger: Trigger,
-    sink: Callable[[DataFrame, int], None],
-    stateful: bool = False,
+    stream: DataFrame, root: str, trigger: Trigger, sink: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a stream that hands each micro-batch and its number to ``sink``.
+    """Start a stream that hands each micro-batch's new or updated rows, and its number, to ``sink``."""
+    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(sink), root, trigger)
 
-    A ``stateful`` stream runs in update mode. Its batch is written down first: that commits the
-    state exactly once however often the sink reads it, or if the sink skips it as a retry.
-    """
-    spark = stream.sparkSession
-
-    def stage_then_sink(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, reader=spark) as rows:
-            sink(rows, batch_id)
 
-    writer = stream.writeStream.outputMode("update" if stateful else "append")
-    return start(spark, writer.foreachBatch(stage_then_sink if stateful else sink), root, trigger)
+def _skip_if_stored(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
+    """Whether the table has this batch already. Its number is committed together with its rows.
 
-
-def is_pending(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table lacks this batch. Its number is committed together with its rows."""
-    return table.state.get("batch_id", -1) < batch_id
+    A retried batch is still computed, because that is what commits the stream's own state.
+    """
+    is_stored = batch_id <= table.state.get("batch_id", -1)
+    if is_stored:
+        rows.write.format("noop").mode("append").save()
+    return is_stored
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int, **state: Any) -> None:
-    if is_pending(table, batch_id):
+    """Append a batch's rows, unless an earlier attempt at the batch has done so."""
+    if not _skip_if_stored(table, rows, batch_id):
         table.append(rows, batch_id=batch_id, **state)
 
 
-def add_once(
-    table: StoredTable, deltas: DataFrame, keys: Sequence[str], batch_id: int, keep: str = "true"
-) -> None:
+def add_once(table: StoredTable, deltas: DataFrame, keys: Sequence[str], batch_id: int, keep: str = "true") -> None:
     """Add a batch's integer ``deltas`` to a table of running totals, keeping groups where ``keep``."""
-    if is_pending(table, batch_id):
+    if not _skip_if_stored(table, deltas, batch_id):
         rows = deltas.unionByName(table.read()) if table.exists() else deltas
         sums = (F.sum(name).alias(name) for name in deltas.columns if name not in keys)
         table.overwrite(rows.groupBy(*keys).agg(*sums).where(keep), batch_id=batch_id)

@@ -12,10 +12,11 @@ from tillhouse.models.facts import FactBuilder, fact_table, rework_affected_orde
 from tillhouse.models.staging import STG_USERS
 from tillhouse.operators.history import snapshot_table
 from tillhouse.session import concurrently
-from tillhouse.sources.bronze import BronzeStore, next_load_time
+from tillhouse.sources.bronze import BronzeStore, next_load_time, table_rows
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, SALES_ENTITIES, Entity
 from tillhouse.sources.json_forms import bad_lines, parse_lines
 from tillhouse.sources.landing import LandingZone
+from tillhouse.storage.dated import DatedTable
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, append_once, for_each_batch
@@ -43,10 +44,11 @@ class BronzeIngest:
         return for_each_batch(arriving, f"{self.root}/streams/{self.entity.name}", trigger, self.write_batch)
 
     def write_batch(self, text: DataFrame, batch_id: int) -> None:
+        table = self.store.stored[self.entity]
+        loaded_at = next_load_time(table)
         with cached(parse_lines(self.zone.split_lines(text), self.entity)) as parsed:
             append_once(self.store.quarantine[self.entity], bad_lines(parsed), batch_id)
-            rows, loaded_at = self.store.stamp_rows(self.entity, parsed)
-            append_once(self.store.stored[self.entity], rows, batch_id, loaded_at=loaded_at)
+            append_once(table, table_rows(parsed, self.entity, loaded_at), batch_id, loaded_at=loaded_at)
 
     def read(self) -> DataFrame:
         return self.store.table(self.entity)
@@ -84,7 +86,6 @@ class FactUpsert:
         self.root = root
         self.build = build
         self.deliveries = {e: StoredTable(spark, f"{root}/{e.name}") for e in SALES_ENTITIES}
-        self.fact = fact_table(spark, f"{root}/fct_sales")
 
     def start(self, orders: DataFrame, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         headers = orders.select(F.struct(*ORDERS.columns).alias(ORDERS.name))
@@ -101,7 +102,11 @@ class FactUpsert:
             return table.read()
 
         orders, lines = concurrently(self.spark, store, SALES_ENTITIES)
-        rework_affected_orders(self.fact, orders, lines, self.build)
+        rework_affected_orders(self._fact(), orders, lines, self.build)
 
     def read(self) -> DataFrame:
-        return self.fact.read()
+        return self._fact().read()
+
+    def _fact(self) -> DatedTable:
+        """Opened anew for each use, so that its layout follows the growth of the deliveries."""
+        return fact_table(f"{self.root}/fct_sales", self.deliveries[ORDER_ITEMS].read())
