@@ -5,11 +5,13 @@ arrive as one array of records, usually indented over many lines.
 """
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_literal
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.json_forms import json_sql, with_json
 from tillhouse.sources.landing import LandingZone
@@ -41,18 +43,27 @@ def split_documents(documents: DataFrame, entity: Entity) -> DataFrame:
     return with_json(documents, "body").withColumn("records", F.expr(records)).drop("json")
 
 
+def _without_members(record: str, names: Iterable[str]) -> Column:
+    """The compact JSON object in column ``record`` without some top-level members.
+
+    An object that has any is put together again from its members' own text, so numbers keep their form.
+    """
+    listed = ", ".join(map(sql_literal, names))
+    value = "coalesce(if(schema_of_variant(value) = 'STRING', to_json(value), text), 'null')"
+    members = f"""map_zip_with(
+        CAST(parse_json({record}) AS map<string, variant>),
+        from_json({record}, 'map<string, string>'),
+        (key, value, text) -> if(key IN ({listed}), NULL, to_json(CAST(key AS variant)) || ':' || {value}))"""
+    rebuilt = f"'{{' || array_join(map_values({members}), ',') || '}}'"
+    return F.expr(f"if(arrays_overlap(json_object_keys({record}), array({listed})), {rebuilt}, {record})")
+
+
 def stamp(record: str, source: str, run_time: datetime) -> Column:
     """The compact JSON object in column ``record`` with its audit fields set, replacing any it has."""
     stamps = {"source": source, "ingestion_ts": run_time.astimezone(UTC).isoformat()}
     closing = json.dumps(stamps, separators=(",", ":")).removeprefix("{")
-    names = ", ".join(f"'{name}'" for name in stamps)
-    members = f"CAST(parse_json({record}) AS map<string, variant>)"
-    unstamped = F.expr(f"""
-        if(arrays_overlap(json_object_keys({record}), array({names})),
-           to_json(map_filter({members}, (key, value) -> key NOT IN ({names}))),
-           {record})""")
-    opening = F.regexp_replace(F.regexp_replace(unstamped, r"\}\z", ","), r"^\{,\z", "{")
-    return F.concat(opening, F.lit(closing))
+    reopened = F.regexp_replace(_without_members(record, stamps), r"\}\z", ",")
+    return F.concat(F.regexp_replace(reopened, r"^\{,\z", "{"), F.lit(closing))
 
 
 def land_documents(documents: DataFrame, entity: Entity, zone: LandingZone, root: str, run_time: datetime) -> None:
