@@ -4,8 +4,9 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tillhouse.models.aggregates import daily_sales
-from tillhouse.models.sales import allocate_usd, huge_orders, sales_lines
-from tillhouse.operators.joins import spread_join
+from tillhouse.models.sales import Deliveries, allocate_usd, sales_lines
+from tillhouse.operators.joins import having_key, spread_join
+from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.skew import hot_keys, on_all_cores
 from tillhouse.session import default_settings
 from tillhouse.sources.exports import JANUARY, Exports
@@ -53,7 +54,7 @@ def plan_of(rows, capsys):
 
 
 def test_only_hot_keys_are_found(lines):
-    assert huge_orders(lines) == ["0"]
+    assert hot_keys(lines, "order_id") == ["0"]
     assert hot_keys(lines.selectExpr("nullif(order_id, '0') AS order_id"), "order_id") == []
 
 
@@ -62,7 +63,7 @@ def test_a_huge_order_gets_the_same_amounts_either_way(headers, lines):
 
 
 def test_the_lines_of_a_huge_order_never_meet_in_one_task(headers, lines):
-    assert largest_task_share(allocate_usd(headers, lines, huge_orders(lines)).where("final_price_usd >= 0")) < 0.2
+    assert largest_task_share(allocate_usd(headers, lines, hot_keys(lines, "order_id")).where("final_price_usd >= 0")) < 0.2
 
 
 def test_a_spread_join_splits_a_hot_key_even_against_a_fresh_aggregate(lines, capsys):
@@ -73,13 +74,24 @@ def test_a_spread_join_splits_a_hot_key_even_against_a_fresh_aggregate(lines, ca
 
 def test_daily_sales_shuffle_lines_twice_and_read_only_what_they_need(spark, awkward_dir, capsys):
     exports = Exports(spark, awkward_dir).before(JANUARY)
-    plan = plan_of(daily_sales(sales_lines(exports.orders, exports.order_items)), capsys)
+    plan = plan_of(daily_sales(sales_lines(Deliveries.in_bronze(exports))), capsys)
     shuffle_keys = [part.partition("#")[0] for part in plan.split("Arguments: hashpartitioning(")[1:]]
     assert sorted(shuffle_keys) == ["order_id", "order_id", "order_item_id", "sale_date"]
     assert "LessThan(ingestion_ts" in plan
     assert "unit_price" not in plan
 
 
+def test_copies_in_a_large_table_are_dropped_before_the_shuffle(spark, capsys):
+    deliveries = spark.range(10**12).selectExpr("id % 3 AS key", "timestamp_micros(id) AS ingestion_ts")
+    plan = plan_of(latest_rows(deliveries, "key", ["ingestion_ts"]), capsys)
+    assert plan.index("row_number(), 1, Partial") < plan.index("Arguments: hashpartitioning(key")
+
+
+def test_history_is_filtered_before_it_is_shuffled_to_meet_many_keys(spark, capsys):
+    plan = plan_of(having_key(spark.range(10**12), "id", spark.range(10**7)), capsys)
+    assert plan.index("_bits") < plan.index("Arguments: hashpartitioning(xxhash64(id")
+
+
 def test_only_small_scans_are_reshuffled_for_parsing(spark):
     small, large = spark.range(100, numPartitions=1), spark.range(10**12)
     assert on_all_cores(large) is large

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import at
 from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.history import HistoryRule, snapshot_table
 from tillhouse.operators.joins import join_valid_at, spread_join
@@ -60,6 +61,13 @@ class TestJoins:
         right = small_table(spark, [(1, 10), (1, 11), (3, 30), (None, 0)], "id long, size long")
         assert_same_rows(spread_join(left, right, "id", how), left.join(right, "id", how))
 
+    @pytest.mark.parametrize(("words", "most_kept"), [(1, 50_000), (256, 2_000), (2**22, 1_010)])
+    def test_a_bloom_filter_never_loses_a_row_however_full_it_is(self, spark, words, most_kept):
+        rows = spark.range(50_000).selectExpr("nullif(id, 0) AS id")
+        kept = tuples(possibly_among(rows, rows.where("id IS NULL OR id < 1000"), ["id"], words))
+        assert Counter([(None,), *((n,) for n in range(1, 1000))]) <= kept
+        assert kept.total() <= most_kept
+
     def test_a_version_covers_its_start_but_not_its_end(self, spark):
         versions = small_table(
             spark,

@@ -7,8 +7,9 @@ from tests.support.compare import as_dicts, by_key
 from tests.support.rows import at, day, frame, line, order
 from tillhouse.models.sales import sales_lines
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS
-from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog, OrderLinePairs
+from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog
 from tillhouse.streaming.orders import DailyCurrencySales, HourlyOrders, OrderStatusChanges
+from tillhouse.streaming.pairs import OrderLinePairs, WatermarkedOrderLinePairs
 from tillhouse.streaming.tables import FactUpsert
 
 
@@ -89,14 +90,30 @@ def test_copies_are_stripped_across_batches_and_then_forgotten(spark, tmp_path,
     assert by_key(stream.read(), "ingestion_ts", "order_item_id") == {at("2025-08-02"): "a", at("2025-08-03"): "a"}
 
 
-def test_pairs_form_across_batches_until_the_time_bound_has_passed(spark, tmp_path, deliver):
+EARLY_LINE = line("early", "a", "2025-08-01")
+PAIRING_BATCHES = [
+    {"orders": [order("other", "2025-08-01", None)], "lines": [EARLY_LINE]},
+    {
+        "orders": [order("a", "2025-08-03", None), order("b", "2025-08-05", None)],
+        "lines": [EARLY_LINE, line("last", "a", "2025-08-05")],
+    },
+    {"orders": [], "lines": [line("last", "a", "2025-08-05"), line("too-late", "a", "2025-08-05 00:00:01")]},
+]
+
+
+def test_pairs_form_across_batches_until_the_window_has_passed(spark, tmp_path, deliver, deliver_and_crash):
     stream = OrderLinePairs(spark, str(tmp_path))
-    early, header = line("early", "a", "2025-08-01"), order("a", "2025-08-03", None)
-    deliver(stream, orders=[order("other", "2025-08-01", None)], lines=[early])
-    deliver(stream, orders=[header, order("b", "2025-08-05", None)], lines=[early, line("last", "a", "2025-08-05")])
-    query = deliver(stream, orders=[], lines=[line("too-late", "a", "2025-08-05 00:00:01")])
+    for hand_over, batch in zip((deliver, deliver_and_crash, deliver), PAIRING_BATCHES):
+        hand_over(stream, **batch)
+    assert by_key(stream.read(), "order_item_id", "order_id") == {"early": "a", "last": "a"}
+    assert stream.recent.read().where("order_item_id = 'early' OR order_id = 'other'").isEmpty()
+
+
+def test_the_watermarked_join_gives_the_same_pairs(spark, tmp_path, deliver):
+    stream = WatermarkedOrderLinePairs(spark, str(tmp_path))
+    *_, last_query = (deliver(stream, **batch) for batch in PAIRING_BATCHES)
     assert by_key(stream.read(), "order_item_id", "order_id") == {"early": "a", "last": "a"}
-    assert evicted_rows(query) > 0
+    assert evicted_rows(last_query) > 0
 
 
 def test_a_load_spread_over_batches_adds_up_once(spark, tmp_path, deliver, deliver_and_crash):

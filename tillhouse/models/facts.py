@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
-from tillhouse.models.sales import allocate_usd, huge_orders, latest_lines, latest_orders
-from tillhouse.operators.joins import spread_join
+from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
+from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import arrival_column, rows_after
 from tillhouse.operators.merge import merge_into
 from tillhouse.operators.stacking import stack
 from tillhouse.session import side_by_side
 from tillhouse.storage.dated import DatedTable, Period
-from tillhouse.storage.scratch import cached, staged
+from tillhouse.storage.scratch import staged
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -42,7 +42,7 @@ FIRST_LOADED_COLUMNS = ("customer_key", "product_key")
 
 NO_POSITIONS = {"orders_through": None, "lines_through": None}
 
-type FactBuilder = Callable[[DataFrame, DataFrame], DataFrame]
+type FactBuilder = Callable[[Deliveries], DataFrame]
 """Turns deliveries of orders and of lines into fact rows with ``order_id`` and ``sale_date``."""
 
 
@@ -58,21 +58,19 @@ class SalesFact:
     customers: DataFrame
     products: DataFrame
 
-    def __call__(self, orders: DataFrame, lines: DataFrame, lines_after: int | None = None) -> DataFrame:
+    def __call__(self, deliveries: Deliveries, lines_after: int | None = None) -> DataFrame:
         """The fact rows; with ``lines_after``, only of lines ingested since that position.
 
         A line takes its user's current version. Joining all versions would repeat the line.
         """
-        headers = latest_orders(
-            orders, "user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts"
-        )
-        current = latest_lines(
-            lines, "product_id", "quantity", "unit_price", "discount_pct", "final_price", "ingestion_ts"
-        ).withColumnRenamed("ingestion_ts", "line_ts")
+        order_columns = ("user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts")
+        line_columns = ("product_id", "quantity", "unit_price", "discount_pct", "final_price", "ingestion_ts")
+        headers = latest_orders(deliveries.orders, *order_columns)
+        lines = latest_lines(deliveries.lines, *line_columns).withColumnRenamed("ingestion_ts", "line_ts")
         facts = allocate_usd(
             spread_join(headers, self._customer_keys(), "user_id", "left"),
-            spread_join(current, self._product_keys(), "product_id", "left"),
-            huge_orders(lines),
+            spread_join(lines, self._product_keys(), "product_id", "left"),
+            deliveries.huge_orders,
         )
         wanted = rows_after(facts, "line_ts", lines_after)
         return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
@@ -83,7 +81,7 @@ class SalesFact:
         recategorised = spread_join(facts, now, "product_id", "left").where(
             "NOT (product_key <=> _now.product_key AND category <=> _now.category)"
         )
-        identified = _having(facts.where("customer_key IS NULL"), "user_id", self._customer_keys())
+        identified = having_key(facts.where("customer_key IS NULL"), "user_id", self._customer_keys())
         return recategorised.select("order_id").union(identified.select("order_id"))
 
     def _customer_keys(self) -> DataFrame:
@@ -93,21 +91,6 @@ class SalesFact:
         return self.products.select("product_id", "product_key", "category")
 
 
-def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is among the distinct keys of ``wanted``."""
-    return spread_join(rows, wanted.select(key), key, "left_semi")
-
-
-def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Every delivery of each line that ever named one of the orders.
-
-    A later delivery may have moved a line to another order, so the rows that name the orders
-    are not enough to tell which lines they have now.
-    """
-    named = _having(lines, "order_id", order_ids).select("order_item_id").distinct()
-    return _having(lines, "order_item_id", named)
-
-
 def _positions(orders: DataFrame, lines: DataFrame) -> dict[str, int]:
     """The newest arrival among the orders and among the lines, if they have any, in one job."""
     arrivals = {
@@ -119,7 +102,9 @@ def _positions(orders: DataFrame, lines: DataFrame) -> dict[str, int]:
 
 def rebuild_fact(table: DatedTable, orders: DataFrame, lines: DataFrame, build: FactBuilder) -> None:
     """Replace the fact, and note how far the deliveries have been read."""
-    rows, reached = side_by_side(table.spark, lambda: build(orders, lines), lambda: _positions(orders, lines))
+    rows, reached = side_by_side(
+        table.spark, lambda: build(Deliveries.of(orders, lines)), lambda: _positions(orders, lines)
+    )
     table.overwrite(rows, **NO_POSITIONS | reached)
 
 
@@ -133,10 +118,9 @@ def merge_above_high_water_mark(table: DatedTable, orders: DataFrame, lines: Dat
         rebuild_fact(table, orders, lines, build)
         return
     new_orders = rows_after(orders, "ingestion_ts", mark)
-    with cached(lines_of_orders(lines, new_orders.select("order_id").distinct())) as their_lines:
-        changes = build(new_orders, their_lines, lines_after=mark)
-        update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
-        merge_into(table, changes, ["order_item_id"], update)
+    changes = build(Deliveries.of(orders, lines).narrowed_to(new_orders, new_orders), lines_after=mark)
+    update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
+    merge_into(table, changes, ["order_item_id"], update)
 
 
 def rework_affected_orders(
@@ -159,18 +143,19 @@ def rework_affected_orders(
     new_orders = rows_after(orders, arrival_column(orders), state.get("orders_through"))
     new_lines = rows_after(lines, arrival_column(lines), state.get("lines_through"))
 
-    line_history = _having(lines, "order_item_id", new_lines.select("order_item_id").distinct())
+    line_history = having_key(lines, "order_item_id", new_lines.select("order_item_id").distinct())
     affected = new_orders.select("order_id").union(line_history.select("order_id"))
     if outdated is not None:
         affected = affected.union(outdated(table.read()))
 
-    with staged(affected.dropna().distinct()) as order_ids, cached(lines_of_orders(lines, order_ids)) as their_lines:
-        reached, touched, rebuilt = side_by_side(
+    with staged(affected.dropna().distinct()) as order_ids:
+        reached, touched, deliveries = side_by_side(
             table.spark,
             lambda: _positions(new_orders, new_lines),
-            lambda: table.partitions_with(lambda facts: _having(facts, "order_id", order_ids)),
-            lambda: build(_having(orders, "order_id", order_ids), their_lines),
+            lambda: table.partitions_with(lambda facts: having_key(facts, "order_id", order_ids)),
+            lambda: Deliveries.of(orders, lines),
         )
         if reached or touched:
+            rebuilt = build(deliveries.narrowed_to(having_key(orders, "order_id", order_ids), order_ids))
             kept = spread_join(table.read_partitions(touched), order_ids, "order_id", "left_anti")
             table.replace_partitions(rebuilt.unionByName(kept), touched, **reached)

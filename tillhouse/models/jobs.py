@@ -32,14 +32,7 @@ from tillhouse.models.facts import (
 )
 from tillhouse.models.orders import current_orders_table, merge_orders
 from tillhouse.models.point_in_time import point_in_time_sales
-from tillhouse.models.sales import (
-    allocate_usd,
-    categorised_sales,
-    huge_orders,
-    latest_lines,
-    latest_orders,
-    sales_lines,
-)
+from tillhouse.models.sales import Deliveries, allocate_usd, categorised_sales, latest_lines, latest_orders, sales_lines
 from tillhouse.models.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_USERS, StagingView
 from tillhouse.operators.history import snapshot_table
 from tillhouse.session import small_table
@@ -186,15 +179,16 @@ def fct_sales_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[
     return fact.read().drop(*not_reported)
 
 
-def _sales_with_last_run(cutoffs: Sequence[Cutoff], orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _sales_with_last_run(cutoffs: Sequence[Cutoff], deliveries: Deliveries) -> DataFrame:
     """Sales lines, with the number of the run that brought the newest delivery naming their order."""
+    orders, lines = deliveries.orders, deliveries.lines
     newest_lines = lines.groupBy("order_id").agg(F.max("ingestion_ts").alias("line_ts"))
     headers = latest_orders(orders, "user_id", "order_date", "order_status", "total_amount_usd", "ingestion_ts")
     newest = F.greatest("ingestion_ts", "line_ts")
     last_run = sum(((newest >= instant(cutoff)).cast("int") for cutoff in cutoffs if cutoff), F.lit(1))
     headers = headers.join(newest_lines, "order_id").withColumn("last_run", last_run)
     current = latest_lines(lines, "product_id", "quantity", "final_price")
-    return allocate_usd(headers, current, huge_orders(lines)).selectExpr(
+    return allocate_usd(headers, current, deliveries.huge_orders).selectExpr(
         "order_item_id",
         "order_id",
         "user_id",
@@ -230,7 +224,7 @@ def fct_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain_sales(exports: Exports) -> DataFrame:
-    return sales_lines(exports.orders, exports.order_items)
+    return sales_lines(Deliveries.in_bronze(exports))
 
 
 def _serve(spark: SparkSession, aggregate: Aggregate, facts: DataFrame) -> DataFrame:
@@ -276,8 +270,8 @@ def agg_sales_by_category_trailing(
     return _refresh_trailing(spark, CATEGORY_SALES, [categorised_sales(exports.before(cutoff)) for cutoff in cutoffs])
 
 
-def _dated_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    dated = sales_lines(orders, lines).where("sale_date IS NOT NULL")
+def _dated_sales(deliveries: Deliveries) -> DataFrame:
+    dated = sales_lines(deliveries).where("sale_date IS NOT NULL")
     return dated.select("order_item_id", "order_id", "quantity", "final_price_usd", "sale_date")
 
 

@@ -5,6 +5,7 @@ proportion to their local amounts. Every table and report on sales starts from h
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,39 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import allocate_cents, from_cents, to_cents
 from tillhouse.functions.text import or_unknown
 from tillhouse.models.dimensions import current_products
+from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.exports import Bronze
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """Order and line rows as delivered, and the few ``huge_orders`` whose lines would swamp a task."""
+
+    orders: DataFrame
+    lines: DataFrame
+    huge_orders: Sequence[str]
+
+    @classmethod
+    def of(cls, orders: DataFrame, lines: DataFrame) -> "Deliveries":
+        return cls(orders, lines, hot_keys(lines, "order_id"))
+
+    @classmethod
+    def in_bronze(cls, bronze: Bronze) -> "Deliveries":
+        return cls.of(bronze.orders, bronze.order_items)
+
+    def narrowed_to(self, orders: DataFrame, order_ids: DataFrame) -> "Deliveries":
+        """Only the given order rows, and little more than the lines of ``order_ids``, without a shuffle.
+
+        A later delivery may have moved a line to another order, so every delivery of a line that
+        ever named one of the orders is kept. Lines kept needlessly just find no header.
+        """
+        naming_them = possibly_among(self.lines, order_ids, ["order_id"])
+        return Deliveries(orders, possibly_among(self.lines, naming_them, ["order_item_id"]), self.huge_orders)
+
+
 def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """``order_id`` and the named columns of each order, and ``sale_date`` if ``order_date`` is one."""
     headers = latest_rows(orders, "order_id", columns)
@@ -32,11 +60,6 @@ def latest_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return latest_rows(lines, "order_item_id", ["order_id", *columns])
 
 
-def huge_orders(line_deliveries: DataFrame) -> list[str]:
-    """The few orders, usually none, whose lines should not all meet in one task."""
-    return hot_keys(line_deliveries, "order_id")
-
-
 def _match_by_shuffle(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One shuffle and sort by order serves the total, the join and any later count of orders."""
     total = F.sum("line_cents").over(Window.partitionBy("order_id"))
@@ -53,7 +76,7 @@ def allocate_usd(headers: DataFrame, lines: DataFrame, huge: Sequence[str]) -> D
     """Match latest lines to latest headers, and add ``line_total_cents`` and ``final_price_usd``.
 
     Each line is rounded on its own, so an order's lines can miss its total by a few cents.
-    ``huge`` comes from ``huge_orders``; its bounded length is what bounds the broadcast.
+    ``huge`` is ``Deliveries.huge_orders``; its bounded length is what bounds the broadcast.
     """
     priced = lines.where("order_id IS NOT NULL").withColumn("line_cents", to_cents("final_price"))
     if huge:
@@ -68,14 +91,11 @@ def allocate_usd(headers: DataFrame, lines: DataFrame, huge: Sequence[str]) -> D
 
 
 def sales_lines(
-    orders: DataFrame,
-    lines: DataFrame,
-    order_columns: Sequence[str] = ("order_date",),
-    line_columns: Sequence[str] = ("quantity",),
+    deliveries: Deliveries, order_columns: Sequence[str] = ("order_date",), line_columns: Sequence[str] = ("quantity",)
 ) -> DataFrame:
     """One row per line whose order exists, with the named columns and ``final_price_usd``."""
-    headers = latest_orders(orders, "total_amount_usd", *order_columns)
-    return allocate_usd(headers, latest_lines(lines, "final_price", *line_columns), huge_orders(lines))
+    headers = latest_orders(deliveries.orders, "total_amount_usd", *order_columns)
+    return allocate_usd(headers, latest_lines(deliveries.lines, "final_price", *line_columns), deliveries.huge_orders)
 
 
 def with_category(lines: DataFrame, bronze: Bronze) -> DataFrame:
@@ -90,11 +110,11 @@ def categorised_sales(bronze: Bronze, headers: DataFrame | None = None) -> DataF
     ``headers`` can replace the latest orders by ones with more columns. Categories are looked up
     first, so the result is still partitioned by order when distinct orders are counted.
     """
+    deliveries = Deliveries.in_bronze(bronze)
     if headers is None:
-        headers = latest_orders(bronze.orders, "order_date", "total_amount_usd")
-    deliveries = bronze.order_items
-    lines = with_category(latest_lines(deliveries, "product_id", "quantity", "final_price"), bronze)
-    return allocate_usd(headers, lines, huge_orders(deliveries))
+        headers = latest_orders(deliveries.orders, "order_date", "total_amount_usd")
+    lines = with_category(latest_lines(deliveries.lines, "product_id", "quantity", "final_price"), bronze)
+    return allocate_usd(headers, lines, deliveries.huge_orders)
 
 
 def units_sold(bronze: Bronze) -> DataFrame:

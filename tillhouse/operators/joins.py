@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import narrowed_for_join
+
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -51,3 +53,8 @@ def join_valid_at(rows: DataFrame, versions: DataFrame, on: str, at: str) -> Dat
     time, start, end = F.col(at), F.col("valid_from"), F.col("valid_to")
     covers = time.isNotNull() & (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
     return spread_join(rows, versions, on, "left", covers).drop("valid_from", "valid_to")
+
+
+def having_key(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct keys of ``wanted``. Few other rows are ever shuffled."""
+    return spread_join(narrowed_for_join(rows, wanted, [key]), wanted.select(key), key, "left_semi")

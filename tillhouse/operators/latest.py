@@ -6,10 +6,11 @@ the loader also say when each row was loaded and from which line, which settles
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.operators.skew import shuffled_if_one_split
 
 LINEAGE_COLUMNS = ("loaded_at", "line_id")
 
@@ -31,14 +32,12 @@ def rows_after(rows: DataFrame, column: str, position: int | None) -> DataFrame:
 def latest_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
     """The key and the given columns of each key's most recent delivery.
 
-    As an aggregate rather than a window, it reduces each input partition before the shuffle, so
-    a key delivered millions of times costs one row per partition. The columns travel as one
-    struct, which also lets two consumers of the result share that shuffle.
+    Spark applies the rank limit in each input partition before the shuffle, so a key delivered
+    millions of times costs one row per partition.
     """
-    tie_breakers = lineage_columns(rows)
-    recency = F.struct("ingestion_ts", *tie_breakers) if tie_breakers else "ingestion_ts"
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*columns), recency).alias("_latest"))
-    return latest.select(key, "_latest.*")
+    newest_first = [F.desc(name) for name in ("ingestion_ts", *lineage_columns(rows))]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
+    return shuffled_if_one_split(rows, key).withColumn("_rank", rank).where("_rank = 1").selectExpr(key, *columns)
 
 
 def newest_extract(extracts: DataFrame) -> DataFrame:

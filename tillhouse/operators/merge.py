@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import narrowed_for_join
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import staged
@@ -61,7 +62,7 @@ def merge_into(
             return
 
         def matched(stored: DataFrame) -> DataFrame:
-            return null_safe_join(stored, changes.select(*keys), keys, "left_semi")
+            return null_safe_join(narrowed_for_join(stored, changes, keys), changes.select(*keys), keys, "left_semi")
 
         touched, _ = side_by_side(
             table.spark, lambda: table.partitions_with(matched), lambda: require_unique(changes, keys)

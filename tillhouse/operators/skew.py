@@ -32,3 +32,12 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan over all cores before costly per-row work, unless it has splits enough already."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if estimated_bytes(scan) < cores * BYTES_PER_SCAN_TASK else scan
+
+
+def shuffled_if_one_split(scan: DataFrame, key: str) -> DataFrame:
+    """Bring a coming shuffle by ``key`` forward if the whole scan is no more than one task's worth.
+
+    Reducing such a scan before the shuffle would sort it all on one core, and even its hottest key
+    fits in a task. Any larger scan is left alone, to be reduced first.
+    """
+    return scan.repartition(key) if estimated_bytes(scan) <= BYTES_PER_SCAN_TASK else scan

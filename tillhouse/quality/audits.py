@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros, micros_between, utc_date
 from tillhouse.functions.money import from_cents, sum_or_zero, to_cents
 from tillhouse.models.aggregates import TRAILING_DAYS
-from tillhouse.models.sales import latest_lines, latest_orders, sales_lines
+from tillhouse.models.sales import Deliveries, latest_lines, latest_orders, sales_lines
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.skew import shuffled_if_one_split
 from tillhouse.operators.stacking import stack
 from tillhouse.quality.suites import BAD_QUANTITY, ORDER_STATUSES
 
@@ -121,7 +122,7 @@ def freshness(
 
 def _with_arrival(rows: DataFrame, key: str, column: str, arrival: str) -> DataFrame:
     """Each key's latest value of a column, and the day of its first delivery."""
-    return rows.groupBy(key).agg(
+    return shuffled_if_one_split(rows, key).groupBy(key).agg(
         F.max_by(column, "ingestion_ts").alias(column), utc_date(F.min("ingestion_ts")).alias(arrival)
     )
 
@@ -144,7 +145,7 @@ def late_arrivals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def allocation_residuals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose allocated lines miss the booked USD total, by 'rounding' or with 'no_basis'."""
-    facts = sales_lines(orders, lines, (), ()).where("total_amount_usd IS NOT NULL")
+    facts = sales_lines(Deliveries.of(orders, lines), (), ()).where("total_amount_usd IS NOT NULL")
     totals = facts.groupBy("order_id", "total_amount_usd", "line_total_cents").agg(
         F.count("*").alias("line_count"), sum_or_zero(to_cents("final_price_usd")).alias("allocated")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.models.aggregates import daily_sales
 from tillhouse.models.dimensions import current_products
-from tillhouse.models.sales import categorised_sales, latest_orders, sales_lines, units_sold, with_category
+from tillhouse.models.sales import Deliveries, categorised_sales, latest_orders, sales_lines, units_sold, with_category
 from tillhouse.models.staging import STG_USERS
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
@@ -19,7 +19,7 @@ from tillhouse.storage.scratch import run_folder, save
 def daily_kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI dashboard, with average order value and trailing trends."""
     bronze = Exports(spark, data_dir)
-    return sales.kpi_trends(daily_sales(sales_lines(bronze.orders, bronze.order_items)))
+    return sales.kpi_trends(daily_sales(sales_lines(Deliveries.in_bronze(bronze))))
 
 
 def category_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category by USD revenue."""
     bronze = Exports(spark, data_dir)
-    lines = sales_lines(bronze.orders, bronze.order_items, (), ("product_id", "quantity"))
+    lines = sales_lines(Deliveries.in_bronze(bronze), (), ("product_id", "quantity"))
     return sales.best_sellers(lines, current_products(bronze, "title", "category"))
 
 

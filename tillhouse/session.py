@@ -1,9 +1,10 @@
 """The Spark session and the settings the warehouse runs best under."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on these settings; only speed and the spread of hot keys do.
-SETTINGS = {
+# Results never depend on any setting here; only speed and the spread of hot keys do.
+# The library applies these two around its own writes, in whatever session it is given.
+WRITE_SETTINGS = {
+    # The default INT96 carries no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and typing a nested record generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+SETTINGS = WRITE_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The default INT96 carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,7 +32,8 @@ SETTINGS = {
 
 MAX_THREADS = 16
 
-_settings_lock = RLock()
+_defaults_lock = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def local_settings(cores: int) -> dict[str, str]:
@@ -46,16 +54,24 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a short block, those settings that the session has not chosen."""
-    with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    """Apply, for the length of a block, those settings that the session has not chosen.
+
+    Blocks may overlap in several threads. A setting is removed when the last of them ends.
+    """
+    with _defaults_lock:
+        held = [key for key in settings if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _open_blocks[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in held:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import WRITE_SETTINGS, default_settings
 from tillhouse.storage.files import OwnedFolder
 
 
@@ -28,7 +29,8 @@ def run_folder(spark: SparkSession, label: str) -> OwnedFolder:
 
 def save(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to a new folder and read them back, through ``reader`` if one is given."""
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -49,9 +51,9 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block; lost blocks are recomputed."""
-    rows.persist()
+    """Keep rows on the executors for a block that writes them twice; lost parts are recomputed."""
     try:
-        yield rows
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            yield rows.persist()
     finally:
         rows.unpersist()

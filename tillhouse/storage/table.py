@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.text import sql_literal
-from tillhouse.session import default_settings
+from tillhouse.session import WRITE_SETTINGS, default_settings
 from tillhouse.storage import files
 
 type Partition = str | None
@@ -153,15 +153,13 @@ class StoredTable:
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         base, stored = self._commit(), self._to_layout(rows)
         write = f"write=w{uuid.uuid4().hex[:16]}"
-        target = f"{self.path}/data/{write}"
+        writer = stored.write
         if self.partition_by:
             # Rebalancing gathers each partition into few files yet splits an oversized one.
-            gathered = stored.hint("rebalance", self.partition_by)
-            gathered.write.partitionBy(self.partition_by).parquet(target)
-            added = self._list(f"{write}/*=*")
-        else:
-            stored.write.parquet(target)
-            added = [write]
+            writer = stored.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(f"{self.path}/data/{write}")
+        added = self._list(f"{write}/*=*") if self.partition_by else [write]
         folders = [*filter(keep, base.folders), *added]
         schema = stored.schema.toNullable().jsonValue()
         self._publish(Commit(base.version + 1, schema, folders, base.state | state))

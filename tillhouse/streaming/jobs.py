@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.customers import TRACKED_COLUMNS
 from tillhouse.models.dimensions import current_products
-from tillhouse.models.sales import sales_lines
+from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STG_PRODUCTS
 from tillhouse.operators.joins import spread_join
 from tillhouse.sources.entities import SALES_ENTITIES, USERS
@@ -14,8 +14,9 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.listings import sales_listing
 from tillhouse.storage.scratch import run_folder
 from tillhouse.storage.table import distinct_values, has_value
-from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog, OrderLinePairs
+from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog
 from tillhouse.streaming.orders import DailyCurrencySales, HourlyOrders, OrderStatusChanges
+from tillhouse.streaming.pairs import OrderLinePairs
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.tables import BronzeIngest, CustomerHistory, FactUpsert
 
@@ -47,8 +48,8 @@ def stream_fct_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     categories = current_products(exports, "category")
 
-    def build(orders: DataFrame, lines: DataFrame) -> DataFrame:
-        sales = sales_lines(orders, lines, ("user_id", "order_date", "order_status"), ("product_id", "quantity"))
+    def build(deliveries: Deliveries) -> DataFrame:
+        sales = sales_lines(deliveries, ("user_id", "order_date", "order_status"), ("product_id", "quantity"))
         return spread_join(sales, categories, "product_id", "left").select(
             "order_item_id",
             "order_id",

@@ -1,4 +1,4 @@
-"""Cleaning, testing and pairing the stream of order line deliveries."""
+"""Cleaning and testing the stream of order line deliveries."""
 
 from datetime import timedelta
 from functools import reduce
@@ -7,24 +7,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import micros, micros_between
 from tillhouse.operators.joins import spread_join
 from tillhouse.quality.suites import BAD_QUANTITY
 from tillhouse.storage.table import StoredTable
-from tillhouse.streaming.runner import (
-    AVAILABLE_NOW,
-    Trigger,
-    add_once,
-    append_once,
-    for_each_batch,
-    start,
-)
-from tillhouse.streaming.state import first_deliveries
-
-# Deliveries come in ingestion order. One that is further out of order than this is dropped.
-OUT_OF_ORDER = "1 hour"
+from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch
+from tillhouse.streaming.state import OUT_OF_ORDER, first_deliveries, interval
 
 
 class DistinctLineDeliveries:
@@ -33,13 +21,13 @@ class DistinctLineDeliveries:
     A delivery is remembered only until the watermark passes its ``ingestion_ts``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out_of_order: str = OUT_OF_ORDER):
+    def __init__(self, spark: SparkSession, root: str, out_of_order: timedelta = OUT_OF_ORDER):
         self.root = root
         self.out_of_order = out_of_order
         self.deliveries = StoredTable(spark, f"{root}/deliveries")
 
     def start(self, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        bounded = lines.withWatermark("ingestion_ts", self.out_of_order)
+        bounded = lines.withWatermark("ingestion_ts", interval(self.out_of_order))
         distinct = first_deliveries(bounded, ["order_item_id", "ingestion_ts"])
         return for_each_batch(distinct, self.root, trigger, self.write_batch)
 
@@ -80,51 +68,3 @@ class LineQualityLog:
 
     def read(self) -> DataFrame:
         return self.log.read()
-
-
-class OrderLinePairs:
-    """Every line delivery with every delivery of its order that arrived ``within`` a time of it.
-
-    A stream-to-stream join, whose state is dropped once that time has passed. Streaming joins
-    get no adaptive skew handling, so an order's lines are spread over ``salts`` state keys and
-    its header is stored under each. Like the number of partitions, ``salts`` is fixed for the
-    life of a checkpoint.
-    """
-
-    SCHEMA = """order_item_id string, line_ts timestamp, order_ts timestamp, order_id string,
-        user_id bigint, order_status string, product_id bigint, final_price double"""
-
-    def __init__(
-        self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=48), salts: int = 4
-    ):
-        self.spark = spark
-        self.root = root
-        self.within = within
-        self.salts = salts
-
-    def start(self, orders: DataFrame, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        salts = F.sequence(F.lit(0), F.lit(self.salts - 1))
-        headers = orders.selectExpr("order_id", "ingestion_ts AS order_ts", "user_id", "order_status")
-        headers = _distinct(headers, "order_id", "order_ts").withColumn("salt", F.explode(salts))
-        items = lines.where("order_id IS NOT NULL").selectExpr(
-            "order_item_id", "ingestion_ts AS line_ts", "order_id AS line_order_id", "product_id", "final_price"
-        )
-        items = _distinct(items, "order_item_id", "line_ts")
-        items = items.withColumn("line_salt", F.pmod(F.hash("order_item_id"), F.lit(self.salts)))
-
-        # Spark derives the state's lifetime from interval arithmetic, which follows the session's
-        # daylight saving time. So the interval has an hour to spare and the exact test is separate.
-        lifetime = f"INTERVAL {(self.within + timedelta(hours=1)).total_seconds():.0f} SECONDS"
-        nearby = F.expr(f"""line_order_id = order_id AND line_salt = salt
-            AND line_ts >= order_ts - {lifetime} AND line_ts <= order_ts + {lifetime}""")
-        within = F.abs(micros_between("order_ts", "line_ts")) <= micros(self.within)
-        pairs = items.join(headers, nearby & within).select(StructType.fromDDL(self.SCHEMA).names)
-        writer = pairs.writeStream.format("parquet").option("path", f"{self.root}/pairs")
-        return start(self.spark, writer, self.root, trigger)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/pairs")
-
-
-def _distinct(stream: DataFrame, key: str, time: str) -> DataFrame:
-    return stream.withWatermark(time, OUT_OF_ORDER).dropDuplicates([key, time])

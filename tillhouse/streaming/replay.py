@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import instant
-from tillhouse.session import concurrently
+from tillhouse.session import WRITE_SETTINGS, concurrently, default_settings
 from tillhouse.storage import files
 
 PERIODS = 3
@@ -44,7 +44,8 @@ def replay(
 
     def deliver(delivery: tuple[DataFrame, str]) -> DataFrame:
         rows, folder = delivery
-        rows.write.mode("append").parquet(folder)
+        with default_settings(spark, WRITE_SETTINGS):
+            rows.write.mode("append").parquet(folder)
         return spark.readStream.schema(rows.schema).parquet(folder)
 
     for period in periods(tables, count):

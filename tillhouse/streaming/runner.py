@@ -56,12 +56,14 @@ def for_each_batch(
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(sink), root, trigger)
 
 
-def _skip_if_stored(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
-    """Whether the table has this batch already. Its number is committed together with its rows.
+def has_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table has this batch already. Its number is committed together with its rows."""
+    return batch_id <= table.state.get("batch_id", -1)
+
 
-    A retried batch is still computed, because that is what commits the stream's own state.
-    """
-    is_stored = batch_id <= table.state.get("batch_id", -1)
+def _skip_if_stored(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
+    """A retried batch is still computed, because that is what commits the stream's own state."""
+    is_stored = has_batch(table, batch_id)
     if is_stored:
         rows.write.format("noop").mode("append").save()
     return is_stored

@@ -6,10 +6,19 @@ the time of the micro-batch, which is how stored and newly arrived rows are told
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Deliveries come in ingestion order. State is kept this much longer for those that are a little behind.
+OUT_OF_ORDER = timedelta(hours=1)
+
+
+def interval(duration: timedelta) -> str:
+    """A duration as Spark writes it in watermarks and after INTERVAL."""
+    return f"{duration.total_seconds():.0f} seconds"
+
 
 def _with_batch(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_batch", F.current_timestamp())
