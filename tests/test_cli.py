@@ -40,7 +40,8 @@ def test_documents_become_tested_gold_views(spark, tmp_path, capsys):
     assert run("freshness", "--at", "2026-02-04T02:01") == 1
 
     put_file(tmp_path / "landing", ORDERS, "2026-02-02", '{"order_id": "a", "ingestion_ts": "2026-02-03T02:00:00"}')
-    assert run("load", *landing) == 0
+    assert run("load", *landing, "--prefix", "cli_") == 0
+    assert spark.table("cli_silver.stg_orders").count() == 2
     assert run("test", "--select", "bronze") == 1
     assert "failed   orders.order_id unique: 1" in capsys.readouterr().out
 

@@ -63,6 +63,8 @@ def land(spark: SparkSession, args: Namespace) -> int:
 def load(spark: SparkSession, args: Namespace) -> int:
     """Load the landed files that are not loaded yet into bronze."""
     bronze = BronzeStore(spark, args.warehouse).load_all(LandingZone(spark, args.landing), args.through)
+    for entity in ENTITIES:
+        bronze.publish(entity, Catalog(spark, args.warehouse, args.prefix))
     bronze.load_log().orderBy("dt", "entity", ascending=[False, True]).show(SHOWN_ROWS)
     return SUCCEEDED
 
@@ -165,7 +167,7 @@ FOLDER_OPTIONS = ("warehouse", "landing", "documents", "exports", "output")
 COMMANDS: dict[str, tuple[Command, str]] = {
     "land": (land, "--documents --landing --warehouse --day --at"),
     "adopt": (adopt, "--exports --warehouse"),
-    "load": (load, "--landing --warehouse --through"),
+    "load": (load, "--landing --warehouse --prefix --through"),
     "build": (build, "--warehouse --prefix --select --refresh --run-id --no-tests --skip-after-failed-tests --strict"),
     "nightly": (nightly, "--landing --warehouse --prefix --strict"),
     "test": (check, "--warehouse --select"),

@@ -34,8 +34,7 @@ class StagingView:
 
     def publish(self, bronze: Bronze, catalog: Catalog) -> str:
         """Publish the bronze table and this view over it, and return the view's name."""
-        source = catalog.publish("bronze", self.entity.name, bronze.select_sql(self.entity))
-        select = f"SELECT {', '.join(self._projection())} FROM {source}"
+        select = f"SELECT {', '.join(self._projection())} FROM {bronze.publish(self.entity, catalog)}"
         return catalog.publish("silver", self.name, select)
 
     def _projection(self) -> list[str]:

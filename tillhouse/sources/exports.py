@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant, micros
 from tillhouse.operators.latest import newest_extract
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Entity
+from tillhouse.storage.catalog import Catalog
 
 TABLE_NAMES = {
     ORDERS: "raw_orders",
@@ -41,6 +42,10 @@ class Bronze(ABC):
     def select_sql(self, entity: Entity) -> str:
         """A query for the table's declared columns, to define a catalog view with."""
 
+    def publish(self, entity: Entity, catalog: Catalog) -> str:
+        """Publish the table as it now stands, which every view over it follows, and return its name."""
+        return catalog.publish("bronze", entity.name, self.select_sql(entity))
+
     @property
     def orders(self) -> DataFrame:
         return self.table(ORDERS)

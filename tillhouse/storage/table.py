@@ -13,7 +13,7 @@ are stored together or not at all. A table has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -107,6 +107,13 @@ class StoredTable:
         rows = self._scan(self._commit(version))
         return self._from_layout(rows.where(has_value(self.partition_by, partitions)))
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the newest commit added."""
+        commit = self._commit()
+        older = set(self._commit(commit.version - 1).folders)
+        added = [folder for folder in commit.folders if folder not in older]
+        return self._from_layout(self._open(replace(commit, folders=added)))
+
     def select_sql(self) -> str:
         """A query for the current version, to define a catalog view with."""
         commit = self._commit()

@@ -1,5 +1,8 @@
 """Each stream, backfilled from a folder of exports in several batches with restarts in between."""
 
+from itertools import batched
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,8 @@ from tillhouse.models.dimensions import current_products
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STG_PRODUCTS
 from tillhouse.operators.joins import spread_join
-from tillhouse.sources.entities import SALES_ENTITIES, USERS
+from tillhouse.session import concurrently
+from tillhouse.sources.entities import SALES_ENTITIES, USERS, Entity
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.listings import sales_listing
@@ -17,11 +21,12 @@ from tillhouse.storage.table import distinct_values, has_value
 from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog
 from tillhouse.streaming.orders import DailyCurrencySales, HourlyOrders, OrderStatusChanges
 from tillhouse.streaming.pairs import OrderLinePairs
-from tillhouse.streaming.replay import replay
+from tillhouse.streaming.replay import PERIODS, replay
 from tillhouse.streaming.tables import BronzeIngest, CustomerHistory, FactUpsert
 
 
-def _backfill(stream_type: type, tables: list[DataFrame], *arguments) -> DataFrame:
+def _backfill(stream_type: type, tables: list[DataFrame], *arguments: object) -> DataFrame:
+    """Make a stream in a new run folder, replay the tables through it, and read what it stored."""
     spark = tables[0].sparkSession
     run = run_folder(spark, "stream")
     stream = stream_type(spark, run.path, *arguments)
@@ -30,16 +35,19 @@ def _backfill(stream_type: type, tables: list[DataFrame], *arguments) -> DataFra
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed sales files into bronze, the older days before a restart and the rest after."""
+    """Stream landed sales files into bronze, a few days at a time with a restart in between."""
     run = run_folder(spark, "stream")
     zone = LandingZone(spark, run / "landing")
     ingests = {entity: BronzeIngest(zone, run.path, entity) for entity in SALES_ENTITIES}
     archive = Exports(spark, data_dir).landing_lines
     days = sorted(distinct_values(archive, "dt"))
-    for arrived in (days[: len(days) // 2], days[len(days) // 2 :]):
-        zone.restore(archive.where(has_value("dt", arrived)), SALES_ENTITIES)
-        for query in [ingest.start() for ingest in ingests.values()]:
-            query.awaitTermination()
+
+    def feed(entity: Entity) -> None:
+        for arrived in batched(days, ceil(len(days) / PERIODS) or 1):
+            zone.restore(archive.where(has_value("dt", arrived)), [entity])
+            ingests[entity].start().awaitTermination()
+
+    concurrently(spark, feed, SALES_ENTITIES)
     return sales_listing(lambda entity: ingests[entity].read(), "ingestion_ts")
 
 

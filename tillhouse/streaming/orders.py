@@ -1,62 +1,79 @@
-"""Running totals and events from the stream of order deliveries."""
+"""Running totals and events from the stream of order deliveries.
 
+An order can be re-sent after any delay, so no watermark could ever retire it. The streams that
+must compare a delivery with the previous one therefore look it up in their own append-only log,
+which is scanned but neither shuffled nor rewritten.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import micros, micros_between, utc_date, utc_hour
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.text import or_unknown
+from tillhouse.operators.bloom import possibly_among
+from tillhouse.operators.latest import latest_rows
 from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch
-from tillhouse.streaming.state import delivery_histories, first_deliveries
+from tillhouse.streaming.state import first_deliveries
 
 LATE_AFTER = timedelta(hours=72)
 
 
+def _last_logged(log: StoredTable, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The newest log entry of every order in the batch that has one, and of a few other orders."""
+    return latest_rows(possibly_among(log.read(), batch, ["order_id"]), "order_id", columns)
+
+
 class DailyCurrencySales:
     """Orders and revenue per day and currency, for deliveries in any order.
 
-    A newer delivery of an order takes back what the previous newest one added, so a batch costs
-    work in proportion to its own size, however late its rows are.
+    ``changes`` logs each delivery that became its order's newest, with the ``share`` it adds to
+    the totals and the share it ``replaces``. The totals take one in and give the other back.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
+        self.changes = StoredTable(spark, f"{root}/changes")
         self.totals = StoredTable(spark, f"{root}/totals")
 
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        contributions = orders.select(
-            "order_id",
-            "ingestion_ts",
+        share = F.struct(
             utc_date("order_date").alias("sale_date"),
             or_unknown("currency").alias("currency"),
             F.col("order_status").eqNullSafe("returned").cast("int").alias("returned"),
             F.coalesce(to_cents("total_amount_usd"), F.lit(0)).alias("cents"),
         )
-        histories = delivery_histories(contributions, "order_id", contributions.columns[2:])
-        signed = histories.selectExpr("""inline(array(
-            (1, try_element_at(deliveries, -1)),
-            (-1, try_element_at(filter(deliveries, d -> NOT d.is_new), -1))
-        )) AS (sign, delivery)""")
-        deltas = signed.where("delivery.sale_date IS NOT NULL").selectExpr(
-            "delivery.sale_date",
-            "delivery.currency",
+        shares = orders.select("order_id", "ingestion_ts", share.alias("share"))
+        return for_each_batch(shares, self.root, trigger, self.write_batch)
+
+    def write_batch(self, shares: DataFrame, batch_id: int) -> None:
+        append_once(self.changes, self._changes(shares), batch_id)
+        signed = self.changes.read_last_write().selectExpr("stack(2, 1, share, -1, replaces) AS (sign, share)")
+        deltas = signed.where("share.sale_date IS NOT NULL").selectExpr(
+            "share.sale_date",
+            "share.currency",
             "sign AS total_orders",
-            "sign * delivery.returned AS returned_orders",
-            "sign * delivery.cents AS cents",
+            "sign * share.returned AS returned_orders",
+            "sign * share.cents AS cents",
         )
-        return for_each_batch(deltas, self.root, trigger, self.write_batch)
-
-    def write_batch(self, deltas: DataFrame, batch_id: int) -> None:
         add_once(self.totals, deltas, ["sale_date", "currency"], batch_id, keep="total_orders > 0")
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("total_amount_usd", from_cents("cents")).drop("cents")
 
+    def _changes(self, shares: DataFrame) -> DataFrame:
+        newest = latest_rows(shares, "order_id", ["ingestion_ts", "share"])
+        logged = _last_logged(self.changes, shares, newest.columns[1:]) if self.changes.exists() else newest.limit(0)
+        previous = logged.selectExpr("order_id", "ingestion_ts AS previous_ts", "share AS replaces")
+        compared = newest.join(previous.hint("merge"), "order_id", "left")
+        return compared.where("previous_ts IS NULL OR ingestion_ts > previous_ts").drop("previous_ts")
+
 
 class HourlyOrders:
     """New orders per hour of ``order_date``, for deliveries in ``ingestion_ts`` order.
@@ -65,8 +82,10 @@ class HourlyOrders:
     depend on batch sizes, and late orders are counted and kept instead of being dropped.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, late_after: timedelta = LATE_AFTER):
+        self.spark = spark
         self.root = root
+        self.late_after = late_after
         self.totals = StoredTable(spark, f"{root}/totals")
         self.late_orders = StoredTable(spark, f"{root}/late_orders")
 
@@ -76,16 +95,16 @@ class HourlyOrders:
         return for_each_batch(placed, self.root, trigger, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = micros_between("order_date", "ingestion_ts") > micros(LATE_AFTER)
+        late = micros_between("order_date", "ingestion_ts") > micros(self.late_after)
         # Written down first, so that feeding two tables updates the stream's state only once.
-        with staged(batch, reader=self.totals.spark) as placed:
+        with staged(batch, reader=self.spark) as placed:
             deltas = placed.select(
                 utc_hour("order_date").alias("window_start"),
                 (~late).cast("int").alias("on_time_orders"),
                 late.cast("int").alias("late_orders"),
                 F.coalesce(F.when(~late, to_cents("total_amount_usd")), F.lit(0)).alias("cents"),
             )
-            append_once(self.late_orders, placed.where(late), batch_id)
+            append_once(self.late_orders, placed.where(late).hint("rebalance"), batch_id)
             add_once(self.totals, deltas, ["window_start"], batch_id)
 
     def read(self) -> DataFrame:
@@ -93,34 +112,44 @@ class HourlyOrders:
 
 
 class OrderStatusChanges:
-    """An event for each delivery that changes its order's status, for deliveries in order."""
+    """An event for each delivery that changes its order's status, for deliveries in order.
+
+    ``statuses`` logs the first delivery of each order and every change after it. No other
+    delivery needs remembering, since it leaves the status as the log has it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.events = StoredTable(spark, f"{root}/events")
+        self.statuses = StoredTable(spark, f"{root}/statuses")
 
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        histories = delivery_histories(orders, "order_id", ["order_status", "total_amount_usd"])
-        steps = histories.selectExpr(
-            "order_id",
-            "deliveries[0].ingestion_ts AS first_ts",
-            """inline(transform(
-                slice(deliveries, 2, size(deliveries)), (delivery, i) -> (deliveries[i], delivery)
-            )) AS (previous, delivery)""",
-        )
-        changes = steps.where("delivery.is_new AND NOT delivery.order_status <=> previous.order_status")
-        events = changes.select(
-            "order_id",
-            F.col("delivery.ingestion_ts").alias("changed_at"),
-            F.col("previous.order_status").alias("from_status"),
-            F.col("delivery.order_status").alias("to_status"),
-            F.col("delivery.total_amount_usd").alias("total_amount_usd"),
-            F.datediff(utc_date("delivery.ingestion_ts"), utc_date("first_ts")).alias("days_since_first"),
-        )
-        return for_each_batch(events, self.root, trigger, self.write_batch)
+        needed = orders.select("order_id", "ingestion_ts", "order_status", "total_amount_usd")
+        return for_each_batch(needed, self.root, trigger, self.write_batch)
 
-    def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        append_once(self.events, events, batch_id)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        deliveries = batch.distinct().selectExpr("*", "ingestion_ts AS first_ts", "true AS is_new")
+        if self.statuses.exists():
+            logged = _last_logged(self.statuses, batch, ["ingestion_ts", "order_status", "first_ts"])
+            deliveries = deliveries.unionByName(logged.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        in_order = Window.partitionBy("order_id").orderBy("ingestion_ts", "is_new")
+        steps = deliveries.withColumns(
+            {
+                "from_status": F.lag("order_status").over(in_order),
+                "first_ts": F.min("first_ts").over(in_order),
+                "is_first": F.row_number().over(in_order) == 1,
+            }
+        )
+        worth_logging = steps.where("is_new AND (is_first OR NOT order_status <=> from_status)")
+        append_once(self.statuses, worth_logging.drop("is_new"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.events.read()
+        """The change events."""
+        events = self.statuses.read().where("NOT is_first")
+        return events.select(
+            "order_id",
+            F.col("ingestion_ts").alias("changed_at"),
+            "from_status",
+            F.col("order_status").alias("to_status"),
+            "total_amount_usd",
+            F.datediff(utc_date("ingestion_ts"), utc_date("first_ts")).alias("days_since_first"),
+        )

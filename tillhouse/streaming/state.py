@@ -1,9 +1,4 @@
-"""Per-key stream state as built-in aggregations, to be run in update mode.
-
-Unlike ``dropDuplicates`` or a Python state function, an aggregation reduces each input partition
-before the shuffle, so a hot key never floods one task. Within a stream ``current_timestamp`` is
-the time of the micro-batch, which is how stored and newly arrived rows are told apart.
-"""
+"""What streams remember between batches, and for how long."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -20,37 +15,18 @@ def interval(duration: timedelta) -> str:
     return f"{duration.total_seconds():.0f} seconds"
 
 
-def _with_batch(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_batch", F.current_timestamp())
-
-
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The earliest row of each key, emitted once, in the batch that first sees the key.
 
+    Unlike ``dropDuplicates``, this update-mode aggregation reduces each input partition before
+    the shuffle, so a hot key never floods one task. Within a stream ``current_timestamp`` is the
+    time of the micro-batch, which tells a remembered key from a new one.
+
     If a key column carries a watermark, the key is forgotten once the watermark has passed it.
     """
     others = [name for name in stream.columns if name not in keys]
-    seen = _with_batch(stream).groupBy(*keys).agg(
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys).agg(
         F.min_by(F.struct(*others), "ingestion_ts").alias("_first"),
         (F.min("_batch") == F.max("_batch")).alias("_is_new"),
     )
     return seen.where("_is_new").select(*keys, "_first.*").select(stream.columns)
-
-
-def delivery_histories(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """For each key that a batch mentions, all its ``deliveries`` so far, oldest first.
-
-    A delivery is a struct of ``ingestion_ts``, ``is_new`` (it came in this batch) and the columns.
-    Copies within a batch collapse, so a history has one entry per load that sent the key.
-    """
-    delivery = F.struct("ingestion_ts", "_batch", *columns)
-    histories = _with_batch(stream).groupBy(key).agg(F.collect_set(delivery).alias("deliveries"))
-    flagged = F.transform(
-        "deliveries",
-        lambda entry: F.struct(
-            entry["ingestion_ts"].alias("ingestion_ts"),
-            (entry["_batch"] == F.col("_batch")).alias("is_new"),
-            *(entry[name].alias(name) for name in columns),
-        ),
-    )
-    return _with_batch(histories).select(key, F.sort_array(flagged).alias("deliveries"))
