@@ -23,10 +23,11 @@ def test_documents_become_tested_gold_views(spark, tmp_path, capsys):
         return main([command, "--warehouse", f"{tmp_path}/warehouse", *arguments], spark)
 
     landing = ("--landing", f"{tmp_path}/landing")
+    fetched = ("--documents", f"{tmp_path}/fetched", "--day", "2026-02-01")
     for entity, document in DOCUMENTS.items():
         put_file(tmp_path / "fetched", entity, "2026-02-01", json.dumps(document, indent=2))
 
-    assert run("land", *landing, "--documents", f"{tmp_path}/fetched", "--at", "2026-02-02T02:00") == 0
+    assert run("land", *landing, *fetched, "--at", "2026-02-02T02:00") == 0
     assert run("nightly", *landing, "--strict", "--prefix", "cli_") == 0
     assert as_dicts(spark.table("cli_gold.daily_kpis")) == [
         {"sale_date": day("2026-02-01"), "total_orders": 1, "total_items": 2, "total_amount_usd": 12.5}

@@ -6,7 +6,8 @@ import pytest
 
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import at, day, extracted, line, order, write_exports
-from tillhouse.plans.warehouse import Refresh, Warehouse, select_models
+from tillhouse.plans.lineage import select_models
+from tillhouse.plans.warehouse import Refresh, Warehouse
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.catalog import Catalog
 

@@ -10,14 +10,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from tillhouse.jobs import all_jobs, summary
+from tillhouse.models.staging import STG_USERS
+from tillhouse.plans.lineage import select_models
 from tillhouse.plans.nightly import run_nightly
-from tillhouse.plans.warehouse import Refresh, RunResult, Warehouse, select_models
+from tillhouse.plans.warehouse import Refresh, RunResult, Warehouse
 from tillhouse.quality.audits import freshness
 from tillhouse.quality.rules import QualityReport
 from tillhouse.session import build_session, local_settings
 from tillhouse.sources.bronze import BronzeStore
 from tillhouse.sources.documents import land_documents, read_documents
 from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.exports import Exports
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.retention import expired_folders
 from tillhouse.storage import files
@@ -49,14 +52,13 @@ def _finish_run(result: RunResult, args: Namespace) -> int:
 
 
 def land(spark: SparkSession, args: Namespace) -> int:
-    """Stamp fetched JSON documents and land their records as lines."""
+    """Stamp one day's fetched JSON documents and land their records as lines."""
     zone = LandingZone(spark, args.landing)
     for entity in ENTITIES:
         folder = f"{args.documents}/{entity.name}"
         if files.exists(spark, folder):
-            documents = read_documents(spark, folder)
-            wanted = documents.where(documents.dt == args.day) if args.day else documents
-            land_documents(wanted, entity, zone, args.warehouse, args.at)
+            documents = read_documents(spark, folder).where(f"dt = DATE '{args.day}'")
+            land_documents(documents, entity, zone, args.warehouse, args.at)
     return SUCCEEDED
 
 
@@ -70,8 +72,9 @@ def load(spark: SparkSession, args: Namespace) -> int:
 
 
 def adopt(spark: SparkSession, args: Namespace) -> int:
-    """Start empty bronze tables from a folder of exports, without copying them."""
-    BronzeStore(spark, args.warehouse).adopt(args.exports)
+    """Start an empty warehouse's bronze tables and customer history from a folder of exports."""
+    bronze = BronzeStore(spark, args.warehouse).adopt(args.exports)
+    Warehouse(bronze, args.warehouse).backfill_customers(STG_USERS.history(Exports(spark, args.exports)))
     return SUCCEEDED
 
 
@@ -153,7 +156,7 @@ OPTIONS = {
     "--output": {"help": "a new folder to write the result to, instead of showing its first rows"},
     "--prefix": {"default": "", "help": "text to put before each catalog namespace"},
     "--at": {"type": _utc_time, "help": "the time of the run (default: now)"},
-    "--day": {"type": date.fromisoformat, "help": "land only this day's documents"},
+    "--day": {"required": True, "type": date.fromisoformat, "help": "the day to land, or to land again"},
     "--through": {"type": date.fromisoformat, "help": "load no day after this one"},
     "--select": {"nargs": "+", "type": _selector, "help": "layers or models; 'model+' adds all built on it"},
     "--refresh": {"choices": [mode.value for mode in Refresh], "default": Refresh.LOSSLESS.value},

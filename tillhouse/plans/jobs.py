@@ -53,7 +53,7 @@ def medallion_restart(
     """Run a restart drill: stop a run between two models, then resume it from storage alone."""
     run, exports = run_folder(spark, "restart"), Exports(spark, data_dir)
     Warehouse(exports.before(built_before), run.path).run("run-1", test=False)
-    Warehouse(exports, run.path).run("run-2", stop_after=stop_after)
+    Warehouse(exports, run.path).run("run-2", test=False, stop_after=stop_after)
     resumed = Warehouse(exports, run.path)
     resumed.run("run-2", test=False)
     return resumed.read("agg_daily_sales")

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -28,9 +28,10 @@ from tillhouse.models.facts import (
 from tillhouse.models.staging import STAGING_VIEWS
 from tillhouse.operators.history import snapshot_table
 from tillhouse.operators.stacking import stack
+from tillhouse.plans.lineage import MODELS, STAGES, Model, built_on, select_models
 from tillhouse.quality.rules import QualityReport, run_rules
 from tillhouse.quality.suites import ALL_RULES
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, side_by_side
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.exports import Bronze
 from tillhouse.storage import files
@@ -40,6 +41,10 @@ from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
+_SOURCES = {entity.name: entity for entity in ENTITIES}
+_VIEWS = {view.name: view for view in STAGING_VIEWS}
+_AGGREGATES = {aggregate.name: aggregate for aggregate in AGGREGATES}
+
 
 class Refresh(Enum):
     """How a run brings the customer dimension, the fact and the aggregates up to date."""
@@ -54,50 +59,6 @@ class Refresh(Enum):
     """Rework every order and day that changed, so that totals equal a rebuild's."""
 
 
-@dataclass(frozen=True)
-class Model:
-    name: str
-    layer: str
-    parents: tuple[str, ...] = ()
-
-
-# The models of one stage do not depend on each other and are built side by side.
-STAGES = (
-    tuple(Model(view.name, "silver", (view.entity.name,)) for view in STAGING_VIEWS),
-    (
-        Model("scd_customers", "snapshots", ("stg_users",)),
-        Model("dim_products", "gold", ("stg_products",)),
-        Model("dim_date", "gold", ("stg_orders",)),
-    ),
-    (Model("dim_customers", "gold", ("scd_customers",)),),
-    (Model("fct_sales", "gold", ("stg_orders", "stg_order_items", "dim_customers", "dim_products")),),
-    tuple(Model(aggregate.name, "gold", ("fct_sales",)) for aggregate in AGGREGATES),
-)
-MODELS = tuple(model for stage in STAGES for model in stage)
-
-_SOURCES = {entity.name: entity for entity in ENTITIES}
-_VIEWS = {view.name: view for view in STAGING_VIEWS}
-_AGGREGATES = {aggregate.name: aggregate for aggregate in AGGREGATES}
-
-
-def select_models(selectors: Iterable[str] | None) -> set[str]:
-    """The names that selectors stand for: a layer, a model, or 'model+' for all built on it too."""
-    layers = {model.name: model.layer for model in MODELS} | dict.fromkeys(_SOURCES, "bronze")
-    if selectors is None:
-        return set(layers)
-    selected = set()
-    for selector in selectors:
-        found = {name for name, layer in layers.items() if selector.removesuffix("+") in (name, layer)}
-        if not found:
-            raise ValueError(f"{selector!r} is neither a layer nor a model")
-        if selector.endswith("+"):
-            for model in MODELS:
-                if found.intersection(model.parents):
-                    found.add(model.name)
-        selected |= found
-    return selected
-
-
 @dataclass(frozen=True)
 class RunResult:
     """``statuses`` says of each model reached whether it was 'built', 'resumed' past or 'skipped'."""
@@ -122,9 +83,7 @@ class Warehouse:
             "scd_customers": snapshot_table(spark, f"{root}/snapshots/scd_customers"),
             "dim_customers": customer_dimension_table(spark, f"{root}/gold/dim_customers"),
             "fct_sales": fact_table(f"{root}/gold/fct_sales", bronze.order_items),
-        } | {
-            name: StoredTable(spark, f"{root}/gold/{name}")
-            for name in ("dim_products", "dim_date", *_AGGREGATES)
+            **{name: StoredTable(spark, f"{root}/gold/{name}") for name in ("dim_products", "dim_date", *_AGGREGATES)},
         }
         self.test_results = StoredTable(spark, f"{root}/audit/test_results", partition_by="run_id")
 
@@ -153,6 +112,7 @@ class Warehouse:
         run_id: str,
         refresh: Refresh = Refresh.LOSSLESS,
         select: Sequence[str] | None = None,
+        *,
         test: bool = True,
         skip_after_failed_tests: bool = False,
         stop_after: str | None = None,
@@ -162,32 +122,26 @@ class Warehouse:
         Each finished model is noted under ``run_id``, and starting the same run again resumes
         after those. Every step is idempotent, so a stop just before its note is harmless too.
         Failed tests are recorded but stop nothing, unless ``skip_after_failed_tests`` is set.
-        ``stop_after`` ends the run, untested, once the stage holding that model is stored.
+        ``stop_after`` ends the run before anything is built on that model.
         """
         if not re.fullmatch(r"\w[\w.-]*", run_id, re.ASCII):
             raise ValueError(f"{run_id!r} cannot name a run: use letters, digits, '_', '.' and '-'")
         selected = select_models(select)
-        statuses: dict[str, str] = {}
-        report = self.check(selected & set(_SOURCES)) if skip_after_failed_tests else QualityReport()
-
-        for stage in STAGES:
-            blocked = report.failed_tables | {n for n, s in statuses.items() if s == "skipped"}
-            models = [model for model in stage if model.name in selected]
-            due = [model for model in models if not blocked.intersection(model.parents)]
-            statuses |= dict.fromkeys((model.name for model in models), "skipped")
-            statuses |= concurrently(self.spark, lambda m: (m.name, self._step(m, run_id, refresh)), due)
-            if stop_after in {model.name for model in stage}:
-                return RunResult(statuses, report)
-            if skip_after_failed_tests:
-                report += self.check(model.name for model in due)
-
-        if test and not skip_after_failed_tests:
-            report = self.check(selected)
-        if report.outcomes:
-            results = report.to_frame(self.spark).withColumn("run_id", F.lit(run_id))
-            self.test_results.replace_partitions(results, [run_id])
-        log.info("run %s finished, %s", run_id, report)
-        return RunResult(statuses, report)
+        if stop_after:
+            selected -= built_on(select_models([stop_after]))
+
+        if skip_after_failed_tests:
+            result = self._build_behind_tests(selected, run_id, refresh)
+        elif test:
+            result = self._build_and_test(selected, run_id, refresh)
+        else:
+            result = RunResult(self._build_models(selected, run_id, refresh), QualityReport())
+
+        if result.tests.outcomes:
+            outcomes = result.tests.to_frame(self.spark).withColumn("run_id", F.lit(run_id))
+            self.test_results.replace_partitions(outcomes, [run_id])
+            log.info("run %s tested its models: %s", run_id, result.tests)
+        return result
 
     def check(self, names: Iterable[str]) -> QualityReport:
         """Run the data tests of the named tables, except those that need a table not built yet."""
@@ -197,11 +151,37 @@ class Warehouse:
         needed = set().union(*(rule.tables for rule in rules))
         return run_rules({name: self.read(name) for name in needed}, rules)
 
+    def _build_and_test(self, selected: set[str], run_id: str, refresh: Refresh) -> RunResult:
+        """Bronze and silver do not wait for anything to be built, so they are tested meanwhile."""
+        stored = selected & self.tables.keys()
+        statuses, input_tests = side_by_side(
+            self.spark, lambda: self._build_models(selected, run_id, refresh), lambda: self.check(selected - stored)
+        )
+        return RunResult(statuses, input_tests + self.check(stored))
+
+    def _build_behind_tests(self, selected: set[str], run_id: str, refresh: Refresh) -> RunResult:
+        """Test each stage before the next, and skip whatever is built on a table that fails."""
+        statuses, report = {}, self.check(selected & _SOURCES.keys())
+        for stage in STAGES:
+            names = [model.name for model in stage if model.name in selected]
+            due = set(names) - built_on(report.failed_tables)
+            statuses |= dict.fromkeys(names, "skipped") | self._build_models(due, run_id, refresh)
+            report += self.check(due)
+        return RunResult(statuses, report)
+
+    def _build_models(self, names: Collection[str], run_id: str, refresh: Refresh) -> dict[str, str]:
+        statuses = {}
+        for stage in STAGES:
+            due = [model for model in stage if model.name in names]
+            statuses |= concurrently(self.spark, lambda model: (model.name, self._step(model, run_id, refresh)), due)
+        return statuses
+
     def _step(self, model: Model, run_id: str, refresh: Refresh) -> str:
+        """Store and publish one model, unless this run has stored it already, and say which it was."""
         note = f"{self.root}/runs/{run_id}/{model.name}.json"
         finished = files.exists(self.spark, note)
         if not finished and model.name in self.tables:
-            self._build(model.name, refresh)
+            self._store(model.name, refresh)
         if self.catalog is not None:
             self._publish(model)
         if finished:
@@ -218,7 +198,7 @@ class Warehouse:
         if model.name in _AGGREGATES:
             _AGGREGATES[model.name].publish(self.tables[model.name], self.catalog)
 
-    def _build(self, name: str, refresh: Refresh) -> None:
+    def _store(self, name: str, refresh: Refresh) -> None:
         table = self.tables[name]
         match name:
             case "scd_customers":
@@ -232,11 +212,11 @@ class Warehouse:
             case "dim_date":
                 table.overwrite(date_dimension(self.read("stg_orders")))
             case "fct_sales":
-                self._build_fact(table, refresh)
+                self._store_fact(table, refresh)
             case _:
-                self._build_aggregate(_AGGREGATES[name], table, refresh)
+                self._store_aggregate(_AGGREGATES[name], table, refresh)
 
-    def _build_fact(self, table: DatedTable, refresh: Refresh) -> None:
+    def _store_fact(self, table: DatedTable, refresh: Refresh) -> None:
         orders, lines = self.read("stg_orders"), self.read("stg_order_items")
         build = SalesFact(self.read("dim_customers"), self.read("dim_products"))
         match refresh:
@@ -247,7 +227,7 @@ class Warehouse:
             case Refresh.LOSSLESS:
                 rework_affected_orders(table, orders, lines, build, build.outdated_orders)
 
-    def _build_aggregate(self, aggregate: Aggregate, table: StoredTable, refresh: Refresh) -> None:
+    def _store_aggregate(self, aggregate: Aggregate, table: StoredTable, refresh: Refresh) -> None:
         fact = self.tables["fct_sales"]
         match refresh:
             case Refresh.FULL:

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import concurrently, small_table
+from tillhouse.session import batched_listing, concurrently, small_table
 from tillhouse.sources.entities import Entity
 from tillhouse.storage import files
 
@@ -65,7 +65,9 @@ class LandingZone:
         if not paths:
             return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, file string"))
         reader = self.spark.read.schema(_TEXT_SCHEMA).option("lineSep", "\n")
-        return self.split_lines(_with_file(reader.option("basePath", self.folder(feed)).text(paths)))
+        with batched_listing(self.spark):
+            text = reader.option("basePath", self.folder(feed)).text(paths)
+        return self.split_lines(_with_file(text))
 
     def read_stream(self, feed: Feed, options: Mapping[str, str] | None = None) -> DataFrame:
         """Arriving files as raw text; pass each micro-batch through ``split_lines``."""

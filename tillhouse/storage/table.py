@@ -23,13 +23,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.text import sql_literal
-from tillhouse.session import WRITE_SETTINGS, default_settings
+from tillhouse.session import WRITE_SETTINGS, batched_listing, default_settings
 from tillhouse.storage import files
 
 type Partition = str | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -206,7 +205,6 @@ class StoredTable:
         if not commit.folders:
             return self.spark.sql(no_rows_sql(schema))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        # Spark would start one task for each folder that it lists.
-        with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+        with batched_listing(self.spark):
             rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
