@@ -1,13 +1,14 @@
 """From fetched documents to tested gold views through the command line. The records are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support.compare import as_dicts
 from tests.support.rows import day, put_file
 from tillhouse.cli import main
-from tillhouse.jobs import all_jobs, summary
+from tillhouse.jobs import all_jobs
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 
 DOCUMENTS = {
@@ -61,5 +62,6 @@ def test_bad_arguments_are_refused_before_spark_starts(arguments):
         main(arguments.split())
 
 
-def test_every_job_says_what_it_does():
-    assert all(summary(job).endswith(".") for job in all_jobs().values())
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in guide] == []

@@ -63,7 +63,8 @@ def test_a_huge_order_gets_the_same_amounts_either_way(headers, lines):
 
 
 def test_the_lines_of_a_huge_order_never_meet_in_one_task(headers, lines):
-    assert largest_task_share(allocate_usd(headers, lines, hot_keys(lines, "order_id")).where("final_price_usd >= 0")) < 0.2
+    allocated = allocate_usd(headers, lines, hot_keys(lines, "order_id"))
+    assert largest_task_share(allocated.where("final_price_usd >= 0")) < 0.2
 
 
 def test_a_spread_join_splits_a_hot_key_even_against_a_fresh_aggregate(lines, capsys):

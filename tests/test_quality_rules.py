@@ -24,5 +24,12 @@ def test_every_rule_is_counted_although_others_fail(spark):
     assert (report.failed_tables, str(report)) == ({"child"}, "FAIL: 6 of 7 rules failed")
 
 
+def test_one_table_under_two_names_is_reported_under_both(spark):
+    rows = spark.range(5).selectExpr("id % 3 AS id")
+    rules = [unique("raw", "id"), unique("view", "id"), relationships("view", "id", "view", "id + 1")]
+    outcomes = run_rules({"raw": rows, "view": rows}, rules).outcomes
+    assert [(outcome.table_name, outcome.failures) for outcome in outcomes] == [("raw", 2), ("view", 2), ("view", 2)]
+
+
 def test_a_clean_table_passes(spark):
     assert run_rules({"numbers": spark.range(5)}, [unique("numbers", "id"), not_null("numbers", "id")]).passed

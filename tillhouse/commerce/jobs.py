@@ -10,54 +10,84 @@ from tillhouse.sources.exports import Exports
 
 
 def reprice_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every line at today's catalog price, and compare with what was booked."""
+    """Price every line at today's catalog price, and compare with what was booked.
+
+    Each line keeps its own quantity and discount, so the change is due to the price alone.
+    """
     bronze = Exports(spark, data_dir)
     return pricing.reprice(bronze.order_items, current_products(bronze, "price"))
 
 
 def promotion_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each line's promotion points, and their cost, from its ordinary discount."""
+    """Separate each line's promotion points, and their cost, from its ordinary discount.
+
+    Promotion days are the same dates every year.
+    """
     return pricing.split_promotions(Exports(spark, data_dir).order_items)
 
 
 def convert_order_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert order totals to USD at the day's quote, and compare with the booked USD."""
+    """Convert order totals to USD at the day's quote, and compare with the booked USD.
+
+    Days without a usable quote take a fixed fallback rate; ``rate_source`` says which was used.
+    """
     exports = Exports(spark, data_dir)
     return pricing.convert_to_usd(exports.orders, exports.fx_rates)
 
 
 def order_header_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll lines up to order totals and discounts, and reconcile them with the headers."""
+    """Roll lines up to order totals and discounts, and reconcile them with the headers.
+
+    One row per order id found on either side, so missing headers and missing lines show as well.
+    """
     bronze = Exports(spark, data_dir)
     return pricing.reconcile_headers(bronze.orders, bronze.order_items)
 
 
 def price_tier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the catalog by price, and give the dearest fifth most of the merchandising weight."""
+    """Rank the catalog by price, and give the dearest fifth most of the merchandising weight.
+
+    Each tier's weight is shared evenly among its products.
+    """
     return pricing.price_tiers(current_products(Exports(spark, data_dir), "price"))
 
 
 def expected_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's order count with what the trading calendar predicts."""
+    """Compare each day's order count with what the trading calendar predicts.
+
+    Days without orders are included, which is how a missed load shows.
+    """
     return volume_against_calendar(Exports(spark, data_dir).orders)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the current users into high, medium and low segments."""
+    """Split the current users into high, medium and low segments.
+
+    A segment depends on a hash of the id alone, so any other system can recompute it.
+    """
     return behaviour.with_segment(STG_USERS.of(Exports(spark, data_dir)).select("user_id").distinct())
 
 
 def weighted_currency_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each order a currency by the planned mix, for what-if comparisons."""
+    """Assign each order a currency by the planned mix, for what-if comparisons.
+
+    The choice depends on a hash of the order id alone, so it is the same on every run.
+    """
     return behaviour.assign_currencies(Exports(spark, data_dir).orders)
 
 
 def segment_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of orders, at a rate that depends on the customer's segment."""
+    """Draw a repeatable sample of orders, at a rate that depends on the customer's segment.
+
+    Multiply by ``sample_weight`` to estimate totals over all orders.
+    """
     return behaviour.stratified_sample(Exports(spark, data_dir).orders)
 
 
 def order_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its rule-based return rate and the USD expected to come back."""
+    """Give each order its rule-based return rate and the USD expected to come back.
+
+    An order takes the highest rate among its lines.
+    """
     bronze = Exports(spark, data_dir)
     return behaviour.expected_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"))

@@ -23,24 +23,36 @@ HOLD_OUT_ONE_IN = 5
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four customer segments from order count, spend and recency."""
+    """Learn four customer segments from order count, spend and recency.
+
+    One row per buyer. Unlike the hashed segments, these reflect what people really do.
+    """
     return behaviour_clusters(Exports(spark, data_dir).orders)
 
 
 def return_prediction(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Learn from earlier orders how likely each later order is to be returned."""
+    """Learn from earlier orders how likely each later order is to be returned.
+
+    The real outcome stands beside each probability, to judge the model by.
+    """
     bronze = Exports(spark, data_dir)
     return predict_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"), train_before)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
-    """Forecast four weeks of daily units per category, and compare with what sold."""
+    """Forecast four weeks of daily units per category, and compare with what sold.
+
+    Nothing from ``first_day`` on is learned from. A flat four-week mean is given as the baseline to beat.
+    """
     bronze = Exports(spark, data_dir)
     return forecast_demand(with_category(units_sold(bronze), bronze), first_day)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Recommend ten catalog products to each buyer, from everyone's earlier purchases."""
+    """Recommend ten catalog products to each buyer, from everyone's earlier purchases.
+
+    Nobody is offered a product that they have already bought.
+    """
     bronze = Exports(spark, data_dir)
     headers = attributable_orders(bronze.orders).where(F.col("sale_date") < train_before)
     bought = spread_join(latest_lines(bronze.order_items, "product_id"), headers, "order_id")
@@ -49,6 +61,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, train_before: da
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the missing product categories, and those of a held-out fifth of the catalog."""
+    """Predict the missing product categories, and those of a held-out fifth of the catalog.
+
+    The predictions can fill the 'Unknown' rows of the category report; the fifth shows how far to trust them.
+    """
     held_out = F.col("product_id") % HOLD_OUT_ONE_IN == 0
     return impute_categories(Exports(spark, data_dir).products, held_out)

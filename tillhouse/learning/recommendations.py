@@ -1,4 +1,11 @@
-"""Products to suggest: the popular ones of the categories that a buyer favours."""
+"""Products to suggest: the popular ones of the categories that a buyer favours.
+
+A product scores P(category | buyer) * P(product | category), which works out as its number of
+buyers times a boost that depends only on the buyer and the category. So picture the products on
+shelves, most popular first: one shelf per category, and one overall shelf. A buyer's best products
+are at the head of the overall shelf or of a shelf they have bought from. Reading each of those just
+past what they already own finds the exact top without scoring every product for every buyer.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,38 +20,44 @@ RECOMMENDATIONS = 10
 PRIOR_PURCHASES = 10
 
 
-def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """The ``count`` best products for each buyer among those that others bought and they did not.
+def _on_shelves(owned: DataFrame) -> DataFrame:
+    """Each purchase twice: under its category's ``shelf`` and under the overall one."""
+    shelves = "array(named_struct('overall', false, 'name', category), named_struct('overall', true, 'name', ''))"
+    return owned.selectExpr("user_id", "product_id", f"explode({shelves}) AS shelf")
 
-    ``purchases`` has ``user_id``, ``product_id`` and a non-null ``category``. A product scores
-    P(category | buyer) * P(product | category), which works out as its number of buyers times a
-    boost that depends only on the buyer and the category. So a buyer's best products are at the
-    head of the overall popularity list or of the list of a category they bought from. Reading
-    each list just past what they already own finds the exact top without scoring every product.
-    """
-    owned = materialize(purchases.select("user_id", "product_id", "category").distinct())
-    # Every product stands on two shelves: its category's, and the overall one, named by null.
-    on_shelves = F.explode(F.array("category", F.lit(None)))
-    shelf = F.struct(F.col("shelf").isNull().alias("overall"), F.coalesce("shelf", F.lit("")).alias("name"))
-    stocked = owned.withColumn("shelf", on_shelves).withColumn("shelf", shelf)
 
-    popularity = stocked.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    slots = number_rows(popularity, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
+def _slots(shelved: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and its ``slot``; the slots of one shelf are consecutive numbers."""
+    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    return number_rows(popularity, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
+
+
+def _browsed_slots(shelved: DataFrame, slots: DataFrame, count: int) -> DataFrame:
+    """The slots worth looking at for each buyer, with the ``boost`` that their shelf gives them."""
     shelves = slots.groupBy("shelf").agg(
         F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("buyers").alias("shelf_purchases")
     )
-    all_purchases = owned.select(F.count("*")).scalar()
+    all_purchases = slots.where("shelf.overall").select(F.sum("buyers")).scalar()
+    tastes = spread_join(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("own")), shelves, "shelf")
 
-    tastes = spread_join(stocked.groupBy("user_id", "shelf").agg(F.count("*").alias("own")), shelves, "shelf")
     affinity = F.when(F.col("shelf.overall"), 0).otherwise(F.col("own") / F.col("shelf_purchases"))
-    reach = F.sequence("first", F.least("last", F.col("first") + F.col("own") + count - 1))
-    browsed = tastes.select(
-        "user_id", (affinity + PRIOR_PURCHASES / all_purchases).alias("boost"), F.explode(reach).alias("slot")
-    )
-    offers = spread_join(browsed, slots, "slot").groupBy("user_id", "product_id").agg(
-        F.max(F.col("boost") * F.col("buyers")).alias("score")
-    )
-    fresh = offers.join(owned, ["user_id", "product_id"], "left_anti")
+    boost = affinity + PRIOR_PURCHASES / all_purchases
+    within_reach = F.expr(f"sequence(first, least(last, first + own + {count - 1}))")
+    return tastes.select("user_id", boost.alias("boost"), F.explode(within_reach).alias("slot"))
+
+
+def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``count`` best products for each buyer among those that others bought and they did not.
+
+    ``purchases`` has ``user_id``, ``product_id`` and a non-null ``category``.
+    """
+    owned = materialize(purchases.select("user_id", "product_id", "category").distinct())
+    shelved = _on_shelves(owned)
+    slots = _slots(shelved)
+    seen = spread_join(_browsed_slots(shelved, slots, count), slots, "slot")
+    offers = seen.groupBy("user_id", "product_id").agg(F.expr("max(boost * buyers) AS score"))
+    new_to_them = offers.join(owned, ["user_id", "product_id"], "left_anti")
+
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    ranked = fresh.select("user_id", position.alias("position"), "product_id")
+    ranked = new_to_them.select("user_id", position.alias("position"), "product_id")
     return ranked.where(F.col("position") <= count)

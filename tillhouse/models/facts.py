@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
@@ -76,11 +75,15 @@ class SalesFact:
         return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
 
     def outdated_orders(self, facts: DataFrame) -> DataFrame:
-        """Stored orders with a product that changed category, or a user who has only now appeared."""
-        now = self._product_keys().selectExpr("product_id", "struct(product_key, category) AS _now")
-        recategorised = spread_join(facts, now, "product_id", "left").where(
-            "NOT (product_key <=> _now.product_key AND category <=> _now.category)"
-        )
+        """Stored orders with a product that changed category, or a user who has only now appeared.
+
+        Products are compared once each, so the fact is scanned for this but never shuffled.
+        """
+        products = self._product_keys()
+        now = products.selectExpr("product_id", "struct(product_key, category) AS _now")
+        compared = facts.select(products.columns).distinct().join(now, "product_id", "left")
+        changed = compared.where("NOT (product_key <=> _now.product_key AND category <=> _now.category)")
+        recategorised = having_key(facts, "product_id", changed)
         identified = having_key(facts.where("customer_key IS NULL"), "user_id", self._customer_keys())
         return recategorised.select("order_id").union(identified.select("order_id"))
 

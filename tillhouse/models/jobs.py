@@ -51,27 +51,42 @@ def _publish(spark: SparkSession, data_dir: str, view: StagingView) -> DataFrame
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver view of order headers."""
+    """Publish the silver view of order headers.
+
+    Every delivery passes unchanged, so that the silver tests see the data as it came.
+    """
     return _publish(spark, data_dir, STG_ORDERS)
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver view of order lines."""
+    """Publish the silver view of order lines.
+
+    Every delivery passes unchanged, so that the silver tests see the data as it came.
+    """
     return _publish(spark, data_dir, STG_ORDER_ITEMS)
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver view of users, without their sensitive fields."""
+    """Publish the silver view of users, without their sensitive fields.
+
+    It shows the newest extract. Credentials, bank data and addresses stay in bronze.
+    """
     return _publish(spark, data_dir, STG_USERS)
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver view of products."""
+    """Publish the silver view of products.
+
+    It shows the flat columns of the newest extract.
+    """
     return _publish(spark, data_dir, STG_PRODUCTS)
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
-    """Maintain one current row per order by merging each run's new deliveries."""
+    """Maintain one current row per order by merging each run's new deliveries.
+
+    Beside its latest values, an order keeps its first status and how often it was delivered.
+    """
     exports = Exports(spark, data_dir)
     table = current_orders_table(run_folder(spark, "orders") / "silver/orders_current", exports.orders)
     for start, end in zip((None, *cutoffs), cutoffs):
@@ -102,14 +117,21 @@ def _store_dimension(name: str, rows: DataFrame) -> DataFrame:
 
 
 def scd_customers_snapshot(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Store the change history of customers, applying each run's new extracts to it."""
+    """Store the change history of customers, applying each run's new extracts to it.
+
+    Each extract replaces the last in bronze, so this is the only record of earlier values. One row per
+    version.
+    """
     run, exports = run_folder(spark, "snapshot"), Exports(spark, data_dir)
     histories = [_snapshot_customers(run, exports.before(cutoff)) for cutoff in cutoffs]
     return histories[-1].select("user_id", "valid_from", "valid_to", "scd_id", *TRACKED_COLUMNS)
 
 
 def scd_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the price and category history of products, with each product's versions numbered."""
+    """Store the price and category history of products, with each product's versions numbered.
+
+    A product that drops out of the catalog keeps its open version, since old sales still refer to it.
+    """
     snapshot = snapshot_table(spark, run_folder(spark, "snapshot") / "snapshots/scd_products")
     PRODUCT_HISTORY.apply(snapshot, STG_PRODUCTS.history(Exports(spark, data_dir)))
     version = F.row_number().over(Window.partitionBy("product_id").orderBy("valid_from"))
@@ -119,13 +141,19 @@ def scd_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inserts, updates and deletes between successive user extracts."""
+    """List the inserts, updates and deletes between successive user extracts.
+
+    For systems that want changes rather than full extracts. An update names the columns it changed.
+    """
     versions = CUSTOMER_HISTORY.versions(STG_USERS.history(Exports(spark, data_dir)))
     return CUSTOMER_HISTORY.changes(versions)
 
 
 def dim_customers_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot all user extracts and rebuild the customer dimension from the snapshot."""
+    """Snapshot all user extracts and rebuild the customer dimension from the snapshot.
+
+    One row per version, under gap-free integer keys in order of age.
+    """
     run = run_folder(spark, "customers")
     dimension = customer_dimension_table(spark, run / "gold/dim_customers")
     rebuild_customer_dimension(dimension, _snapshot_customers(run, Exports(spark, data_dir)))
@@ -133,24 +161,36 @@ def dim_customers_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Merge the customer dimension run by run; ``action`` says what the last run did to each row."""
+    """Merge the customer dimension run by run; ``action`` says what the last run did to each row.
+
+    Facts refer to ``customer_key``, so a stored key never changes. Needs at least two runs.
+    """
     run, exports = run_folder(spark, "customers"), Exports(spark, data_dir)
     *_, before, after = (_merge_customers(run, exports.before(cutoff)) for cutoff in cutoffs)
     return with_merge_action(after, before)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the product dimension from the newest extract."""
+    """Rebuild the product dimension from the newest extract.
+
+    The key is a hash of the id, so it survives every rebuild.
+    """
     return _store_dimension("dim_products", product_dimension(STG_PRODUCTS.of(Exports(spark, data_dir))))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the date dimension from the days on which orders were placed."""
+    """Rebuild the date dimension from the days on which orders were placed.
+
+    Days without orders have no row. Weekday numbers start with 1 for Sunday.
+    """
     return _store_dimension("dim_date", date_dimension(Exports(spark, data_dir).orders))
 
 
 def surrogate_keys_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each combination of order and product a hashed key."""
+    """Give each combination of order and product a hashed key.
+
+    A null part is a value of its own, so incomplete lines get a key too.
+    """
     return order_product_keys(Exports(spark, data_dir).order_items)
 
 
@@ -162,7 +202,10 @@ def _fact_builder(run: OwnedFolder, exports: Exports) -> SalesFact:
 
 
 def fct_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the order-line fact with its dimension keys and allocated USD."""
+    """Rebuild the order-line fact with its dimension keys and allocated USD.
+
+    One row per line whose order exists, each from its latest delivery.
+    """
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
     fact = fact_table(run / "gold/fct_sales", exports.order_items)
     rebuild_fact(fact, exports.orders, exports.order_items, _fact_builder(run, exports))
@@ -170,7 +213,10 @@ def fct_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_sales_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Load the fact run by run, by high-water mark and keyed merge."""
+    """Load the fact run by run, by high-water mark and keyed merge.
+
+    A line is only merged if both it and its order are new, so this misses rows that arrive apart.
+    """
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
     fact = fact_table(run / "gold/fct_sales", exports.order_items)
     for visible in map(exports.before, cutoffs):
@@ -204,7 +250,10 @@ def _sales_with_last_run(cutoffs: Sequence[Cutoff], deliveries: Deliveries) -> D
 
 
 def fct_sales_late_arrivals(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
-    """Load the fact in runs that each rework only the affected orders, and lose nothing."""
+    """Load the fact in runs that each rework only the affected orders, and lose nothing.
+
+    The result equals a rebuild. ``last_run`` is the run that brought the order's newest row.
+    """
     exports = Exports(spark, data_dir)
     fact = fact_table(run_folder(spark, "fact") / "gold/fct_sales", exports.order_items)
     for visible in map(exports.before, cutoffs):
@@ -213,7 +262,10 @@ def fct_sales_late_arrivals(spark: SparkSession, data_dir: str, cutoffs: Sequenc
 
 
 def fct_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each sales line the customer version and catalog entry valid when it was ordered."""
+    """Attach to each sales line the customer version and catalog entry valid when it was ordered.
+
+    For questions about the past, where today's role, category or price would mislead.
+    """
     exports = Exports(spark, data_dir)
     return point_in_time_sales(
         exports.orders, exports.order_items, STG_USERS.history(exports), STG_PRODUCTS.history(exports)
@@ -235,12 +287,18 @@ def _serve(spark: SparkSession, aggregate: Aggregate, facts: DataFrame) -> DataF
 
 
 def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store orders, items and revenue per day, and publish them as the daily KPI view."""
+    """Store orders, items and revenue per day, and publish them as the daily KPI view.
+
+    Every order status counts, and undated orders form a row of their own.
+    """
     return _serve(spark, DAILY_SALES, _plain_sales(Exports(spark, data_dir)))
 
 
 def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales per day and category, and publish them as the category performance view."""
+    """Store sales per day and category, and publish them as the category performance view.
+
+    Lines without a known category count as 'Unknown', so a day's categories add up to its revenue.
+    """
     return _serve(spark, CATEGORY_SALES, categorised_sales(Exports(spark, data_dir)))
 
 
@@ -257,7 +315,10 @@ def _refresh_trailing(spark: SparkSession, aggregate: Aggregate, facts_by_run: S
 
 
 def agg_daily_sales_trailing(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Refresh the daily aggregate over a trailing window; ``refreshed`` marks the last run's rows."""
+    """Refresh the daily aggregate over a trailing window; ``refreshed`` marks the last run's rows.
+
+    The window starts one day before the newest stored day. Older rows stay, even if outdated.
+    """
     exports = Exports(spark, data_dir)
     return _refresh_trailing(spark, DAILY_SALES, [_plain_sales(exports.before(cutoff)) for cutoff in cutoffs])
 
@@ -265,7 +326,10 @@ def agg_daily_sales_trailing(spark: SparkSession, data_dir: str, cutoffs: Sequen
 def agg_sales_by_category_trailing(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS
 ) -> DataFrame:
-    """Refresh the category aggregate over a trailing window, merging by day and category."""
+    """Refresh the category aggregate over a trailing window, merging by day and category.
+
+    A merge deletes nothing, so a group that has lost all its lines stays as it was.
+    """
     exports = Exports(spark, data_dir)
     return _refresh_trailing(spark, CATEGORY_SALES, [categorised_sales(exports.before(cutoff)) for cutoff in cutoffs])
 
@@ -276,7 +340,11 @@ def _dated_sales(deliveries: Deliveries) -> DataFrame:
 
 
 def agg_affected_days_refresh(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Store the daily aggregate by day, then replace exactly the days whose lines have changed."""
+    """Store the daily aggregate by day, then replace exactly the days whose lines have changed.
+
+    Unlike a trailing window this stays right however late a correction is. ``changed_lines`` counts the lines
+    that the last run changed on each day.
+    """
     run = run_folder(spark, "aggregate")
     first, *later = map(Exports(spark, data_dir).before, cutoffs)
     fact = fact_table(run / "gold/fct_sales", first.order_items)

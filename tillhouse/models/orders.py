@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.operators.bloom import narrowed_for_join
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.merge import merge_into
 from tillhouse.storage.dated import DatedTable, Period
@@ -50,7 +51,6 @@ def merge_orders(table: StoredTable, batch: DataFrame) -> None:
         table.overwrite(_summarise(deliveries.withColumn("_deliveries", F.lit(0))))
         return
     stored = table.read().selectExpr("order_id", "ingestion_ts AS _seen", "deliveries AS _deliveries")
-    newer = spread_join(deliveries, stored, "order_id", "left").where(
-        "_seen IS NULL OR ingestion_ts > _seen"
-    )
+    compared = spread_join(deliveries, narrowed_for_join(stored, batch, ["order_id"]), "order_id", "left")
+    newer = compared.where("_seen IS NULL OR ingestion_ts > _seen")
     merge_into(table, _summarise(newer), ["order_id"], update=[*CHANGEABLE_COLUMNS, "deliveries"])

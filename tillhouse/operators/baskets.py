@@ -1,8 +1,9 @@
 """Exact frequent pairs and item sets, for baskets of any size.
 
 Listing the pairs of a basket is quadratic, and one wholesale order can hold much of the catalog.
-Two things keep that in check without dropping anything:
+Three things keep that in check without dropping anything:
 
+* Items that are too rare to be in a frequent pair are removed first.
 * A frequent pair lies in several baskets, so it is still found if each item sits out its few
   largest ones (prefix filtering). Those baskets are then only probed for pairs found elsewhere.
 * What remains of a large basket is cut into blocks, and block against block is a task's work.
@@ -18,6 +19,8 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 128
+
+# Bounds the list that travels with each item. An item's further large baskets are paired in blocks.
 MAX_BASKETS_SAT_OUT = 16
 
 
@@ -32,23 +35,46 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE) -> "Baskets":
         """The distinct non-null items of each non-null basket."""
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+        members = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"), F.min("item").alias("least"))
         sized = materialize(spread_join(members, sizes, "basket"))
         return cls(sized.drop("least"), sized.where("item = least").count(), block_size)
 
+    @property
+    def large_members(self) -> DataFrame:
+        """The members of the baskets that take more than one block."""
+        return self.members.where(F.col("size") > self.block_size)
+
     def frequent(self, min_count: int) -> "FrequentItems":
         """The items in at least ``min_count`` baskets, ready for counting their combinations."""
         counts = self.members.groupBy("item").count().where(F.col("count") >= min_count)
-        large = self.members.where(F.col("size") > self.block_size)
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        ranked = large.withColumn("rank", F.row_number().over(largest_first))
+        ranked = self.large_members.withColumn("rank", F.row_number().over(largest_first))
         sat_out = ranked.where(F.col("rank") <= min(min_count - 1, MAX_BASKETS_SAT_OUT))
         lists = sat_out.groupBy("item").agg(F.collect_list("basket").alias("sat_out"))
         items = counts.join(lists, "item", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
         return FrequentItems(self, materialize(items), min_count)
 
 
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    firsts = blocks.selectExpr("basket", "items", "posexplode(items) AS (position, a)")
+    return firsts.selectExpr("basket", "a", "explode(slice(items, position + 2, size(items))) AS b")
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
+    """The pairs with one item in each of two blocks of a basket."""
+    split = blocks.where("block_count > 1")
+    sent_to_later_blocks = split.where("block < block_count - 1").selectExpr(
+        "basket", "items AS others", "explode(sequence(block + 1, block_count - 1)) AS block"
+    )
+    # A pair of blocks is small to shuffle but large to expand, so it is spread over a fixed
+    # number of tasks that adaptive execution will not coalesce.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = sent_to_later_blocks.join(split, ["basket", "block"]).repartition(tasks, "basket", "block", "others")
+    pairs = met.withColumn("x", F.explode("others")).withColumn("y", F.explode("items"))
+    return pairs.selectExpr("basket", "least(x, y) AS a", "greatest(x, y) AS b")
+
+
 @dataclass(frozen=True)
 class FrequentItems:
     """``items`` has each frequent ``item``, its ``count`` and the baskets it ``sat_out``."""
@@ -69,61 +95,50 @@ class FrequentItems:
         """
         listed = self._listed_pairs()
         pairs = materialize(self._count_pairs(listed))
-        links = materialize(
-            spread_join(listed, pairs.select("a", "b"), ["a", "b"], "left_semi").unionByName(
-                pairs.select(F.explode("probed").alias("basket"), "a", "b")
-            )
-        )
+        listed_links = spread_join(listed, pairs.select("a", "b"), ["a", "b"], "left_semi")
+        links = materialize(listed_links.unionByName(pairs.selectExpr("explode(probed) AS basket", "a", "b")))
+
         levels = [
-            self.items.select(F.array("item").alias("items"), "count"),
-            pairs.select(F.array("a", "b").alias("items"), "count"),
+            self.items.selectExpr("array(item) AS items", "count"),
+            pairs.selectExpr("array(a, b) AS items", "count"),
         ]
-        held = links.select("basket", F.array("a", "b").alias("items"))
+        held = links.selectExpr("basket", "array(a, b) AS items")
         while not levels[-1].isEmpty():
-            grown = spread_join(held.withColumn("a", F.element_at("items", -1)), links, ["basket", "a"])
-            grown = materialize(grown.select("basket", F.array_append("items", F.col("b")).alias("items")))
+            extended = spread_join(held.withColumn("a", F.element_at("items", -1)), links, ["basket", "a"])
+            grown = materialize(extended.selectExpr("basket", "array_append(items, b) AS items"))
             frequent = materialize(grown.groupBy("items").count().where(F.col("count") >= self.min_count))
             held = spread_join(grown, frequent.select("items"), "items", "left_semi")
             levels.append(frequent)
         return reduce(DataFrame.unionByName, levels)
 
+    def _blocks(self) -> DataFrame:
+        """Each basket's frequent items that do not sit it out, hashed into sorted lists of about a block."""
+        members = spread_join(self.baskets.members.where("size > 1"), self.items, "item")
+        present = members.where("NOT array_contains(sat_out, basket)")
+        sized = present.withColumn("block_count", F.ceil(F.col("size") / self.baskets.block_size))
+        block = F.pmod(F.xxhash64("item"), "block_count").alias("block")
+        return sized.groupBy("basket", "block_count", block).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
     def _listed_pairs(self) -> DataFrame:
         """``basket``, ``a`` and ``b`` for frequent items, neither of which sits the basket out."""
-        members = spread_join(self.baskets.members.where("size > 1"), self.items, "item")
-        blocks = members.where("NOT array_contains(sat_out, basket)").withColumn(
-            "blocks", F.ceil(F.col("size") / self.baskets.block_size)
-        )
-        blocks = blocks.groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block")).agg(
-            F.sort_array(F.collect_list("item")).alias("items")
-        )
-        within = blocks.selectExpr("basket", "items", "posexplode(items) AS (position, a)").selectExpr(
-            "basket", "a", "explode(slice(items, position + 2, size(items))) AS b"
-        )
-        # A pair of blocks is small to shuffle but large to expand, so it is spread over a fixed
-        # number of tasks that adaptive execution will not coalesce.
-        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        split = blocks.where("blocks > 1")
-        earlier = split.where("block < blocks - 1").selectExpr(
-            "basket", "items AS others", "explode(sequence(block + 1, blocks - 1)) AS block"
-        )
-        matched = earlier.join(split, ["basket", "block"]).repartition(tasks, "basket", "block", "others")
-        across = matched.selectExpr("basket", "items", "explode(others) AS x").selectExpr(
-            "basket", "x", "explode(items) AS y"
-        )
-        return within.union(across.selectExpr("basket", "least(x, y)", "greatest(x, y)"))
+        blocks = self._blocks()
+        return _pairs_within(blocks).unionByName(_pairs_across(blocks))
 
-    def _count_pairs(self, listed: DataFrame) -> DataFrame:
-        """Count the listed pairs, then add the baskets sat out that hold both items as ``probed``."""
+    def _candidates(self, listed: DataFrame) -> DataFrame:
+        """The listed pairs that would be frequent if every basket that either item sat out held both."""
         pairs = listed.groupBy("a", "b").count()
         for side in "ab":
             item = self.items.selectExpr(f"item AS {side}", f"count AS count_{side}", f"sat_out AS out_{side}")
             pairs = spread_join(pairs, item, side)
-        pairs = pairs.where(f"count + size(array_union(out_a, out_b)) >= {self.min_count}")
+        pairs = pairs.withColumn("unchecked", F.array_union("out_a", "out_b"))
+        return pairs.where(f"count + size(unchecked) >= {self.min_count}")
+
+    def _count_pairs(self, listed: DataFrame) -> DataFrame:
+        """Count the listed pairs, then add the baskets sat out that hold both items as ``probed``."""
+        probes = self._candidates(listed).withColumn("basket", F.explode_outer("unchecked"))
         # A basket that one item sat out is known to hold it, so only the other needs looking up.
-        probes = pairs.withColumn("basket", F.explode_outer(F.array_union("out_a", "out_b")))
         probes = probes.withColumn("item", F.expr("if(array_contains(out_a, basket), b, a)"))
-        large = self.baskets.members.where(F.col("size") > self.baskets.block_size)
-        answered = spread_join(probes, large, ["basket", "item"], "left")
+        answered = spread_join(probes, self.baskets.large_members, ["basket", "item"], "left")
         counted = answered.groupBy("a", "b", "count", "count_a", "count_b").agg(
             F.collect_list(F.when(F.col("size").isNotNull(), F.col("basket"))).alias("probed")
         )

@@ -18,7 +18,11 @@ from tillhouse.storage.scratch import run_folder
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set a warehouse up from the exports, run one night of landed files, and return category sales."""
+    """Set a warehouse up from the exports, run one night of landed files, and return category sales.
+
+    The night loads and quarantines the landed lines, brings every model up to date and tests it. Days that
+    are backfilled weeks late still reach the totals. One row per sale date and category.
+    """
     run = run_folder(spark, "nightly")
     warehouse = Warehouse(BronzeStore(spark, run.path).adopt(data_dir), run.path)
     zone = LandingZone(spark, run / "landing", numbered=True)
@@ -32,7 +36,10 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test every model as a full refresh, and count the rows of each as read back."""
+    """Build and test every model as a full refresh, and count the rows of each as read back.
+
+    This is the first build of a warehouse. Failed tests are recorded under ``audit`` and stop nothing.
+    """
     run = run_folder(spark, "build")
     warehouse = Warehouse(Exports(spark, data_dir), run.path, Catalog.private_to(run))
     warehouse.run("build", Refresh.FULL)
@@ -40,7 +47,11 @@ def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
-    """Replay scheduled high-water-mark runs, and return the daily aggregate they leave."""
+    """Replay scheduled high-water-mark runs, and return the daily aggregate they leave.
+
+    Each run snapshots the users, merges the dimensions and the fact, refreshes a trailing day and runs the
+    tests. The result shows what this cheap schedule really stores, stale days included.
+    """
     run, exports = run_folder(spark, "scheduled"), Exports(spark, data_dir)
     for number, cutoff in enumerate(cutoffs, start=1):
         Warehouse(exports.before(cutoff), run.path).run(f"run-{number}", Refresh.HIGH_WATER_MARK)
@@ -50,7 +61,10 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str, cutoffs: Seque
 def medallion_restart(
     spark: SparkSession, data_dir: str, built_before: datetime = JANUARY, stop_after: str = "fct_sales"
 ) -> DataFrame:
-    """Run a restart drill: stop a run between two models, then resume it from storage alone."""
+    """Run a restart drill: stop a run between two models, then resume it from storage alone.
+
+    Returns the daily aggregate with its line counts, which equals an uninterrupted rebuild's.
+    """
     run, exports = run_folder(spark, "restart"), Exports(spark, data_dir)
     Warehouse(exports.before(built_before), run.path).run("run-1", test=False)
     Warehouse(exports, run.path).run("run-2", test=False, stop_after=stop_after)

@@ -148,8 +148,12 @@ class Warehouse:
         names = set(names)
         missing = {name for name, table in self.tables.items() if not table.exists()}
         rules = [rule for rule in ALL_RULES if rule.table in names and not rule.tables & missing]
-        needed = set().union(*(rule.tables for rule in rules))
-        return run_rules({name: self.read(name) for name in needed}, rules)
+        tables = {name: self.read(name) for name in sorted(set().union(*(rule.tables for rule in rules)))}
+        # The two large views pass bronze through as it is, so their keys need only be tallied once.
+        for view in STAGING_VIEWS:
+            if not view.renamed and view.entity.name in tables:
+                tables[view.name] = tables[view.entity.name]
+        return run_rules(tables, rules)
 
     def _build_and_test(self, selected: set[str], run_id: str, refresh: Refresh) -> RunResult:
         """Bronze and silver do not wait for anything to be built, so they are tested meanwhile."""

@@ -27,21 +27,30 @@ def _announce(spark: SparkSession, layer: str, report: QualityReport) -> DataFra
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per rule for the four bronze tables. The layer's verdict is logged."""
+    """Count the failures of each rule on the four bronze tables.
+
+    Every rule runs whatever fails, and the verdict on the whole layer is logged.
+    """
     bronze = Exports(spark, data_dir)
     tables = {entity.name: bronze.table(entity) for entity in ENTITIES}
     return _announce(spark, "bronze", run_rules(tables, BRONZE_RULES))
 
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per rule for the four silver views. The layer's verdict is logged."""
+    """Count the failures of each rule on the four silver views.
+
+    The rules cover keys, required columns, references and amounts. The layer's verdict is logged.
+    """
     bronze = Exports(spark, data_dir)
     tables = {view.name: view.of(bronze) for view in STAGING_VIEWS}
     return _announce(spark, "silver", run_rules(tables, SILVER_RULES))
 
 
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold layer from the whole history and report its failures per rule."""
+    """Build the gold layer from the whole history and report its failures per rule.
+
+    The rules cover keys, references, statuses, quantities and revenue. The layer's verdict is logged.
+    """
     run, exports = run_folder(spark, "gold"), Exports(spark, data_dir)
     warehouse = Warehouse(exports, run.path)
     warehouse.backfill_customers(STG_USERS.history(exports))
@@ -49,14 +58,20 @@ def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze keys that fail the uniqueness tests, telling double loads from re-sends."""
+    """List the bronze keys that fail the uniqueness tests, telling double loads from re-sends.
+
+    A double load is a fault to repair, while a re-send is how the shop corrects a record.
+    """
     bronze = Exports(spark, data_dir)
     found = {e.name: audits.duplicate_keys(bronze.table(e), e.key) for e in ENTITIES}
     return stack(found, "table_name")
 
 
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign-key values in silver that point at no parent row."""
+    """List the foreign-key values in silver that point at no parent row.
+
+    ``known_earlier`` separates users and products that were deleted from ones that never existed.
+    """
     bronze = Exports(spark, data_dir)
     orders, lines = bronze.orders, bronze.order_items
     of_lines = audits.orphan_values(lines, orders, "order_id").unionByName(
@@ -67,7 +82,10 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver orders and lines whose amount is zero or negative. No rows means a pass."""
+    """List the silver orders and lines whose amount is zero or negative.
+
+    Every such delivery is reported. No rows means that the test passes.
+    """
     bronze = Exports(spark, data_dir)
     found = {
         "stg_orders": audits.non_positive_amounts(bronze.orders, "order_id", "total_amount_usd"),
@@ -77,7 +95,10 @@ def dq_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_fact_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store for inspection the sales lines that break a row-level gold test."""
+    """Store for inspection the sales lines that break a row-level gold test.
+
+    One row per line, with every rule it breaks.
+    """
     bronze = Exports(spark, data_dir)
     failing = audits.fact_violations(
         bronze.orders,
@@ -91,19 +112,28 @@ def dq_fact_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(
     spark: SparkSession, data_dir: str, first_check: datetime = FIRST_CHECK, last_check: datetime = LAST_CHECK
 ) -> DataFrame:
-    """How stale each source was at the same time on every day of a period."""
+    """Show how stale each source was at the same time on every day of a period.
+
+    A source gets a warning after 24 hours without a load, and an error after 48.
+    """
     exports = Exports(spark, data_dir)
     sources = {entity.name: exports.history(entity) for entity in ENTITIES}
     return audits.freshness(sources, first_check, checks=(last_check - first_check).days + 1)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sales day, how many lines came apart from their order or too late for the window."""
+    """Count per sales day the lines that came apart from their order or too late for the window.
+
+    This is what a high-water-mark schedule would miss, and so tells whether it is good enough.
+    """
     bronze = Exports(spark, data_dir)
     return audits.late_arrivals(bronze.orders, bronze.order_items)
 
 
 def usd_allocation_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose allocated line amounts do not add up to the booked USD total."""
+    """List the orders whose allocated line amounts do not add up to the booked USD total.
+
+    These explain the gap between revenue in the fact and revenue in the order headers.
+    """
     bronze = Exports(spark, data_dir)
     return audits.allocation_residuals(bronze.orders, bronze.order_items)

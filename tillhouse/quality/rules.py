@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -33,6 +33,10 @@ class Rule:
     def tables(self) -> set[str]:
         return {self.table, self.parent[0]} if self.parent else {self.table}
 
+    def on_tables(self, names: Mapping[str, str]) -> "Rule":
+        """The same rule with its tables under other names."""
+        return replace(self, table=names[self.table], parent=self.parent and (names[self.parent[0]], self.parent[1]))
+
 
 def rows_where(table: str, column: str, name: str, broken: str) -> Rule:
     """Counts the rows for which the SQL condition ``broken`` is true."""
@@ -126,11 +130,15 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> QualityReport:
-    """Check every rule, however many fail. Only one count per rule is collected."""
-    failures = dict(count_failures(tables, rules).collect()) if rules else {}
+    """Check every rule, however many fail. Only one count per rule is collected.
+
+    If one DataFrame is given under two names, a rule that both have is only evaluated once.
+    """
+    first_names = {}
+    canonical = {name: first_names.setdefault(id(rows), name) for name, rows in tables.items()}
+    distinct = list(dict.fromkeys(rule.on_tables(canonical) for rule in rules))
+    counts = dict(count_failures(tables, distinct).collect()) if rules else {}
+    failures = {rule: counts.get(index, 0) for index, rule in enumerate(distinct)}
     return QualityReport(
-        tuple(
-            Outcome(rule.table, rule.column, rule.name, failures.get(index, 0))
-            for index, rule in enumerate(rules)
-        )
+        tuple(Outcome(rule.table, rule.column, rule.name, failures[rule.on_tables(canonical)]) for rule in rules)
     )

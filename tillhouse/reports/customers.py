@@ -1,6 +1,10 @@
 """Reports on who buys: value scores, cohorts and duplicate accounts."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -33,32 +37,37 @@ def buyer_totals(headers: DataFrame) -> DataFrame:
     return buyers.withColumn("recency_days", F.datediff(newest, "last_day")).drop("last_day")
 
 
+def _score_thresholds(buyers: DataFrame, measures: Sequence[Column]) -> list[list[int]]:
+    """For each measure, the greatest value within the worst fifth of the buyers, two fifths, and so on.
+
+    All measures share one distributed sort, and only the values at those marks are collected.
+    """
+    values = buyers.select("user_id", F.posexplode(F.array(*measures)).alias("measure", "value"))
+    ranked, row_count = number_rows(values, ["measure", "value", "user_id"], "row")
+    buyer_count = row_count // len(measures)
+    marks = [ceil(Fraction(buyer_count * fifths, TOP_SCORE)) for fifths in range(1, TOP_SCORE)]
+    rank = (F.col("row") - F.col("measure").cast("bigint") * buyer_count).alias("rank")
+    at_marks = ranked.select("measure", rank, "value").where(F.col("rank").isin(marks)).collect()
+    found = {(row.measure, row.rank): row.value for row in at_marks}
+    return [[found[measure, mark] for mark in marks if mark] for measure in range(len(measures))]
+
+
 def value_scores(orders: DataFrame) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, from completed orders.
 
-    A score is 1 plus the number of whole fifths of all buyers who are strictly worse. So it is
-    enough to know the exact values at the four fifth marks, found in one distributed sort, and
-    no window has to rank all buyers in one task.
+    A score is 1 plus the number of whole fifths of all buyers who are strictly worse. That is the
+    number of thresholds a value exceeds, so no window has to rank all buyers in one task.
     """
-    completed = attributable_orders(orders, "order_status", "total_amount_usd").where("order_status = 'completed'")
-    buyers = buyer_totals(completed)
+    headers = attributable_orders(orders, "order_status", "total_amount_usd")
+    buyers = buyer_totals(headers.where("order_status = 'completed'"))
     measures = {
         "recency_score": -F.col("recency_days").cast("bigint"),
         "frequency_score": F.col("orders"),
         "spend_score": F.col("cents"),
     }
-    values = buyers.select("user_id", F.posexplode(F.array(*measures.values())).alias("measure", "value"))
-    ranked, rows = number_rows(values, ["measure", "value", "user_id"], "row")
-    count = rows // len(measures)
-    marks = {
-        name: [index * count - (-count * step // TOP_SCORE) for step in range(1, TOP_SCORE)]
-        for index, name in enumerate(measures)
-    }
-    wanted = ranked.where(F.col("row").isin([row for rows in marks.values() for row in rows]))
-    value_at = dict(wanted.select("row", "value").collect())
     scores = (
-        sum(((measure > value_at.get(row, 0)).cast("int") for row in marks[name]), F.lit(1)).alias(name)
-        for name, measure in measures.items()
+        sum(((measure > threshold).cast("int") for threshold in thresholds), F.lit(1)).alias(name)
+        for (name, measure), thresholds in zip(measures.items(), _score_thresholds(buyers, list(measures.values())))
     )
     return buyers.select(
         "user_id", "recency_days", F.col("orders").alias("frequency"), from_cents("cents").alias("spend_usd"), *scores

@@ -17,20 +17,29 @@ from tillhouse.storage.scratch import run_folder, save
 
 
 def daily_kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPI dashboard, with average order value and trailing trends."""
+    """Serve the daily KPI dashboard, with average order value and trailing trends.
+
+    One row per calendar day, so that a day without sales counts as 0 in the trends.
+    """
     bronze = Exports(spark, data_dir)
     return sales.kpi_trends(daily_sales(sales_lines(Deliveries.in_bronze(bronze))))
 
 
 def category_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category dashboard: monthly revenue, returns, share and rank."""
+    """Serve the category dashboard: monthly revenue, returns, share and rank.
+
+    One row per month and category with sales, beside the revenue of the month before.
+    """
     bronze = Exports(spark, data_dir)
     headers = latest_orders(bronze.orders, "order_date", "order_status", "total_amount_usd")
     return sales.monthly_category_performance(categorised_sales(bronze, headers))
 
 
 def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by month, category and the customer's state, with every subtotal."""
+    """Total sales by month, category and the customer's state, with every subtotal.
+
+    A dimension that is summed over is null, while a missing value is 'Unknown'.
+    """
     bronze = Exports(spark, data_dir)
     homes = bronze.users.selectExpr("id AS user_id", "address.state", "ingestion_ts")
     headers = latest_orders(bronze.orders, "user_id", "order_date", "total_amount_usd")
@@ -39,66 +48,102 @@ def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each category by USD revenue."""
+    """List the ten best-selling products of each category by USD revenue.
+
+    Ties go to the smaller product id.
+    """
     bronze = Exports(spark, data_dir)
     lines = sales_lines(Deliveries.in_bronze(bronze), (), ("product_id", "quantity"))
     return sales.best_sellers(lines, current_products(bronze, "title", "category"))
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more each category sold on promotion days than on the same weekday before."""
+    """Measure how much more each category sold on promotion days than on the same weekday before.
+
+    The baseline is the mean of the four previous weeks, so a lift of 1 means no effect.
+    """
     bronze = Exports(spark, data_dir)
     return sales.promotion_lift(with_category(units_sold(bronze), bronze))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend.
+
+    Only completed orders count, and buyers with equal values get equal scores.
+    """
     return customers.value_scores(Exports(spark, data_dir).orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each monthly cohort of first-time buyers through the later months."""
+    """Follow each monthly cohort of first-time buyers through the later months.
+
+    One row per cohort and month with orders: how many of its buyers came back, and what they spent.
+    """
     return customers.cohort_retention(Exports(spark, data_dir).orders)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find duplicate customers through the emails and phones they ever shared."""
+    """Find duplicate customers through the emails and phones they ever shared.
+
+    One row per account. A cluster is named after its smallest id.
+    """
     return customers.identity_clusters(STG_USERS.history(Exports(spark, data_dir)))
 
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each product's nested reviews and tags into one row."""
+    """Flatten each product's nested reviews and tags into one row.
+
+    Repeated reviews count once, and their mean stands beside the rating that the catalog lists.
+    """
     return products.review_summary(Exports(spark, data_dir).products)
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each product's stock will last, as of the newest catalog extract."""
+    """Estimate how many days each product's stock will last, as of the newest catalog extract.
+
+    The rate of sale is that of the 28 days before. A product that did not sell has no estimate.
+    """
     bronze = Exports(spark, data_dir)
     counted_on = bronze.history(PRODUCTS).select(utc_date(F.max("ingestion_ts"))).scalar()
     return products.stock_cover(current_products(bronze, "stock"), units_sold(bronze), counted_on)
 
 
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are bought together, with confidence and lift."""
-    return products.bought_together(Exports(spark, data_dir).order_items)
+def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = products.MIN_PAIR_ORDERS) -> DataFrame:
+    """Find products that are bought together, with confidence and lift.
+
+    The counts are exact, and orders of any size take part.
+    """
+    return products.bought_together(Exports(spark, data_dir).order_items, min_orders)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bundles of products that customers often buy in one order."""
+    """Find all bundles of products that customers often buy in one order.
+
+    Bundles of every size are returned, single products included.
+    """
     return products.frequent_bundles(Exports(spark, data_dir).order_items)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate distinct orders and buyers for any period from those."""
+    """Store a sketch per day, and estimate distinct orders and buyers for any period from those.
+
+    Distinct counts cannot be added up over days, but their sketches can be merged.
+    """
     daily = sketches.daily_buyer_sketches(Exports(spark, data_dir).orders)
     return sketches.distinct_buyers(save(daily, run_folder(spark, "sketches") / "daily_buyers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per month and currency."""
+    """Estimate the median and upper percentiles of order value per month and currency.
+
+    Each estimate is the value of a real order, found without sorting the orders.
+    """
     return sketches.order_value_quantiles(Exports(spark, data_dir).orders)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that dominate the raw lines, to spot best sellers and skewed keys."""
+    """Find the products that dominate the raw lines, to spot best sellers and skewed keys.
+
+    Every delivery counts, since that is what a join on the raw table would meet.
+    """
     return sketches.dominant_products(Exports(spark, data_dir).order_items)

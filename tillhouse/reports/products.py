@@ -1,5 +1,8 @@
 """Reports on the catalog: reviews, stock and what sells together."""
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ LOW_RATING = 2
 COVER_WINDOW_DAYS = 28
 MIN_PAIR_ORDERS = 3
 MIN_SET_ORDERS = 10
-ORDERS_PER_SET_ORDER = 10_000
+MIN_SET_SUPPORT = Fraction(1, 10_000)
 
 
 def review_summary(products: DataFrame) -> DataFrame:
@@ -68,10 +71,10 @@ def bought_together(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> Data
     )
 
 
-def frequent_bundles(lines: DataFrame) -> DataFrame:
-    """The sets of products, of any size, found in one order out of 10,000 and in at least ten."""
+def frequent_bundles(lines: DataFrame, min_support: Fraction = MIN_SET_SUPPORT) -> DataFrame:
+    """The sets of products, of any size, found in that share of all orders and in at least ten."""
     baskets = order_baskets(lines)
-    min_orders = max(MIN_SET_ORDERS, -(-baskets.count // ORDERS_PER_SET_ORDER))
+    min_orders = max(MIN_SET_ORDERS, ceil(baskets.count * min_support))
     return baskets.frequent(min_orders).sets().select(
         F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),

@@ -64,17 +64,26 @@ def _land(spark: SparkSession, data_dir: str, entities: Iterable[Entity], run_ti
 
 
 def land_catalog_pages(spark: SparkSession, data_dir: str, run_time: datetime = LANDING_TIME) -> DataFrame:
-    """Land fetched user and product pages as stamped lines, and list the lines as read back."""
+    """Land fetched user and product pages as stamped lines, and list the lines as read back.
+
+    A page that is cut off or holds no array of records is quarantined whole. Repeats are kept.
+    """
     return catalog_listing(_land(spark, data_dir, CATALOG_ENTITIES, run_time), "source", "ingestion_ts")
 
 
 def land_sales_exports(spark: SparkSession, data_dir: str, run_time: datetime = LANDING_TIME) -> DataFrame:
-    """Land JSON array exports of orders and lines as stamped lines, and list them as read back."""
+    """Land JSON array exports of orders and lines as stamped lines, and list them as read back.
+
+    An export that is not one complete array is quarantined whole, so no order is ever half landed.
+    """
     return sales_listing(_land(spark, data_dir, SALES_ENTITIES, run_time), "source", "ingestion_ts")
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed lines that cannot be loaded by entity and day, each with its reason."""
+    """Store the landed lines that cannot be loaded by entity and day, each with its reason.
+
+    The raw text is kept, so that a feed's owner can see what was sent and send it again.
+    """
     lines = Exports(spark, data_dir).landing_lines
     quarantine = BronzeStore(spark, run_folder(spark, "quarantine").path).quarantine
 
@@ -87,12 +96,18 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the top-level fields of each landed day, and flag those that are not declared."""
+    """Detect the top-level fields of each landed day, and flag those that are not declared.
+
+    One row per entity, day and field: an early warning that a feed has gained or retyped a field.
+    """
     return schema_drift(on_all_cores(Exports(spark, data_dir).landing_lines), ENTITIES)
 
 
 def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DAY) -> DataFrame:
-    """Lay the landed lines out, delete the expired day folders, and report what went and stayed."""
+    """Lay the landed lines out, delete the expired day folders, and report what went and stayed.
+
+    One row per entity and day. Age is counted to ``as_of``, never to the real clock.
+    """
     run = run_folder(spark, "retention")
     feeds = distinct_values(Exports(spark, data_dir).landing_lines, "entity") or ENTITIES
     return apply_retention(_restore_landing(run, data_dir, feeds), feeds, as_of, run.remove)
@@ -102,7 +117,10 @@ def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTIO
 
 
 def bronze_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed days into empty bronze tables, and account for the lines of each day."""
+    """Load all landed days into empty bronze tables, and account for the lines of each day.
+
+    Every line is blank, good or bad; ``rows_in_table`` is the table's size just after that day.
+    """
     run = run_folder(spark, "ingest")
     return BronzeStore(spark, run.path).load_all(_restore_landing(run, data_dir, ENTITIES)).load_log()
 
@@ -115,17 +133,26 @@ def _load_onto_history(spark: SparkSession, data_dir: str, entity: Entity) -> Da
 
 
 def bronze_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the landed order files to the existing orders, and return the whole table."""
+    """Append the landed order files to the existing orders, and return the whole table.
+
+    Nothing is deduplicated or updated, so bronze remains the record of what was delivered.
+    """
     return _load_onto_history(spark, data_dir, ORDERS)
 
 
 def bronze_load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the landed order line files to the existing lines, and return the whole table."""
+    """Append the landed order line files to the existing lines, and return the whole table.
+
+    Nothing is deduplicated or updated, so bronze remains the record of what was delivered.
+    """
     return _load_onto_history(spark, data_dir, ORDER_ITEMS)
 
 
 def bronze_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the users table with the newest landed extract, and show fields from each depth."""
+    """Replace the users table with the newest landed extract, and show fields from each depth.
+
+    All columns are stored. A day without one good line leaves the table as it was.
+    """
     return _load_onto_history(spark, data_dir, USERS).selectExpr(
         "id",
         "firstname AS first_name",
@@ -141,7 +168,10 @@ def bronze_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the products table with the newest landed extract, and show its lists and records."""
+    """Replace the products table with the newest landed extract, and show its lists and records.
+
+    All columns are stored. A day without one good line leaves the table as it was.
+    """
     return _load_onto_history(spark, data_dir, PRODUCTS).selectExpr(
         "id",
         "title",
@@ -157,7 +187,10 @@ def bronze_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files under detected schemas, and profile every column as it was stored."""
+    """Load the landed files under detected schemas, and profile every column as it was stored.
+
+    Unlike the declared load, this keeps fields that nobody has declared yet. One row per entity and column.
+    """
     run = run_folder(spark, "autodetect")
     zone = _restore_landing(run, data_dir, ENTITIES)
     tables = {entity: StoredTable(spark, run / f"bronze/{entity.name}") for entity in ENTITIES}
@@ -173,7 +206,10 @@ def bronze_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_day_rewrite(
     spark: SparkSession, data_dir: str, first_day: date = REPAIR_FROM, last_day: date = REPAIR_THROUGH
 ) -> DataFrame:
-    """Store order lines by load day, repair a period's double loads, and count each day's rows."""
+    """Store order lines by load day, repair a period's double loads, and count each day's rows.
+
+    Only rows that are equal in every column are merged, and the other days' files are not touched.
+    """
     table = StoredTable(spark, run_folder(spark, "repair") / "order_items", partition_by="dt")
     table.overwrite(Exports(spark, data_dir).order_items.withColumn("dt", utc_date("ingestion_ts")))
     before = table.read()
@@ -186,5 +222,8 @@ def bronze_day_rewrite(
 
 
 def source_first_page(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
-    """List the first page of users and of products: the smallest ids of the newest extracts."""
+    """List the first page of users and of products: the smallest ids of the newest extracts.
+
+    A small, repeatable selection for trying a feed out.
+    """
     return first_pages(Exports(spark, data_dir).table, size)

@@ -35,7 +35,10 @@ def _backfill(stream_type: type, tables: list[DataFrame], *arguments: object) ->
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed sales files into bronze, a few days at a time with a restart in between."""
+    """Stream landed sales files into bronze, a few days at a time with a restart in between.
+
+    Each good line is stored exactly once and bad lines are quarantined. Lists both tables.
+    """
     run = run_folder(spark, "stream")
     zone = LandingZone(spark, run / "landing")
     ingests = {entity: BronzeIngest(zone, run.path, entity) for entity in SALES_ENTITIES}
@@ -52,7 +55,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fct_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the order-line fact current from streams of orders and lines."""
+    """Keep the order-line fact current from streams of orders and lines.
+
+    A line waits for its order however long that takes, so the result equals a rebuild.
+    """
     exports = Exports(spark, data_dir)
     categories = current_products(exports, "category")
 
@@ -76,38 +82,59 @@ def stream_fct_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the deliveries of orders and lines that arrive within 48 hours of each other."""
+    """Pair the deliveries of orders and lines that arrive within 48 hours of each other.
+
+    Exact repeats count once, while a re-sent record is a delivery of its own.
+    """
     exports = Exports(spark, data_dir)
     return _backfill(OrderLinePairs, [exports.orders, exports.order_items])
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily totals per currency, taking back an order's share when it is re-sent."""
+    """Keep daily totals per currency, taking back an order's share when it is re-sent.
+
+    In the end each order counts once, by its newest delivery, and emptied groups are gone.
+    """
     return _backfill(DailyCurrencySales, [Exports(spark, data_dir).orders])
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count new orders per hour, setting aside those that come over three days late."""
+    """Count new orders per hour, setting aside those that come over three days late.
+
+    Only an order's first delivery counts. Late orders are counted apart and kept in a side table.
+    """
     return _backfill(HourlyOrders, [Exports(spark, data_dir).orders])
 
 
 def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip double loads from the order lines while letting re-sent lines through."""
+    """Strip double loads from the order lines while letting re-sent lines through.
+
+    One row per line and ``ingestion_ts``, even if its copies fall into different batches.
+    """
     return _backfill(DistinctLineDeliveries, [Exports(spark, data_dir).order_items])
 
 
 def stream_order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit an event whenever a re-sent order changes its status."""
+    """Emit an event whenever a re-sent order changes its status.
+
+    This is how returns show, with the days since the order was first delivered.
+    """
     return _backfill(OrderStatusChanges, [Exports(spark, data_dir).orders])
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the customer history as full user extracts arrive."""
+    """Maintain the customer history as full user extracts arrive.
+
+    One row per version; ``close_reason`` says whether its user changed or was deleted.
+    """
     history = _backfill(CustomerHistory, [Exports(spark, data_dir).history(USERS)])
     return history.select("user_id", "valid_from", "valid_to", "close_reason", *TRACKED_COLUMNS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each load of order lines as it arrives, and keep a running log."""
+    """Test each load of order lines as it arrives, and keep a running log.
+
+    One row per load, so that a bad night stands out before the models are built.
+    """
     exports = Exports(spark, data_dir)
     return _backfill(LineQualityLog, [exports.order_items], STG_PRODUCTS.of(exports))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, is_local
 from tillhouse.storage import files
 from tillhouse.storage.table import StoredTable
 
@@ -45,6 +45,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Tri
     """Start a stream that checkpoints under ``root``. It keeps the settings it was started with."""
     checkpoint = files.make_folder(spark, f"{root}/checkpoint")
     settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if checkpoint.startswith("file:") else {})
+    if is_local(spark):
+        # Every shuffle partition is a state store, and stateful streams cannot coalesce them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
