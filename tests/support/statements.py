@@ -19,6 +19,7 @@ STATEMENTS = {
     plans.medallion_build: plans_sql.MODEL_ROW_COUNTS,
     plans.medallion_incremental_run: plans_sql.SCHEDULED_DAILY_SALES,
     plans.medallion_restart: plans_sql.DAILY_SALES_WITH_LINES,
+    plans.aggregate_drift_audit: plans_sql.SCHEDULE_DRIFT,
     sources.landing_retention: sources_sql.RETENTION_REPORT,
     sources.bronze_day_rewrite: sources_sql.REPAIRED_DAYS,
     sources.source_first_page: sources_sql.FIRST_PAGES,

@@ -94,7 +94,7 @@ def test_a_high_water_mark_run_misses_late_lines_until_a_lossless_run_repairs_it
     assert (redated.product_id, redated.order_status) == (2, "returned")
     assert (redated.product_key, redated.customer_key) == (first_keys["redated"], 1_000_001)
     assert facts.where("order_item_id = 'old-2'").isEmpty()
-    assert day("2025-08-01") in by_key(warehouse.read("agg_daily_sales"), "sale_date", "total_orders")
+    assert by_key(warehouse.drift(), "sale_date", "kind") == {day("2025-07-01"): "stale", day("2025-08-01"): "obsolete"}
 
     warehouse.run("repair", test=False)
     assert_same_totals(warehouse, rebuilt)

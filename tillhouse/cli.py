@@ -113,6 +113,15 @@ def check_freshness(spark: SparkSession, args: Namespace) -> int:
     return CHECK_FAILED if any(row.status == "error" for row in checks) else SUCCEEDED
 
 
+def check_drift(spark: SparkSession, args: Namespace) -> int:
+    """Compare the stored daily sales with bronze; exits with 1 if any day differs."""
+    days = _open_warehouse(spark, args).drift().orderBy("sale_date").collect()
+    for day in days:
+        print(f"{day.kind:8} {day.sale_date}: lacks {day.missing_orders} orders and {day.missing_usd:.2f} USD")
+    print(f"{len(days)} days differ")
+    return CHECK_FAILED if days else SUCCEEDED
+
+
 def list_expired(spark: SparkSession, args: Namespace) -> int:
     """List landed days past retention and table folders no longer in use. Deletes nothing."""
     warehouse = _open_warehouse(spark, args)
@@ -175,6 +184,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "nightly": (nightly, "--landing --warehouse --prefix --strict"),
     "test": (check, "--warehouse --select"),
     "freshness": (check_freshness, "--warehouse --at"),
+    "drift": (check_drift, "--warehouse"),
     "expired": (list_expired, "--landing --warehouse --at"),
     "job": (run_job, "--exports --output"),
 }

@@ -36,3 +36,13 @@ FROM ({trailing_merge(daily_totals(sales(JANUARY)), daily_totals(f"({HIGH_WATER_
 
 DAILY_SALES_WITH_LINES = f"""
 SELECT sale_date, count(*) AS total_lines, {SALES_MEASURES} FROM {sales()} GROUP BY sale_date"""
+
+SCHEDULE_DRIFT = f"""
+SELECT coalesce(r.sale_date, s.sale_date) AS sale_date,
+       CASE WHEN s.total_orders IS NULL THEN 'missing' WHEN r.total_orders IS NULL THEN 'obsolete'
+            ELSE 'stale' END AS kind,
+       coalesce(r.total_orders, 0) - coalesce(s.total_orders, 0) AS missing_orders,
+       coalesce(r.total_items, 0) - coalesce(s.total_items, 0) AS missing_items,
+       round(coalesce(r.total_amount_usd, 0) - coalesce(s.total_amount_usd, 0), 2) AS missing_usd
+FROM ({DAILY_SALES}) r FULL JOIN ({SCHEDULED_DAILY_SALES}) s ON r.sale_date IS NOT DISTINCT FROM s.sale_date
+WHERE missing_orders <> 0 OR missing_items <> 0 OR missing_usd <> 0"""

@@ -46,16 +46,29 @@ def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts()
 
 
+def _replay_schedule(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff], test: bool) -> Warehouse:
+    run, exports = run_folder(spark, "scheduled"), Exports(spark, data_dir)
+    for number, cutoff in enumerate(cutoffs, start=1):
+        Warehouse(exports.before(cutoff), run.path).run(f"run-{number}", Refresh.HIGH_WATER_MARK, test=test)
+    return Warehouse(exports, run.path)
+
+
 def medallion_incremental_run(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
     """Replay scheduled high-water-mark runs, and return the daily aggregate they leave.
 
     Each run snapshots the users, merges the dimensions and the fact, refreshes a trailing day and runs the
     tests. The result shows what this cheap schedule really stores, stale days included.
     """
-    run, exports = run_folder(spark, "scheduled"), Exports(spark, data_dir)
-    for number, cutoff in enumerate(cutoffs, start=1):
-        Warehouse(exports.before(cutoff), run.path).run(f"run-{number}", Refresh.HIGH_WATER_MARK)
-    return Warehouse(exports, run.path).read("agg_daily_sales").select("sale_date", *MEASURES)
+    warehouse = _replay_schedule(spark, data_dir, cutoffs, test=True)
+    return warehouse.read("agg_daily_sales").select("sale_date", *MEASURES)
+
+
+def aggregate_drift_audit(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+    """List the days that scheduled high-water-mark runs leave wrong, with the orders and USD they lack.
+
+    This puts a price on the cheap schedule, and shows when a lossless run is due.
+    """
+    return _replay_schedule(spark, data_dir, cutoffs, test=False).drift()
 
 
 def medallion_restart(

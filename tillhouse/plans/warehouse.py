@@ -9,7 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.aggregates import AGGREGATES, Aggregate
+from tillhouse.models.aggregates import AGGREGATES, DAILY_SALES, Aggregate
 from tillhouse.models.customers import (
     CUSTOMER_HISTORY,
     as_one_extract,
@@ -25,10 +25,12 @@ from tillhouse.models.facts import (
     rebuild_fact,
     rework_affected_orders,
 )
+from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STAGING_VIEWS
 from tillhouse.operators.history import snapshot_table
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.lineage import MODELS, STAGES, Model, built_on, select_models
+from tillhouse.quality.audits import aggregate_drift
 from tillhouse.quality.rules import QualityReport, run_rules
 from tillhouse.quality.suites import ALL_RULES
 from tillhouse.session import concurrently, side_by_side
@@ -103,6 +105,11 @@ class Warehouse:
         }
         return stack(counts, "model")
 
+    def drift(self) -> DataFrame:
+        """The days on which the stored daily sales differ from what bronze says now."""
+        rebuilt = DAILY_SALES.summarise(sales_lines(Deliveries.in_bronze(self.bronze)))
+        return aggregate_drift(self.read(DAILY_SALES.name), rebuilt, DAILY_SALES.keys)
+
     def backfill_customers(self, user_extracts: DataFrame) -> None:
         """Feed past extracts into the snapshot. A run only ever sees the current one."""
         CUSTOMER_HISTORY.apply(self.tables["scd_customers"], user_extracts)

@@ -1,5 +1,6 @@
 """Audits that list the keys, rows and days behind a failing test or a doubtful total."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -158,3 +159,20 @@ def allocation_residuals(orders: DataFrame, lines: DataFrame) -> DataFrame:
         from_cents(residual).alias("residual_usd"),
         F.when(F.col("line_total_cents") != 0, "rounding").otherwise("no_basis").alias("cause"),
     )
+
+
+def aggregate_drift(stored: DataFrame, rebuilt: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups in which a stored sales aggregate differs from a rebuilt one, and what it lacks.
+
+    ``kind`` is 'missing' for a group that is not stored, 'obsolete' for one that should not be,
+    and 'stale' otherwise. A negative amount means that the stored table has too much.
+    """
+    is_rebuilt = F.col("side") == "rebuilt"
+    sign = F.when(is_rebuilt, 1).otherwise(-1)
+    groups = stack({"stored": stored, "rebuilt": rebuilt}, "side").groupBy(*keys).agg(
+        F.when(F.bool_and(is_rebuilt), "missing").when(F.count("*") == 1, "obsolete").otherwise("stale").alias("kind"),
+        F.sum(sign * F.col("total_orders")).alias("missing_orders"),
+        sum_or_zero(sign * F.col("total_items")).alias("missing_items"),
+        from_cents(sum_or_zero(sign * to_cents("total_amount_usd"))).alias("missing_usd"),
+    )
+    return groups.where("missing_orders <> 0 OR missing_items <> 0 OR missing_usd <> 0")

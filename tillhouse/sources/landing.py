@@ -52,7 +52,7 @@ class LandingZone:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
         text = F.concat_ws("\t", "line_id", "line") if self.numbered else F.col("line")
         writer = lines.select(text.alias("value"), "dt").write.partitionBy("dt")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder(feed))
+        writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").text(self.folder(feed))
 
     def restore(self, archive: DataFrame, feeds: Iterable[Feed]) -> "LandingZone":
         """Lay an archive of ``entity``, ``dt`` and ``line`` rows out as day folders."""

@@ -31,6 +31,7 @@ def _backfill(stream_type: type, tables: list[DataFrame], *arguments: object) ->
     run = run_folder(spark, "stream")
     stream = stream_type(spark, run.path, *arguments)
     replay(tables, run / "inbox", stream.start)
+    run.remove(run / "inbox")
     return stream.read()
 
 

@@ -18,7 +18,8 @@ from tillhouse.streaming.state import OUT_OF_ORDER, first_deliveries, interval
 class DistinctLineDeliveries:
     """Each delivery of a line once: double loads are stripped, re-sends pass.
 
-    A delivery is remembered only until the watermark passes its ``ingestion_ts``.
+    A delivery is remembered only until the watermark passes its ``ingestion_ts``. Spark drops one
+    that comes more than ``out_of_order`` behind the newest, and counts it in the query's progress.
     """
 
     def __init__(self, spark: SparkSession, root: str, out_of_order: timedelta = OUT_OF_ORDER):
