@@ -14,7 +14,7 @@ from tillhouse.learning import jobs as learning
 from tillhouse.learning.demand import forecast_demand
 from tillhouse.learning.returns import predict_returns
 from tillhouse.learning.segments import MEASURES
-from tillhouse.models.dimensions import current_products
+from tillhouse.models.dimensions import current_categories
 from tillhouse.models.sales import units_sold, with_category
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.duckdb_sql import BUYER_MEASURES
@@ -50,7 +50,7 @@ def test_a_scored_order_cannot_see_its_own_status(job, job_rows, spark, exports_
     other = F.expr("decode(order_status, 'completed', 'returned', 'returned', 'completed', order_status)")
     status = F.when(F.col("order_date") >= JANUARY, other).otherwise(F.col("order_status"))
     swapped = bronze.orders.withColumn("order_status", status)
-    rescored = predict_returns(swapped, bronze.order_items, current_products(bronze, "category"), learning.TRAIN_BEFORE)
+    rescored = predict_returns(swapped, bronze.order_items, current_categories(bronze), learning.TRAIN_BEFORE)
     assert by_key(rescored, "order_id", "return_probability") == by_key(job_rows(job), "order_id", "return_probability")
 
 
@@ -82,7 +82,7 @@ def test_the_forecast_beats_the_flat_baseline_without_seeing_the_future(job, job
     assert errors.forecast_units <= 0.95 * errors.baseline_units
 
     bronze = Exports(spark, exports_dir)
-    past = with_category(units_sold(bronze), bronze).where(F.col("sale_date") < learning.FORECAST_FROM)
+    past = with_category(units_sold(bronze, F.col("sale_date") < learning.FORECAST_FROM), current_categories(bronze))
     blind = forecast_demand(past, learning.FORECAST_FROM).drop("actual_units")
     assert_same_rows(blind, days.drop(columns="actual_units").to_dict("records"))
 

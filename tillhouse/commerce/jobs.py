@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.commerce import behaviour, pricing
 from tillhouse.commerce.calendar import volume_against_calendar
-from tillhouse.models.dimensions import current_products
+from tillhouse.models.dimensions import current_categories, current_products
 from tillhouse.models.staging import STG_USERS
 from tillhouse.sources.exports import Exports
 
@@ -90,4 +90,4 @@ def order_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     An order takes the highest rate among its lines.
     """
     bronze = Exports(spark, data_dir)
-    return behaviour.expected_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"))
+    return behaviour.expected_returns(bronze.orders, bronze.order_items, current_categories(bronze))

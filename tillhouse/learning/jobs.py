@@ -11,7 +11,7 @@ from tillhouse.learning.demand import forecast_demand
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.returns import predict_returns
 from tillhouse.learning.segments import behaviour_clusters
-from tillhouse.models.dimensions import current_products
+from tillhouse.models.dimensions import current_categories
 from tillhouse.models.sales import latest_lines, units_sold, with_category
 from tillhouse.operators.joins import spread_join
 from tillhouse.reports.customers import attributable_orders
@@ -36,7 +36,7 @@ def return_prediction(spark: SparkSession, data_dir: str, train_before: date = T
     The real outcome stands beside each probability, to judge the model by.
     """
     bronze = Exports(spark, data_dir)
-    return predict_returns(bronze.orders, bronze.order_items, current_products(bronze, "category"), train_before)
+    return predict_returns(bronze.orders, bronze.order_items, current_categories(bronze), train_before)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
@@ -45,7 +45,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, first_day: date
     Nothing from ``first_day`` on is learned from. A flat four-week mean is given as the baseline to beat.
     """
     bronze = Exports(spark, data_dir)
-    return forecast_demand(with_category(units_sold(bronze), bronze), first_day)
+    return forecast_demand(with_category(units_sold(bronze), current_categories(bronze)), first_day)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -56,7 +56,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, train_before: da
     bronze = Exports(spark, data_dir)
     headers = attributable_orders(bronze.orders).where(F.col("sale_date") < train_before)
     bought = spread_join(latest_lines(bronze.order_items, "product_id"), headers, "order_id")
-    listed = current_products(bronze, "category").withColumn("category", ascii_lower(or_unknown("category")))
+    listed = current_categories(bronze).withColumn("category", ascii_lower(or_unknown("category")))
     return recommend(spread_join(bought, listed, "product_id"))
 
 

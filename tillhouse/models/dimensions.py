@@ -23,6 +23,10 @@ def current_products(bronze: Bronze, *columns: str) -> DataFrame:
     return latest_rows(STG_PRODUCTS.of(bronze), "product_id", columns)
 
 
+def current_categories(bronze: Bronze) -> DataFrame:
+    return current_products(bronze, "category")
+
+
 def product_dimension(products: DataFrame) -> DataFrame:
     """One row per product, under a key that depends on its id alone."""
     return latest_rows(products, "product_id", PRODUCT_COLUMNS).select(

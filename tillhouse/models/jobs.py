@@ -21,9 +21,16 @@ from tillhouse.models.customers import (
     rebuild_customer_dimension,
     with_merge_action,
 )
-from tillhouse.models.dimensions import PRODUCT_HISTORY, date_dimension, order_product_keys, product_dimension
+from tillhouse.models.dimensions import (
+    PRODUCT_HISTORY,
+    current_categories,
+    date_dimension,
+    order_product_keys,
+    product_dimension,
+)
 from tillhouse.models.facts import (
     FACT_COLUMNS,
+    FactBuilder,
     SalesFact,
     fact_table,
     merge_above_high_water_mark,
@@ -32,7 +39,15 @@ from tillhouse.models.facts import (
 )
 from tillhouse.models.orders import current_orders_table, merge_orders
 from tillhouse.models.point_in_time import point_in_time_sales
-from tillhouse.models.sales import Deliveries, allocate_usd, categorised_sales, latest_lines, latest_orders, sales_lines
+from tillhouse.models.sales import (
+    Deliveries,
+    allocate_usd,
+    categorised_sales,
+    latest_lines,
+    latest_orders,
+    sales_lines,
+    sales_since,
+)
 from tillhouse.models.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_USERS, StagingView
 from tillhouse.operators.history import snapshot_table
 from tillhouse.session import small_table
@@ -275,10 +290,6 @@ def fct_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # Aggregates
 
 
-def _plain_sales(exports: Exports) -> DataFrame:
-    return sales_lines(Deliveries.in_bronze(exports))
-
-
 def _serve(spark: SparkSession, aggregate: Aggregate, facts: DataFrame) -> DataFrame:
     run = run_folder(spark, "aggregate")
     table = StoredTable(spark, run / f"gold/{aggregate.name}")
@@ -291,7 +302,7 @@ def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every order status counts, and undated orders form a row of their own.
     """
-    return _serve(spark, DAILY_SALES, _plain_sales(Exports(spark, data_dir)))
+    return _serve(spark, DAILY_SALES, sales_lines(Deliveries.in_bronze(Exports(spark, data_dir))))
 
 
 def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,18 +310,18 @@ def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines without a known category count as 'Unknown', so a day's categories add up to its revenue.
     """
-    return _serve(spark, CATEGORY_SALES, categorised_sales(Exports(spark, data_dir)))
-
-
-def _sold_since(facts: DataFrame, first_day: date | None) -> DataFrame:
-    return facts if first_day is None else facts.where(f"sale_date >= DATE '{first_day}'")
+    exports = Exports(spark, data_dir)
+    return _serve(spark, CATEGORY_SALES, categorised_sales(Deliveries.in_bronze(exports), current_categories(exports)))
 
 
-def _refresh_trailing(spark: SparkSession, aggregate: Aggregate, facts_by_run: Sequence[DataFrame]) -> DataFrame:
+def _refresh_trailing(
+    spark: SparkSession, aggregate: Aggregate, runs: Sequence[tuple[Exports, FactBuilder]]
+) -> DataFrame:
+    """Merge a trailing window once for each state of the exports, with facts derived from that state."""
     table = StoredTable(spark, run_folder(spark, "aggregate") / f"gold/{aggregate.name}")
-    for facts in facts_by_run:
-        marked = aggregate.stamped(refreshed=facts is facts_by_run[-1])
-        marked.merge_trailing_days(table, partial(_sold_since, facts))
+    for number, (visible, build) in enumerate(runs, start=1):
+        marked = aggregate.stamped(refreshed=number == len(runs))
+        marked.merge_trailing_days(table, partial(sales_since, build, Deliveries.in_bronze(visible)))
     return table.read().select(*aggregate.keys, *MEASURES, "refreshed")
 
 
@@ -320,7 +331,7 @@ def agg_daily_sales_trailing(spark: SparkSession, data_dir: str, cutoffs: Sequen
     The window starts one day before the newest stored day. Older rows stay, even if outdated.
     """
     exports = Exports(spark, data_dir)
-    return _refresh_trailing(spark, DAILY_SALES, [_plain_sales(exports.before(cutoff)) for cutoff in cutoffs])
+    return _refresh_trailing(spark, DAILY_SALES, [(exports.before(cutoff), sales_lines) for cutoff in cutoffs])
 
 
 def agg_sales_by_category_trailing(
@@ -330,8 +341,9 @@ def agg_sales_by_category_trailing(
 
     A merge deletes nothing, so a group that has lost all its lines stays as it was.
     """
-    exports = Exports(spark, data_dir)
-    return _refresh_trailing(spark, CATEGORY_SALES, [categorised_sales(exports.before(cutoff)) for cutoff in cutoffs])
+    states = map(Exports(spark, data_dir).before, cutoffs)
+    runs = [(visible, partial(categorised_sales, categories=current_categories(visible))) for visible in states]
+    return _refresh_trailing(spark, CATEGORY_SALES, runs)
 
 
 def _dated_sales(deliveries: Deliveries) -> DataFrame:

@@ -4,16 +4,16 @@ Only order totals are booked in US dollars, so each total is allocated over the
 proportion to their local amounts. Every table and report on sales starts from here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import allocate_cents, from_cents, to_cents
 from tillhouse.functions.text import or_unknown
-from tillhouse.models.dimensions import current_products
 from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
@@ -21,6 +21,16 @@ from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.exports import Bronze
 
 
+def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The line deliveries that some orders need, and a few more, picked without a shuffle.
+
+    A later delivery may have moved a line to another order, so every delivery of a line that
+    ever named one of the orders is kept. Lines kept needlessly just find no header.
+    """
+    naming_them = possibly_among(lines, order_ids, ["order_id"])
+    return possibly_among(lines, naming_them, ["order_item_id"])
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """Order and line rows as delivered, and the few ``huge_orders`` whose lines would swamp a task."""
@@ -38,13 +48,8 @@ class Deliveries:
         return cls.of(bronze.orders, bronze.order_items)
 
     def narrowed_to(self, orders: DataFrame, order_ids: DataFrame) -> "Deliveries":
-        """Only the given order rows, and little more than the lines of ``order_ids``, without a shuffle.
-
-        A later delivery may have moved a line to another order, so every delivery of a line that
-        ever named one of the orders is kept. Lines kept needlessly just find no header.
-        """
-        naming_them = possibly_among(self.lines, order_ids, ["order_id"])
-        return Deliveries(orders, possibly_among(self.lines, naming_them, ["order_item_id"]), self.huge_orders)
+        """Only the given order rows, and little more than the lines of ``order_ids``."""
+        return Deliveries(orders, lines_of_orders(self.lines, order_ids), self.huge_orders)
 
 
 def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
@@ -98,27 +103,39 @@ def sales_lines(
     return allocate_usd(headers, latest_lines(deliveries.lines, "final_price", *line_columns), deliveries.huge_orders)
 
 
-def with_category(lines: DataFrame, bronze: Bronze) -> DataFrame:
-    """Add each line's current ``category``: 'Unknown' if it has none or is not in the catalog."""
-    categorised = spread_join(lines, current_products(bronze, "category"), "product_id", "left")
-    return categorised.withColumn("category", or_unknown("category"))
+def sales_since(build: Callable[[Deliveries], DataFrame], deliveries: Deliveries, first_day: date | None) -> DataFrame:
+    """Build the sales lines dated from a day on, or all for None, leaving older lines in the scan."""
+    if first_day is None:
+        return build(deliveries)
+    recent = deliveries.orders.where(utc_date("order_date") >= first_day)
+    return build(deliveries.narrowed_to(deliveries.orders, recent)).where(F.col("sale_date") >= first_day)
 
 
-def categorised_sales(bronze: Bronze, headers: DataFrame | None = None) -> DataFrame:
-    """Sales lines with their product, quantity and current category.
+def with_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the ``category`` of each line's product: 'Unknown' if it has none or is not listed."""
+    return spread_join(lines, categories, "product_id", "left").withColumn("category", or_unknown("category"))
+
+
+def categorised_sales(deliveries: Deliveries, categories: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Sales lines with their product, quantity and category.
 
     ``headers`` can replace the latest orders by ones with more columns. Categories are looked up
     first, so the result is still partitioned by order when distinct orders are counted.
     """
-    deliveries = Deliveries.in_bronze(bronze)
     if headers is None:
         headers = latest_orders(deliveries.orders, "order_date", "total_amount_usd")
-    lines = with_category(latest_lines(deliveries.lines, "product_id", "quantity", "final_price"), bronze)
+    lines = with_category(latest_lines(deliveries.lines, "product_id", "quantity", "final_price"), categories)
     return allocate_usd(headers, lines, deliveries.huge_orders)
 
 
-def units_sold(bronze: Bronze) -> DataFrame:
-    """``sale_date``, ``product_id`` and ``quantity`` of dated sales lines, without allocating USD."""
-    headers = latest_orders(bronze.orders, "order_date").where("sale_date IS NOT NULL")
-    lines = latest_lines(bronze.order_items, "product_id", "quantity")
-    return spread_join(lines, headers, "order_id").select("sale_date", "product_id", "quantity")
+def units_sold(bronze: Bronze, on_days: Column | None = None) -> DataFrame:
+    """``sale_date``, ``product_id`` and ``quantity`` of dated sales lines, without allocating USD.
+
+    ``on_days`` is a condition on ``sale_date``. The lines of other days are left in the scan.
+    """
+    headers, lines = latest_orders(bronze.orders, "order_date").where("sale_date IS NOT NULL"), bronze.order_items
+    if on_days is not None:
+        headers = headers.where(on_days)
+        lines = lines_of_orders(lines, bronze.orders.withColumn("sale_date", utc_date("order_date")).where(on_days))
+    matched = spread_join(latest_lines(lines, "product_id", "quantity"), headers, "order_id")
+    return matched.select("sale_date", "product_id", "quantity")

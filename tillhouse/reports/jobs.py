@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.models.aggregates import daily_sales
-from tillhouse.models.dimensions import current_products
+from tillhouse.models.dimensions import current_categories, current_products
 from tillhouse.models.sales import Deliveries, categorised_sales, latest_orders, sales_lines, units_sold, with_category
 from tillhouse.models.staging import STG_USERS
 from tillhouse.operators.joins import spread_join
@@ -16,6 +16,10 @@ from tillhouse.sources.exports import Exports
 from tillhouse.storage.scratch import run_folder, save
 
 
+def _categorised_sales(bronze: Exports, headers: DataFrame) -> DataFrame:
+    return categorised_sales(Deliveries.in_bronze(bronze), current_categories(bronze), headers)
+
+
 def daily_kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the daily KPI dashboard, with average order value and trailing trends.
 
@@ -32,7 +36,7 @@ def category_performance_monthly(spark: SparkSession, data_dir: str) -> DataFram
     """
     bronze = Exports(spark, data_dir)
     headers = latest_orders(bronze.orders, "order_date", "order_status", "total_amount_usd")
-    return sales.monthly_category_performance(categorised_sales(bronze, headers))
+    return sales.monthly_category_performance(_categorised_sales(bronze, headers))
 
 
 def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def star_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = bronze.users.selectExpr("id AS user_id", "address.state", "ingestion_ts")
     headers = latest_orders(bronze.orders, "user_id", "order_date", "total_amount_usd")
     headers = spread_join(headers, latest_rows(homes, "user_id", ["state"]), "user_id", "left")
-    return sales.sales_cube(categorised_sales(bronze, headers))
+    return sales.sales_cube(_categorised_sales(bronze, headers))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,8 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     The baseline is the mean of the four previous weeks, so a lift of 1 means no effect.
     """
     bronze = Exports(spark, data_dir)
-    return sales.promotion_lift(with_category(units_sold(bronze), bronze))
+    units = units_sold(bronze, sales.is_promotion_or_baseline_day())
+    return sales.promotion_lift(with_category(units, current_categories(bronze)))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,8 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze = Exports(spark, data_dir)
     counted_on = bronze.history(PRODUCTS).select(utc_date(F.max("ingestion_ts"))).scalar()
-    return products.stock_cover(current_products(bronze, "stock"), units_sold(bronze), counted_on)
+    recent_units = units_sold(bronze, products.in_cover_window(counted_on))
+    return products.stock_cover(current_products(bronze, "stock"), recent_units)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = products.MIN_PAIR_ORDERS) -> DataFrame:

@@ -39,10 +39,14 @@ def review_summary(products: DataFrame) -> DataFrame:
     return latest_rows(summaries, "product_id", summaries.columns[2:])
 
 
-def stock_cover(stock: DataFrame, units: DataFrame, as_of: Column) -> DataFrame:
-    """How many days each product's ``stock`` lasts at its sales of the 28 days before ``as_of``."""
-    recent = units.where(F.datediff(as_of, "sale_date").between(1, COVER_WINDOW_DAYS) & (F.col("quantity") > 0))
-    sold = recent.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+def in_cover_window(as_of: Column) -> Column:
+    """Whether ``sale_date`` is one of the 28 days before a stock count."""
+    return F.datediff(as_of, "sale_date").between(1, COVER_WINDOW_DAYS)
+
+
+def stock_cover(stock: DataFrame, recent_units: DataFrame) -> DataFrame:
+    """How many days each product's ``stock`` lasts, given the units sold ``in_cover_window``."""
+    sold = recent_units.where("quantity > 0").groupBy("product_id").agg(F.sum("quantity").alias("units"))
     return stock.join(sold, "product_id", "left").select(
         "product_id",
         "stock",

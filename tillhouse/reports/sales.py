@@ -1,6 +1,6 @@
 """Sales dashboards. Each reduces the lines to days, months or products before any window runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.commerce.calendar import promotion_name
@@ -95,11 +95,21 @@ def best_sellers(sales: DataFrame, products: DataFrame, per_category: int = 10)
     )
 
 
+def _weeks_ahead() -> list[Column]:
+    """``sale_date``, and the later dates whose baseline it is part of."""
+    return [F.date_add("sale_date", 7 * weeks) for weeks in range(BASELINE_WEEKS + 1)]
+
+
+def is_promotion_or_baseline_day() -> Column:
+    """Whether ``promotion_lift`` has any use for the sales of ``sale_date``."""
+    return F.exists(F.array(*_weeks_ahead()), lambda day: promotion_name(day).isNotNull())
+
+
 def promotion_lift(units: DataFrame) -> DataFrame:
     """Each category's units on promotion days against the same weekday of the four weeks before."""
-    upcoming = F.array(*(F.date_add("sale_date", 7 * weeks) for weeks in range(BASELINE_WEEKS + 1)))
     daily = units.groupBy("sale_date", "category").agg(sum_or_zero("quantity").alias("units"))
-    compared = daily.withColumn("promo_date", F.explode(upcoming)).withColumn("promotion", promotion_name("promo_date"))
+    compared = daily.withColumn("promo_date", F.explode(F.array(*_weeks_ahead())))
+    compared = compared.withColumn("promotion", promotion_name("promo_date"))
     on_the_day = F.col("sale_date") == F.col("promo_date")
     totals = compared.where("promotion IS NOT NULL").groupBy("promo_date", "category", "promotion").agg(
         sum_or_zero(F.when(on_the_day, F.col("units"))).alias("promo_units"),

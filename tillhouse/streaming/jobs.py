@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.customers import TRACKED_COLUMNS
-from tillhouse.models.dimensions import current_products
+from tillhouse.models.dimensions import current_categories
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STG_PRODUCTS
 from tillhouse.operators.joins import spread_join
@@ -61,7 +61,7 @@ def stream_fct_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     A line waits for its order however long that takes, so the result equals a rebuild.
     """
     exports = Exports(spark, data_dir)
-    categories = current_products(exports, "category")
+    categories = current_categories(exports)
 
     def build(deliveries: Deliveries) -> DataFrame:
         sales = sales_lines(deliveries, ("user_id", "order_date", "order_status"), ("product_id", "quantity"))
