@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.compare import as_dicts
+from tests.support.compare import as_dicts, assert_same_rows, run_sql
 from tests.support.rows import day, put_file
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
+from tillhouse.models.duckdb_sql import CUSTOMER_DIMENSION
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 
 DOCUMENTS = {
@@ -51,6 +52,20 @@ def test_documents_become_tested_gold_views(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.split()) == len(list(tmp_path.glob("landing/*/dt=2026-02-01"))) == 4
 
 
+def test_adopted_history_is_built_in_parts_and_shows_no_drift(spark, awkward_dir, tmp_path, capsys):
+    def run(command, *arguments):
+        return main([command, "--warehouse", str(tmp_path), *arguments], spark)
+
+    build = ("build", "--prefix", "adopted_", "--no-tests", "--run-id", "first")
+    assert run("adopt", "--exports", awkward_dir) == 0
+    assert run(*build, "--select", "dim_customers", "dim_products") == 0
+    assert_same_rows(spark.table("adopted_gold.dim_customers"), run_sql(CUSTOMER_DIMENSION, awkward_dir))
+
+    assert run(*build, "--select", "dim_products+") == 0
+    assert "resumed  dim_products" in capsys.readouterr().out
+    assert run("drift") == 0
+
+
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert main(["job", "dim_date", "--exports", awkward_dir, "--output", f"{tmp_path}/days"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/days").where("date_day = '2024-02-29'").count() == 1

@@ -35,15 +35,18 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("agg_sales_by_category")
 
 
-def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_build(
+    spark: SparkSession, data_dir: str, select: Sequence[str] | None = None, skip_after_failed_tests: bool = False
+) -> DataFrame:
     """Build and test every model as a full refresh, and count the rows of each as read back.
 
-    This is the first build of a warehouse. Failed tests are recorded under ``audit`` and stop nothing.
+    This is the first build of a warehouse; ``select`` limits it to some layers or models. Failed tests
+    are recorded under ``audit``, and by default stop nothing.
     """
     run = run_folder(spark, "build")
     warehouse = Warehouse(Exports(spark, data_dir), run.path, Catalog.private_to(run))
-    warehouse.run("build", Refresh.FULL)
-    return warehouse.row_counts()
+    result = warehouse.run("build", Refresh.FULL, select, skip_after_failed_tests=skip_after_failed_tests)
+    return warehouse.row_counts([name for name, status in result.statuses.items() if status != "skipped"])
 
 
 def _replay_schedule(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff], test: bool) -> Warehouse:

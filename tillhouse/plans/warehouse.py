@@ -29,11 +29,11 @@ from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STAGING_VIEWS
 from tillhouse.operators.history import snapshot_table
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.lineage import MODELS, STAGES, Model, built_on, select_models
+from tillhouse.plans.lineage import LAYERS, STAGES, Model, built_on, select_models
 from tillhouse.quality.audits import aggregate_drift
 from tillhouse.quality.rules import QualityReport, run_rules
 from tillhouse.quality.suites import ALL_RULES
-from tillhouse.session import concurrently, side_by_side
+from tillhouse.session import concurrently, side_by_side, small_table
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.exports import Bronze
 from tillhouse.storage import files
@@ -97,11 +97,12 @@ class Warehouse:
             return _VIEWS[name].of(self.bronze)
         return self.tables[name].read()
 
-    def row_counts(self) -> DataFrame:
-        """Each ``model`` with its ``layer`` and its ``row_count`` as read back."""
+    def row_counts(self, names: Collection[str]) -> DataFrame:
+        """Each named ``model`` with its ``layer`` and its ``row_count`` as read back."""
+        if not names:
+            return small_table(self.spark, [], "model string, layer string, row_count long")
         counts = {
-            model.name: self.read(model.name).selectExpr(f"'{model.layer}' AS layer", "count(*) AS row_count")
-            for model in MODELS
+            name: self.read(name).selectExpr(f"'{LAYERS[name]}' AS layer", "count(*) AS row_count") for name in names
         }
         return stack(counts, "model")
 

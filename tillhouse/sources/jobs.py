@@ -119,10 +119,14 @@ def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTIO
 def bronze_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed days into empty bronze tables, and account for the lines of each day.
 
-    Every line is blank, good or bad; ``rows_in_table`` is the table's size just after that day.
+    The load is stopped after the oldest day, and a second loader carries on from the stored record. Every
+    line is blank, good or bad; ``rows_in_table`` is the table's size just after that day.
     """
     run = run_folder(spark, "ingest")
-    return BronzeStore(spark, run.path).load_all(_restore_landing(run, data_dir, ENTITIES)).load_log()
+    zone = _restore_landing(run, data_dir, ENTITIES)
+    oldest_day = min((day for entity in ENTITIES for day in zone.day_folders(entity)), default=None)
+    BronzeStore(spark, run.path).load_all(zone, through=oldest_day)
+    return BronzeStore(spark, run.path).load_all(zone).load_log()
 
 
 def _load_onto_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -30,6 +30,9 @@ type Partition = str | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Opening a file can cost more than its rows, so even a small write of many folders uses every core.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -159,11 +162,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         base, stored = self._commit(), self._to_layout(rows)
         write = f"write=w{uuid.uuid4().hex[:16]}"
-        writer = stored.write
+        writer, settings = stored.write, WRITE_SETTINGS
         if self.partition_by:
             # Rebalancing gathers each partition into few files yet splits an oversized one.
             writer = stored.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            settings = WRITE_SETTINGS | PARTITIONED_WRITE_SETTINGS
+        with default_settings(rows.sparkSession, settings):
             writer.parquet(f"{self.path}/data/{write}")
         added = self._list(f"{write}/*=*") if self.partition_by else [write]
         folders = [*filter(keep, base.folders), *added]
