@@ -7,7 +7,7 @@ from tillhouse.models.aggregates import daily_sales
 from tillhouse.models.sales import Deliveries, allocate_usd, sales_lines
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import latest_rows
-from tillhouse.operators.skew import hot_keys, on_all_cores
+from tillhouse.operators.skew import hot_keys, spread_over_cores
 from tillhouse.session import default_settings
 from tillhouse.sources.exports import JANUARY, Exports
 
@@ -93,7 +93,7 @@ def test_history_is_filtered_before_it_is_shuffled_to_meet_many_keys(spark, caps
     assert plan.index("_bits") < plan.index("Arguments: hashpartitioning(xxhash64(id")
 
 
-def test_only_small_scans_are_reshuffled_for_parsing(spark):
-    small, large = spark.range(100, numPartitions=1), spark.range(10**12)
-    assert on_all_cores(large) is large
-    assert on_all_cores(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_neither_tiny_nor_large_scans_are_reshuffled_for_parsing(spark):
+    tiny, small, large = spark.range(10), spark.range(10**4, numPartitions=1), spark.range(10**12)
+    assert spread_over_cores(tiny) is tiny and spread_over_cores(large) is large
+    assert spread_over_cores(small, bytes_per_task=8).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

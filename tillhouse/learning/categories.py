@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import UNKNOWN, ascii_lower
 from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.skew import spread_over_cores
 from tillhouse.storage.scratch import materialize
 
 VOCABULARY_SIZE = 100_000
@@ -21,6 +22,7 @@ def _words(text: str) -> Column:
 
 
 def _tokens() -> Column:
+    """A product's words, brand and price band, and one token that all share so that none has no features."""
     price_band = F.floor(F.log2(F.greatest("price", F.lit(1))))
     traits = F.array(F.concat(F.lit("brand:"), "brand"), F.concat(F.lit("price:"), price_band), F.lit("product"))
     return F.concat(*[_words("title")] * TITLE_WEIGHT, _words("description"), F.array_compact(traits))
@@ -34,7 +36,7 @@ def impute_categories(products: DataFrame, held_out: Column) -> DataFrame:
     """
     current = latest_rows(products, "id", ["category", "title", "description", "brand", "price"])
     label = F.nullif(ascii_lower("category"), F.lit(UNKNOWN.lower()))
-    described = current.select(
+    described = spread_over_cores(current).select(
         F.col("id").alias("product_id"), label.alias("known_category"), _tokens().alias("tokens")
     )
     described = materialize(described.withColumn("trains", F.col("known_category").isNotNull() & ~held_out))

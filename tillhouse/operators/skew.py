@@ -13,7 +13,9 @@ SAMPLED_ROWS_PER_HOT_KEY = 20
 # A key beyond the hottest 10,000 has less than a ten-thousandth of the rows: one task's share.
 MAX_HOT_KEYS = 10_000
 
+# What Spark gives one task of a scan, and how much compressed text is worth a task that parses it.
 BYTES_PER_SCAN_TASK = 128 * 2**20
+BYTES_PER_PARSING_TASK = 64 * 2**10
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
@@ -28,10 +30,11 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before costly per-row work, unless it has splits enough already."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * BYTES_PER_SCAN_TASK else scan
+def spread_over_cores(scan: DataFrame, bytes_per_task: int = BYTES_PER_PARSING_TASK) -> DataFrame:
+    """Share a scan out before costly per-row work, unless it is tiny or has splits enough already."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // bytes_per_task)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * BYTES_PER_SCAN_TASK else scan
 
 
 def shuffled_if_one_split(scan: DataFrame, key: str) -> DataFrame:

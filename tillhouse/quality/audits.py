@@ -26,7 +26,7 @@ COVERED_LAG_DAYS = 1 + TRAILING_DAYS
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows hold: 'repeated' in one load, 'resent' in several, or 'both'."""
-    keys = rows.groupBy(key).agg(
+    keys = shuffled_if_one_split(rows, key).groupBy(key).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("ingestion_ts").alias("deliveries"),
         F.min("ingestion_ts").alias("first_ingestion_ts"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.skew import on_all_cores
+from tillhouse.operators.skew import spread_over_cores
 from tillhouse.operators.stacking import stack
 from tillhouse.session import concurrently
 from tillhouse.sources.autodetect import load_autodetected, profile_columns
@@ -40,7 +40,7 @@ REPAIR_FROM, REPAIR_THROUGH = date(2025, 11, 1), date(2025, 11, 30)
 
 def _rows_of(entity: Entity, archive: DataFrame) -> DataFrame:
     """An entity's part of an archive, spread out for parsing."""
-    return on_all_cores(archive.where(F.col("entity") == entity.name))
+    return spread_over_cores(archive.where(F.col("entity") == entity.name))
 
 
 def _restore_landing(run: OwnedFolder, data_dir: str, feeds: Iterable[Feed]) -> LandingZone:
@@ -100,7 +100,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per entity, day and field: an early warning that a feed has gained or retyped a field.
     """
-    return schema_drift(on_all_cores(Exports(spark, data_dir).landing_lines), ENTITIES)
+    return schema_drift(spread_over_cores(Exports(spark, data_dir).landing_lines), ENTITIES)
 
 
 def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DAY) -> DataFrame:

@@ -15,6 +15,8 @@ struct     an object
 array      an array
 =========  =====================================================================================
 
+An offset may be up to 18 hours.
+
 Expressions are assembled as SQL text, since a nested schema needs hundreds of them.
 """
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import instant
+from tillhouse.operators.skew import spread_over_cores
 from tillhouse.session import WRITE_SETTINGS, concurrently, default_settings
 from tillhouse.storage import files
 
 PERIODS = 3
+BYTES_PER_FILE = 4 * 2**20
 
 
 def periods(tables: Sequence[DataFrame], count: int) -> Iterator[list[DataFrame]]:
@@ -45,7 +47,7 @@ def replay(
     def deliver(delivery: tuple[DataFrame, str]) -> DataFrame:
         rows, folder = delivery
         with default_settings(spark, WRITE_SETTINGS):
-            rows.write.mode("append").parquet(folder)
+            spread_over_cores(rows, BYTES_PER_FILE).write.mode("append").parquet(folder)
         return spark.readStream.schema(rows.schema).parquet(folder)
 
     for period in periods(tables, count):
