@@ -91,6 +91,15 @@ def test_neither_an_older_nor_a_broken_extract_replaces_the_table(open_store, zo
     assert values(open_store().products, "id") == [5]
 
 
+def test_a_late_part_completes_its_extract(open_store, zone, landing):
+    put_file(landing, PRODUCTS, "2026-02-05", record(id=1), "cut {")
+    open_store().load(zone, PRODUCTS)
+    put_file(landing, PRODUCTS, "2026-02-05", record(id=2), name="second.json")
+    open_store().load(zone, PRODUCTS)
+    assert values(open_store().products, "id") == [1, 2]
+    assert values(open_store().quarantine[PRODUCTS].read(), "line") == ["cut {"]
+
+
 def test_landing_a_day_again_replaces_that_day_only_and_keeps_nested_fields(spark, tmp_path, zone, landing):
     user = {"id": 1, "height": 2.0, "address": {"coordinates": {"lat": -1.5}}, "tags": ["é", None], "role": None}
     fetched = tmp_path / "fetched"
@@ -125,9 +134,9 @@ def test_a_folder_expires_on_its_thirty_first_day(zone, landing):
 def test_autodetected_columns_appear_and_widen_without_losing_older_rows(spark, tmp_path, zone, landing):
     table, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("table", "quarantine"))
     nights = [
-        ('{"id": 1, "amount": 2, "note": null, "order": "x"}', "[]"),
+        ('{"id": 1, "amount": 2, "note": null, "order": "2026-02-01T01:00:00.5+05:30"}', "[]"),
         ('{"id": 2, "amount": 3, "Gift Wrap": true, "ID": "clash", "box": {"size": 1}}',),
-        ('{"id": 3, "amount": 4.5, "note": "2026-2-1", "box": {"size": 2, "colour": "red"}}',),
+        ('{"id": 3, "amount": 4.5, "note": "2026-2-1", "order": "soon", "box": {"size": 2, "colour": "red"}}',),
     ]
     for number, lines in enumerate(nights, start=1):
         put_file(landing, ORDERS, f"2026-02-0{number}", *lines)
@@ -146,5 +155,6 @@ def test_autodetected_columns_appear_and_widen_without_losing_older_rows(spark,
     }
     assert by_key(rows.drop("box"), "id", "amount") == {1: 2.0, 2: 3.0, 3: 4.5}
     assert by_key(rows.drop("box"), "id", "gift_wrap") == {1: None, 2: True, 3: None}
+    assert by_key(rows.drop("box"), "id", "order") == {1: "2026-01-31T19:30:00.5Z", 2: None, 3: "soon"}
     assert rows.selectExpr("max(variant_get(box, '$.colour', 'string'))").first()[0] == "red"
     assert values(quarantine.read(), "line") == ["[]"]

@@ -1,12 +1,14 @@
 """Loading landed JSON under a schema detected from the files, in place of a declared one."""
 
 import re
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import small_table
+from tillhouse.sources.bronze import quarantine_once
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.inference import NESTED_TYPES, SCALAR_TYPES, infer_fields, with_members
 from tillhouse.sources.json_forms import IS_BLANK, scalar_sql
@@ -42,6 +44,14 @@ class DetectedColumn(NamedTuple):
             return f"{scalar_sql(name, self.type)} AS {name}"
         return f"CAST(if(is_variant_null({name}), NULL, {name}) AS {self.stored_type}) AS {name}"
 
+    def widening_sql(self, narrower: "DetectedColumn") -> str:
+        """SQL that turns the column as it was stored into this type. Times become UTC ISO text."""
+        name = f"`{self.name}`"
+        if (narrower.type, self.type) == ("timestamp", "string"):
+            in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
+            return f"replace(CAST({in_utc} AS string), ' ', 'T') || 'Z' AS {name}"
+        return f"CAST({name} AS {self.stored_type}) AS {name}"
+
 
 def _column_name(field: str, taken: set[str]) -> str:
     """A legal column name for a JSON key, distinct from the others even when case is ignored."""
@@ -70,39 +80,40 @@ def _evolve(columns: dict[str, DetectedColumn], records: DataFrame) -> dict[str,
     return evolved
 
 
+def _store(records: DataFrame, entity: Entity, table: StoredTable, files: list[str]) -> None:
+    stored = detected_columns(table)
+    columns = _evolve(stored, records)
+    members = (F.col("members")[key].alias(column.name) for key, column in columns.items())
+    rows = records.select("dt", *members).selectExpr("dt", *(column.value_sql() for column in columns.values()))
+
+    retyped = any(columns[key].stored_type != old.stored_type for key, old in stored.items())
+    if not retyped and not entity.full_extract:
+        table.append(rows, files=files, columns=columns)
+        return
+    if table.exists():
+        older = table.read().selectExpr("dt", *(columns[key].widening_sql(old) for key, old in stored.items()))
+        rows = rows.unionByName(older, allowMissingColumns=True)
+    if entity.full_extract:
+        rows = rows.where(F.col("dt") == rows.select(F.max("dt")).scalar())
+    table.overwrite(rows, files=files, columns=columns)
+
+
 def load_autodetected(
-    zone: LandingZone, entity: Entity, table: StoredTable, quarantine: StoredTable
+    zone: LandingZone, entity: Entity, table: StoredTable, quarantine: StoredTable, through: date | None = None
 ) -> None:
-    """Load the files not loaded yet under a schema detected from them.
+    """Load the files not loaded yet, optionally only up to a day, under a schema detected from them.
 
     A field that first appears in a later load becomes a new column, null in the older rows. If a
     new value does not fit a stored column, the table is rewritten with that column widened.
     A full extract replaces the table. Lines that are no JSON object are quarantined.
     """
-    landed = zone.files(entity)
-    pending = sorted(set(landed) - set(table.state.get("files", ())))
+    loaded, pending = zone.loaded_and_pending(entity, table.state.get("files", ()), through)
     if not pending:
         return
-    stored = detected_columns(table)
-    with cached(with_members(zone.read(entity, pending))) as lines:
-        rejected = lines.where(f"members IS NULL AND NOT {IS_BLANK}")
-        unseen = ~F.col("file").isin(sorted(set(pending) & set(quarantine.state.get("files", ()))))
-        quarantine.append(rejected.where(unseen).select("line_id", "dt", "line"), files=landed)
-
-        records = lines.where("members IS NOT NULL")
-        columns = _evolve(stored, records)
-        members = (F.col("members")[key].alias(column.name) for key, column in columns.items())
-        rows = records.select("dt", *members)
-        rows = rows.selectExpr("dt", *(column.value_sql() for column in columns.values()))
-
-        retyped = any(columns[key].stored_type != old.stored_type for key, old in stored.items())
-        if table.exists() and (retyped or entity.full_extract):
-            older = (F.col(columns[key].name).cast(columns[key].stored_type) for key in stored)
-            rows = rows.unionByName(table.read().select("dt", *older), allowMissingColumns=True)
-        if entity.full_extract:
-            rows = rows.where(F.col("dt") == rows.select(F.max("dt")).scalar())
-        write = table.overwrite if retyped or entity.full_extract else table.append
-        write(rows, files=landed, columns=columns)
+    with cached(with_members(zone.read(entity, sorted(pending)))) as lines:
+        rejected = lines.where(f"members IS NULL AND NOT {IS_BLANK}").drop("members")
+        quarantine_once(quarantine, rejected, pending, loaded)
+        _store(lines.where("members IS NOT NULL"), entity, table, sorted(loaded | pending))
 
 
 def profile_columns(table: StoredTable) -> DataFrame:

@@ -86,21 +86,20 @@ class BronzeStore(Bronze):
         All pending days are parsed in one pass. Sales are appended. For a full extract, the newest
         day that has good lines replaces the table, unless the table already holds a newer one.
         """
-        landed = zone.files(entity)
-        # Files that retention has removed are forgotten, which keeps the record short.
-        loaded = set(self.stored[entity].state.get("files", ())).intersection(landed)
-        due = {name for name in landed if through is None or day_of(name) <= through.isoformat()}
-        days = set(map(day_of, due - loaded))
-        if not days:
+        loaded, pending = zone.loaded_and_pending(entity, self.stored[entity].state.get("files", ()), through)
+        if not pending:
             return
+        days = set(map(day_of, pending))
         # An extract is all the files of its day, even if some of them were loaded before.
-        pending = {name for name in due if day_of(name) in days} if entity.full_extract else due - loaded
+        read_again = {name for name in loaded if entity.full_extract and day_of(name) in days}
 
-        with cached(parse_lines(zone.read(entity, sorted(pending)), entity)) as parsed:
+        with cached(parse_lines(zone.read(entity, sorted(pending | read_again)), entity)) as parsed:
             counts, _ = side_by_side(
                 self.spark,
                 lambda: _count_lines(parsed, days),
-                lambda: self._set_aside(entity, parsed, pending, loaded | pending),
+                lambda: quarantine_once(
+                    self.quarantine[entity], bad_lines(parsed, "file"), pending | read_again, loaded
+                ),
             )
             store = self._replace if entity.full_extract else self._append
             store(entity, parsed, counts, sorted(loaded | pending))
@@ -138,18 +137,18 @@ class BronzeStore(Bronze):
         extract = table_rows(parsed, entity, next_load_time(table)).where(f"dt = DATE '{newest}'")
         table.overwrite(extract, files=files, log=log, size=size, extract_day=newest, history=None)
 
-    def _set_aside(self, entity: Entity, parsed: DataFrame, pending: set[str], seen: set[str]) -> None:
-        """Quarantine the bad lines, except those that an interrupted load already did."""
-        quarantine = self.quarantine[entity]
-        done = pending.intersection(quarantine.state.get("files", ()))
-        if done != pending:
-            quarantine.append(bad_lines(parsed.where(~F.col("file").isin(sorted(done)))), files=sorted(seen))
-
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
         return Exports(self.spark, folder) if folder else None
 
 
+def quarantine_once(quarantine: StoredTable, rejected: DataFrame, read: set[str], loaded: set[str]) -> None:
+    """Store the rejected lines of the files just ``read``, unless an earlier load did so for their ``file``."""
+    done = read.intersection(quarantine.state.get("files", ()))
+    if done != read:
+        quarantine.append(rejected.where(~F.col("file").isin(sorted(done))).drop("file"), files=sorted(read | loaded))
+
+
 def next_load_time(table: StoredTable) -> int:
     """Now, in epoch microseconds, but after the table's last load even if the clock was set back."""
     return max(micros(datetime.now(UTC)), table.state.get("loaded_at", 0) + 1)

@@ -116,6 +116,10 @@ def landing_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTIO
 # Bronze
 
 
+def _oldest_day(zone: LandingZone) -> date | None:
+    return min((day for entity in ENTITIES for day in zone.day_folders(entity)), default=None)
+
+
 def bronze_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed days into empty bronze tables, and account for the lines of each day.
 
@@ -124,8 +128,7 @@ def bronze_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "ingest")
     zone = _restore_landing(run, data_dir, ENTITIES)
-    oldest_day = min((day for entity in ENTITIES for day in zone.day_folders(entity)), default=None)
-    BronzeStore(spark, run.path).load_all(zone, through=oldest_day)
+    BronzeStore(spark, run.path).load_all(zone, through=_oldest_day(zone))
     return BronzeStore(spark, run.path).load_all(zone).load_log()
 
 
@@ -193,14 +196,17 @@ def bronze_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files under detected schemas, and profile every column as it was stored.
 
-    Unlike the declared load, this keeps fields that nobody has declared yet. One row per entity and column.
+    The oldest day is loaded first, and the later days extend its schema. Unlike the declared load, this
+    keeps fields that nobody has declared yet. One row per entity and column.
     """
     run = run_folder(spark, "autodetect")
     zone = _restore_landing(run, data_dir, ENTITIES)
+    oldest_day = _oldest_day(zone)
     tables = {entity: StoredTable(spark, run / f"bronze/{entity.name}") for entity in ENTITIES}
 
     def load(entity: Entity) -> None:
         quarantine = StoredTable(spark, run / f"quarantine/{entity.name}", partition_by="dt")
+        load_autodetected(zone, entity, tables[entity], quarantine, through=oldest_day)
         load_autodetected(zone, entity, tables[entity], quarantine)
 
     concurrently(spark, load, ENTITIES)

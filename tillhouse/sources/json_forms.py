@@ -150,6 +150,6 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
+def bad_lines(parsed: DataFrame, *more_columns: str) -> DataFrame:
     """The lines to quarantine, with their raw text. Blank lines are neither good nor bad."""
-    return parsed.where(F.col("reason") != BLANK).select("line_id", "dt", "reason", "line")
+    return parsed.where(F.col("reason") != BLANK).select("line_id", "dt", "reason", "line", *more_columns)

@@ -48,6 +48,17 @@ class LandingZone:
         paths = files.matching(self.spark, f"{self.folder(feed)}/dt=*/[^_.]*")
         return ["/".join(path.split("/")[-2:]) for path in paths]
 
+    def loaded_and_pending(
+        self, feed: Feed, on_record: Iterable[str], through: date | None = None
+    ) -> tuple[set[str], set[str]]:
+        """The landed files that a loader has on record, and the others, optionally only up to a day.
+
+        Files that retention has removed are in neither set, which keeps a loader's record short.
+        """
+        landed = set(self.files(feed))
+        loaded = landed.intersection(on_record)
+        return loaded, {name for name in landed - loaded if through is None or day_of(name) <= through.isoformat()}
+
     def write(self, feed: Feed, lines: DataFrame) -> None:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
         text = F.concat_ws("\t", "line_id", "line") if self.numbered else F.col("line")
