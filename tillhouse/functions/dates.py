@@ -1,6 +1,6 @@
 """UTC calendar functions that ignore the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def instant(value: datetime | int) -> Column:
     return F.timestamp_micros(F.lit(micros(value) if isinstance(value, datetime) else value))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes ``date.min``."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def utc_date(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
 

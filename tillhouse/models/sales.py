@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import day_literal, utc_date
 from tillhouse.functions.money import allocate_cents, from_cents, to_cents
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.bloom import possibly_among
@@ -107,8 +107,9 @@ def sales_since(build: Callable[[Deliveries], DataFrame], deliveries: Deliveries
     """Build the sales lines dated from a day on, or all for None, leaving older lines in the scan."""
     if first_day is None:
         return build(deliveries)
-    recent = deliveries.orders.where(utc_date("order_date") >= first_day)
-    return build(deliveries.narrowed_to(deliveries.orders, recent)).where(F.col("sale_date") >= first_day)
+    start = day_literal(first_day)
+    recent = deliveries.orders.where(utc_date("order_date") >= start)
+    return build(deliveries.narrowed_to(deliveries.orders, recent)).where(F.col("sale_date") >= start)
 
 
 def with_category(lines: DataFrame, categories: DataFrame) -> DataFrame:

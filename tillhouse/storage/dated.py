@@ -7,6 +7,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_literal
 from tillhouse.session import estimated_bytes
 from tillhouse.storage.table import Partition, StoredTable, has_value
 
@@ -70,7 +71,7 @@ class DatedTable(StoredTable):
         if first_day is None:
             return self.read()
         folders = {name for name in self.partitions() if name and name >= first_day.isoformat()[: len(name)]}
-        return self.read_partitions(folders).where(f"{self.day} >= DATE '{first_day}'")
+        return self.read_partitions(folders).where(F.col(self.day) >= day_literal(first_day))
 
     def _to_layout(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, self.period.of(self.day))
