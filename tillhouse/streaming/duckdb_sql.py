@@ -9,9 +9,9 @@ SELECT order_item_id, order_id, user_id, product_id, category, order_date, order
 FROM ({SALES_FACT})"""
 
 ORDER_LINE_PAIRS = """
-SELECT DISTINCT order_item_id, l.ingestion_ts AS line_ts, o.ingestion_ts AS order_ts, order_id, user_id,
+SELECT order_item_id, l.ingestion_ts AS line_ts, o.ingestion_ts AS order_ts, order_id, user_id,
        order_status, product_id, final_price
-FROM raw_order_items l JOIN raw_orders o USING (order_id)
+FROM (SELECT DISTINCT * FROM raw_order_items) l JOIN (SELECT DISTINCT * FROM raw_orders) o USING (order_id)
 WHERE abs(epoch_us(l.ingestion_ts) - epoch_us(o.ingestion_ts)) <= 48 * 3600000000"""
 
 DAILY_CURRENCY_SALES = f"""
