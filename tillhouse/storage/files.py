@@ -45,28 +45,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_file(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: Any) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and never replaces an existing one."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"another writer created {path} first")
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_file(spark, path))
+
+
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    create_file(spark, path, json.dumps(content).encode())
+
+
 class OwnedFolder:
     """A folder that this object created under a fresh name.
 
