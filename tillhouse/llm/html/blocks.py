@@ -14,7 +14,9 @@ INLINE_TAGS = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+UNSHOWN_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends without an end tag.
 IMPLIED_ENDS = {

@@ -22,11 +22,15 @@ NOTICE_WORDS = "© | · accept all contact cookies copyright policy privacy rese
 
 
 class _Designer:
-    """Makes the HTML of one page. ``telling`` is the chance that a region is marked as what it is."""
+    """Makes the HTML of one page. ``telling`` is the chance that a region is marked as what it is.
+
+    Many sites mark their article and nothing else.
+    """
 
     def __init__(self, words: Sequence[str], random: Random):
         self.words, self.random = words, random
-        self.telling = random.choice([1.0, 1.0, 0.6, 0.0])
+        self.telling = random.choice([1.0, 1.0, 0.6, 0.0, 0.0])
+        self.marks_article = random.random() < 0.5
 
     def text(self, fewest: int, most: int) -> str:
         first = self.random.randrange(len(self.words))
@@ -123,7 +127,7 @@ class _Designer:
             inner += self.plain(prose) if self.random.random() < 0.2 else prose
             inner += self.some(0.1, lambda: self.notice(always_told=True), self.menu, self.teaser)
         inner += self.some(0.1, lambda: self.comments(always_told=True))
-        return self.region(["article", "article", "main"], ARTICLE_WORDS, inner)
+        return self.region(["article", "article", "main"], ARTICLE_WORDS, inner, self.marks_article)
 
     def page(self) -> str:
         middle = self.some(0.2, self.sidebar, self.notice) + self.article()

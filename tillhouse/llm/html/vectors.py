@@ -14,7 +14,10 @@ from tillhouse.llm.numerics.ngrams import Characters, is_visible
 
 PATH_BITS = 64
 WORD_BITS = 6
-SHAPE_WIDTH = 14
+SHAPE_WIDTH = 16
+
+# A path sets many bits, which together should weigh about as much as one other input.
+PATH_WEIGHT = np.float32(0.2)
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 NEVER_WRAPPERS = frozenset({"aside", "footer", "nav"})
@@ -33,7 +36,8 @@ class TagPath(NamedTuple):
 def _bits(tag: str, names: tuple[str, ...]) -> int:
     """Tags hash into the lower half of the bits and names into the upper."""
     half = PATH_BITS // 2
-    return sum({1 << zlib.crc32(tag.encode()) % half, *(1 << half + zlib.crc32(name.encode()) % half for name in names)})
+    places = {zlib.crc32(tag.encode()) % half, *(half + zlib.crc32(name.encode()) % half for name in names)}
+    return sum(1 << place for place in places)
 
 
 def _wrappers(page: Page) -> set[Element]:
@@ -69,17 +73,25 @@ def tag_paths(page: Page) -> list[TagPath]:
     return [paths[block.element] for block in page.blocks]
 
 
-def _shape(block: Block, path: TagPath, page_prose: int) -> tuple[float, ...]:
+def _article_marks(paths: list[TagPath]) -> TagPath:
+    """The ways in which a page marks an article anywhere."""
+    shown = [path for path in paths if not path.in_furniture]
+    return TagPath(0, any(path.in_article for path in shown), any(path.in_article_tag for path in shown))
+
+
+def _shape(block: Block, path: TagPath, marks: TagPath, page_prose: int) -> tuple[float, ...]:
     element = block.element
     parent = element.parent or element
     return (
         2.0 * path.in_furniture,
         path.in_article,
         path.in_article_tag,
+        marks.in_article and not path.in_article,
+        marks.in_article_tag and not path.in_article_tag,
         block.link_share,
         min(log1p(len(block.text)), 7) / 4,
         block.text[-1] in ".!?",
-        "©" in block.text,
+        2.0 * ("©" in block.text),
         element.tag == "p",
         element.tag == "h1",
         element.tag in HEADINGS,
@@ -100,8 +112,16 @@ def _word_vectors(blocks: list[Block]) -> np.ndarray:
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """One row for each block of the pages, in order."""
-    placed = [pair for page in pages for pair in zip(page.blocks, tag_paths(page), [page] * len(page.blocks))]
-    bits = np.array([path.bits for _, path, _ in placed], np.uint64)
-    paths = np.unpackbits(bits.view(np.uint8)).reshape(-1, PATH_BITS) * np.float32(0.2)
-    shapes = np.array([_shape(block, path, page.elements[0].prose) for block, path, page in placed], np.float32)
-    return np.hstack([paths, _word_vectors([block for block, _, _ in placed]), shapes.reshape(-1, SHAPE_WIDTH)])
+    bits, shapes = [], []
+    for page in pages:
+        paths = tag_paths(page)
+        marks, prose = _article_marks(paths), page.elements[0].prose
+        bits += [path.bits for path in paths]
+        shapes += [_shape(block, path, marks, prose) for block, path in zip(page.blocks, paths, strict=True)]
+    return np.hstack(
+        [
+            np.unpackbits(np.array(bits, np.uint64).view(np.uint8)).reshape(-1, PATH_BITS) * PATH_WEIGHT,
+            _word_vectors([block for page in pages for block in page.blocks]),
+            np.array(shapes, np.float32).reshape(-1, SHAPE_WIDTH),
+        ]
+    )
