@@ -89,11 +89,9 @@ def _most_agreeing(seeds: SpacedSeeds) -> Column:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     context = F.slice("words", F.col("position") + 1, seeds.lead + seeds.window)
     tests = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", BEYOND_ITEM, seeds)
-    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-    tests = tests.select(
-        "seed", "item_id", F.col("position").alias("item_position"), context.alias("item_context"), needed.alias("needed")
-    )
-    tests = materialize(tests)
+    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
+    item_position = F.col("position").alias("item_position")
+    tests = materialize(tests.select("seed", "item_id", item_position, context.alias("item_context"), needed))
     training = _seeds(docs.select(document_key(), "text"), "key", BEYOND_DOCUMENT, seeds)
     training = possibly_among(training, tests, ["seed"])
     hits = spread_join(training.select("key", "seed", "mask", "position", context.alias("context")), tests, "seed")

@@ -107,7 +107,7 @@ def _sample_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without_echoes(sample: Sample) -> Sample:
-    """Drop texts whose word triples are mostly from earlier ones; as copies they would make any word look like a cue."""
+    """Drop texts whose word triples are mostly from earlier ones, since copies make any word look like a cue."""
     rows, stems = _sample_words(sample.texts)
     triples = combined(combined(stems[-1, :-2], stems[-1, 1:-1]), stems[-1, 2:])
     new = np.bincount(rows[np.unique(triples, return_index=True)[1]], minlength=len(sample.texts))
