@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.session import small_table
 from tillhouse.storage.scratch import staged
@@ -38,10 +39,11 @@ def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """About equally many ids of every label, each with a ``rank`` that is uniform from 0 to 1."""
     labels = labels.select("doc_id", "label").where("label IS NOT NULL")
     counts = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_rows)
-    weights = [(label, max(1.0, count * len(counts) / max_rows)) for label, count in counts]
-    weights = small_table(labels.sparkSession, weights, f"label {dict(labels.dtypes)['label']}, weight double")
+    names = F.lit([label for label, _ in counts]).cast(ArrayType(labels.schema["label"].dataType))
+    weights = F.lit([max(1.0, count * len(counts) / max_rows) for _, count in counts]).cast("array<double>")
+    weight = F.map_from_arrays(names, weights)[F.col("label")]
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    ranked = labels.join(F.broadcast(weights), "label").withColumn("rank", draw * F.col("weight"))
+    ranked = labels.withColumns({"weight": weight, "rank": draw * weight})
     return ranked.where("rank < 1").distinct().orderBy("rank", "label").limit(max_rows)
 
 
