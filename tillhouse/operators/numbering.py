@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Stage, materialize
 
 # monotonically_increasing_id() is the partition number followed by this many bits of position.
 POSITION_BITS = 33
@@ -20,16 +20,16 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1, store: Stage = materialize
 ) -> Numbered:
     """Number the rows from ``start`` in a total order, as the bigint column ``name``.
 
     The rows are range-sorted over many partitions, and each one's number is its position in its
     partition plus the sizes of the partitions before it. Range bounds are sampled anew on every
-    run of a plan, so the sorted rows are written down before they are counted. Only one size
-    per partition is collected.
+    run of a plan, so the sorted rows are written down by ``store`` before they are counted.
+    Only one size per partition is collected.
     """
-    placed = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    placed = store(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     ordered_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))

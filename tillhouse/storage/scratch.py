@@ -1,14 +1,18 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import WRITE_SETTINGS, default_settings, is_local
 from tillhouse.storage.files import OwnedFolder
 
+type Stage = Callable[[DataFrame], DataFrame]
+"""Computes rows once into shared storage, and gives them back as read from there."""
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a single-machine session may leave it unset."""
@@ -40,15 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that are not needed once the block has ended."""
-    folder = run_folder(rows.sparkSession, "staged")
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a function like ``materialize``, for rows that are deleted again when the block ends."""
+    folder, numbers = run_folder(spark, "staged"), count()
     try:
-        yield save(rows, folder / "data", reader)
+        yield lambda rows: save(rows, folder / str(next(numbers)), spark)
     finally:
         folder.remove(folder.path)
 
 
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A staging area for just these rows."""
+    with staging_area(reader or rows.sparkSession) as stage:
+        yield stage(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block that writes them twice; lost parts are recomputed."""

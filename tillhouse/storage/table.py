@@ -8,12 +8,16 @@ numbered commit file lists it. Partitions that a write does not replace keep the
     <table>/commits/<version>.json
 
 A commit also carries the writer's ``state``, such as a load position, so that rows and progress
-are stored together or not at all. A table has one writer at a time.
+are stored together or not at all. A table has one writer at a time. Writers that add folders again
+and again call ``compact``, which keeps their number logarithmic in the number of writes.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,11 +32,17 @@ from tillhouse.storage import files
 
 type Partition = str | None
 
+type Condenser = Callable[[DataFrame], DataFrame]
+"""Drops, from rows that are being merged, those that others among them supersede."""
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file can cost more than its rows, so even a small write of many folders uses every core.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# This many folders of one partition and generation are merged into one of the next generation.
+FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,6 +59,12 @@ def _partition_of(folder: str) -> Partition:
     return None if value == NULL_PARTITION else unquote(value)
 
 
+def _generation_of(folder: str) -> int:
+    """How many merges a folder's rows have been through."""
+    merged = re.match(r"write=m(\d+)_", folder)
+    return int(merged[1]) if merged else 0
+
+
 def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     """The values of a partition column, such as its days, in the text form that tables take."""
     return {row[0] for row in rows.selectExpr(f"CAST({column} AS string)").distinct().collect()}
@@ -67,12 +83,16 @@ def no_rows_sql(schema: StructType) -> str:
 
 
 class StoredTable:
-    """The table under ``path``. Partition values are given as text, such as '2025-08-01'."""
+    """The table under ``path``, each of whose files is in the order of ``sort_by``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    Partition values are given as text, such as '2025-08-01'.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._newest_seen = Commit()
         self._last_scan: tuple[int, DataFrame] | None = None
 
@@ -86,15 +106,22 @@ class StoredTable:
         """What the writers have recorded along with the rows."""
         return dict(self._commit().state)
 
+    def state_at(self, version: int) -> dict[str, Any]:
+        return dict(self._commit(version).state)
+
     def exists(self) -> bool:
         return self._commit().schema is not None
 
     def partitions(self, version: int | None = None) -> set[Partition]:
         return {_partition_of(folder) for folder in self._commit(version).folders}
 
-    def partitions_with(self, pick: Callable[[DataFrame], DataFrame]) -> set[Partition]:
-        """The partitions that hold any of the rows which ``pick`` keeps."""
-        return distinct_values(pick(self._scan(self._commit())), self.partition_by)
+    def partitions_with(
+        self, pick: Callable[[DataFrame], DataFrame], among: Collection[Partition] | None = None
+    ) -> set[Partition]:
+        """The partitions, of all or ``among`` some, that hold any of the rows which ``pick`` keeps."""
+        if among is not None and not among:
+            return set()
+        return distinct_values(pick(self._scan(self._commit(), among)), self.partition_by)
 
     def partitions_changed_since(self, version: int) -> set[Partition]:
         """The partitions that gained, lost or replaced files after an earlier version."""
@@ -106,8 +133,7 @@ class StoredTable:
         return self._from_layout(self._scan(self._commit(version)))
 
     def read_partitions(self, partitions: Collection[Partition], version: int | None = None) -> DataFrame:
-        rows = self._scan(self._commit(version))
-        return self._from_layout(rows.where(has_value(self.partition_by, partitions)))
+        return self._from_layout(self._scan(self._commit(version), partitions))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest commit added."""
@@ -147,6 +173,24 @@ class StoredTable:
         """Drop the named partitions and add the rows, which may also fall into other partitions."""
         self._write(rows, lambda folder: _partition_of(folder) not in partitions, state)
 
+    def compact(self, condense: Condenser | None = None) -> None:
+        """Merge folders that have piled up, each generation in a commit of its own.
+
+        A row is rewritten once per generation.
+        """
+        for generation in count():
+            commit = self._commit()
+            piles = defaultdict(list)
+            for folder in commit.folders:
+                if _generation_of(folder) == generation:
+                    piles[self.partition_by and _partition_of(folder)].append(folder)
+            due = [folder for pile in piles.values() if len(pile) >= FOLDERS_PER_MERGE for folder in pile]
+            if not due:
+                return
+            rows = self._from_layout(self._open(replace(commit, folders=due)))
+            merged = condense(rows) if condense else rows
+            self._write(merged, lambda folder: folder not in due, {}, prefix=f"m{generation + 1}_")
+
     def record(self, **state: Any) -> None:
         """Update the state without touching the rows."""
         base = self._commit()
@@ -159,16 +203,17 @@ class StoredTable:
     def _from_layout(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
+    def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any], prefix: str = "w") -> None:
         base, stored = self._commit(), self._to_layout(rows)
-        write = f"write=w{uuid.uuid4().hex[:16]}"
-        writer, settings = stored.write, WRITE_SETTINGS
+        write = f"write={prefix}{uuid.uuid4().hex[:16]}"
+        layout, settings = [], WRITE_SETTINGS
         if self.partition_by:
             # Rebalancing gathers each partition into few files yet splits an oversized one.
-            writer = stored.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-            settings = WRITE_SETTINGS | PARTITIONED_WRITE_SETTINGS
+            layout, settings = [self.partition_by], WRITE_SETTINGS | PARTITIONED_WRITE_SETTINGS
+            stored = stored.hint("rebalance", self.partition_by)
+        ordered = stored.sortWithinPartitions(*layout, *self.sort_by) if self.sort_by else stored
         with default_settings(rows.sparkSession, settings):
-            writer.parquet(f"{self.path}/data/{write}")
+            ordered.write.partitionBy(layout).parquet(f"{self.path}/data/{write}")
         added = self._list(f"{write}/*=*") if self.partition_by else [write]
         folders = [*filter(keep, base.folders), *added]
         schema = stored.schema.toNullable().jsonValue()
@@ -184,21 +229,32 @@ class StoredTable:
     def _commit(self, version: int | None = None) -> Commit:
         """A version's commit, by default the newest. Commits never change, so one is remembered."""
         seen = self._newest_seen
-        if version is None and files.exists(self.spark, self._commit_path(seen.version + 1)):
-            newest = files.matching(self.spark, f"{self.path}/commits/[0-9]*.json")[-1]
-            seen = self._newest_seen = Commit(**files.read_json(self.spark, newest))
+        if version is None and (newest := self._newest_version(seen.version)) > seen.version:
+            seen = self._newest_seen = Commit(**files.read_json(self.spark, self._commit_path(newest)))
         if version in (None, seen.version):
             return seen
         return Commit(**files.read_json(self.spark, self._commit_path(version))) if version else Commit()
 
+    def _newest_version(self, known: int) -> int:
+        """Versions have no gaps, so the last is found by steps that double and halve, without listing them."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._commit_path(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
     def _list(self, pattern: str) -> list[str]:
         paths = files.matching(self.spark, f"{self.path}/data/{pattern}")
         return [path.rpartition("/data/")[2] for path in paths]
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        """The stored rows of a commit. Its files are listed once, however often it is read."""
+    def _scan(self, commit: Commit, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows of a commit. Only the wanted partitions are listed, and the whole table just once."""
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
+        if partitions is not None:
+            return self._open(replace(commit, folders=[f for f in commit.folders if _partition_of(f) in partitions]))
         last = self._last_scan
         if last is None or last[0] != commit.version:
             last = self._last_scan = commit.version, self._open(commit)
