@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, by_key, run_sql
+from tests.support.rows import extracted, frame, line, order
 from tillhouse.functions.duckdb_sql import ORDERS, PRODUCTS, categorised_sales, sales
 from tillhouse.learning import jobs as learning
+from tillhouse.learning.categories import impute_categories
 from tillhouse.learning.demand import forecast_demand
 from tillhouse.learning.returns import predict_returns
 from tillhouse.learning.segments import MEASURES
@@ -18,6 +20,7 @@ from tillhouse.models.dimensions import current_categories
 from tillhouse.models.sales import units_sold, with_category
 from tillhouse.reports import jobs as reports
 from tillhouse.reports.duckdb_sql import BUYER_MEASURES
+from tillhouse.sources import entities
 from tillhouse.sources.exports import JANUARY, Exports
 
 
@@ -54,6 +57,29 @@ def test_a_scored_order_cannot_see_its_own_status(job, job_rows, spark, exports_
     assert by_key(rescored, "order_id", "return_probability") == by_key(job_rows(job), "order_id", "return_probability")
 
 
+def test_the_rarest_of_many_categories_and_payment_methods_move_a_prediction(spark):
+    traits = [(product, f"method{(product + copy) % 8}") for product in range(32) for copy in range(12)]
+    traits += [(32, "method0"), (0, "rarest")] * 8
+    orders, lines = [], []
+    for number, (product, method) in enumerate([*traits, (0, "method0"), (32, "method0"), (0, "rarest")]):
+        status = "returned" if product == 32 or method == "rarest" else "completed"
+        placed = "2025-12-01" if number < len(traits) else "2026-01-02"
+        orders.append(order(str(number), placed, placed, user_id=None, payment_method=method, order_status=status))
+        lines.append(line(str(number), str(number), placed, product_id=product))
+    categories = spark.range(33).selectExpr("id AS product_id", "lpad(string(id), 2, '0') AS category")
+    tables = frame(spark, entities.ORDERS, orders), frame(spark, entities.ORDER_ITEMS, lines)
+    scored = by_key(predict_returns(*tables, categories, learning.TRAIN_BEFORE), "order_id", "return_probability")
+    usual, rare_category, rare_method = (scored[order_id] for order_id in sorted(scored))
+    assert usual < 0.1 < 0.7 < min(rare_category, rare_method)
+
+
+def test_a_word_seen_only_once_can_decide_a_category(spark):
+    titles = [("alpha kit", "tools"), ("beta kit", "toys"), ("alpha", None), ("beta", None)]
+    rows = [extracted(n, "2026-01-01", title=title, category=category) for n, (title, category) in enumerate(titles)]
+    predicted = impute_categories(frame(spark, entities.PRODUCTS, rows), F.lit(False))
+    assert by_key(predicted, "product_id", "predicted_category") == {2: "tools", 3: "toys"}
+
+
 @pytest.mark.parametrize("job", [learning.customer_behaviour_clusters])
 def test_clusters_are_tight_and_every_buyer_is_near_their_own(job, job_rows, exports_dir):
     buyers = pd.DataFrame(job_rows(job))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,9 @@ from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.skew import spread_over_cores
 from tillhouse.storage.scratch import materialize
 
-VOCABULARY_SIZE = 100_000
+# Every word counts, hashed into this many features.
+HASHED_FEATURES = 2**16
+SMOOTHING = 0.3
 
 # The title names the product, while a description also mentions others.
 TITLE_WEIGHT = 2
@@ -40,15 +42,17 @@ def impute_categories(products: DataFrame, held_out: Column) -> DataFrame:
         F.col("id").alias("product_id"), label.alias("known_category"), _tokens().alias("tokens")
     )
     described = materialize(described.withColumn("trains", F.col("known_category").isNotNull() & ~held_out))
+    described = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES).transform(described)
     training, wanted = described.where("trains"), described.where("NOT trains")
 
-    labels = [row[0] for row in training.select("known_category").distinct().take(2)]
-    if len(labels) < 2:
+    # Smoothing the features that no product has would favour the largest categories.
+    telling = VarianceThresholdSelector(featuresCol="hashed", outputCol="features")
+    labels = [row[0] for row in training.select("known_category").distinct().orderBy("known_category").take(2)]
+    if len(labels) < 2 or not (selector := telling.fit(training)).selectedFeatures:
         only = F.lit(labels[0] if labels else None).cast("string")
         return wanted.select("product_id", "known_category", only.alias("predicted_category"))
 
     indexer = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    model = Pipeline(stages=[counter, NaiveBayes(), naming]).fit(indexer.transform(training))
+    model = Pipeline(stages=[selector, NaiveBayes(smoothing=SMOOTHING), naming]).fit(indexer.transform(training))
     return model.transform(wanted).select("product_id", "known_category", "predicted_category")

@@ -19,6 +19,9 @@ RECOMMENDATIONS = 10
 # A buyer's own category mix is blended with everyone's, which counts as this many purchases.
 PRIOR_PURCHASES = 10
 
+# A buyer who owns much of the catalog is read past in blocks of this many slots, by many tasks.
+SLOTS_PER_BLOCK = 64
+
 
 def _on_shelves(owned: DataFrame) -> DataFrame:
     """Each purchase twice: under its category's ``shelf`` and under the overall one."""
@@ -42,8 +45,11 @@ def _browsed_slots(shelved: DataFrame, slots: DataFrame, count: int) -> DataFram
 
     affinity = F.when(F.col("shelf.overall"), 0).otherwise(F.col("own") / F.col("shelf_purchases"))
     boost = affinity + PRIOR_PURCHASES / all_purchases
-    within_reach = F.expr(f"sequence(first, least(last, first + own + {count - 1}))")
-    return tastes.select("user_id", boost.alias("boost"), F.explode(within_reach).alias("slot"))
+    reach = F.expr(f"least(last, first + own + {count - 1})")
+    starts = F.explode(F.sequence("first", reach, F.lit(SLOTS_PER_BLOCK)))
+    blocks = tastes.select("user_id", boost.alias("boost"), reach.alias("reach"), starts.alias("start"))
+    slots_in_block = f"explode(sequence(start, least(reach, start + {SLOTS_PER_BLOCK - 1}))) AS slot"
+    return blocks.hint("rebalance", "user_id", "start").selectExpr("user_id", "boost", slots_in_block)
 
 
 def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +15,24 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.quality.suites import ORDER_STATUSES
 from tillhouse.storage.scratch import materialize
 
-# Rarer values than the commonest few share the model's baseline.
-MAX_CATEGORIES = 32
-MAX_PAYMENT_METHODS = 8
+# Every category and payment method is a feature, hashed into this many.
+HASHED_FEATURES = 2**14
 
 # A customer's own return rate is blended with the overall one, which counts as this many orders.
 PRIOR_ORDERS = 20
 
 
-def _commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return [row[0] for row in counts.orderBy(F.desc("count"), column).take(limit)]
+def _token(column: str) -> Column:
+    """A number below HASHED_FEATURES for a column's value, which bounds how many an order can have."""
+    return F.when(F.col(column).isNotNull(), F.pmod(F.hash(F.lit(column), column), HASHED_FEATURES))
 
 
-def _contents(lines: DataFrame, categories: DataFrame, names: list[str]) -> DataFrame:
-    """Per order: its lines, its deepest discount, and a bit for each named category that it holds."""
-    index = F.array_position(F.lit(names).cast("array<string>"), F.col("category")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index - 1)
-    bits = categories.where(index > 0).select("product_id", bit.alias("bit"))
-    described = spread_join(latest_lines(lines, "product_id", "discount_pct"), bits, "product_id", "left")
+def _contents(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per order: its lines, its deepest discount, and the tokens of the categories that it holds."""
+    tokens = categories.select("product_id", _token("category").alias("token"))
+    described = spread_join(latest_lines(lines, "product_id", "discount_pct"), tokens, "product_id", "left")
     return described.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.max("discount_pct").alias("discount"), F.bit_or("bit").alias("categories")
+        F.count("*").alias("lines"), F.max("discount_pct").alias("discount"), F.collect_set("token").alias("categories")
     )
 
 
@@ -49,16 +47,32 @@ def _with_customer_rate(orders: DataFrame, overall: float) -> DataFrame:
     return spread_join(orders, history, "user_id", "left").withColumn("customer_rate", F.log(rate))
 
 
-def _features(payment_methods: list[str], categories: int) -> list[Column]:
-    features = [
+def _fitted_probability(training: DataFrame) -> Column:
+    """Fit the model, and give it as an expression on rows like the training rows."""
+    measures = [
         F.col("customer_rate"),
         F.log1p(F.greatest("total_amount_usd", F.lit(0))),
         F.log1p("lines"),
         F.least(F.greatest("discount", F.lit(0)), F.lit(50)),
-        *(F.col("payment_method") == method for method in payment_methods),
-        *(F.getbit("categories", F.lit(bit)) for bit in range(categories)),
     ]
-    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    measures = [F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures]
+    tokens = F.array_append(F.coalesce("categories", F.array()), _token("payment_method"))
+    tokens = F.sort_array(F.array_compact(tokens))
+
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["measures", "hashed"], outputCol="features")
+    rows = training.select("label", array_to_vector(F.array(*measures)).alias("measures"), tokens.alias("tokens"))
+    model = LogisticRegression(regParam=0.001, maxIter=30).fit(assembler.transform(hashing.transform(rows)))
+
+    # Sums over partitions differ in their last bits from run to run; rounded weights do not.
+    weights = model.coefficients.toArray().round(5).tolist()
+    hashed = F.split(F.lit(" ".join(map(str, weights[len(measures) :]))), " ").cast("array<double>")
+    margin = F.aggregate(
+        tokens,
+        sum((weight * measure for weight, measure in zip(weights, measures)), F.lit(round(model.intercept, 5))),
+        lambda total, token: total + hashed[F.pmod(F.hash(token), HASHED_FEATURES)],
+    )
+    return 1 / (1 + F.exp(-margin))
 
 
 def predict_returns(orders: DataFrame, lines: DataFrame, categories: DataFrame, score_from: date) -> DataFrame:
@@ -67,25 +81,18 @@ def predict_returns(orders: DataFrame, lines: DataFrame, categories: DataFrame,
     The status of a scored order is only copied to ``is_returned``; no feature can see it.
     """
     categories = categories.select("product_id", ascii_lower("category").alias("category"))
-    names = _commonest(categories, "category", MAX_CATEGORIES)
     headers = latest_orders(orders, "user_id", "order_date", "order_status", "payment_method", "total_amount_usd")
     headers = headers.where(F.col("sale_date").isNotNull() & F.col("order_status").isin(*ORDER_STATUSES))
     is_returned = F.col("order_status") == "returned"
     headers = headers.withColumns(
         {"is_returned": is_returned, "label": F.when(F.col("sale_date") < score_from, is_returned.cast("int"))}
     )
-    known = materialize(headers.join(_contents(lines, categories, names), "order_id", "left"))
+    known = materialize(headers.join(_contents(lines, categories), "order_id", "left"))
 
     overall = known.agg(F.avg("label")).first()[0]
     if overall in (None, 0, 1):
         probability = F.lit(RETURN_PERCENT / 100 if overall is None else overall)
     else:
-        methods = _commonest(known.where("label IS NOT NULL"), "payment_method", MAX_PAYMENT_METHODS)
-        known, features = _with_customer_rate(known, overall), _features(methods, len(names))
-        vector = array_to_vector(F.array(*features))
-        training = known.where("label IS NOT NULL").select("label", vector.alias("features"))
-        model = LogisticRegression(regParam=0.001, maxIter=30).fit(training)
-        # Sums over partitions differ in their last bits from run to run; rounded weights do not.
-        terms = (round(float(weight), 5) * feature for weight, feature in zip(model.coefficients, features))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 5)))))
+        known = _with_customer_rate(known, overall)
+        probability = _fitted_probability(known.where("label IS NOT NULL"))
     return known.where("label IS NULL").select("order_id", "is_returned", probability.alias("return_probability"))
