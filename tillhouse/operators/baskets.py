@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, staged
 
 BLOCK_SIZE = 128
 
@@ -93,10 +93,10 @@ class FrequentItems:
         Sets grow by one item per pass, inside the baskets that hold them and only along
         frequent pairs, until no set is frequent any more.
         """
-        listed = self._listed_pairs()
-        pairs = materialize(self._count_pairs(listed))
-        listed_links = spread_join(listed, pairs.select("a", "b"), ["a", "b"], "left_semi")
-        links = materialize(listed_links.unionByName(pairs.selectExpr("explode(probed) AS basket", "a", "b")))
+        with staged(self._listed_pairs()) as listed:
+            pairs = materialize(self._count_pairs(listed))
+            listed_links = spread_join(listed, pairs.select("a", "b"), ["a", "b"], "left_semi")
+            links = materialize(listed_links.unionByName(pairs.selectExpr("explode(probed) AS basket", "a", "b")))
 
         levels = [
             self.items.selectExpr("array(item) AS items", "count"),
