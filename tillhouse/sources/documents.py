@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_literal
 from tillhouse.sources.entities import Entity
-from tillhouse.sources.json_forms import json_sql, with_json
 from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable, distinct_values
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``dt``, ``doc_id`` and ``body`` for each file under ``<folder>/dt=<day>/``."""
@@ -27,20 +28,29 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_documents(documents: DataFrame, entity: Entity) -> DataFrame:
-    """Add ``records``, the JSON text of each object in a document; null if it is unusable.
+    """``doc_id``, ``dt`` and the JSON text of each object in a document, as ``record``.
+
+    A document without one gives a row with a null record, which keeps the ``body`` if that is
+    unusable. Bodies are only split into texts, since a VARIANT has a size limit and would write 2.0
+    back as 2. Two checks rest on the body's own hash, which it cannot contain:
 
-    The text comes from ``from_json`` because a VARIANT would write 2.0 back as 2, which the
-    loader must be able to tell apart. The VARIANT says which elements really are objects.
+    * Wrapped in an array with the hash, the body is one JSON value just if the hash comes second.
+    * The hash is put before every string that starts with a brace, so that none passes for an object.
     """
-    objects = "array<struct<_: variant>>"
+    mark = F.xxhash64("body").cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    parsed = documents.select("doc_id", "dt", "body", mark.alias("mark"), wrapped.alias("wrapped"))
+    value = F.expr("""if(get(wrapped, 1) = mark, replace(get(wrapped, 0), '"{', '"' || mark || '{'), NULL)""")
+    value = F.when(F.col("body").rlike(r"^\s*[\[{]"), value)
     if entity.full_extract:
-        values = json_sql(objects, f".{entity.name}")
-        texts = f"from_json(body, '{entity.name} array<string>').{entity.name}"
+        texts = F.from_json(value, f"{entity.name} array<string>")[entity.name]
     else:
-        values, texts = json_sql(objects), "from_json(body, 'array<string>')"
-    kept = f"zip_with({values}, {texts}, (value, text) -> if(value IS NULL, NULL, text))"
-    records = f"filter({kept}, text -> text IS NOT NULL)"
-    return with_json(documents, "body").withColumn("records", F.expr(records)).drop("json")
+        texts = F.from_json(value, "array<string>")
+    split = parsed.withColumn("texts", F.filter(texts, lambda text: text.startswith("{")))
+    split = split.selectExpr("doc_id", "dt", "mark", "texts", "if(texts IS NULL, body, NULL) AS body")
+    return split.withColumn("text", F.explode_outer("texts")).selectExpr(
+        "doc_id", "dt", "body", "replace(text, mark || '{', '{') AS record"
+    )
 
 
 def _without_members(record: str, names: Iterable[str]) -> Column:
@@ -51,11 +61,12 @@ def _without_members(record: str, names: Iterable[str]) -> Column:
     listed = ", ".join(map(sql_literal, names))
     value = "coalesce(if(schema_of_variant(value) = 'STRING', to_json(value), text), 'null')"
     members = f"""map_zip_with(
-        CAST(parse_json({record}) AS map<string, variant>),
+        CAST(try_parse_json({record}) AS map<string, variant>),
         from_json({record}, 'map<string, string>'),
         (key, value, text) -> if(key IN ({listed}), NULL, to_json(CAST(key AS variant)) || ':' || {value}))"""
     rebuilt = f"'{{' || array_join(map_values({members}), ',') || '}}'"
-    return F.expr(f"if(arrays_overlap(json_object_keys({record}), array({listed})), {rebuilt}, {record})")
+    has_any = f"arrays_overlap(json_object_keys({record}), array({listed}))"
+    return F.expr(f"coalesce(if({has_any}, {rebuilt}, NULL), {record})")
 
 
 def stamp(record: str, source: str, run_time: datetime) -> Column:
@@ -72,12 +83,12 @@ def land_documents(documents: DataFrame, entity: Entity, zone: LandingZone, root
     Every day among the documents is replaced, in the zone and in the quarantine, and no other.
     """
     quarantine = unusable_documents(zone.spark, root, entity)
-    with cached(split_documents(documents, entity)) as split:
+    # Rebalanced, so that the records of one huge document are stamped and written by many tasks.
+    with cached(split_documents(documents, entity).hint("rebalance", "doc_id", "record")) as split:
         # A document without records lands one blank line, so that its day is replaced too.
-        records = split.select("dt", F.explode_outer("records").alias("record"))
         line = F.coalesce(stamp("record", entity.source, run_time), F.lit(""))
-        zone.write(entity, records.select("dt", line.alias("line")))
-        unusable = split.where("records IS NULL").select("doc_id", "dt", "body")
+        zone.write(entity, split.select("dt", line.alias("line")))
+        unusable = split.where("body IS NOT NULL").select("doc_id", "dt", "body")
         quarantine.replace_partitions(unusable, distinct_values(split, "dt"))
 
 
