@@ -1,5 +1,6 @@
 """What each kind of data test counts."""
 
+from tests.support.work import measured
 from tillhouse.quality.rules import accepted_values, not_null, relationships, rows_where, run_rules, unique
 from tillhouse.session import small_table
 
@@ -31,5 +32,13 @@ def test_one_table_under_two_names_is_reported_under_both(spark):
     assert [(outcome.table_name, outcome.failures) for outcome in outcomes] == [("raw", 2), ("view", 2), ("view", 2)]
 
 
+def test_rules_on_one_key_share_one_tally(spark, tmp_path):
+    tables = {"parent": spark.range(1000), "child": spark.range(1000)}
+    rules = [unique("parent", "id"), unique("child", "id"), relationships("child", "id", "parent", "id")]
+    with measured(spark, tmp_path / "log") as work:
+        assert run_rules(tables, rules).passed
+    assert work.rows_shuffled < 2100
+
+
 def test_a_clean_table_passes(spark):
     assert run_rules({"numbers": spark.range(5)}, [unique("numbers", "id"), not_null("numbers", "id")]).passed

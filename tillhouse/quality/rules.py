@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import sql_literal
 from tillhouse.session import small_table
 
+type Source = tuple[str, str]
+"""A table, and an SQL expression on its rows."""
+
 
 @dataclass(frozen=True)
 class Rule:
     """A test on a column.
 
     Each row of ``table`` is tallied under the SQL expression ``value``, unless that is null.
-    ``failures`` is SQL that judges one value from its tally: ``row_count``, and ``in_parent``
-    if the rule has a ``parent`` table and expression to look it up in.
+    ``failures`` is SQL that judges one value from its tally: ``{rows}`` that have it, which
+    may be none, and ``{parent_rows}`` if the rule has a ``parent`` to look it up in.
     """
 
     table: str
@@ -27,11 +31,15 @@ class Rule:
     name: str
     value: str
     failures: str
-    parent: tuple[str, str] | None = None
+    parent: Source | None = None
+
+    @property
+    def sources(self) -> list[Source]:
+        return [(self.table, self.value), *([self.parent] if self.parent else [])]
 
     @property
     def tables(self) -> set[str]:
-        return {self.table, self.parent[0]} if self.parent else {self.table}
+        return {table for table, _ in self.sources}
 
     def on_tables(self, names: Mapping[str, str]) -> "Rule":
         """The same rule with its tables under other names."""
@@ -40,7 +48,7 @@ class Rule:
 
 def rows_where(table: str, column: str, name: str, broken: str) -> Rule:
     """Counts the rows for which the SQL condition ``broken`` is true."""
-    return Rule(table, column, name, f"if({broken}, '', NULL)", "row_count")
+    return Rule(table, column, name, f"if({broken}, '', NULL)", "{rows}")
 
 
 def not_null(table: str, column: str) -> Rule:
@@ -49,20 +57,20 @@ def not_null(table: str, column: str) -> Rule:
 
 def unique(table: str, column: str) -> Rule:
     """Counts the non-null values that several rows hold."""
-    return Rule(table, column, "unique", column, "if(row_count > 1, 1, 0)")
+    return Rule(table, column, "unique", column, "if({rows} > 1, 1, 0)")
 
 
 def accepted_values(table: str, column: str, accepted: Iterable[str]) -> Rule:
     """Counts the distinct non-null values outside a list."""
     listed = ", ".join(map(sql_literal, accepted))
-    return Rule(table, column, "accepted_values", f"if({column} IN ({listed}), NULL, {column})", "1")
+    return Rule(table, column, "accepted_values", f"if({column} IN ({listed}), NULL, {column})", "least({rows}, 1)")
 
 
 def relationships(
     table: str, column: str, parent: str, parent_value: str, value: str | None = None
 ) -> Rule:
     """Counts the rows whose non-null value no parent row has. Both may be SQL expressions."""
-    failures = "if(in_parent, 0, row_count)"
+    failures = "if({parent_rows} > 0, 0, {rows})"
     return Rule(table, column, "relationships", value or column, failures, (parent, parent_value))
 
 
@@ -106,39 +114,62 @@ class QualityReport:
         )
 
 
-def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """``rule_index`` and ``failures`` for the rules that tallied anything.
+def _domains(rules: Sequence[Rule]) -> list[list[Source]]:
+    """Sources that are compared with each other, directly or through others, and so are tallied together."""
+    domains: list[list[Source]] = []
+    for rule in rules:
+        linked = [domain for domain in domains if not set(domain).isdisjoint(rule.sources)]
+        domains = [domain for domain in domains if domain not in linked]
+        domains.append(list(dict.fromkeys(chain(*linked, rule.sources))))
+    return domains
+
+
+def tally(tables: Mapping[str, DataFrame], domains: Sequence[Sequence[Source]]) -> DataFrame:
+    """One row per ``domain`` and non-null value, with its count in the domain's n-th source as ``rows_<n>``.
 
-    Each table is scanned once and all rules share one shuffle. Values are tallied on the map
-    side first, so a hot key, in a child or a parent, is one row per partition.
+    Each table is scanned once, and a value is shuffled once however many rules judge it. It keeps
+    its type, in the one value column of that type. Values are tallied on the map side first, so a
+    hot key, in a child or a parent, is one row per partition.
     """
-    entries = defaultdict(list)
-    for index, rule in enumerate(rules):
-        entries[rule.table].append(f"({index}, CAST({rule.value} AS string), false)")
-        if rule.parent:
-            entries[rule.parent[0]].append(f"({index}, CAST({rule.parent[1]} AS string), true)")
-    scans = (
-        tables[name].selectExpr(f"inline(array({', '.join(cells)})) AS (rule_index, value, is_parent)")
-        for name, cells in entries.items()
-    )
-    values = reduce(DataFrame.union, scans).where("value IS NOT NULL")
-    tallies = values.groupBy("rule_index", "value").agg(
-        F.count_if(~F.col("is_parent")).alias("row_count"), F.bool_or("is_parent").alias("in_parent")
-    )
-    verdicts = " ".join(f"WHEN {index} THEN {rule.failures}" for index, rule in enumerate(rules))
-    return tallies.groupBy("rule_index").agg(F.expr(f"sum(CASE rule_index {verdicts} END) AS failures"))
+    values_of, types = defaultdict(list), {}
+    for name, value in chain(*domains):
+        values_of[name].append(value)
+    for name, values in values_of.items():
+        types |= {(name, value): kind for value, (_, kind) in zip(values, tables[name].selectExpr(*values).dtypes)}
+    kinds = [types[domain[0]] if len({types[source] for source in domain}) == 1 else "string" for domain in domains]
+    columns = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(kinds))}
+
+    cells = defaultdict(list)
+    for number, (domain, own_kind) in enumerate(zip(domains, kinds)):
+        for place, (name, value) in enumerate(domain):
+            typed = (f"CAST({value if kind == own_kind else 'NULL'} AS {kind}) AS {columns[kind]}" for kind in columns)
+            cells[name].append(f"struct({number} AS domain, {place} AS place, {', '.join(typed)})")
+    scans = (tables[name].selectExpr(f"inline(array({', '.join(row)}))") for name, row in cells.items())
+    values = reduce(DataFrame.union, scans).where(" OR ".join(f"{name} IS NOT NULL" for name in columns.values()))
+    counts = (F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in range(max(map(len, domains))))
+    return values.groupBy("domain", *columns.values()).agg(*counts)
+
+
+def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> list[int]:
+    """The failures of each rule, all found in one Spark job."""
+    domains = _domains(rules)
+    places = {source: (number, place) for number, domain in enumerate(domains) for place, source in enumerate(domain)}
+
+    def failures(rule: Rule) -> str:
+        (number, own), (_, parent) = places[rule.sources[0]], places[rule.sources[-1]]
+        of_one_value = rule.failures.format(rows=f"rows_{own}", parent_rows=f"rows_{parent}")
+        return f"sum(if(domain = {number}, {of_one_value}, 0))"
+
+    return [count or 0 for count in tally(tables, domains).selectExpr(*map(failures, rules)).first()]
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> QualityReport:
     """Check every rule, however many fail. Only one count per rule is collected.
 
-    If one DataFrame is given under two names, a rule that both have is only evaluated once.
+    If one DataFrame is given under two names, its values are only tallied once.
     """
     first_names = {}
     canonical = {name: first_names.setdefault(id(rows), name) for name, rows in tables.items()}
-    distinct = list(dict.fromkeys(rule.on_tables(canonical) for rule in rules))
-    counts = dict(count_failures(tables, distinct).collect()) if rules else {}
-    failures = {rule: counts.get(index, 0) for index, rule in enumerate(distinct)}
-    return QualityReport(
-        tuple(Outcome(rule.table, rule.column, rule.name, failures[rule.on_tables(canonical)]) for rule in rules)
-    )
+    counts = count_failures(tables, [rule.on_tables(canonical) for rule in rules]) if rules else []
+    outcomes = (Outcome(rule.table, rule.column, rule.name, count) for rule, count in zip(rules, counts))
+    return QualityReport(tuple(outcomes))
