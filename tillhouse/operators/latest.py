@@ -5,15 +5,18 @@ the loader also say when each row was loaded and from which line, which settles
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
-from tillhouse.operators.skew import shuffled_if_one_split
+from tillhouse.functions.dates import instant, utc_hour
 
 LINEAGE_COLUMNS = ("loaded_at", "line_id")
 
+# A filter with more spans of time than this would cost more to plan than it saves.
+MAX_SPANS = 32
+
 
 def lineage_columns(rows: DataFrame) -> list[str]:
     return [name for name in LINEAGE_COLUMNS if name in rows.columns]
@@ -29,6 +32,26 @@ def rows_after(rows: DataFrame, column: str, position: int | None) -> DataFrame:
     return rows if position is None else rows.where(F.col(column) > instant(position))
 
 
+def hours_of(column: str) -> Column:
+    """An aggregate: the clock hours that a timestamp column has, as epoch seconds."""
+    return F.collect_set(F.unix_seconds(utc_hour(column)))
+
+
+def rows_during(rows: DataFrame, column: str, hours: Iterable[int]) -> DataFrame:
+    """The rows stamped in any of the hours, and perhaps in some between.
+
+    The hours become a few literal spans, by which Parquet skips the files and pages of other loads.
+    """
+    hours = sorted(hours)
+    widest_gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+    ends = sorted([*hours[:1], *(hour for gap in widest_gaps for hour in gap), *hours[-1:]])
+    spans = (
+        f"{column} >= timestamp_seconds({first}) AND {column} < timestamp_seconds({last + 3600})"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return rows.where(" OR ".join(spans) or "false")
+
+
 def latest_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
     """The key and the given columns of each key's most recent delivery.
 
@@ -37,7 +60,7 @@ def latest_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
     """
     newest_first = [F.desc(name) for name in ("ingestion_ts", *lineage_columns(rows))]
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
-    return shuffled_if_one_split(rows, key).withColumn("_rank", rank).where("_rank = 1").selectExpr(key, *columns)
+    return rows.withColumn("_rank", rank).where("_rank = 1").selectExpr(key, *columns)
 
 
 def newest_extract(extracts: DataFrame) -> DataFrame:

@@ -35,12 +35,3 @@ def spread_over_cores(scan: DataFrame, bytes_per_task: int = BYTES_PER_PARSING_T
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
     tasks = min(cores, size // bytes_per_task)
     return scan.repartition(tasks) if tasks > 1 and size < cores * BYTES_PER_SCAN_TASK else scan
-
-
-def shuffled_if_one_split(scan: DataFrame, key: str) -> DataFrame:
-    """Bring a coming shuffle by ``key`` forward if the whole scan is no more than one task's worth.
-
-    Reducing such a scan before the shuffle would sort it all on one core, and even its hottest key
-    fits in a task. Any larger scan is left alone, to be reduced first.
-    """
-    return scan.repartition(key) if estimated_bytes(scan) <= BYTES_PER_SCAN_TASK else scan
