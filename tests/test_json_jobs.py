@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import ArrayType, StructType
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import write_exports
@@ -58,6 +59,14 @@ def inferred_type(values):
     return next(fitting, "string") if values else "string"
 
 
+def fits(value, kind):
+    if isinstance(kind, StructType) and isinstance(value, dict):
+        return all(fits(member, kind[key.lower()].dataType) for key, member in value.items())
+    if isinstance(kind, ArrayType) and isinstance(value, list):
+        return all(fits(element, kind.elementType) for element in value)
+    return value is None or scalar_or_none(value, kind.simpleString()) is not None
+
+
 def fetched_records(tables, entity):
     for document in tables["source_documents"]:
         value = parse_or_none(document["body"]) if document["entity"] == entity.name else None
@@ -178,15 +187,23 @@ def test_a_field_gets_the_first_type_that_all_its_values_have(job, job_rows, lan
 
 
 @pytest.mark.parametrize("job", [jobs.bronze_load_autodetect])
-def test_an_autodetected_load_loses_no_value(job, job_rows, landed):
+def test_an_autodetected_load_finds_nested_types_and_keeps_every_line_that_fits_them(job, job_rows, landed):
+    types = {(row["entity"], row["column_name"]): row["data_type"] for row in job_rows(job)}
+    assert types["order_items", "quantity"] == types["users", "age"] == "bigint"
+    assert (types["products", "price"], types["orders", "ingestion_ts"]) == ("double", "timestamp")
+    assert "coordinates:struct<lat:double,lng:double>" in types["users", "address"]
+    assert types["products", "reviews"].startswith("array<struct<comment:string,date:timestamp,rating:bigint,")
+
     for entity, lines in landed.items():
-        loaded = objects(lines)
+        profile = [row for row in job_rows(job) if row["entity"] == entity.name]
+        schema = StructType.fromDDL(", ".join(f"{row['column_name']} {row['data_type']}" for row in profile))
+        loaded = [(dt, members) for dt, members in objects(lines) if fits(members, schema)]
         newest = max(dt for dt, _ in loaded)
         kept = [members for dt, members in loaded if dt == newest or not entity.full_extract]
         values = Counter(field for members in kept for field, value in members.items() if value is not None)
-        profile = [row for row in job_rows(job) if row["entity"] == entity.name]
         assert {row["row_count"] for row in profile} == {len(kept)}
-        assert sorted(row["value_count"] for row in profile if row["value_count"]) == sorted(values.values())
+        found = [(row["column_name"].rstrip("_"), row["value_count"]) for row in profile if row["value_count"]]
+        assert sorted(found) == sorted((field.lower(), count) for field, count in values.items())
 
 
 @pytest.mark.parametrize("job", [jobs.land_catalog_pages])

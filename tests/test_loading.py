@@ -7,6 +7,8 @@ import pytest
 from tests.support.compare import as_dicts, assert_same_rows, by_key
 from tests.support.rows import at, day, put_file
 from tests.support.strict_json import judge
+from tillhouse.operators.latest import latest_rows
+from tillhouse.session import default_settings, small_table
 from tillhouse.sources.autodetect import load_autodetected
 from tillhouse.sources.bronze import BronzeStore
 from tillhouse.sources.documents import land_documents, read_documents, unusable_documents
@@ -71,7 +73,7 @@ def test_each_file_is_loaded_once_across_stops_and_backfills(open_store, zone, l
 def test_a_load_that_dies_before_its_commit_is_redone_without_doubles(open_store, zone, landing, monkeypatch):
     put_file(landing, ORDERS, "2026-02-01", record(order_id="a"), "cut {", name="a name+with 100% odd signs.json")
     dying = open_store()
-    monkeypatch.setattr(dying.stored[ORDERS], "append", lambda *rows, **state: 1 / 0)
+    monkeypatch.setattr(dying.stored[ORDERS], "replace_partitions", lambda *rows, **state: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         dying.load(zone, ORDERS)
 
@@ -125,14 +127,69 @@ def test_landing_a_day_again_replaces_that_day_only_and_keeps_nested_fields(spar
     assert values(unusable_documents(spark, str(tmp_path), USERS).read(), "body") == ['{"users": [{"id"']
 
 
+def test_landing_and_loading_a_day_twice_adds_nothing(spark, open_store, zone):
+    texts, loads = (record(order_id="a"), "cut {"), []
+    lines = small_table(spark, [(day("2026-02-01"), text) for text in texts], "dt date, line string")
+    for files in (1, 2):
+        zone.write(ORDERS, lines.repartition(files))
+        open_store().load(zone, ORDERS)
+        loads.append(as_dicts(open_store().orders))
+    assert len(loads[0]) == 1 and loads[0] == loads[1]
+    assert values(open_store().quarantine[ORDERS].read(), "line") == ["cut {"]
+    assert values(open_store().load_log(), "rows_in_table") == [1]
+
+
+def test_new_content_under_an_old_name_replaces_its_day(open_store, zone, landing):
+    put_file(landing, ORDERS, "2026-02-01", record(order_id="a"), record(order_id="b"))
+    put_file(landing, ORDERS, "2026-02-02", record(order_id="d"))
+    open_store().load(zone, ORDERS)
+    put_file(landing, ORDERS, "2026-02-01", record(order_id="a"), record(order_id="c"))
+    open_store().load(zone, ORDERS)
+    assert values(open_store().orders, "order_id") == ["a", "c", "d"]
+    assert values(open_store().withdrawn(ORDERS), "order_id") == ["b"]
+
+
+def test_a_straggler_for_a_day_past_retention_is_added_to_it(spark, open_store, zone, landing, tmp_path):
+    put_file(landing, ORDERS, "2026-01-01", record(order_id="old"))
+    open_store().load(zone, ORDERS)
+    after_retention = LandingZone(spark, f"{tmp_path}/later")
+    for dt, order_id in [("2026-03-01", "new"), ("2026-01-01", "straggler"), ("2026-01-01", "corrected")]:
+        put_file(tmp_path / "later", ORDERS, dt, record(order_id=order_id))
+        open_store().load(after_retention, ORDERS)
+    assert values(open_store().orders, "order_id") == ["corrected", "new", "old"]
+
+
+@pytest.mark.parametrize("largest", range(3))
+def test_ties_go_to_the_later_day_file_and_line_whatever_the_file_sizes(spark, open_store, zone, landing, largest):
+    for number, (dt, name) in enumerate([("2026-02-01", "z.json"), ("2026-02-02", "a.json"), ("2026-02-02", "b.json")]):
+        filler = [record(order_id="tied", currency="filler")] * (200 if number == largest else 1)
+        put_file(landing, ORDERS, dt, *filler, record(order_id="tied", currency=name), name=name)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        open_store().load(zone, ORDERS)
+    assert values(latest_rows(open_store().orders, "order_id", ["currency"]), "currency") == ["b.json"]
+
+
+def test_an_export_of_150_megabytes_lands_every_record(spark, tmp_path, zone):
+    element = json.dumps({"order_id": "a", "note": "x" * 5000})
+    put_file(tmp_path / "fetched", ORDERS, "2026-02-01", f"[{','.join([element] * 30_000)}]")
+    land_documents(read_documents(spark, f"{tmp_path}/fetched/orders"), ORDERS, zone, str(tmp_path), at("2026-02-02"))
+    assert zone.read(ORDERS).where("line LIKE '%store_feed%'").count() == 30_000
+    assert unusable_documents(spark, str(tmp_path), ORDERS).read().isEmpty()
+
+
 def test_a_folder_expires_on_its_thirty_first_day(zone, landing):
     for dt in ("2026-02-03", "2026-02-04", "2026-04-01"):
         put_file(landing, ORDERS, dt, "{}")
     assert expired_folders(zone, [ORDERS, USERS], day("2026-03-06")) == [f"file:{landing}/orders/dt=2026-02-03"]
 
 
-def test_autodetected_columns_appear_and_widen_without_losing_older_rows(spark, tmp_path, zone, landing):
-    table, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("table", "quarantine"))
+@pytest.fixture
+def detected_tables(spark, tmp_path):
+    return [StoredTable(spark, str(tmp_path / name), partition_by="dt") for name in ("table", "quarantine")]
+
+
+def test_autodetected_columns_appear_and_widen_without_losing_older_rows(detected_tables, zone, landing):
+    table, quarantine = detected_tables
     nights = [
         ('{"id": 1, "amount": 2, "note": null, "order": "2026-02-01T01:00:00.5+05:30"}', "[]"),
         ('{"id": 2, "amount": 3, "Gift Wrap": true, "ID": "clash", "box": {"size": 1}}',),
@@ -151,10 +208,37 @@ def test_autodetected_columns_appear_and_widen_without_losing_older_rows(spark,
         "note": "date",
         "order": "string",
         "gift_wrap": "boolean",
-        "box": "variant",
+        "box": "struct<size:bigint,colour:string>",
+        "overflow": "map<string,variant>",
     }
-    assert by_key(rows.drop("box"), "id", "amount") == {1: 2.0, 2: 3.0, 3: 4.5}
-    assert by_key(rows.drop("box"), "id", "gift_wrap") == {1: None, 2: True, 3: None}
-    assert by_key(rows.drop("box"), "id", "order") == {1: "2026-01-31T19:30:00.5Z", 2: None, 3: "soon"}
-    assert rows.selectExpr("max(variant_get(box, '$.colour', 'string'))").first()[0] == "red"
+    assert by_key(rows.drop("overflow"), "id", "amount") == {1: 2.0, 2: 3.0, 3: 4.5}
+    assert by_key(rows.drop("overflow"), "id", "gift_wrap") == {1: None, 2: True, 3: None}
+    assert by_key(rows.drop("overflow"), "id", "order") == {1: "2026-01-31T19:30:00.5Z", 2: None, 3: "soon"}
+    boxes = by_key(rows.select("id", "box"), "id", "box")
+    assert boxes == {1: None, 2: {"size": 1, "colour": None}, 3: {"size": 2, "colour": "red"}}
     assert values(quarantine.read(), "line") == ["[]"]
+
+
+def test_stray_types_are_quarantined_at_any_depth(detected_tables, zone, landing):
+    table, quarantine = detected_tables
+    usual = '{"quantity": 1, "reviews": [{"stars": 5, "on": "2026-02-01"}, null], "extra": {}}'
+    strays = ['{"quantity": "two"}', '{"quantity": 1.5}', '{"reviews": [{"stars": true}]}', '{"reviews": {}}']
+    put_file(landing, ORDERS, "2026-02-01", *[usual] * 30, *strays)
+    load_autodetected(zone, ORDERS, table, quarantine)
+    strays.append('{"quantity": {"pairs": 1}}')
+    put_file(landing, ORDERS, "2026-02-02", strays[-1], '{"extra": {"gift": true}}')
+    load_autodetected(zone, ORDERS, table, quarantine)
+    types = {"quantity": "bigint", "reviews": "array<struct<on:date,stars:bigint>>", "extra": "struct<gift:boolean>"}
+    assert types.items() <= dict(table.read().dtypes).items()
+    assert table.read().count() == 31
+    assert values(quarantine.read().where("reason = 'bad_type'"), "line") == sorted(strays)
+
+
+def test_fields_beyond_the_schemas_room_are_kept_in_one_map(detected_tables, zone, landing, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.autodetect.MAX_FIELDS", 2)
+    table, quarantine = detected_tables
+    beyond = {n: {"box": {"size": n}, f"key{n}": n} for n in range(9)}
+    put_file(landing, ORDERS, "2026-02-01", *(json.dumps({"id": n} | rest) for n, rest in beyond.items()))
+    load_autodetected(zone, ORDERS, table, quarantine)
+    kept = by_key(table.read().selectExpr("id", "to_json(overflow) AS rest"), "id", "rest")
+    assert {n: json.loads(rest) for n, rest in kept.items()} == beyond

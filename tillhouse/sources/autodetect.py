@@ -1,119 +1,120 @@
 """Loading landed JSON under a schema detected from the files, in place of a declared one."""
 
-import re
+from collections import Counter
+from dataclasses import asdict
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_literal
 from tillhouse.session import small_table
-from tillhouse.sources.bronze import quarantine_once
+from tillhouse.sources.detected import ELEMENT, Detected, all_of
 from tillhouse.sources.entities import Entity
-from tillhouse.sources.inference import NESTED_TYPES, SCALAR_TYPES, infer_fields, with_members
-from tillhouse.sources.json_forms import IS_BLANK, scalar_sql
+from tillhouse.sources.inference import NESTED_TYPES, TYPES, form_sql, with_members
+from tillhouse.sources.json_forms import IS_BLANK
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.ledger import Ledger
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import StoredTable
-
-MAX_COLUMNS = 10_000
-
-
-class DetectedColumn(NamedTuple):
-    """Where a JSON field is stored. Its type is None until the field has had a value."""
-
-    name: str
-    type: str | None
-
-    @property
-    def stored_type(self) -> str:
-        """Nested values stay VARIANT, which keeps whatever keys they gain later."""
-        return "variant" if self.type in NESTED_TYPES else self.type or "string"
-
-    def widened_by(self, other: str | None) -> "DetectedColumn":
-        """The column with a type that also holds values of another type."""
-        types = {self.type, other} - {None}
-        if len(types) < 2:
-            return self._replace(type=next(iter(types), None))
-        return self._replace(type="double" if types == {"bigint", "double"} else "string")
-
-    def value_sql(self) -> str:
-        """SQL that turns a VARIANT column of this name into the stored type."""
-        name = f"`{self.name}`"
-        if self.type in SCALAR_TYPES:
-            return f"{scalar_sql(name, self.type)} AS {name}"
-        return f"CAST(if(is_variant_null({name}), NULL, {name}) AS {self.stored_type}) AS {name}"
-
-    def widening_sql(self, narrower: "DetectedColumn") -> str:
-        """SQL that turns the column as it was stored into this type. Times become UTC ISO text."""
-        name = f"`{self.name}`"
-        if (narrower.type, self.type) == ("timestamp", "string"):
-            in_utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
-            return f"replace(CAST({in_utc} AS string), ' ', 'T') || 'Z' AS {name}"
-        return f"CAST({name} AS {self.stored_type}) AS {name}"
-
-
-def _column_name(field: str, taken: set[str]) -> str:
-    """A legal column name for a JSON key, distinct from the others even when case is ignored."""
-    name = re.sub(r"^(?![a-z])", "field_", re.sub(r"[^a-z0-9_]", "_", field.lower()))
-    while name in taken:
-        name += "_"
-    return name
-
-
-def detected_columns(table: StoredTable) -> dict[str, DetectedColumn]:
-    """The columns of an autodetected table, by JSON key."""
-    return {key: DetectedColumn(*column) for key, column in table.state.get("columns", {}).items()}
-
-
-def _evolve(columns: dict[str, DetectedColumn], records: DataFrame) -> dict[str, DetectedColumn]:
-    """The columns, added to and widened so that they hold every field of the records."""
-    fields = infer_fields(records).orderBy("field").take(MAX_COLUMNS + 1)
-    evolved = dict(columns)
-    taken = {"dt", "write", *(column.name for column in columns.values())}
-    for field, inferred_type, value_count in fields:
-        column = evolved.get(field) or DetectedColumn(_column_name(field, taken), None)
-        taken.add(column.name)
-        evolved[field] = column.widened_by(inferred_type if value_count else None)
-    if len(evolved) > MAX_COLUMNS:
-        raise ValueError(f"the files hold more than {MAX_COLUMNS} different top-level fields")
-    return evolved
-
-
-def _store(records: DataFrame, entity: Entity, table: StoredTable, files: list[str]) -> None:
-    stored = detected_columns(table)
-    columns = _evolve(stored, records)
-    members = (F.col("members")[key].alias(column.name) for key, column in columns.items())
-    rows = records.select("dt", *members).selectExpr("dt", *(column.value_sql() for column in columns.values()))
-
-    retyped = any(columns[key].stored_type != old.stored_type for key, old in stored.items())
+from tillhouse.storage.table import StoredTable, has_value
+
+# The schema takes in the commonest fields up to this number and depth. Any others are kept in OVERFLOW.
+MAX_FIELDS = 2000
+MAX_DEPTH = 6
+OVERFLOW = "overflow"
+
+RESERVED_NAMES = frozenset({"dt", "write", OVERFLOW})
+
+
+def detected_schema(table: StoredTable) -> Detected:
+    """The record type of an autodetected table."""
+    return Detected.from_json(table.state["detected"]) if "detected" in table.state else Detected(type="struct")
+
+
+def _field_counts(records: DataFrame) -> DataFrame:
+    """Each ``path`` of keys with how often it occurs, and how many of its values have the form of each type."""
+    values = records.selectExpr("explode_outer(members) AS (key, value)").where("key IS NOT NULL")
+    values = values.selectExpr("array(key) AS path", "value", f"{form_sql('value')} AS form")
+    children = f"""CASE form
+        WHEN {TYPES.index("struct")} THEN map_entries(CAST(value AS map<string, variant>))
+        WHEN {TYPES.index("array")} THEN transform(CAST(value AS array<variant>), v -> ('{ELEMENT}' AS key, v AS value))
+    END"""
+    # Each step adds the children of the last step's values, and passes every row on without its value.
+    for _ in range(MAX_DEPTH - 1):
+        values = values.selectExpr("path", "form", f"inline_outer(array_prepend({children}, NULL))").selectExpr(
+            "if(key IS NULL, path, array_append(path, key)) AS path",
+            "value",
+            f"if(key IS NULL, form, {form_sql('value')}) AS form",
+        )
+    forms = F.array(*(F.count_if(F.col("form") == index) for index in range(len(TYPES))))
+    return values.groupBy("path").agg(F.count("*").alias("count"), forms.alias("forms"))
+
+
+def _evolve(schema: Detected, records: DataFrame) -> Detected:
+    """The schema, added to and widened for the records. Outer fields have room before inner ones."""
+    known, sightings = schema.paths, {}
+    fields = _field_counts(records).orderBy(F.size("path"), F.desc("count"), "path").take(2 * MAX_FIELDS)
+    for path, _, forms in fields:
+        if tuple(path) in known or (len(known) < MAX_FIELDS and (len(path) == 1 or tuple(path[:-1]) in known)):
+            known.add(tuple(path))
+            within = sightings
+            for key in path:
+                counts, within = within.setdefault(key, (Counter(), {}))
+            counts += Counter(dict(zip(TYPES, forms)))
+    return schema.evolved(Counter(), sightings, RESERVED_NAMES)
+
+
+def _rows(records: DataFrame, schema: Detected) -> DataFrame:
+    members, held = schema.members_in("members"), ["string(NULL)"]
+    for key, (value, member) in zip(schema.members, members.items()):
+        wholly = member.holds_sql(value, wholly=True) if member.type in (*NESTED_TYPES, None) else "true"
+        held.append(f"if({wholly}, {sql_literal(key)}, NULL)")
+    unheld = records.selectExpr("*", f"array_except(map_keys(members), array({', '.join(held)})) AS unheld")
+    return unheld.selectExpr(
+        "dt",
+        f"if(size(unheld) > 0, map_filter(members, (key, value) -> array_contains(unheld, key)), NULL) AS {OVERFLOW}",
+        *(f"{member.value_sql(value)} AS `{member.name}`" for value, member in members.items()),
+    )
+
+
+def _store(rows: DataFrame, schema: Detected, entity: Entity, table: StoredTable, ledger: Ledger) -> None:
+    stored, state = detected_schema(table).members, {"days": ledger.with_pending_loaded(), "detected": asdict(schema)}
+    relanded = ledger.pending.keys() & ledger.entries.keys()
+    retyped = any(schema.members[key].stored_type != earlier.stored_type for key, earlier in stored.items())
     if not retyped and not entity.full_extract:
-        table.append(rows, files=files, columns=columns)
+        table.replace_partitions(rows, relanded, **state)
         return
     if table.exists():
-        older = table.read().selectExpr("dt", *(columns[key].widening_sql(old) for key, old in stored.items()))
+        widened = (f"{schema.members[key].widening_sql(f'`{m.name}`', m)} AS `{m.name}`" for key, m in stored.items())
+        older = table.read().where(~has_value("dt", relanded)).selectExpr("dt", OVERFLOW, *widened)
         rows = rows.unionByName(older, allowMissingColumns=True)
     if entity.full_extract:
         rows = rows.where(F.col("dt") == rows.select(F.max("dt")).scalar())
-    table.overwrite(rows, files=files, columns=columns)
+    table.overwrite(rows, **state)
 
 
 def load_autodetected(
     zone: LandingZone, entity: Entity, table: StoredTable, quarantine: StoredTable, through: date | None = None
 ) -> None:
-    """Load the files not loaded yet, optionally only up to a day, under a schema detected from them.
+    """Load the new and changed days, optionally only up to one, into tables that are partitioned by ``dt``.
 
-    A field that first appears in a later load becomes a new column, null in the older rows. If a
-    new value does not fit a stored column, the table is rewritten with that column widened.
-    A full extract replaces the table. Lines that are no JSON object are quarantined.
+    A field, at any depth, gets the type that most of its first values have. One that first appears
+    in a later load is null in the older rows. Once many values need a wider type, the table is
+    rewritten with it. Any other line that conflicts with a type is quarantined, like those that are
+    no JSON object. A top-level member that the schema has no room for, in whole or in part, is kept
+    as it came in the map ``overflow``. A full extract replaces the table.
     """
-    loaded, pending = zone.loaded_and_pending(entity, table.state.get("files", ()), through)
-    if not pending:
+    ledger = Ledger.of(table, zone, entity, through)
+    if not ledger.pending:
         return
-    with cached(with_members(zone.read(entity, sorted(pending)))) as lines:
-        rejected = lines.where(f"members IS NULL AND NOT {IS_BLANK}").drop("members")
-        quarantine_once(quarantine, rejected, pending, loaded)
-        _store(lines.where("members IS NOT NULL"), entity, table, sorted(loaded | pending))
+    with cached(with_members(zone.read(entity, ledger.pending))) as lines:
+        schema = _evolve(detected_schema(table), lines)
+        holds = all_of([member.holds_sql(value) for value, member in schema.members_in("members").items()])
+        reason = f"CASE WHEN members IS NULL THEN 'not_object' WHEN NOT {holds} THEN 'bad_type' END"
+        judged = lines.where(f"NOT {IS_BLANK}").withColumn("reason", F.expr(reason))
+        rejected = judged.where("reason IS NOT NULL").select("line_id", "dt", "reason", "line")
+        quarantine.replace_partitions(rejected, ledger.pending)
+        _store(_rows(judged.where("reason IS NULL"), schema), schema, entity, table, ledger)
 
 
 def profile_columns(table: StoredTable) -> DataFrame:
@@ -121,11 +122,12 @@ def profile_columns(table: StoredTable) -> DataFrame:
 
     ``first_dt`` is the first stored day with a value, which shows the fields that came later.
     """
-    columns = detected_columns(table).values()
-    if not columns:
+    names = [member.name for member in detected_schema(table).members.values()]
+    if not names:
         schema = "column_name string, data_type string, row_count long, value_count long, first_dt date"
         return small_table(table.spark, [], schema)
-    cells = ", ".join(f"('{c.name}', '{c.stored_type}', `{c.name}` IS NOT NULL)" for c in columns)
+    types = dict(table.read().dtypes)
+    cells = ", ".join(f"('{name}', '{types[name]}', `{name}` IS NOT NULL)" for name in names)
     filled = table.read().selectExpr("dt", f"inline(array({cells})) AS (column_name, data_type, filled)")
     return filled.groupBy("column_name", "data_type").agg(
         F.count("*").alias("row_count"),

@@ -2,40 +2,48 @@
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
-from typing import NamedTuple
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, micros
-from tillhouse.session import concurrently, side_by_side, small_table
+from tillhouse.session import concurrently, small_table
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.sources.json_forms import BLANK, bad_lines, good_lines, parse_lines
-from tillhouse.sources.landing import LandingZone, day_of
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.ledger import Ledger
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Partition, StoredTable, no_rows_sql
+from tillhouse.storage.table import Partition, StoredTable, has_value, no_rows_sql
 
 
 class LineCounts(NamedTuple):
-    """What became of the lines of one landed day."""
+    """What became of the lines of one landed day, and a signature of their ``content`` that ignores their order."""
 
     blank: int = 0
     good: int = 0
     bad: int = 0
+    content: str = ""
 
 
 class BronzeStore(Bronze):
-    """Bronze tables under ``root``, each with a quarantine and a record of the files it holds.
+    """Bronze tables under ``root``, each with a quarantine and a record of the days it holds.
 
     Beside its declared columns a row carries the ``dt`` and ``line_id`` it was landed under and
-    the time it was ``loaded_at``. The record of loaded files is committed together with the rows,
-    so a load that stops at any point can simply be run again.
+    the time it was ``loaded_at``. The record of loaded days is committed together with the rows,
+    so a load that stops at any point can simply be run again. Sales rows that a day no longer has
+    when it is landed again move to ``withdrawn/<entity>``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.stored = {entity: StoredTable(spark, f"{root}/bronze/{entity.name}") for entity in ENTITIES}
+        self.stored = {
+            entity: StoredTable(spark, f"{root}/bronze/{entity.name}", None if entity.full_extract else "dt")
+            for entity in ENTITIES
+        }
+        self.withdrawals = {entity: StoredTable(spark, f"{root}/withdrawn/{entity.name}") for entity in ENTITIES}
         self.quarantine = {
             entity: StoredTable(spark, f"{root}/quarantine/lines/{entity.name}", partition_by="dt")
             for entity in ENTITIES
@@ -68,6 +76,12 @@ class BronzeStore(Bronze):
         )
         return start.unionByName(stored.read()) if stored.exists() else start
 
+    def withdrawn(self, entity: Entity) -> DataFrame | None:
+        return self.withdrawals[entity].read() if self.withdrawals[entity].exists() else None
+
+    def extract_day(self, entity: Entity) -> str | None:
+        return self.stored[entity].state.get("extract_day")
+
     def select_sql(self, entity: Entity) -> str:
         stored, history = self.stored[entity], self._history(entity)
         parts = [history.select_sql(entity)] if history else []
@@ -81,72 +95,81 @@ class BronzeStore(Bronze):
         return self
 
     def load(self, zone: LandingZone, entity: Entity, through: date | None = None) -> None:
-        """Load the entity's files that are not loaded yet, optionally only up to a day.
+        """Load the entity's days that are new or whose files have changed, optionally only up to a day.
 
-        All pending days are parsed in one pass. Sales are appended. For a full extract, the newest
-        day that has good lines replaces the table, unless the table already holds a newer one.
+        All of them are parsed in one pass. A day with the same lines as before changes nothing,
+        whatever its files are called. Otherwise sales replace what was loaded from that day. For a
+        full extract, the newest day that has good lines replaces the table, unless the table
+        already holds a newer one.
         """
-        loaded, pending = zone.loaded_and_pending(entity, self.stored[entity].state.get("files", ()), through)
-        if not pending:
+        table = self.stored[entity]
+        ledger = Ledger.of(table, zone, entity, through)
+        if not ledger.pending:
             return
-        days = set(map(day_of, pending))
-        # An extract is all the files of its day, even if some of them were loaded before.
-        read_again = {name for name in loaded if entity.full_extract and day_of(name) in days}
-
-        with cached(parse_lines(zone.read(entity, sorted(pending | read_again)), entity)) as parsed:
-            counts, _ = side_by_side(
-                self.spark,
-                lambda: _count_lines(parsed, days),
-                lambda: quarantine_once(
-                    self.quarantine[entity], bad_lines(parsed, "file"), pending | read_again, loaded
-                ),
-            )
-            store = self._replace if entity.full_extract else self._append
-            store(entity, parsed, counts, sorted(loaded | pending))
-
-    def load_log(self) -> DataFrame:
-        """One row for each day that a load took in, accounting for every line of it."""
-        entries = [
-            (entity.name, date.fromisoformat(day), blank + good + bad, blank, good, bad, size)
-            for entity, table in self.stored.items()
-            for day, blank, good, bad, size in table.state.get("log", ())
-        ]
+        lines = zone.read(entity, ledger.pending).withColumn("line_hash", F.xxhash64("line"))
+        with cached(parse_lines(lines, entity)) as parsed:
+            counts = _count_lines(parsed, ledger.pending)
+            counts = {day: c for day, c in counts.items() if c.content != ledger.entries.get(day, {}).get("content")}
+            loaded_at = next_load_time(table)
+            notes = {day: {"content": c.content, "good": c.good, "loaded_at": loaded_at} for day, c in counts.items()}
+            state = {"days": ledger.with_pending_loaded(notes), "loaded_at": loaded_at}
+            if not counts:
+                table.record(**state, log=[])
+                return
+            parsed = zone.in_file_order(parsed.where(has_value("dt", counts)))
+            self.quarantine[entity].replace_partitions(bad_lines(parsed), counts)
+            rows = table_rows(parsed, entity, loaded_at)
+            if entity.full_extract:
+                _replace_extract(table, rows, counts, state)
+            else:
+                self._replace_days(entity, rows, counts, ledger, state)
+
+    def load_log(self, loads: int | None = None) -> DataFrame:
+        """One row for each day that a load took in, accounting for every line of it; of all or the last ``loads``."""
+        entries = []
+        for entity, table in self.stored.items():
+            states = map(table.state_at, range(table.version, 0, -1)[:loads])
+            logs = {state.get("loaded_at"): state.get("log", ()) for state in states}
+            for day, *lines, size in chain(*logs.values()):
+                entries.append((entity.name, date.fromisoformat(day), sum(lines), *lines, size))
         counts = "total_lines long, blank_lines long, good_lines long, bad_lines long"
         return small_table(self.spark, entries, f"entity string, dt date, {counts}, rows_in_table long")
 
-    def _append(self, entity: Entity, parsed: DataFrame, counts: dict[str, LineCounts], files: list[str]) -> None:
-        table = self.stored[entity]
-        state, loaded_at = table.state, next_load_time(table)
-        log, size = list(state.get("log", ())), state.get("size", 0)
-        for day, lines in sorted(counts.items()):
-            size += lines.good
-            log.append([day, *lines, size])
-        table.append(table_rows(parsed, entity, loaded_at), files=files, log=log, size=size, loaded_at=loaded_at)
-
-    def _replace(self, entity: Entity, parsed: DataFrame, counts: dict[str, LineCounts], files: list[str]) -> None:
+    def _replace_days(
+        self, entity: Entity, rows: DataFrame, counts: dict[str, LineCounts], ledger: Ledger, state: dict[str, Any]
+    ) -> None:
+        """Rows that a day had before retention emptied its folder are not on the ledger, and stay."""
         table = self.stored[entity]
-        state, newest = table.state, None
-        log, size = list(state.get("log", ())), state.get("size", 0)
-        for day, lines in sorted(counts.items()):
-            if lines.good and day >= state.get("extract_day", ""):
-                size, newest = lines.good, day
-            log.append([day, *lines, size])
-        if newest is None:
-            table.record(files=files, log=log)
-            return
-        extract = table_rows(parsed, entity, next_load_time(table)).where(f"dt = DATE '{newest}'")
-        table.overwrite(extract, files=files, log=log, size=size, extract_day=newest, history=None)
+        earlier = {day: ledger.entries[day] for day in counts if day in ledger.entries}
+        log, size = [], table.state.get("size", 0)
+        for day, lines in counts.items():
+            size += lines.good - earlier.get(day, {}).get("good", 0)
+            log.append([day, lines.blank, lines.good, lines.bad, size])
+        if earlier:
+            stored = table.read_partitions(earlier)
+            load = F.concat_ws(" ", "dt", F.unix_micros("loaded_at"))
+            replaced = load.isin([f"{day} {entry['loaded_at']}" for day, entry in earlier.items()])
+            gone = stored.where(replaced).select(*entity.columns, "dt").exceptAll(rows.select(*entity.columns, "dt"))
+            self.withdrawals[entity].append(gone.withColumn("loaded_at", instant(state["loaded_at"])))
+            rows = rows.unionByName(stored.where(~replaced))
+        table.replace_partitions(rows, earlier, **state, log=log, size=size)
 
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
         return Exports(self.spark, folder) if folder else None
 
 
-def quarantine_once(quarantine: StoredTable, rejected: DataFrame, read: set[str], loaded: set[str]) -> None:
-    """Store the rejected lines of the files just ``read``, unless an earlier load did so for their ``file``."""
-    done = read.intersection(quarantine.state.get("files", ()))
-    if done != read:
-        quarantine.append(rejected.where(~F.col("file").isin(sorted(done))).drop("file"), files=sorted(read | loaded))
+def _replace_extract(table: StoredTable, rows: DataFrame, counts: dict[str, LineCounts], state: dict[str, Any]) -> None:
+    log, size, newest = [], table.state.get("size", 0), None
+    for day, lines in counts.items():
+        if lines.good and day >= table.state.get("extract_day", ""):
+            size, newest = lines.good, day
+        log.append([day, lines.blank, lines.good, lines.bad, size])
+    if newest is None:
+        table.record(**state, log=log)
+    else:
+        extract = rows.where(f"dt = DATE '{newest}'")
+        table.overwrite(extract, **state, log=log, size=size, extract_day=newest, history=None)
 
 
 def next_load_time(table: StoredTable) -> int:
@@ -159,12 +182,12 @@ def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int) -> DataFrame:
     return good_lines(parsed).selectExpr(*entity.columns, "dt", "line_id").withColumn("loaded_at", instant(loaded_at))
 
 
-def _count_lines(parsed: DataFrame, days: set[str]) -> dict[str, LineCounts]:
-    reason = F.col("reason")
+def _count_lines(parsed: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
+    reason, content = F.col("reason"), F.sum(F.col("line_hash").cast("decimal(28)")).cast("string")
     counted = parsed.groupBy(F.col("dt").cast("string")).agg(
-        F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK)
+        F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK), content
     )
-    return dict.fromkeys(days, LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
+    return dict.fromkeys(sorted(days), LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
 
 
 def remove_double_loads(table: StoredTable, days: Iterable[Partition]) -> None:

@@ -42,6 +42,19 @@ class Bronze(ABC):
     def select_sql(self, entity: Entity) -> str:
         """A query for the table's declared columns, to define a catalog view with."""
 
+    def withdrawn(self, entity: Entity) -> DataFrame | None:
+        """The deliveries that have been taken out of the table again, if any ever were."""
+        return None
+
+    def arrivals(self, entity: Entity) -> DataFrame:
+        """Every change to the table: its deliveries, and the withdrawn ones as of their withdrawal."""
+        withdrawn = self.withdrawn(entity)
+        return self.table(entity) if withdrawn is None else self.table(entity).unionByName(withdrawn, True)
+
+    def extract_day(self, entity: Entity) -> str | None:
+        """The landed day that the current extract is from, if it was landed."""
+        return None
+
     def publish(self, entity: Entity, catalog: Catalog) -> str:
         """Publish the table as it now stands, which every view over it follows, and return its name."""
         return catalog.publish("bronze", entity.name, self.select_sql(entity))

@@ -20,7 +20,7 @@ def with_members(lines: DataFrame) -> DataFrame:
     return with_json(lines, "line").withColumn("members", members).drop("json")
 
 
-def _form_sql(value: str) -> str:
+def form_sql(value: str) -> str:
     """SQL for the index in TYPES of the first type whose form a VARIANT has; null for JSON null."""
     index = {name: position for position, name in enumerate(TYPES)}
     return f"""CASE
@@ -45,7 +45,7 @@ def infer_fields(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     anything else to string. A field that is always null is a string.
     """
     values = records.select(*per, F.explode_outer("members").alias("field", "value"))
-    forms = values.where("field IS NOT NULL").select(*per, "field", F.expr(_form_sql("value")).alias("form"))
+    forms = values.where("field IS NOT NULL").select(*per, "field", F.expr(form_sql("value")).alias("form"))
     seen = forms.groupBy(*per, "field").agg(
         F.min("form").alias("least"),
         F.max("form").alias("greatest"),

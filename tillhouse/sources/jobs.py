@@ -197,12 +197,12 @@ def bronze_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files under detected schemas, and profile every column as it was stored.
 
     The oldest day is loaded first, and the later days extend its schema. Unlike the declared load, this
-    keeps fields that nobody has declared yet. One row per entity and column.
+    keeps fields that nobody has declared yet. Lines with a stray type are quarantined. One row per entity and column.
     """
     run = run_folder(spark, "autodetect")
     zone = _restore_landing(run, data_dir, ENTITIES)
     oldest_day = _oldest_day(zone)
-    tables = {entity: StoredTable(spark, run / f"bronze/{entity.name}") for entity in ENTITIES}
+    tables = {entity: StoredTable(spark, run / f"bronze/{entity.name}", "dt") for entity in ENTITIES}
 
     def load(entity: Entity) -> None:
         quarantine = StoredTable(spark, run / f"quarantine/{entity.name}", partition_by="dt")

@@ -1,13 +1,14 @@
 """The landing zone: newline-delimited JSON under ``<root>/<entity>/dt=<day>/``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.numbering import POSITION_BITS
 from tillhouse.session import batched_listing, concurrently, small_table
 from tillhouse.sources.entities import Entity
 from tillhouse.storage import files
@@ -18,11 +19,6 @@ type Feed = Entity | str
 _TEXT_SCHEMA = "value string, dt date"
 
 
-def day_of(file: str) -> str:
-    """The day folder that a name from ``LandingZone.files`` lies in."""
-    return file.partition("/")[0].removeprefix("dt=")
-
-
 @dataclass(frozen=True)
 class LandingZone:
     """Landed files under ``root``.
@@ -43,21 +39,15 @@ class LandingZone:
         paths = files.matching(self.spark, f"{self.folder(feed)}/dt=*")
         return {date.fromisoformat(path.rpartition("=")[2]): path for path in paths}
 
-    def files(self, feed: Feed) -> list[str]:
-        """The feed's data files as ``dt=<day>/<name>``, oldest day first."""
-        paths = files.matching(self.spark, f"{self.folder(feed)}/dt=*/[^_.]*")
-        return ["/".join(path.split("/")[-2:]) for path in paths]
-
-    def loaded_and_pending(
-        self, feed: Feed, on_record: Iterable[str], through: date | None = None
-    ) -> tuple[set[str], set[str]]:
-        """The landed files that a loader has on record, and the others, optionally only up to a day.
-
-        Files that retention has removed are in neither set, which keeps a loader's record short.
-        """
-        landed = set(self.files(feed))
-        loaded = landed.intersection(on_record)
-        return loaded, {name for name in landed - loaded if through is None or day_of(name) <= through.isoformat()}
+    def listings(self, feed: Feed) -> dict[str, int]:
+        """For each landed day, a hash of its files' names, sizes and times. No file is opened."""
+        paths = list(self.day_folders(feed).values())
+        if not paths:
+            return {}
+        with batched_listing(self.spark):
+            listed = self.spark.read.format("binaryFile").load(paths)
+        by_day = listed.groupBy(F.regexp_extract("path", r"/dt=([^/]*)/[^/]*\z", 1))
+        return dict(by_day.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
 
     def write(self, feed: Feed, lines: DataFrame) -> None:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
@@ -70,21 +60,21 @@ class LandingZone:
         concurrently(self.spark, lambda feed: self.write(feed, archive.where(F.col("entity") == str(feed))), feeds)
         return self
 
-    def read(self, feed: Feed, names: Iterable[str] | None = None) -> DataFrame:
-        """``dt``, ``file``, ``line_id`` and ``line`` for every line of the named files, or of all."""
-        paths = [f"{self.folder(feed)}/{name}" for name in (self.files(feed) if names is None else names)]
+    def read(self, feed: Feed, days: Collection[str] | None = None) -> DataFrame:
+        """``dt``, ``block``, ``line_id`` and ``line`` for every line of the named days, or of all."""
+        paths = [path for day, path in self.day_folders(feed).items() if days is None or day.isoformat() in days]
         if not paths:
-            return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, file string"))
+            return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, block string"))
         reader = self.spark.read.schema(_TEXT_SCHEMA).option("lineSep", "\n")
         with batched_listing(self.spark):
             text = reader.option("basePath", self.folder(feed)).text(paths)
-        return self.split_lines(_with_file(text))
+        return self.split_lines(_with_block(text))
 
     def read_stream(self, feed: Feed, options: Mapping[str, str] | None = None) -> DataFrame:
         """Arriving files as raw text; pass each micro-batch through ``split_lines``."""
         folder = files.make_folder(self.spark, self.folder(feed))
         reader = self.spark.readStream.schema(_TEXT_SCHEMA).options(**(options or {}))
-        return _with_file(reader.option("lineSep", "\n").text(folder))
+        return _with_block(reader.option("lineSep", "\n").text(folder))
 
     def split_lines(self, text: DataFrame) -> DataFrame:
         """Number raw text lines: by their own prefix, or else by their position in the scan."""
@@ -93,10 +83,22 @@ class LandingZone:
             line_id, line = parts[0].cast("bigint"), parts[1]
         else:
             line_id, line = F.monotonically_increasing_id(), F.col("value")
-        return text.select("dt", "file", line_id.alias("line_id"), line.alias("line"))
+        return text.select("dt", "block", line_id.alias("line_id"), line.alias("line"))
+
+    def in_file_order(self, lines: DataFrame) -> DataFrame:
+        """Renumber cached lines so that ``line_id`` rises with the day, the file's name and the place in the file.
+
+        Spark scans blocks by size, so a position in the scan only orders the lines of one block.
+        There are as many blocks as scan tasks have, which bounds the window and the broadcast.
+        """
+        if self.numbered:
+            return lines.drop("block")
+        ranks = lines.select("block").distinct().withColumn("rank", F.row_number().over(Window.orderBy("block")))
+        line_id = F.col("rank") * 2**POSITION_BITS + F.col("line_id") % 2**POSITION_BITS
+        return lines.join(F.broadcast(ranks), "block").withColumn("line_id", line_id).drop("block", "rank")
 
 
-def _with_file(text: DataFrame) -> DataFrame:
-    """Add ``file`` as ``LandingZone.files`` spells it. Spark reports file names URL-encoded."""
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return text.withColumn("file", F.expr(f"concat('dt=', CAST(dt AS string), '/', {name})"))
+def _with_block(text: DataFrame) -> DataFrame:
+    """Add ``block``, a name for the scanned part of a file that sorts by day, file and offset."""
+    name = "concat_ws(' ', string(dt), _metadata.file_name, lpad(string(_metadata.file_block_start), 19, '0'))"
+    return text.withColumn("block", F.expr(name))
