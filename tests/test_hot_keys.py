@@ -1,10 +1,14 @@
 """Results stay whole, and work stays spread out, when one key has a third of the rows."""
 
+from functools import partial
+
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, by_key
+from tillhouse.learning.recommendations import recommend
 from tillhouse.models.aggregates import daily_sales
-from tillhouse.models.sales import Deliveries, allocate_usd, sales_lines
+from tillhouse.models.sales import Deliveries, allocate_usd, lines_of_orders, sales_lines
+from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.skew import hot_keys, spread_over_cores
@@ -82,8 +86,9 @@ def test_daily_sales_shuffle_lines_twice_and_read_only_what_they_need(spark, awk
     assert "unit_price" not in plan
 
 
-def test_copies_in_a_large_table_are_dropped_before_the_shuffle(spark, capsys):
-    deliveries = spark.range(10**12).selectExpr("id % 3 AS key", "timestamp_micros(id) AS ingestion_ts")
+@pytest.mark.parametrize("size", [10, 10**12])
+def test_copies_are_dropped_before_the_shuffle_at_any_size(spark, capsys, size):
+    deliveries = spark.range(size).selectExpr("id % 3 AS key", "timestamp_micros(id) AS ingestion_ts")
     plan = plan_of(latest_rows(deliveries, "key", ["ingestion_ts"]), capsys)
     assert plan.index("row_number(), 1, Partial") < plan.index("Arguments: hashpartitioning(key")
 
@@ -93,6 +98,19 @@ def test_history_is_filtered_before_it_is_shuffled_to_meet_many_keys(spark, caps
     assert plan.index("_bits") < plan.index("Arguments: hashpartitioning(xxhash64(id")
 
 
+def test_a_full_bloom_filter_lets_no_unrelated_line_through(lines, headers, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.bloom.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.bloom.possibly_among", partial(possibly_among, words=1))
+    wanted = "CAST(order_id AS int) BETWEEN 1 AND 500"
+    assert lines_of_orders(lines, headers.where(wanted)).count() == lines.where(wanted).count()
+
+
+def test_a_buyer_who_owns_most_of_the_catalog_is_offered_the_rest(spark):
+    purchases = spark.range(2000).selectExpr("id DIV 1000 AS user_id", "id % 1000 AS product_id", "'tools' AS category")
+    offered = recommend(purchases.where("user_id = 1 OR product_id < 997"))
+    assert by_key(offered, "position", "product_id") == {1: 997, 2: 998, 3: 999}
+
+
 def test_neither_tiny_nor_large_scans_are_reshuffled_for_parsing(spark):
     tiny, small, large = spark.range(10), spark.range(10**4, numPartitions=1), spark.range(10**12)
     assert spread_over_cores(tiny) is tiny and spread_over_cores(large) is large

@@ -122,6 +122,13 @@ class TestHistory:
         assert table.version == 4
         assert_same_rows(table.read().drop("is_open"), rule.versions(extracts))
 
+    @pytest.mark.parametrize("per_pass", [1, 3])
+    def test_more_extracts_than_one_pass_takes_give_the_same_history(self, extracts, per_pass, monkeypatch):
+        rule = HistoryRule("id", ["name"], close_missing=True)
+        at_once = rule.versions(extracts)
+        monkeypatch.setattr("tillhouse.operators.history.EXTRACTS_PER_PASS", per_pass)
+        assert_same_rows(rule.versions(extracts), at_once)
+
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

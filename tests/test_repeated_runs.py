@@ -47,7 +47,7 @@ def test_one_more_run_leaves_the_same_table(job, job_rows, exports_dir):
 
 def test_order_batches_may_repeat_and_overlap(spark, exports_dir, tmp_path):
     exports = Exports(spark, exports_dir)
-    table = current_orders_table(str(tmp_path), exports.orders)
+    table = current_orders_table(spark, str(tmp_path))
     for cutoff in (JANUARY, JANUARY, None):
         merge_orders(table, exports.before(cutoff).orders)
     assert_same_rows(table.read().drop("first_seen_on"), run_sql(CURRENT_ORDERS, exports_dir))

@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day
+from tests.support.work import measured
 from tillhouse.session import default_settings, small_table
 from tillhouse.storage import files
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.dated import DatedTable, Period, overlapping
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import run_folder, shared_root, staged
 from tillhouse.storage.table import StoredTable
 
@@ -93,9 +95,31 @@ def test_periods_overlap_only_if_they_share_a_day():
     assert overlapping(["2025-09", "2025-09-01", "2025-09-02", None], ["2025-09-02"]) == {"2025-09", "2025-09-02"}
 
 
-def test_large_sources_get_day_folders(spark):
-    assert Period.suiting(spark.range(10**6)) is Period.MONTH
-    assert Period.suiting(spark.range(10**12)) is Period.DAY
+@pytest.mark.parametrize("partition_by", [None, "dt"])
+def test_compaction_keeps_every_row_and_few_folders(spark, tmp_path, dated, partition_by, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.FOLDERS_PER_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by)
+    for number in range(10):
+        table.append(dated((number, "2025-08-01" if number else None)), position=number)
+        table.compact()
+    reopened = StoredTable(spark, str(tmp_path), partition_by)
+    assert (ids(reopened.read()), reopened.state) == (list(range(10)), {"position": 9})
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "dt"])
+def test_files_are_written_in_the_tables_order(spark, tmp_path, dated, partition_by):
+    table = StoredTable(spark, str(tmp_path), partition_by, sort_by=["id"])
+    table.overwrite(dated(*((number * 7 % 20, "2025-08-01") for number in range(20))).coalesce(1))
+    assert [row.id for row in table.read().collect()] == list(range(20))
+
+
+def test_a_lookup_of_few_keys_reads_few_rows(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", "id")
+    table.append(spark.range(400_000, numPartitions=1))
+    with measured(spark, tmp_path / "log") as work:
+        assert ids(table.lookup(spark.range(7, 9))) == [7, 8]
+    assert work.rows_read < 100_000
 
 
 @pytest.mark.parametrize("count", [0, 2])

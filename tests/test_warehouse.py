@@ -6,10 +6,12 @@ import pytest
 
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import at, day, extracted, line, order, write_exports
+from tillhouse.plans.jobs import medallion_build
 from tillhouse.plans.lineage import select_models
 from tillhouse.plans.warehouse import Refresh, Warehouse
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 
 FIRST, SECOND = "2025-09-02", "2025-10-02"
 
@@ -69,6 +71,10 @@ def rebuilt(exports, tmp_path_factory):
 
 
 def assert_same_totals(warehouse, rebuilt):
+    """All is as in a rebuild, except that lines keep the customer version they were first loaded with."""
+    first_keys = dict.fromkeys(["old-1", "untouched", "redated", "recent"], 1_000_001)
+    keys = by_key(warehouse.read("fct_sales"), "order_item_id", "customer_key")
+    assert keys == first_keys | {"old-2": 1_000_002, "new": 1_000_003}
     for name in ("fct_sales", "agg_daily_sales", "agg_sales_by_category"):
         assert_same_rows(warehouse.read(name).drop("customer_key"), rebuilt.read(name).drop("customer_key"))
 
@@ -77,7 +83,9 @@ def test_a_lossless_run_equals_a_rebuild_and_leaves_other_dates_alone(exports, r
     warehouse = Warehouse(exports, root)
     warehouse.run("second", test=False)
     assert_same_totals(warehouse, rebuilt)
-    assert "2025-06" not in warehouse.tables["fct_sales"].partitions_changed_since(1)
+    assert warehouse.tables["fct_sales"].partitions() - warehouse.tables["fct_sales"].partitions_changed_since(1) == {
+        "2025-06-01"
+    }
 
     warehouse.run("third", test=False)
     assert warehouse.tables["fct_sales"].version == warehouse.tables["agg_daily_sales"].version == 2
@@ -133,6 +141,40 @@ def test_a_single_layer_is_built_into_its_own_namespace(spark, exports, tmp_path
     assert not any(table.exists() for table in warehouse.tables.values())
 
 
+@pytest.mark.parametrize(
+    ("layer", "parents"), [("silver", set()), ("snapshots", set()), ("gold", {"scd_customers"})]
+)
+def test_any_layer_can_be_built_alone_from_nothing(spark, exports, layer, parents):
+    counts = by_key(medallion_build(spark, exports.folder, select=[layer]), "model", "row_count")
+    assert counts.keys() == select_models([layer]) | parents
+    assert all(counts.values())
+
+
+def test_each_layers_verdict_is_stored(exports, tmp_path):
+    warehouse = Warehouse(exports, str(tmp_path))
+    warehouse.run("verdicts", select=["silver", "dim_date"])
+    verdicts = warehouse.test_results.read().select("layer", "layer_passed").distinct()
+    assert by_key(verdicts, "layer", "layer_passed") == {"silver": False, "gold": True}
+
+
+def test_a_resent_order_keeps_its_customer_key_unless_it_is_reassigned(spark, tmp_path):
+    buyers = {"changed": (1, 1), "deleted": (3, 3), "reassigned": (1, 2), "known-late": (2, None)}
+    orders = [
+        order(name, night, "2025-09-01", user_id=user)
+        for name, users in buyers.items()
+        for night, user in zip((FIRST, SECOND), users)
+        if user
+    ]
+    lines, users = [line(name, name, FIRST) for name in buyers], [*USERS, extracted(3, FIRST)]
+    exports = Exports(spark, write_exports(tmp_path, raw_orders=orders, raw_order_items=lines, user_extracts=users))
+    for number, cutoff in enumerate([at(SECOND), None]):
+        warehouse = Warehouse(exports.before(cutoff), f"{tmp_path}/warehouse", period=Period.MONTH)
+        warehouse.run(f"night-{number}", select=["scd_customers", "dim_customers", "fct_sales"], test=False)
+    keys = by_key(warehouse.read("fct_sales"), "order_id", "customer_key")
+    assert keys == {"changed": 1_000_001, "deleted": 1_000_002, "reassigned": 1_000_004, "known-late": 1_000_004}
+    assert warehouse.tables["fct_sales"].partitions() == {"2025-09"}
+
+
 def test_selectors_name_layers_models_and_descendants():
     assert select_models(["fct_sales+"]) == {"fct_sales", "agg_daily_sales", "agg_sales_by_category"}
     assert select_models(["snapshots", "dim_date"]) == {"scd_customers", "dim_date"}

@@ -25,6 +25,7 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.retention import expired_folders
 from tillhouse.storage import files
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 
 SUCCEEDED, CHECK_FAILED = 0, 1
 SHOWN_ROWS = 50
@@ -33,7 +34,8 @@ type Command = Callable[[SparkSession, Namespace], int]
 
 
 def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(BronzeStore(spark, args.warehouse), args.warehouse, Catalog(spark, args.warehouse, args.prefix))
+    catalog = Catalog(spark, args.warehouse, args.prefix)
+    return Warehouse(BronzeStore(spark, args.warehouse), args.warehouse, catalog, Period(args.period))
 
 
 def _print_tests(report: QualityReport) -> None:
@@ -63,11 +65,11 @@ def land(spark: SparkSession, args: Namespace) -> int:
 
 
 def load(spark: SparkSession, args: Namespace) -> int:
-    """Load the landed files that are not loaded yet into bronze."""
+    """Load the landed days that are new or have changed into bronze."""
     bronze = BronzeStore(spark, args.warehouse).load_all(LandingZone(spark, args.landing), args.through)
     for entity in ENTITIES:
         bronze.publish(entity, Catalog(spark, args.warehouse, args.prefix))
-    bronze.load_log().orderBy("dt", "entity", ascending=[False, True]).show(SHOWN_ROWS)
+    bronze.load_log(loads=1).orderBy("dt", "entity", ascending=[False, True]).show(SHOWN_ROWS)
     return SUCCEEDED
 
 
@@ -92,8 +94,8 @@ def build(spark: SparkSession, args: Namespace) -> int:
 
 def nightly(spark: SparkSession, args: Namespace) -> int:
     """Load the landed files, then refresh and test every model."""
-    catalog = Catalog(spark, args.warehouse, args.prefix)
-    return _finish_run(run_nightly(LandingZone(spark, args.landing), args.warehouse, catalog), args)
+    zone, catalog = LandingZone(spark, args.landing), Catalog(spark, args.warehouse, args.prefix)
+    return _finish_run(run_nightly(zone, args.warehouse, catalog, Period(args.period)), args)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -126,7 +128,8 @@ def list_expired(spark: SparkSession, args: Namespace) -> int:
     """List landed days past retention and table folders no longer in use. Deletes nothing."""
     warehouse = _open_warehouse(spark, args)
     paths = expired_folders(LandingZone(spark, args.landing), ENTITIES, args.at.date())
-    for table in (*warehouse.bronze.stored.values(), *warehouse.tables.values()):
+    index = warehouse.tables["fct_sales"].index
+    for table in (*warehouse.bronze.stored.values(), *warehouse.tables.values(), index.orders, index.lines):
         paths += table.unreferenced_folders()
     for path in paths:
         print(path)
@@ -169,6 +172,7 @@ OPTIONS = {
     "--through": {"type": date.fromisoformat, "help": "load no day after this one"},
     "--select": {"nargs": "+", "type": _selector, "help": "layers or models; 'model+' adds all built on it"},
     "--refresh": {"choices": [mode.value for mode in Refresh], "default": Refresh.LOSSLESS.value},
+    "--period": {"choices": [period.value for period in Period], "help": "the dates in a folder of the fact"},
     "--run-id": {"help": "a name for the run; give the same one again to resume it"},
     "--no-tests": {"action": "store_true", "help": "build without testing"},
     "--skip-after-failed-tests": {"action": "store_true", "help": "skip the models built on a table that fails"},
@@ -180,8 +184,11 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "land": (land, "--documents --landing --warehouse --day --at"),
     "adopt": (adopt, "--exports --warehouse"),
     "load": (load, "--landing --warehouse --prefix --through"),
-    "build": (build, "--warehouse --prefix --select --refresh --run-id --no-tests --skip-after-failed-tests --strict"),
-    "nightly": (nightly, "--landing --warehouse --prefix --strict"),
+    "build": (
+        build,
+        "--warehouse --prefix --select --refresh --period --run-id --no-tests --skip-after-failed-tests --strict",
+    ),
+    "nightly": (nightly, "--landing --warehouse --prefix --period --strict"),
     "test": (check, "--warehouse --select"),
     "freshness": (check_freshness, "--warehouse --at"),
     "drift": (check_drift, "--warehouse"),
@@ -200,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for flag in flags.split():
             command.add_argument(flag, **OPTIONS[flag])
-        command.set_defaults(action=action, prefix="", at=datetime.now(UTC))
+        command.set_defaults(action=action, prefix="", period=Period.DAY.value, at=datetime.now(UTC))
 
     jobs, job_command = all_jobs(), commands.choices["job"]
     job_command.add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")

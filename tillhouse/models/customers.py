@@ -9,6 +9,8 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.operators.history import HistoryRule
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.numbering import number_rows
+from tillhouse.session import side_by_side
+from tillhouse.storage.scratch import Stage, materialize, staging_area
 from tillhouse.storage.table import StoredTable
 
 TRACKED_COLUMNS = ("first_name", "last_name", "email", "phone", "gender", "age", "birth_date", "role")
@@ -21,15 +23,17 @@ END_OF_TIME = date(9999, 12, 31)
 CURRENT = ("true",)
 
 
-def as_one_extract(users: DataFrame) -> DataFrame:
-    """The current users table as one extract: a row per user, all stamped with its newest time."""
-    taken_at = users.select(F.max("ingestion_ts")).scalar()
-    return latest_rows(users, "user_id", TRACKED_COLUMNS).withColumn("ingestion_ts", taken_at)
+def snapshot_current_users(table: StoredTable, users: DataFrame, landed_on: str | None) -> None:
+    """Apply the users table to the snapshot. A late part of the extract ``landed_on`` a day completes that extract."""
+    CUSTOMER_HISTORY.apply_current(table, latest_rows(users, "user_id", [*TRACKED_COLUMNS, "ingestion_ts"]), landed_on)
 
 
-def with_customer_keys(versions: DataFrame, start: int = FIRST_CUSTOMER_KEY) -> DataFrame:
-    """Number versions without gaps, oldest first, so that later ones never renumber earlier ones."""
-    keyed = number_rows(versions, ["valid_from", "user_id"], "customer_key", start).rows
+def with_customer_keys(versions: DataFrame, start: int = FIRST_CUSTOMER_KEY, store: Stage = materialize) -> DataFrame:
+    """Number versions without gaps, oldest first, so that later ones never renumber earlier ones.
+
+    Numbering has ``store`` make a copy of the rows, so give it a staging area if they hold contact details.
+    """
+    keyed = number_rows(versions, ["valid_from", "user_id"], "customer_key", start, store).rows
     return keyed.select("customer_key", *versions.columns)
 
 
@@ -50,24 +54,34 @@ def customer_dimension_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def rebuild_customer_dimension(table: StoredTable, history: DataFrame) -> None:
-    table.overwrite(with_customer_keys(_dimension_rows(history)))
+    with staging_area(table.spark) as stage:
+        table.overwrite(with_customer_keys(_dimension_rows(history), store=stage))
 
 
 def merge_customer_dimension(table: StoredTable, history: DataFrame) -> None:
-    """Insert unseen versions under new keys and close superseded ones. No stored key changes."""
+    """Insert unseen versions under new keys and close superseded ones. No stored key changes or goes.
+
+    After an extract has been redone, a version that was closed by mistake is current again under its
+    key. One that never should have opened ends on the day it began, since facts may refer to it.
+    """
     if not table.exists():
         rebuild_customer_dimension(table, history)
         return
+    table.compact()
     stored, versions = table.read(), _dimension_rows(history)
-    greatest_key = stored.agg(F.max("customer_key")).first()[0] or FIRST_CUSTOMER_KEY - 1
-    inserted = with_customer_keys(versions.join(stored, "scd_id", "left_anti"), greatest_key + 1)
-
-    closures = versions.where("NOT is_current").selectExpr("scd_id", "valid_to AS closed_on")
-    were_current = table.read_partitions(CURRENT).join(closures, "scd_id", "left")
-    updated = were_current.withColumns(
-        {"valid_to": F.coalesce("closed_on", "valid_to"), "is_current": F.isnull("closed_on")}
+    reopened = stored.where("NOT is_current").join(versions.where("is_current"), "scd_id", "left_semi")
+    greatest_key, partitions = side_by_side(
+        table.spark,
+        lambda: stored.agg(F.max("customer_key")).first()[0] or FIRST_CUSTOMER_KEY - 1,
+        lambda: CURRENT if reopened.isEmpty() else table.partitions(),
     )
-    table.replace_partitions(updated.select(stored.columns).unionByName(inserted), CURRENT)
+    revised = table.read_partitions(partitions)
+    updated = revised.select("customer_key", "scd_id").join(versions, "scd_id")
+    ended_at_once = {"valid_to": utc_date("valid_from"), "is_current": F.lit(False)}
+    undone = revised.join(versions, "scd_id", "left_anti").withColumns(ended_at_once)
+    with staging_area(table.spark) as stage:
+        inserted = with_customer_keys(versions.join(stored, "scd_id", "left_anti"), greatest_key + 1, stage)
+        table.replace_partitions(updated.select(stored.columns).unionByName(undone).unionByName(inserted), partitions)
 
 
 def with_merge_action(dimension: DataFrame, earlier: DataFrame) -> DataFrame:

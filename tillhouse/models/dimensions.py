@@ -1,14 +1,15 @@
-"""The product and date dimensions, both rebuilt in full on every run."""
+"""The product and date dimensions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date, year_month
+from tillhouse.functions.dates import greatest_micros, utc_date, year_month
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.models.staging import STG_PRODUCTS
 from tillhouse.operators.history import HistoryRule
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.latest import arrival_column, latest_rows, rows_after
 from tillhouse.sources.exports import Bronze
+from tillhouse.storage.table import StoredTable
 
 PRODUCT_COLUMNS = ("title", "category", "brand", "price", "discount_percentage", "rating", "stock")
 
@@ -48,6 +49,17 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     )
 
 
+def extend_date_dimension(table: StoredTable, orders: DataFrame, rebuild: bool = False) -> None:
+    """Add the days of the orders that have arrived since the table last saw any, or start again from all."""
+    position = None if rebuild else table.state.get("orders_through")
+    new_orders = rows_after(orders, arrival_column(orders), position)
+    days, reached = date_dimension(new_orders), greatest_micros(new_orders, arrival_column(orders))
+    if position is None:
+        table.overwrite(days, orders_through=reached)
+    elif reached is not None:
+        table.overwrite(days.union(table.read()).distinct(), orders_through=reached)
+
+
 def order_product_keys(lines: DataFrame) -> DataFrame:
     """A null-safe hashed key and the number of distinct lines for each order and product."""
     combinations = lines.groupBy("order_id", "product_id").agg(

@@ -1,23 +1,26 @@
 """The order-line fact table, and the three ways to refresh it.
 
-``rebuild_fact`` replaces it. ``merge_above_high_water_mark`` is the cheap scheduled load, which
-misses rows that arrive apart from their order. ``rework_affected_orders`` misses nothing.
+``rebuild_fact`` replaces it. ``merge_above_high_water_mark`` is the classic scheduled load, which
+misses rows that arrive apart from their order. ``rework_affected_orders`` misses nothing. Both of
+these find their work in the delivery index, and read only the loads and sale dates it points to.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
+from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, order_ref
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
 from tillhouse.operators.joins import having_key, spread_join
-from tillhouse.operators.latest import arrival_column, rows_after
-from tillhouse.operators.merge import merge_into
-from tillhouse.operators.stacking import stack
+from tillhouse.operators.latest import rows_after
+from tillhouse.operators.merge import merge_staged
 from tillhouse.session import side_by_side
-from tillhouse.storage.dated import DatedTable, Period
-from tillhouse.storage.scratch import staged
+from tillhouse.storage.dated import DatedTable, Period, overlapping
+from tillhouse.storage.scratch import staging_area
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -39,15 +42,16 @@ FACT_COLUMNS = (
 )
 FIRST_LOADED_COLUMNS = ("customer_key", "product_key")
 
-NO_POSITIONS = {"orders_through": None, "lines_through": None}
-
 type FactBuilder = Callable[[Deliveries], DataFrame]
 """Turns deliveries of orders and of lines into fact rows with ``order_id`` and ``sale_date``."""
 
 
-def fact_table(path: str, line_deliveries: DataFrame) -> DatedTable:
-    """The fact under ``path``, in folders of sale days, or of months if the deliveries are few."""
-    return DatedTable(line_deliveries.sparkSession, path, "sale_date", Period.suiting(line_deliveries))
+class FactTable(DatedTable):
+    """The fact under ``path`` in folders of sale dates, with the index of its deliveries."""
+
+    def __init__(self, spark: SparkSession, path: str, period: Period = Period.DAY):
+        super().__init__(spark, path, "sale_date", period)
+        self.index = DeliveryIndex(spark, f"{path}/index")
 
 
 @dataclass(frozen=True)
@@ -74,18 +78,11 @@ class SalesFact:
         wanted = rows_after(facts, "line_ts", lines_after)
         return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
 
-    def outdated_orders(self, facts: DataFrame) -> DataFrame:
-        """Stored orders with a product that changed category, or a user who has only now appeared.
-
-        Products are compared once each, so the fact is scanned for this but never shuffled.
-        """
-        products = self._product_keys()
-        now = products.selectExpr("product_id", "struct(product_key, category) AS _now")
-        compared = facts.select(products.columns).distinct().join(now, "product_id", "left")
-        changed = compared.where("NOT (product_key <=> _now.product_key AND category <=> _now.category)")
-        recategorised = having_key(facts, "product_id", changed)
-        identified = having_key(facts.where("customer_key IS NULL"), "user_id", self._customer_keys())
-        return recategorised.select("order_id").union(identified.select("order_id"))
+    def changes_since(self, earlier: "SalesFact") -> DataFrame:
+        """As ``member``, the products that came, went or changed category, and the users who have appeared."""
+        products = self._product_keys().union(earlier._product_keys()).groupBy("product_id", "category").count()
+        users = self._customer_keys().join(earlier._customer_keys(), "user_id", "left_anti")
+        return products.where("count = 1").selectExpr(_member("product_id")).union(users.selectExpr(_member("user_id")))
 
     def _customer_keys(self) -> DataFrame:
         return self.customers.where("is_current").select("user_id", "customer_key")
@@ -94,71 +91,93 @@ class SalesFact:
         return self.products.select("product_id", "product_key", "category")
 
 
-def _positions(orders: DataFrame, lines: DataFrame) -> dict[str, int]:
-    """The newest arrival among the orders and among the lines, if they have any, in one job."""
-    arrivals = {
-        name: rows.selectExpr(f"unix_micros({arrival_column(rows)}) AS arrival")
-        for name, rows in zip(NO_POSITIONS, (orders, lines))
-    }
-    return dict(stack(arrivals, "name").groupBy("name").max("arrival").collect())
+def _member(column: str, value: str | None = None) -> str:
+    return f"named_struct('dimension', '{column}', 'id', {value or column}) AS member"
+
+
+def orders_outdated_by(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """The stored orders with a changed product, or without a key for a user who has appeared, in one narrow scan."""
+    members = (_member("product_id"), _member("user_id", "if(customer_key IS NULL, user_id, NULL)"))
+    mentions = facts.select("order_id", F.explode(F.array(*map(F.expr, members))).alias("member"))
+    return having_key(mentions, "member", changes).select("order_id")
+
+
+def _with_first_customer_keys(rebuilt: DataFrame, replaced: DataFrame) -> DataFrame:
+    """A line keeps the ``customer_key`` that it was first given, for as long as its user stays the same."""
+    keys = replaced.selectExpr("order_item_id", "user_id", "customer_key AS first_key")
+    joined = rebuilt.join(keys, ["order_item_id", "user_id"], "left")
+    return joined.withColumn("customer_key", F.coalesce("first_key", "customer_key")).select(rebuilt.columns)
 
 
-def rebuild_fact(table: DatedTable, orders: DataFrame, lines: DataFrame, build: FactBuilder) -> None:
+def rebuild_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
     """Replace the fact, and note how far the deliveries have been read."""
     rows, reached = side_by_side(
-        table.spark, lambda: build(Deliveries.of(orders, lines)), lambda: _positions(orders, lines)
+        table.spark, lambda: build(Deliveries.of(orders, lines)), lambda: newest_arrivals(orders, lines)
     )
-    table.overwrite(rows, **NO_POSITIONS | reached)
+    table.overwrite(rows, merged=None, **NO_POSITIONS | reached, **state)
 
 
-def merge_above_high_water_mark(table: DatedTable, orders: DataFrame, lines: DataFrame, build: SalesFact) -> None:
+def start_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
+    """Rebuild the fact and index its deliveries, so that the next refresh reads only what is new."""
+    side_by_side(
+        table.spark,
+        lambda: rebuild_fact(table, orders, lines, build, **state),
+        lambda: table.index.catch_up(orders, lines),
+    )
+
+
+def merge_above_high_water_mark(table: FactTable, orders: DataFrame, lines: DataFrame, build: SalesFact) -> None:
     """Merge the lines that, like their order, were ingested after the fact's newest row.
 
-    Updated rows keep the surrogate keys they were first loaded with, and nothing is deleted.
+    Updated rows keep the surrogate keys they were first loaded with, and nothing is deleted. The
+    new mark is committed with the rows, so only the first merge after another refresh scans for it.
     """
-    mark = greatest_micros(table.read(), "ingestion_ts") if table.exists() else None
+    merged = table.state.get("merged") or table.state
+    mark = merged.get("mark") or (greatest_micros(table.read(), "ingestion_ts") if table.exists() else None)
     if mark is None:
-        rebuild_fact(table, orders, lines, build)
+        start_fact(table, orders, lines, build)
         return
-    new_orders = rows_after(orders, "ingestion_ts", mark)
-    changes = build(Deliveries.of(orders, lines).narrowed_to(new_orders, new_orders), lines_after=mark)
-    update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
-    merge_into(table, changes, ["order_item_id"], update)
+    reached = table.index.catch_up(orders, lines)
+    with staging_area(table.spark) as stage:
+        deliveries, days = table.index.deliveries_of(table.index.affected_since(merged), orders, lines, stage)
+        new = replace(deliveries, orders=rows_after(deliveries.orders, "ingestion_ts", mark))
+        changes = stage(build(new, lines_after=mark))
+        update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
+        progress = {**reached, "mark": greatest_micros(changes, "ingestion_ts") or mark}
+        merge_staged(table, changes, ["order_item_id"], update, overlapping(table.partitions(), days), merged=progress)
 
 
 def rework_affected_orders(
-    table: DatedTable,
+    table: FactTable,
     orders: DataFrame,
     lines: DataFrame,
     build: FactBuilder,
-    outdated: Callable[[DataFrame], DataFrame] | None = None,
+    outdated: DataFrame | None = None,
+    **state: Any,
 ) -> None:
-    """Rebuild just the orders that new deliveries affect, so the fact equals a full rebuild.
+    """Rebuild just the orders that new deliveries affect, and those whose ``order_id`` is in ``outdated``.
 
-    An order is affected by a new delivery of its header, or of any line that it has or had: one
-    corrected line changes the USD share of all the others. ``outdated`` can pick further orders
-    from the stored rows. The rows and the new load positions are committed together.
+    The fact then equals a full rebuild, except that lines keep their first ``customer_key``. The
+    rows and the new load positions are committed together.
     """
     if not table.exists():
-        rebuild_fact(table, orders, lines, build)
+        start_fact(table, orders, lines, build, **state)
         return
-    state = table.state
-    new_orders = rows_after(orders, arrival_column(orders), state.get("orders_through"))
-    new_lines = rows_after(lines, arrival_column(lines), state.get("lines_through"))
-
-    line_history = having_key(lines, "order_item_id", new_lines.select("order_item_id").distinct())
-    affected = new_orders.select("order_id").union(line_history.select("order_id"))
+    loaded, reached = table.state, table.index.catch_up(orders, lines)
+    affected = table.index.affected_since(loaded)
     if outdated is not None:
-        affected = affected.union(outdated(table.read()))
-
-    with staged(affected.dropna().distinct()) as order_ids:
-        reached, touched, deliveries = side_by_side(
-            table.spark,
-            lambda: _positions(new_orders, new_lines),
-            lambda: table.partitions_with(lambda facts: having_key(facts, "order_id", order_ids)),
-            lambda: Deliveries.of(orders, lines),
-        )
-        if reached or touched:
-            rebuilt = build(deliveries.narrowed_to(having_key(orders, "order_id", order_ids), order_ids))
-            kept = spread_join(table.read_partitions(touched), order_ids, "order_id", "left_anti")
-            table.replace_partitions(rebuilt.unionByName(kept), touched, **reached)
+        affected = affected.union(outdated.select(order_ref()))
+    elif reached.items() <= loaded.items():
+        return
+
+    table.compact()
+    with staging_area(table.spark) as stage:
+        order_refs = stage(affected.distinct())
+        deliveries, days = table.index.deliveries_of(order_refs, orders, lines, stage)
+        candidates = overlapping(table.partitions(), days)
+        touched = table.partitions_with(lambda facts: of_orders(facts, order_refs), candidates)
+        stored, rebuilt = table.read_partitions(touched), build(deliveries)
+        if touched and "customer_key" in rebuilt.columns:
+            rebuilt = _with_first_customer_keys(rebuilt, of_orders(stored, order_refs))
+        kept = spread_join(stored.select("*", order_ref()), order_refs, "order_ref", "left_anti").drop("order_ref")
+        table.replace_partitions(rebuilt.unionByName(kept), touched, merged=None, **reached, **state)

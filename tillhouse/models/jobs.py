@@ -31,11 +31,12 @@ from tillhouse.models.dimensions import (
 from tillhouse.models.facts import (
     FACT_COLUMNS,
     FactBuilder,
+    FactTable,
     SalesFact,
-    fact_table,
     merge_above_high_water_mark,
     rebuild_fact,
     rework_affected_orders,
+    start_fact,
 )
 from tillhouse.models.orders import current_orders_table, merge_orders
 from tillhouse.models.point_in_time import point_in_time_sales
@@ -53,8 +54,9 @@ from tillhouse.operators.history import snapshot_table
 from tillhouse.session import small_table
 from tillhouse.sources.exports import THREE_RUNS, TWO_RUNS, Cutoff, Exports
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 from tillhouse.storage.files import OwnedFolder
-from tillhouse.storage.scratch import run_folder
+from tillhouse.storage.scratch import run_folder, staging_area
 from tillhouse.storage.table import StoredTable
 
 # Silver views
@@ -97,13 +99,15 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, STG_PRODUCTS)
 
 
-def orders_upsert(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
+def orders_upsert(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS, period: Period = Period.DAY
+) -> DataFrame:
     """Maintain one current row per order by merging each run's new deliveries.
 
     Beside its latest values, an order keeps its first status and how often it was delivered.
     """
     exports = Exports(spark, data_dir)
-    table = current_orders_table(run_folder(spark, "orders") / "silver/orders_current", exports.orders)
+    table = current_orders_table(spark, run_folder(spark, "orders") / "silver/orders_current", period)
     for start, end in zip((None, *cutoffs), cutoffs):
         batch = exports.before(end).orders
         merge_orders(table, batch.where(F.col("ingestion_ts") >= instant(start)) if start else batch)
@@ -125,8 +129,9 @@ def _merge_customers(run: OwnedFolder, exports: Exports) -> DataFrame:
     return dimension.read()
 
 
-def _store_dimension(name: str, rows: DataFrame) -> DataFrame:
-    table = StoredTable(rows.sparkSession, run_folder(rows.sparkSession, "dimension") / f"gold/{name}")
+def _store_dimension(name: str, rows: DataFrame, *sort_by: str) -> DataFrame:
+    spark = rows.sparkSession
+    table = StoredTable(spark, run_folder(spark, "dimension") / f"gold/{name}", sort_by=sort_by)
     table.overwrite(rows)
     return table.read()
 
@@ -198,7 +203,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Days without orders have no row. Weekday numbers start with 1 for Sunday.
     """
-    return _store_dimension("dim_date", date_dimension(Exports(spark, data_dir).orders))
+    return _store_dimension("dim_date", date_dimension(Exports(spark, data_dir).orders), "date_day")
 
 
 def surrogate_keys_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,24 +221,26 @@ def _fact_builder(run: OwnedFolder, exports: Exports) -> SalesFact:
     return SalesFact(_merge_customers(run, exports), product_dimension(STG_PRODUCTS.of(exports)))
 
 
-def fct_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_sales_full_refresh(spark: SparkSession, data_dir: str, period: Period = Period.DAY) -> DataFrame:
     """Rebuild the order-line fact with its dimension keys and allocated USD.
 
     One row per line whose order exists, each from its latest delivery.
     """
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
-    fact = fact_table(run / "gold/fct_sales", exports.order_items)
+    fact = FactTable(spark, run / "gold/fct_sales", period)
     rebuild_fact(fact, exports.orders, exports.order_items, _fact_builder(run, exports))
     return fact.read().select(*FACT_COLUMNS)
 
 
-def fct_sales_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+def fct_sales_incremental(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS, period: Period = Period.DAY
+) -> DataFrame:
     """Load the fact run by run, by high-water mark and keyed merge.
 
     A line is only merged if both it and its order are new, so this misses rows that arrive apart.
     """
     run, exports = run_folder(spark, "fact"), Exports(spark, data_dir)
-    fact = fact_table(run / "gold/fct_sales", exports.order_items)
+    fact = FactTable(spark, run / "gold/fct_sales", period)
     for visible in map(exports.before, cutoffs):
         merge_above_high_water_mark(fact, visible.orders, visible.order_items, _fact_builder(run, visible))
     not_reported = ("customer_key", "currency", "unit_price", "discount_pct", "final_price_local", "sale_date")
@@ -264,13 +271,15 @@ def _sales_with_last_run(cutoffs: Sequence[Cutoff], deliveries: Deliveries) -> D
     )
 
 
-def fct_sales_late_arrivals(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS) -> DataFrame:
+def fct_sales_late_arrivals(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = THREE_RUNS, period: Period = Period.DAY
+) -> DataFrame:
     """Load the fact in runs that each rework only the affected orders, and lose nothing.
 
     The result equals a rebuild. ``last_run`` is the run that brought the order's newest row.
     """
     exports = Exports(spark, data_dir)
-    fact = fact_table(run_folder(spark, "fact") / "gold/fct_sales", exports.order_items)
+    fact = FactTable(spark, run_folder(spark, "fact") / "gold/fct_sales", period)
     for visible in map(exports.before, cutoffs):
         rework_affected_orders(fact, visible.orders, visible.order_items, partial(_sales_with_last_run, cutoffs))
     return fact.read().drop("sale_date")
@@ -292,7 +301,7 @@ def fct_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _serve(spark: SparkSession, aggregate: Aggregate, facts: DataFrame) -> DataFrame:
     run = run_folder(spark, "aggregate")
-    table = StoredTable(spark, run / f"gold/{aggregate.name}")
+    table = StoredTable(spark, run / f"gold/{aggregate.name}", sort_by=aggregate.keys)
     table.overwrite(aggregate.summarise(facts))
     return spark.table(aggregate.publish(table, Catalog.private_to(run)))
 
@@ -318,10 +327,11 @@ def _refresh_trailing(
     spark: SparkSession, aggregate: Aggregate, runs: Sequence[tuple[Exports, FactBuilder]]
 ) -> DataFrame:
     """Merge a trailing window once for each state of the exports, with facts derived from that state."""
-    table = StoredTable(spark, run_folder(spark, "aggregate") / f"gold/{aggregate.name}")
+    table = StoredTable(spark, run_folder(spark, "aggregate") / f"gold/{aggregate.name}", sort_by=aggregate.keys)
     for number, (visible, build) in enumerate(runs, start=1):
         marked = aggregate.stamped(refreshed=number == len(runs))
-        marked.merge_trailing_days(table, partial(sales_since, build, Deliveries.in_bronze(visible)))
+        with staging_area(spark) as stage:
+            marked.merge_trailing_days(table, partial(sales_since, build, visible, stage))
     return table.read().select(*aggregate.keys, *MEASURES, "refreshed")
 
 
@@ -351,7 +361,9 @@ def _dated_sales(deliveries: Deliveries) -> DataFrame:
     return dated.select("order_item_id", "order_id", "quantity", "final_price_usd", "sale_date")
 
 
-def agg_affected_days_refresh(spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS) -> DataFrame:
+def agg_affected_days_refresh(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS, period: Period = Period.DAY
+) -> DataFrame:
     """Store the daily aggregate by day, then replace exactly the days whose lines have changed.
 
     Unlike a trailing window this stays right however late a correction is. ``changed_lines`` counts the lines
@@ -359,10 +371,10 @@ def agg_affected_days_refresh(spark: SparkSession, data_dir: str, cutoffs: Seque
     """
     run = run_folder(spark, "aggregate")
     first, *later = map(Exports(spark, data_dir).before, cutoffs)
-    fact = fact_table(run / "gold/fct_sales", first.order_items)
+    fact = FactTable(spark, run / "gold/fct_sales", period)
     table = StoredTable(spark, run / "gold/agg_daily_sales", partition_by="sale_date")
 
-    rebuild_fact(fact, first.orders, first.order_items, _dated_sales)
+    start_fact(fact, first.orders, first.order_items, _dated_sales)
     DAILY_SALES.rebuild(table, fact)
     changed = {}
     for visible in later:

@@ -1,14 +1,15 @@
 """The current-state orders table: one row per order, maintained by keyed merge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.bloom import narrowed_for_join
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.merge import merge_into
-from tillhouse.storage.dated import DatedTable, Period
-from tillhouse.storage.table import StoredTable
+from tillhouse.operators.merge import upsert
+from tillhouse.storage.dated import DatedTable, Period, overlapping
+from tillhouse.storage.scratch import staged
+from tillhouse.storage.table import distinct_values
 
 CHANGEABLE_COLUMNS = (
     "user_id",
@@ -20,13 +21,13 @@ CHANGEABLE_COLUMNS = (
 )
 
 
-def current_orders_table(path: str, deliveries: DataFrame) -> DatedTable:
+def current_orders_table(spark: SparkSession, path: str, period: Period = Period.DAY) -> DatedTable:
     """Laid out by the date an order was first seen, which no update can change."""
-    return DatedTable(deliveries.sparkSession, path, "first_seen_on", Period.suiting(deliveries))
+    return DatedTable(spark, path, "first_seen_on", period)
 
 
 def _summarise(deliveries: DataFrame) -> DataFrame:
-    """One row per order from its distinct new deliveries; ``_deliveries`` counts its stored ones."""
+    """One row per order from its distinct new deliveries; ``_deliveries`` and ``_day`` are from its stored row."""
     first = F.struct(
         F.col("order_status").alias("first_status"), F.col("ingestion_ts").alias("first_ingestion_ts")
     )
@@ -34,23 +35,32 @@ def _summarise(deliveries: DataFrame) -> DataFrame:
         F.max_by(F.struct(*CHANGEABLE_COLUMNS), "ingestion_ts").alias("latest"),
         F.min_by(first, "ingestion_ts").alias("first"),
         (F.count("*") + F.coalesce(F.max("_deliveries"), F.lit(0))).alias("deliveries"),
+        F.max("_day").alias("_day"),
     )
-    flat = orders.select("order_id", "latest.*", "first.*", "deliveries")
+    flat = orders.select("order_id", "latest.*", "first.*", "deliveries", "_day")
     return flat.withColumn("first_seen_on", utc_date("first_ingestion_ts"))
 
 
-def merge_orders(table: StoredTable, batch: DataFrame) -> None:
+def merge_orders(table: DatedTable, batch: DataFrame) -> None:
     """Apply a batch of order deliveries; batches must come in ``ingestion_ts`` order.
 
     The newest delivery overwrites the changeable columns, even with null, while ``first_status``
     and ``first_ingestion_ts`` stay as first stored. Deliveries that are not newer than the stored
-    row are ignored, so applying a batch twice changes nothing.
+    row are ignored, so applying a batch twice changes nothing. The stored keys are scanned once,
+    and only the folders of updated orders are rewritten.
     """
     deliveries = batch.select("order_id", *CHANGEABLE_COLUMNS).distinct()
     if not table.exists():
-        table.overwrite(_summarise(deliveries.withColumn("_deliveries", F.lit(0))))
+        unseen = deliveries.selectExpr("*", "0 AS _deliveries", "date(NULL) AS _day")
+        table.overwrite(_summarise(unseen).drop("_day"))
         return
-    stored = table.read().selectExpr("order_id", "ingestion_ts AS _seen", "deliveries AS _deliveries")
+    table.compact()
+    stored = table.read().selectExpr(
+        "order_id", "ingestion_ts AS _seen", "deliveries AS _deliveries", "first_seen_on AS _day"
+    )
     compared = spread_join(deliveries, narrowed_for_join(stored, batch, ["order_id"]), "order_id", "left")
-    newer = compared.where("_seen IS NULL OR ingestion_ts > _seen")
-    merge_into(table, _summarise(newer), ["order_id"], update=[*CHANGEABLE_COLUMNS, "deliveries"])
+    with staged(_summarise(compared.where("_seen IS NULL OR ingestion_ts > _seen"))) as changes:
+        touched = overlapping(table.partitions(), distinct_values(changes, "_day"))
+        update = [*CHANGEABLE_COLUMNS, "deliveries"]
+        merged = upsert(table.read_partitions(touched), changes.drop("_day"), ["order_id"], update)
+        table.replace_partitions(merged, touched)

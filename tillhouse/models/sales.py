@@ -6,29 +6,29 @@ proportion to their local amounts. Every table and report on sales starts from h
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_literal, utc_date
+from tillhouse.functions.dates import instant, utc_date
 from tillhouse.functions.money import allocate_cents, from_cents, to_cents
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.bloom import possibly_among
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.skew import hot_keys
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import Bronze
+from tillhouse.storage.scratch import Stage
 
 
 def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """The line deliveries that some orders need, and a few more, picked without a shuffle.
+    """The line deliveries that some orders need, and no others.
 
     A later delivery may have moved a line to another order, so every delivery of a line that
-    ever named one of the orders is kept. Lines kept needlessly just find no header.
+    ever named one of the orders is kept.
     """
-    naming_them = possibly_among(lines, order_ids, ["order_id"])
-    return possibly_among(lines, naming_them, ["order_item_id"])
+    return having_key(lines, "order_item_id", having_key(lines, "order_id", order_ids))
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,6 @@ class Deliveries:
     def in_bronze(cls, bronze: Bronze) -> "Deliveries":
         return cls.of(bronze.orders, bronze.order_items)
 
-    def narrowed_to(self, orders: DataFrame, order_ids: DataFrame) -> "Deliveries":
-        """Only the given order rows, and little more than the lines of ``order_ids``."""
-        return Deliveries(orders, lines_of_orders(self.lines, order_ids), self.huge_orders)
-
 
 def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """``order_id`` and the named columns of each order, and ``sale_date`` if ``order_date`` is one."""
@@ -103,13 +99,19 @@ def sales_lines(
     return allocate_usd(headers, latest_lines(deliveries.lines, "final_price", *line_columns), deliveries.huge_orders)
 
 
-def sales_since(build: Callable[[Deliveries], DataFrame], deliveries: Deliveries, first_day: date | None) -> DataFrame:
-    """Build the sales lines dated from a day on, or all for None, leaving older lines in the scan."""
+def sales_since(
+    build: Callable[[Deliveries], DataFrame], bronze: Bronze, stage: Stage, first_day: date | None
+) -> DataFrame:
+    """Build the sales lines dated from a day on, or all for None.
+
+    Only the deliveries of orders that were ever dated so are sorted and shuffled; ``stage`` sets them aside.
+    """
     if first_day is None:
-        return build(deliveries)
-    start = day_literal(first_day)
-    recent = deliveries.orders.where(utc_date("order_date") >= start)
-    return build(deliveries.narrowed_to(deliveries.orders, recent)).where(F.col("sale_date") >= start)
+        return build(Deliveries.in_bronze(bronze))
+    start = instant(datetime.combine(first_day, time(), UTC))
+    recent = bronze.orders.where(F.col("order_date") >= start)
+    narrowed = (having_key(bronze.orders, "order_id", recent), lines_of_orders(bronze.order_items, recent))
+    return build(Deliveries.of(*concurrently(bronze.spark, stage, narrowed))).where(F.col("order_date") >= start)
 
 
 def with_category(lines: DataFrame, categories: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ one row per extract, so the windows below are bounded by the number of extracts,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import zip_longest
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,18 +17,19 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.latest import rows_after
 from tillhouse.session import small_table
+from tillhouse.storage.scratch import Stage, materialize, staging_area
 from tillhouse.storage.table import StoredTable
 
-MAX_EXTRACTS_PER_PASS = 100_000
+# The times of one pass are collected and broadcast. Any further extracts take further passes.
+EXTRACTS_PER_PASS = 100_000
 
+OPEN = ("true",)
 
-def extract_times(extracts: DataFrame) -> list[int]:
-    """When the extracts were taken, oldest first, in epoch microseconds."""
-    stamps = extracts.select(F.unix_micros("ingestion_ts")).distinct()
-    times = sorted(row[0] for row in stamps.take(MAX_EXTRACTS_PER_PASS + 1))
-    if len(times) > MAX_EXTRACTS_PER_PASS:
-        raise ValueError("too many distinct ingestion_ts values: stamp each extract with one time")
-    return times
+
+def _oldest_times(extracts: DataFrame) -> list[int]:
+    """When the extracts of the next pass were taken, oldest first, in epoch microseconds."""
+    stamps = extracts.select(F.unix_micros("ingestion_ts").alias("time")).dropna().distinct()
+    return [row.time for row in stamps.orderBy("time").take(EXTRACTS_PER_PASS)]
 
 
 @dataclass(frozen=True)
@@ -41,30 +44,44 @@ class HistoryRule:
     close_missing: bool
 
     def versions(self, extracts: DataFrame) -> DataFrame:
-        """The whole history of the extracts, computed in one pass however many there are.
+        """The whole history of the extracts.
 
         Beside the key and the tracked values, a version has ``scd_id``, ``valid_from``,
         ``valid_to`` (null while open) and ``close_reason`` ('changed' or 'deleted').
         """
-        return self._runs(self._sightings(extracts, extract_times(extracts)))
+        return self._advance(None, extracts, materialize)[0]
 
-    def apply(self, table: StoredTable, extracts: DataFrame) -> None:
+    def apply(self, table: StoredTable, extracts: DataFrame, **state: Any) -> None:
         """Bring a table from ``snapshot_table`` up to date with the extracts it has not seen.
 
         Only the open versions are read and replaced; versions closed earlier keep their files.
         """
         pending = rows_after(extracts, "ingestion_ts", table.state.get("applied_through"))
-        times = extract_times(pending)
-        if table.exists() and not times:
-            return
-        sightings = self._sightings(pending, times)
-        if table.exists():
-            still_open = table.read_partitions(["true"]).select(
-                self.key, "valid_from", *self.tracked, instant(times[0]).alias("_next_extract")
-            )
-            sightings = sightings.unionByName(still_open)
-        versions = self._runs(sightings).withColumn("is_open", F.col("valid_to").isNull())
-        table.replace_partitions(versions, ["true"], applied_through=max(times, default=None))
+        with staging_area(table.spark) as stage:
+            versions, through = self._advance(table.read_partitions(OPEN) if table.exists() else None, pending, stage)
+            if through is not None or not table.exists():
+                table.compact()
+                table.replace_partitions(_with_is_open(versions), OPEN, applied_through=through, **state)
+
+    def apply_current(self, table: StoredTable, rows: DataFrame, name: str | None = None) -> None:
+        """Apply the current state of a source, one row per key, as one extract taken at its newest ``ingestion_ts``.
+
+        If the last extract applied had the same time or ``name`` but other rows, it was incomplete
+        or has been corrected. Its effects are undone first, so a key that only came late was never missing.
+        """
+        content = F.xxhash64(F.to_json(F.struct(self.key, *self.tracked), {"timeZone": "UTC"}))
+        taken_at, signature = rows.agg(F.unix_micros(F.max("ingestion_ts")), F.bit_xor(content)).first()
+        last, noted = table.state, {"extract": name, "signature": signature}
+        applied_at = last.get("applied_through")
+        is_same_extract = taken_at == applied_at or (name is not None and name == last.get("extract"))
+        if taken_at is None or not is_same_extract:
+            self.apply(table, rows.withColumn("ingestion_ts", instant(taken_at or 0)), **noted)
+        elif signature != last.get("signature"):
+            time = instant(applied_at)
+            earlier = table.read().where(F.col("valid_from") < time)
+            closed = F.coalesce(F.col("valid_to") < time, F.lit(False))
+            sightings = self._sightings(rows.withColumn("ingestion_ts", time), [applied_at], earlier.where(~closed))
+            table.overwrite(_with_is_open(self._runs(sightings)).unionByName(earlier.where(closed)), **noted)
 
     def changes(self, versions: DataFrame) -> DataFrame:
         """The inserts, updates and deletes behind a history, with the columns each update changed."""
@@ -87,15 +104,31 @@ class HistoryRule:
         events = versions.select(self.key, F.array(opened, deleted).alias("_events"))
         return events.select(self.key, F.inline("_events")).where("extract_ts IS NOT NULL")
 
-    def _sightings(self, extracts: DataFrame, times: list[int]) -> DataFrame:
-        """One row per key and extract, with the time of the extract that follows."""
+    def _advance(self, still_open: DataFrame | None, extracts: DataFrame, store: Stage) -> tuple[DataFrame, int | None]:
+        """What becomes of the open versions over the extracts, with all new versions, and the last extract's time."""
+        closed, through = [], None
+        while True:
+            times = _oldest_times(rows_after(extracts, "ingestion_ts", through))
+            versions, through = self._runs(self._sightings(extracts, times, still_open)), max(times, default=through)
+            if len(times) < EXTRACTS_PER_PASS:
+                return reduce(DataFrame.unionByName, closed, versions), through
+            versions = store(versions)
+            closed.append(versions.where("valid_to IS NOT NULL"))
+            still_open = versions.where("valid_to IS NULL")
+
+    def _sightings(self, extracts: DataFrame, times: list[int], still_open: DataFrame | None) -> DataFrame:
+        """One row per open version, and per key and extract among ``times``, with the time of the next extract."""
         pairs = small_table(extracts.sparkSession, zip_longest(times, times[1:]), "a long, b long")
         calendar = pairs.select(
             F.timestamp_micros("a").alias("valid_from"),
             F.timestamp_micros("b").alias("_next_extract"),
         )
         seen = extracts.select(self.key, F.col("ingestion_ts").alias("valid_from"), *self.tracked)
-        return seen.distinct().join(F.broadcast(calendar), "valid_from")
+        sightings = seen.distinct().join(F.broadcast(calendar), "valid_from")
+        if still_open is None:
+            return sightings
+        first = F.timestamp_micros(F.lit(min(times, default=None)).cast("bigint")).alias("_next_extract")
+        return sightings.unionByName(still_open.select(self.key, "valid_from", *self.tracked, first))
 
     def _runs(self, sightings: DataFrame) -> DataFrame:
         """Collapse consecutive equal sightings into versions."""
@@ -129,6 +162,10 @@ class HistoryRule:
         )
 
 
+def _with_is_open(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("is_open", F.col("valid_to").isNull())
+
+
 def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
     """A stored history, laid out so that open versions can be replaced on their own."""
     return StoredTable(spark, path, partition_by="is_open")

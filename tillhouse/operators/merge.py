@@ -10,7 +10,7 @@ from tillhouse.operators.bloom import narrowed_for_join
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import staged
-from tillhouse.storage.table import StoredTable
+from tillhouse.storage.table import Partition, StoredTable
 
 
 class RepeatedKeyError(ValueError):
@@ -55,17 +55,32 @@ def merge_into(
 ) -> None:
     """Upsert into a stored table in one commit, rewriting only partitions that hold a matched key."""
     with staged(source) as changes:
-        if not table.exists() or table.partition_by is None:
-            require_unique(changes, keys)
-            merged = upsert(table.read(), changes, keys, update) if table.exists() else changes
-            table.overwrite(merged, **state)
-            return
-
-        def matched(stored: DataFrame) -> DataFrame:
-            return null_safe_join(narrowed_for_join(stored, changes, keys), changes.select(*keys), keys, "left_semi")
-
-        touched, _ = side_by_side(
-            table.spark, lambda: table.partitions_with(matched), lambda: require_unique(changes, keys)
-        )
-        merged = upsert(table.read_partitions(touched), changes, keys, update)
-        table.replace_partitions(merged, touched, **state)
+        merge_staged(table, changes, keys, update, **state)
+
+
+def merge_staged(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    update: Collection[str] | None = None,
+    candidates: Collection[Partition] | None = None,
+    **state: Any,
+) -> None:
+    """Like ``merge_into``, for changes that are already written down.
+
+    A caller that knows in which ``candidates`` the keys can lie spares the scan of all other partitions.
+    """
+    if not table.exists() or table.partition_by is None:
+        require_unique(changes, keys)
+        merged = upsert(table.read(), changes, keys, update) if table.exists() else changes
+        table.overwrite(merged, **state)
+        return
+
+    def matched(stored: DataFrame) -> DataFrame:
+        return null_safe_join(narrowed_for_join(stored, changes, keys), changes.select(*keys), keys, "left_semi")
+
+    touched, _ = side_by_side(
+        table.spark, lambda: table.partitions_with(matched, candidates), lambda: require_unique(changes, keys)
+    )
+    table.compact()
+    table.replace_partitions(upsert(table.read_partitions(touched), changes, keys, update), touched, **state)

@@ -1,6 +1,6 @@
 """Which models there are, and what each is built from."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from tillhouse.models.aggregates import AGGREGATES
@@ -41,6 +41,15 @@ def built_on(names: Iterable[str]) -> set[str]:
     return dependants
 
 
+def with_missing_parents(names: Iterable[str], missing: Collection[str]) -> set[str]:
+    """The named models, and those among ``missing`` that they cannot be built without."""
+    needed = set(names)
+    for model in reversed(MODELS):
+        if model.name in needed:
+            needed.update(parent for parent in model.parents if parent in missing)
+    return needed
+
+
 def select_models(selectors: Iterable[str] | None) -> set[str]:
     """The names that selectors stand for: a layer, a model, or 'model+' for all built on it too."""
     if selectors is None:

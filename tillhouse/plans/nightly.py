@@ -4,13 +4,14 @@ from tillhouse.plans.warehouse import Refresh, RunResult, Warehouse
 from tillhouse.sources.bronze import BronzeStore
 from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 
 
-def run_nightly(zone: LandingZone, root: str, catalog: Catalog | None = None) -> RunResult:
+def run_nightly(zone: LandingZone, root: str, catalog: Catalog | None = None, period: Period = Period.DAY) -> RunResult:
     """Load the new files into the bronze tables under ``root``, then refresh and test the rest.
 
     The run is named after the state of bronze. Starting it again after a failure therefore
     resumes it, and starting it again with no new files changes nothing.
     """
     bronze = BronzeStore(zone.spark, root).load_all(zone)
-    return Warehouse(bronze, root, catalog).run(f"nightly-{bronze.revision}", Refresh.LOSSLESS)
+    return Warehouse(bronze, root, catalog, period).run(f"nightly-{bronze.revision}", Refresh.LOSSLESS)

@@ -6,39 +6,42 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.models.aggregates import AGGREGATES, DAILY_SALES, Aggregate
 from tillhouse.models.customers import (
     CUSTOMER_HISTORY,
-    as_one_extract,
     customer_dimension_table,
     merge_customer_dimension,
     rebuild_customer_dimension,
+    snapshot_current_users,
 )
-from tillhouse.models.dimensions import date_dimension, product_dimension
+from tillhouse.models.dimensions import extend_date_dimension, product_dimension
 from tillhouse.models.facts import (
+    FactTable,
     SalesFact,
-    fact_table,
     merge_above_high_water_mark,
-    rebuild_fact,
+    orders_outdated_by,
     rework_affected_orders,
+    start_fact,
 )
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.models.staging import STAGING_VIEWS
 from tillhouse.operators.history import snapshot_table
+from tillhouse.operators.latest import rows_after
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.lineage import LAYERS, STAGES, Model, built_on, select_models
+from tillhouse.plans.lineage import LAYERS, STAGES, Model, built_on, select_models, with_missing_parents
 from tillhouse.quality.audits import aggregate_drift
 from tillhouse.quality.rules import QualityReport, run_rules
 from tillhouse.quality.suites import ALL_RULES
 from tillhouse.session import concurrently, side_by_side, small_table
-from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.entities import ENTITIES, ORDERS, SALES_ENTITIES, USERS
 from tillhouse.sources.exports import Bronze
 from tillhouse.storage import files
 from tillhouse.storage.catalog import Catalog
-from tillhouse.storage.dated import DatedTable
+from tillhouse.storage.dated import Period
+from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,7 @@ log = logging.getLogger(__name__)
 _SOURCES = {entity.name: entity for entity in ENTITIES}
 _VIEWS = {view.name: view for view in STAGING_VIEWS}
 _AGGREGATES = {aggregate.name: aggregate for aggregate in AGGREGATES}
+_KEYED_DIMENSIONS = ("dim_customers", "dim_products")
 
 
 class Refresh(Enum):
@@ -73,10 +77,11 @@ class Warehouse:
     """The tables under ``root``, with one folder per layer.
 
     All state lives in that folder, so any process can carry on where another stopped. Given a
-    ``catalog``, each model is also published as a view in its layer's namespace.
+    ``catalog``, each model is also published as a view in its layer's namespace. ``period`` is how
+    many sale dates share a folder of the fact.
     """
 
-    def __init__(self, bronze: Bronze, root: str, catalog: Catalog | None = None):
+    def __init__(self, bronze: Bronze, root: str, catalog: Catalog | None = None, period: Period = Period.DAY):
         spark = self.spark = bronze.spark
         self.bronze = bronze
         self.root = root
@@ -84,8 +89,10 @@ class Warehouse:
         self.tables = {
             "scd_customers": snapshot_table(spark, f"{root}/snapshots/scd_customers"),
             "dim_customers": customer_dimension_table(spark, f"{root}/gold/dim_customers"),
-            "fct_sales": fact_table(f"{root}/gold/fct_sales", bronze.order_items),
-            **{name: StoredTable(spark, f"{root}/gold/{name}") for name in ("dim_products", "dim_date", *_AGGREGATES)},
+            "dim_products": StoredTable(spark, f"{root}/gold/dim_products"),
+            "dim_date": StoredTable(spark, f"{root}/gold/dim_date", sort_by=["date_day"]),
+            "fct_sales": FactTable(spark, f"{root}/gold/fct_sales", period),
+            **{each.name: StoredTable(spark, f"{root}/gold/{each.name}", sort_by=each.keys) for each in AGGREGATES},
         }
         self.test_results = StoredTable(spark, f"{root}/audit/test_results", partition_by="run_id")
 
@@ -127,14 +134,15 @@ class Warehouse:
     ) -> RunResult:
         """Build the selected models in dependency order, test them and record the results.
 
-        Each finished model is noted under ``run_id``, and starting the same run again resumes
-        after those. Every step is idempotent, so a stop just before its note is harmless too.
+        Tables that a selected model needs and that were never built are built too. Each finished
+        model is noted under ``run_id``, and starting the same run again resumes after those.
+        Every step is idempotent, so a stop just before its note is harmless too.
         Failed tests are recorded but stop nothing, unless ``skip_after_failed_tests`` is set.
         ``stop_after`` ends the run before anything is built on that model.
         """
         if not re.fullmatch(r"\w[\w.-]*", run_id, re.ASCII):
             raise ValueError(f"{run_id!r} cannot name a run: use letters, digits, '_', '.' and '-'")
-        selected = select_models(select)
+        selected = with_missing_parents(select_models(select), self._unbuilt())
         if stop_after:
             selected -= built_on(select_models([stop_after]))
 
@@ -146,15 +154,21 @@ class Warehouse:
             result = RunResult(self._build_models(selected, run_id, refresh), QualityReport())
 
         if result.tests.outcomes:
-            outcomes = result.tests.to_frame(self.spark).withColumn("run_id", F.lit(run_id))
-            self.test_results.replace_partitions(outcomes, [run_id])
-            log.info("run %s tested its models: %s", run_id, result.tests)
+            self.record_tests(run_id, result.tests)
         return result
 
+    def record_tests(self, run_id: str, report: QualityReport) -> None:
+        """Store each outcome in ``test_results``, along with its ``layer`` and whether that whole ``layer_passed``."""
+        failed_layers = {LAYERS[name] for name in report.failed_tables}
+        layers = ((run_id, name, layer, layer not in failed_layers) for name, layer in LAYERS.items())
+        schema = "run_id string, table_name string, layer string, layer_passed boolean"
+        outcomes = report.to_frame(self.spark).join(small_table(self.spark, layers, schema), "table_name")
+        self.test_results.replace_partitions(outcomes, [run_id])
+        log.log(logging.INFO if report.passed else logging.WARNING, "run %s: %s", run_id, report)
+
     def check(self, names: Iterable[str]) -> QualityReport:
         """Run the data tests of the named tables, except those that need a table not built yet."""
-        names = set(names)
-        missing = {name for name, table in self.tables.items() if not table.exists()}
+        names, missing = set(names), self._unbuilt()
         rules = [rule for rule in ALL_RULES if rule.table in names and not rule.tables & missing]
         tables = {name: self.read(name) for name in sorted(set().union(*(rule.tables for rule in rules)))}
         # The two large views pass bronze through as it is, so their keys need only be tallied once.
@@ -163,6 +177,9 @@ class Warehouse:
                 tables[view.name] = tables[view.entity.name]
         return run_rules(tables, rules)
 
+    def _unbuilt(self) -> set[str]:
+        return {name for name, table in self.tables.items() if not table.exists()}
+
     def _build_and_test(self, selected: set[str], run_id: str, refresh: Refresh) -> RunResult:
         """Bronze and silver do not wait for anything to be built, so they are tested meanwhile."""
         stored = selected & self.tables.keys()
@@ -214,7 +231,7 @@ class Warehouse:
         table = self.tables[name]
         match name:
             case "scd_customers":
-                CUSTOMER_HISTORY.apply(table, as_one_extract(self.read("stg_users")))
+                snapshot_current_users(table, self.read("stg_users"), self.bronze.extract_day(USERS))
             case "dim_customers" if refresh is Refresh.FULL:
                 rebuild_customer_dimension(table, self.read("scd_customers"))
             case "dim_customers":
@@ -222,22 +239,44 @@ class Warehouse:
             case "dim_products":
                 table.overwrite(product_dimension(self.read("stg_products")))
             case "dim_date":
-                table.overwrite(date_dimension(self.read("stg_orders")))
+                self._store_dates(table, refresh)
             case "fct_sales":
                 self._store_fact(table, refresh)
             case _:
                 self._store_aggregate(_AGGREGATES[name], table, refresh)
 
-    def _store_fact(self, table: DatedTable, refresh: Refresh) -> None:
+    def _store_dates(self, table: StoredTable, refresh: Refresh) -> None:
+        withdrawn = self.bronze.withdrawn(ORDERS)
+        if withdrawn is not None:
+            withdrawn = rows_after(withdrawn, "loaded_at", table.state.get("orders_through")).first()
+        rebuild = refresh is not Refresh.LOSSLESS or withdrawn is not None
+        extend_date_dimension(table, self.read("stg_orders"), rebuild)
+
+    def _store_fact(self, table: FactTable, refresh: Refresh) -> None:
         orders, lines = self.read("stg_orders"), self.read("stg_order_items")
-        build = SalesFact(self.read("dim_customers"), self.read("dim_products"))
-        match refresh:
-            case Refresh.FULL:
-                rebuild_fact(table, orders, lines, build)
-            case Refresh.HIGH_WATER_MARK:
-                merge_above_high_water_mark(table, orders, lines, build)
-            case Refresh.LOSSLESS:
-                rework_affected_orders(table, orders, lines, build, build.outdated_orders)
+        versions = [self.tables[name].version for name in _KEYED_DIMENSIONS]
+        build = self._fact_builder(versions)
+        if any(self.bronze.withdrawn(entity) is not None for entity in SALES_ENTITIES):
+            table.index.catch_up(*map(self.bronze.arrivals, SALES_ENTITIES))
+        if refresh is Refresh.FULL or not table.exists():
+            start_fact(table, orders, lines, build, dimensions=versions)
+        elif refresh is Refresh.HIGH_WATER_MARK:
+            merge_above_high_water_mark(table, orders, lines, build)
+        else:
+            with staged(build.changes_since(self._last_fact_builder(table))) as changes:
+                outdated = None if changes.isEmpty() else orders_outdated_by(changes, table.read())
+                rework_affected_orders(table, orders, lines, build, outdated, dimensions=versions)
+
+    def _fact_builder(self, versions: Sequence[int]) -> SalesFact:
+        return SalesFact(*(self.tables[name].read(version) for name, version in zip(_KEYED_DIMENSIONS, versions)))
+
+    def _last_fact_builder(self, table: FactTable) -> SalesFact:
+        """The dimensions as the fact last saw them or, if those versions are gone, as far as its rows show them."""
+        try:
+            return self._fact_builder(table.state["dimensions"])
+        except (KeyError, AnalysisException):
+            products = table.read().where("product_key IS NOT NULL").select("product_id", "product_key", "category")
+            return SalesFact(self.read("dim_customers").limit(0), products.distinct())
 
     def _store_aggregate(self, aggregate: Aggregate, table: StoredTable, refresh: Refresh) -> None:
         fact = self.tables["fct_sales"]

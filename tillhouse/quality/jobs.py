@@ -1,60 +1,54 @@
 """Test suites and audits over a folder of exports."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.staging import STAGING_VIEWS, STG_PRODUCTS, STG_USERS
+from tillhouse.models.staging import STG_PRODUCTS, STG_USERS
 from tillhouse.operators.stacking import stack
+from tillhouse.plans.lineage import select_models
 from tillhouse.plans.warehouse import Refresh, Warehouse
 from tillhouse.quality import audits
-from tillhouse.quality.rules import QualityReport, run_rules
-from tillhouse.quality.suites import BRONZE_RULES, SILVER_RULES
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.scratch import run_folder, save
 
-log = logging.getLogger(__name__)
-
 FIRST_CHECK = datetime(2025, 8, 1, 12, tzinfo=UTC)
 LAST_CHECK = datetime(2026, 2, 4, 12, tzinfo=UTC)
 
 
-def _announce(spark: SparkSession, layer: str, report: QualityReport) -> DataFrame:
-    log.log(logging.INFO if report.passed else logging.WARNING, "%s layer %s", layer, report)
+def _test_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    warehouse = Warehouse(Exports(spark, data_dir), run_folder(spark, layer).path)
+    report = warehouse.check(select_models([layer]))
+    warehouse.record_tests(layer, report)
     return report.to_frame(spark)
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each rule on the four bronze tables.
 
-    Every rule runs whatever fails, and the verdict on the whole layer is logged.
+    Every rule runs whatever fails, and the verdict on the whole layer is stored under ``audit``.
     """
-    bronze = Exports(spark, data_dir)
-    tables = {entity.name: bronze.table(entity) for entity in ENTITIES}
-    return _announce(spark, "bronze", run_rules(tables, BRONZE_RULES))
+    return _test_layer(spark, data_dir, "bronze")
 
 
 def dq_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each rule on the four silver views.
 
-    The rules cover keys, required columns, references and amounts. The layer's verdict is logged.
+    The rules cover keys, required columns, references and amounts. The layer's verdict is stored under ``audit``.
     """
-    bronze = Exports(spark, data_dir)
-    tables = {view.name: view.of(bronze) for view in STAGING_VIEWS}
-    return _announce(spark, "silver", run_rules(tables, SILVER_RULES))
+    return _test_layer(spark, data_dir, "silver")
 
 
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold layer from the whole history and report its failures per rule.
 
-    The rules cover keys, references, statuses, quantities and revenue. The layer's verdict is logged.
+    The rules cover keys, references, statuses, quantities and revenue. The layer's verdict is stored under ``audit``.
     """
     run, exports = run_folder(spark, "gold"), Exports(spark, data_dir)
     warehouse = Warehouse(exports, run.path)
     warehouse.backfill_customers(STG_USERS.history(exports))
-    return _announce(spark, "gold", warehouse.run("build", Refresh.FULL, select=["gold"]).tests)
+    return warehouse.run("gold", Refresh.FULL, select=["gold"]).tests.to_frame(spark)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

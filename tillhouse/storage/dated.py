@@ -8,26 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal
-from tillhouse.session import estimated_bytes
 from tillhouse.storage.table import Partition, StoredTable, has_value
 
-# Below this size, a year of day folders would hold files of only a few megabytes.
-DAY_FOLDERS_FROM_BYTES = 4 * 2**30
-
 MONTH_LENGTH = len("2025-08")
 
 
 class Period(Enum):
-    """How much of the calendar a folder holds. Periods are named like '2025-08-01' and '2025-08'."""
+    """How much of the calendar a folder holds, which is also the least that a refresh rewrites.
+
+    Periods are named like '2025-08-01' and '2025-08'. Months suit a shop whose days would make files
+    of only a few megabytes.
+    """
 
     DAY = "day"
     MONTH = "month"
 
-    @classmethod
-    def suiting(cls, source: DataFrame) -> "Period":
-        """Days for a table built from a large scan, and months while days would make tiny files."""
-        return cls.DAY if estimated_bytes(source) >= DAY_FOLDERS_FROM_BYTES else cls.MONTH
-
     def of(self, day: str) -> Column:
         """The name of the period that a date column falls in."""
         text = f"CAST({day} AS string)"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import instant
 from tillhouse.models.customers import CUSTOMER_HISTORY
-from tillhouse.models.facts import FactBuilder, fact_table, rework_affected_orders
+from tillhouse.models.facts import FactBuilder, FactTable, rework_affected_orders
 from tillhouse.models.staging import STG_USERS
 from tillhouse.operators.history import snapshot_table
 from tillhouse.session import concurrently
@@ -16,7 +16,8 @@ from tillhouse.sources.bronze import BronzeStore, next_load_time, table_rows
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, SALES_ENTITIES, Entity
 from tillhouse.sources.json_forms import bad_lines, parse_lines
 from tillhouse.sources.landing import LandingZone
-from tillhouse.storage.dated import DatedTable
+from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, append_once, for_each_batch
@@ -26,14 +27,16 @@ class BronzeIngest:
     """Appends a sales entity's files to bronze as they land, exactly once across restarts.
 
     It takes the place of ``BronzeStore.load`` for that entity; a table is fed by one or the other.
+    Given a ``catalog``, the table's view follows each batch.
     """
 
-    def __init__(self, zone: LandingZone, root: str, entity: Entity):
+    def __init__(self, zone: LandingZone, root: str, entity: Entity, catalog: Catalog | None = None):
         if entity.full_extract:
             raise ValueError(f"{entity.name} arrive as whole extracts and cannot be appended")
         self.zone = zone
         self.root = root
         self.entity = entity
+        self.catalog = catalog
         self.store = BronzeStore(zone.spark, root)
 
     def start(
@@ -46,9 +49,12 @@ class BronzeIngest:
     def write_batch(self, text: DataFrame, batch_id: int) -> None:
         table = self.store.stored[self.entity]
         loaded_at = next_load_time(table)
-        with cached(parse_lines(self.zone.split_lines(text), self.entity)) as parsed:
+        with cached(parse_lines(self.zone.split_lines(text), self.entity)) as scanned:
+            parsed = self.zone.in_file_order(scanned)
             append_once(self.store.quarantine[self.entity], bad_lines(parsed), batch_id)
             append_once(table, table_rows(parsed, self.entity, loaded_at), batch_id, loaded_at=loaded_at)
+        if self.catalog is not None:
+            self.store.publish(self.entity, self.catalog)
 
     def read(self) -> DataFrame:
         return self.store.table(self.entity)
@@ -81,11 +87,12 @@ class FactUpsert:
     stored, and each batch reworks the orders it touches, so a line simply waits for its order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, build: FactBuilder):
+    def __init__(self, spark: SparkSession, root: str, build: FactBuilder, period: Period = Period.DAY):
         self.spark = spark
         self.root = root
         self.build = build
-        self.deliveries = {e: StoredTable(spark, f"{root}/{e.name}") for e in SALES_ENTITIES}
+        self.deliveries = {e: StoredTable(spark, f"{root}/{e.name}", sort_by=["loaded_at"]) for e in SALES_ENTITIES}
+        self.fact = FactTable(spark, f"{root}/fct_sales", period)
 
     def start(self, orders: DataFrame, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         headers = orders.select(F.struct(*ORDERS.columns).alias(ORDERS.name))
@@ -102,11 +109,7 @@ class FactUpsert:
             return table.read()
 
         orders, lines = concurrently(self.spark, store, SALES_ENTITIES)
-        rework_affected_orders(self._fact(), orders, lines, self.build)
+        rework_affected_orders(self.fact, orders, lines, self.build)
 
     def read(self) -> DataFrame:
-        return self._fact().read()
-
-    def _fact(self) -> DatedTable:
-        """Opened anew for each use, so that its layout follows the growth of the deliveries."""
-        return fact_table(f"{self.root}/fct_sales", self.deliveries[ORDER_ITEMS].read())
+        return self.fact.read()
