@@ -79,6 +79,7 @@ STATEMENTS = {
     reports.frequent_product_sets: reports_sql.FREQUENT_BUNDLES,
     streaming.stream_fct_sales_upsert: streaming_sql.UPSERTED_FACT,
     streaming.stream_order_line_join: streaming_sql.ORDER_LINE_PAIRS,
+    streaming.stream_order_line_join_watermarked: streaming_sql.ORDER_LINE_PAIRS,
     streaming.stream_daily_sales: streaming_sql.DAILY_CURRENCY_SALES,
     streaming.stream_hourly_orders: streaming_sql.HOURLY_ORDERS,
     streaming.stream_line_dedup: streaming_sql.DISTINCT_LINE_DELIVERIES,

@@ -1,6 +1,6 @@
 """The routes that only very large tables take give the same results as SQL.
 
-The size limits are lowered, so that a few hundred rows get day folders, crowded Bloom filters,
+The size limits are lowered, so that a few hundred rows get compaction, crowded Bloom filters,
 shuffle joins and the separate handling of huge orders.
 """
 
@@ -39,12 +39,12 @@ JOBS = [
 @pytest.fixture(scope="module")
 def exports_dir(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        patch.setattr("tillhouse.storage.dated.DAY_FOLDERS_FROM_BYTES", 0)
         patch.setattr("tillhouse.operators.bloom.BROADCAST_BYTES", 0)
         patch.setattr("tillhouse.operators.skew.BYTES_PER_SCAN_TASK", 0)
         patch.setattr("tillhouse.models.sales.hot_keys", partial(hot_keys, min_rows=8))
-        for module in ("operators.bloom", "models.sales", "streaming.orders"):
-            patch.setattr(f"tillhouse.{module}.possibly_among", partial(possibly_among, words=4))
+        patch.setattr("tillhouse.storage.table.FOLDERS_PER_MERGE", 2)
+        patch.setattr("tillhouse.operators.latest.MAX_SPANS", 2)
+        patch.setattr("tillhouse.operators.bloom.possibly_among", partial(possibly_among, words=4))
         yield write_exports(tmp_path_factory.mktemp("churn"), **churning_history(seed=1))
 
 

@@ -1,16 +1,22 @@
 """Streams under awkward arrivals: copies across batches, rows out of order, and retried batches."""
 
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import as_dicts, by_key
-from tests.support.rows import at, day, frame, line, order
+from tests.support.rows import at, day, frame, line, order, put_file
 from tillhouse.models.sales import sales_lines
+from tillhouse.models.staging import STG_ORDERS
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS
+from tillhouse.sources.landing import LandingZone
+from tillhouse.storage.catalog import Catalog
 from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog
 from tillhouse.streaming.orders import DailyCurrencySales, HourlyOrders, OrderStatusChanges
 from tillhouse.streaming.pairs import OrderLinePairs, WatermarkedOrderLinePairs
-from tillhouse.streaming.tables import FactUpsert
+from tillhouse.streaming.tables import BronzeIngest, FactUpsert
 
 
 @pytest.fixture
@@ -86,8 +92,38 @@ def test_copies_are_stripped_across_batches_and_then_forgotten(spark, tmp_path,
     first, resent = line("a", None, "2025-08-02"), line("a", None, "2025-08-03")
     deliver_and_crash(stream, lines=[first, first])
     deliver(stream, lines=[first, resent])
-    assert evicted_rows(deliver(stream, lines=[resent])) == 1
+    deliver(stream, lines=[resent])
     assert by_key(stream.read(), "ingestion_ts", "order_item_id") == {at("2025-08-02"): "a", at("2025-08-03"): "a"}
+    remembered = stream.remembered_for(frame(spark, ORDER_ITEMS, [resent]))
+    assert by_key(remembered, "ingestion_ts", "order_item_id") == {at("2025-08-03"): "a"}
+
+
+def test_a_line_that_comes_days_late_is_kept_once(spark, tmp_path, deliver):
+    stream, late = DistinctLineDeliveries(spark, str(tmp_path)), line("late", None, "2025-08-02")
+    for batch in ([line("prompt", None, "2025-08-09")], [late], [late]):
+        deliver(stream, lines=batch)
+    assert set(by_key(stream.read(), "order_item_id", "ingestion_ts")) == {"prompt", "late"}
+
+
+def test_fifty_batches_leave_few_folders_small_commits_and_a_condensed_log(spark, tmp_path):
+    stream, first = OrderStatusChanges(spark, str(tmp_path)), order("a", "2025-08-02", None)
+    for batch_id in range(50):
+        resent = first | {"ingestion_ts": first["ingestion_ts"] + timedelta(batch_id), "order_status": str(batch_id)}
+        batch = frame(spark, ORDERS, [resent]).select("order_id", "ingestion_ts", "order_status", "total_amount_usd")
+        stream.write_batch(batch, batch_id)
+    assert by_key(stream.read(), "days_since_first", "to_status") == {days: str(days) for days in range(1, 50)}
+    assert stream.statuses.read().count() <= 8
+    assert len({Path(file).parent for file in stream.read().inputFiles()}) <= 8
+    assert max(commit.stat().st_size for commit in tmp_path.glob("*/commits/*.json")) < 2000
+
+
+def test_a_view_follows_the_streamed_bronze_table(spark, tmp_path):
+    zone, catalog = LandingZone(spark, f"{tmp_path}/landing"), Catalog(spark, str(tmp_path), prefix="streamed_")
+    stream = BronzeIngest(zone, str(tmp_path), ORDERS, catalog)
+    view = STG_ORDERS.publish(stream.store, catalog)
+    put_file(tmp_path / "landing", ORDERS, "2026-02-01", '{"order_id": "a", "ingestion_ts": "2026-02-02T02:00:00"}')
+    stream.start().awaitTermination()
+    assert spark.table(view).count() == 1
 
 
 EARLY_LINE = line("early", "a", "2025-08-01")

@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import run_folder
 from tillhouse.storage.table import distinct_values, has_value
 from tillhouse.streaming.lines import DistinctLineDeliveries, LineQualityLog
 from tillhouse.streaming.orders import DailyCurrencySales, HourlyOrders, OrderStatusChanges
-from tillhouse.streaming.pairs import OrderLinePairs
+from tillhouse.streaming.pairs import OrderLinePairs, WatermarkedOrderLinePairs
 from tillhouse.streaming.replay import PERIODS, replay
 from tillhouse.streaming.tables import BronzeIngest, CustomerHistory, FactUpsert
 
@@ -91,6 +91,15 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(OrderLinePairs, [exports.orders, exports.order_items])
 
 
+def stream_order_line_join_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the same deliveries with a watermarked stream-to-stream join.
+
+    A batch costs only its own size, which suits triggers of seconds or minutes.
+    """
+    exports = Exports(spark, data_dir)
+    return _backfill(WatermarkedOrderLinePairs, [exports.orders, exports.order_items])
+
+
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals per currency, taking back an order's share when it is re-sent.
 

@@ -1,6 +1,5 @@
 """Cleaning and testing the stream of order line deliveries."""
 
-from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -9,31 +8,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.latest import hours_of, rows_during
 from tillhouse.quality.suites import BAD_QUANTITY
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch
-from tillhouse.streaming.state import OUT_OF_ORDER, first_deliveries, interval
 
 
 class DistinctLineDeliveries:
     """Each delivery of a line once: double loads are stripped, re-sends pass.
 
-    A delivery is remembered only until the watermark passes its ``ingestion_ts``. Spark drops one
-    that comes more than ``out_of_order`` behind the newest, and counts it in the query's progress.
+    Copies share their ``ingestion_ts``, so a batch is compared only with the stored deliveries of
+    the hours that it has rows from. No other key is remembered, and no delivery is ever too late.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out_of_order: timedelta = OUT_OF_ORDER):
+    KEYS = ["order_item_id", "ingestion_ts"]
+
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.out_of_order = out_of_order
-        self.deliveries = StoredTable(spark, f"{root}/deliveries")
+        self.deliveries = StoredTable(spark, f"{root}/deliveries", sort_by=["ingestion_ts"])
 
     def start(self, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        bounded = lines.withWatermark("ingestion_ts", interval(self.out_of_order))
-        distinct = first_deliveries(bounded, ["order_item_id", "ingestion_ts"])
-        return for_each_batch(distinct, self.root, trigger, self.write_batch)
+        return for_each_batch(lines, self.root, trigger, self.write_batch)
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        append_once(self.deliveries, lines, batch_id)
+        unseen = lines.dropDuplicates(self.KEYS)
+        if self.deliveries.exists():
+            unseen = unseen.join(self.remembered_for(lines), self.KEYS, "left_anti")
+        append_once(self.deliveries, unseen.select(lines.columns), batch_id)
+
+    def remembered_for(self, lines: DataFrame) -> DataFrame:
+        """The stored keys that a batch is compared with."""
+        hours = lines.agg(hours_of("ingestion_ts")).first()[0]
+        return rows_during(self.deliveries.read(), "ingestion_ts", hours).select(self.KEYS)
 
     def read(self) -> DataFrame:
         return self.deliveries.read()

@@ -1,11 +1,10 @@
 """Running totals and events from the stream of order deliveries.
 
-An order can be re-sent after any delay, so no watermark could ever retire it. The streams that
-must compare a delivery with the previous one therefore look it up in their own append-only log,
-which is scanned but neither shuffled nor rewritten.
+An order can be re-sent after any delay, so no watermark could ever retire it. These streams
+therefore look the orders of each batch up in a keyed log of their own, which is condensed to each
+order's newest entry as it is compacted.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,19 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import micros, micros_between, utc_date, utc_hour
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.latest import latest_rows
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import StoredTable
-from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch
-from tillhouse.streaming.state import first_deliveries
+from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, add_once, append_once, for_each_batch, has_batch
 
 LATE_AFTER = timedelta(hours=72)
 
 
-def _last_logged(log: StoredTable, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The newest log entry of every order in the batch that has one, and of a few other orders."""
-    return latest_rows(possibly_among(log.read(), batch, ["order_id"]), "order_id", columns)
+def _newest_entries(log: DataFrame) -> DataFrame:
+    return latest_rows(log, "order_id", [name for name in log.columns if name != "order_id"])
 
 
 class DailyCurrencySales:
@@ -39,7 +36,7 @@ class DailyCurrencySales:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.changes = StoredTable(spark, f"{root}/changes")
+        self.changes = KeyedTable(spark, f"{root}/changes", "order_id")
         self.totals = StoredTable(spark, f"{root}/totals")
 
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -53,7 +50,7 @@ class DailyCurrencySales:
         return for_each_batch(shares, self.root, trigger, self.write_batch)
 
     def write_batch(self, shares: DataFrame, batch_id: int) -> None:
-        append_once(self.changes, self._changes(shares), batch_id)
+        append_once(self.changes, self._changes(shares), batch_id, _newest_entries)
         signed = self.changes.read_last_write().selectExpr("stack(2, 1, share, -1, replaces) AS (sign, share)")
         deltas = signed.where("share.sale_date IS NOT NULL").selectExpr(
             "share.sale_date",
@@ -69,7 +66,7 @@ class DailyCurrencySales:
 
     def _changes(self, shares: DataFrame) -> DataFrame:
         newest = latest_rows(shares, "order_id", ["ingestion_ts", "share"])
-        logged = _last_logged(self.changes, shares, newest.columns[1:]) if self.changes.exists() else newest.limit(0)
+        logged = _newest_entries(self.changes.lookup(shares)) if self.changes.exists() else newest.limit(0)
         previous = logged.selectExpr("order_id", "ingestion_ts AS previous_ts", "share AS replaces")
         compared = newest.join(previous.hint("merge"), "order_id", "left")
         return compared.where("previous_ts IS NULL OR ingestion_ts > previous_ts").drop("previous_ts")
@@ -80,6 +77,7 @@ class HourlyOrders:
 
     Lateness is judged from an order's own stamps rather than from a watermark, so it does not
     depend on batch sizes, and late orders are counted and kept instead of being dropped.
+    Only the ids of the orders ``seen`` so far are remembered.
     """
 
     def __init__(self, spark: SparkSession, root: str, late_after: timedelta = LATE_AFTER):
@@ -88,16 +86,23 @@ class HourlyOrders:
         self.late_after = late_after
         self.totals = StoredTable(spark, f"{root}/totals")
         self.late_orders = StoredTable(spark, f"{root}/late_orders")
+        self.seen = KeyedTable(spark, f"{root}/seen", "order_id")
 
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         needed = orders.select("order_id", "order_date", "total_amount_usd", "ingestion_ts")
-        placed = first_deliveries(needed, ["order_id"]).where("order_date IS NOT NULL")
-        return for_each_batch(placed, self.root, trigger, self.write_batch)
+        return for_each_batch(needed, self.root, trigger, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Orders count as seen only after all else is stored, so a retry finds the same ones new."""
+        if has_batch(self.seen, batch_id):
+            return
+        earliest = F.row_number().over(Window.partitionBy("order_id").orderBy("ingestion_ts"))
+        firsts = batch.withColumn("_rank", earliest).where("_rank = 1").drop("_rank")
+        if self.seen.exists():
+            firsts = firsts.join(self.seen.lookup(batch), "order_id", "left_anti")
         late = micros_between("order_date", "ingestion_ts") > micros(self.late_after)
-        # Written down first, so that feeding two tables updates the stream's state only once.
-        with staged(batch, reader=self.spark) as placed:
+        with staged(firsts, reader=self.spark) as new:
+            placed = new.where("order_date IS NOT NULL")
             deltas = placed.select(
                 utc_hour("order_date").alias("window_start"),
                 (~late).cast("int").alias("on_time_orders"),
@@ -106,6 +111,7 @@ class HourlyOrders:
             )
             append_once(self.late_orders, placed.where(late).hint("rebalance"), batch_id)
             add_once(self.totals, deltas, ["window_start"], batch_id)
+            append_once(self.seen, new.select("order_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("on_time_usd", from_cents("cents")).drop("cents")
@@ -115,12 +121,14 @@ class OrderStatusChanges:
     """An event for each delivery that changes its order's status, for deliveries in order.
 
     ``statuses`` logs the first delivery of each order and every change after it. No other
-    delivery needs remembering, since it leaves the status as the log has it.
+    delivery needs remembering, since it leaves the status as the log has it. The changes are
+    also kept as ``events``, which are never condensed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.statuses = StoredTable(spark, f"{root}/statuses")
+        self.statuses = KeyedTable(spark, f"{root}/statuses", "order_id")
+        self.events = StoredTable(spark, f"{root}/events")
 
     def start(self, orders: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         needed = orders.select("order_id", "ingestion_ts", "order_status", "total_amount_usd")
@@ -129,7 +137,7 @@ class OrderStatusChanges:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.distinct().selectExpr("*", "ingestion_ts AS first_ts", "true AS is_new")
         if self.statuses.exists():
-            logged = _last_logged(self.statuses, batch, ["ingestion_ts", "order_status", "first_ts"])
+            logged = latest_rows(self.statuses.lookup(batch), "order_id", ["ingestion_ts", "order_status", "first_ts"])
             deliveries = deliveries.unionByName(logged.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
         in_order = Window.partitionBy("order_id").orderBy("ingestion_ts", "is_new")
         steps = deliveries.withColumns(
@@ -140,12 +148,12 @@ class OrderStatusChanges:
             }
         )
         worth_logging = steps.where("is_new AND (is_first OR NOT order_status <=> from_status)")
-        append_once(self.statuses, worth_logging.drop("is_new"), batch_id)
+        append_once(self.statuses, worth_logging.drop("is_new"), batch_id, _newest_entries)
+        append_once(self.events, self.statuses.read_last_write().where("NOT is_first"), batch_id)
 
     def read(self) -> DataFrame:
         """The change events."""
-        events = self.statuses.read().where("NOT is_first")
-        return events.select(
+        return self.events.read().select(
             "order_id",
             F.col("ingestion_ts").alias("changed_at"),
             "from_status",

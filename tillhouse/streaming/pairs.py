@@ -14,10 +14,12 @@ from tillhouse.functions.dates import instant, micros, micros_between
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.table import StoredTable
 from tillhouse.streaming.runner import AVAILABLE_NOW, Trigger, append_once, for_each_batch, has_batch, start
-from tillhouse.streaming.state import OUT_OF_ORDER, interval
 
 PAIRING_WINDOW = timedelta(hours=48)
 
+# Deliveries come in ingestion order. They are remembered this much longer for those that are a little behind.
+OUT_OF_ORDER = timedelta(hours=1)
+
 PAIR_TYPES = {
     "order_item_id": "string",
     "line_ts": "timestamp",
@@ -32,6 +34,11 @@ HEADER_COLUMNS = ("order_id", "order_ts", "user_id", "order_status")
 LINE_COLUMNS = ("order_id", "line_ts", "order_item_id", "product_id", "final_price")
 
 
+def _interval(duration: timedelta) -> str:
+    """A duration as Spark writes it in watermarks and after INTERVAL."""
+    return f"{duration.total_seconds():.0f} seconds"
+
+
 def _headers(orders: DataFrame) -> DataFrame:
     return orders.withColumnRenamed("ingestion_ts", "order_ts").select(*HEADER_COLUMNS)
 
@@ -104,7 +111,7 @@ class WatermarkedOrderLinePairs:
         self.salts = salts
 
     def start(self, orders: DataFrame, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        delay = interval(OUT_OF_ORDER)
+        delay = _interval(OUT_OF_ORDER)
         headers = _headers(orders).withWatermark("order_ts", delay).dropDuplicates(["order_id", "order_ts"])
         headers = headers.withColumn("salt", F.expr(f"explode(sequence(0, {self.salts - 1}))"))
         items = _lines(lines).withWatermark("line_ts", delay).dropDuplicates(["order_item_id", "line_ts"])
@@ -112,7 +119,7 @@ class WatermarkedOrderLinePairs:
 
         # Spark derives the state's lifetime from interval arithmetic, which follows the session's
         # daylight saving time. So the interval has an hour to spare and the exact test is separate.
-        lifetime = f"INTERVAL {interval(self.within + timedelta(hours=1))}"
+        lifetime = f"INTERVAL {_interval(self.within + timedelta(hours=1))}"
         nearby = F.expr(f"""line_order_id = order_id AND pmod(hash(order_item_id), {self.salts}) = salt
             AND line_ts >= order_ts - {lifetime} AND line_ts <= order_ts + {lifetime}""")
         pairs = items.join(headers, nearby & _arrived_within(self.within)).select(*PAIR_TYPES)

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import default_settings, is_local
 from tillhouse.storage import files
-from tillhouse.storage.table import StoredTable
+from tillhouse.storage.table import Condenser, StoredTable
 
 type Trigger = Mapping[str, Any]
 """Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-# State grows with the number of orders, so it belongs on disk rather than on the executors' heaps.
+# State grows with the rate of orders, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,9 +31,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# A mounted file system renames atomically and Hadoop checksums it already. The defaults would
-# start several helper processes for every checkpoint file there.
-MOUNTED_FOLDER_SETTINGS = {
+# A single machine's own disk renames atomically and Hadoop checksums it already. The defaults would
+# start several helper processes for every checkpoint file there. A cluster always keeps the defaults.
+OWN_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -44,8 +44,9 @@ MOUNTED_FOLDER_SETTINGS = {
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream that checkpoints under ``root``. It keeps the settings it was started with."""
     checkpoint = files.make_folder(spark, f"{root}/checkpoint")
-    settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if checkpoint.startswith("file:") else {})
+    settings = dict(STATE_SETTINGS)
     if is_local(spark):
+        settings |= OWN_DISK_SETTINGS if checkpoint.startswith("file:") else {}
         # Every shuffle partition is a state store, and stateful streams cannot coalesce them.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
@@ -55,8 +56,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Tri
 def for_each_batch(
     stream: DataFrame, root: str, trigger: Trigger, sink: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a stream that hands each micro-batch's new or updated rows, and its number, to ``sink``."""
-    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(sink), root, trigger)
+    """Start a stream that hands each micro-batch's rows, and its number, to ``sink``."""
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(sink), root, trigger)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
@@ -64,23 +65,21 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return batch_id <= table.state.get("batch_id", -1)
 
 
-def _skip_if_stored(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
-    """A retried batch is still computed, because that is what commits the stream's own state."""
-    is_stored = has_batch(table, batch_id)
-    if is_stored:
-        rows.write.format("noop").mode("append").save()
-    return is_stored
+def append_once(
+    table: StoredTable, rows: DataFrame, batch_id: int, condense: Condenser | None = None, **state: Any
+) -> None:
+    """Append a batch's rows, unless an earlier attempt at the batch has done so.
 
-
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int, **state: Any) -> None:
-    """Append a batch's rows, unless an earlier attempt at the batch has done so."""
-    if not _skip_if_stored(table, rows, batch_id):
+    Earlier batches are compacted first, with ``condense``, so the table's last write is always a batch.
+    """
+    if not has_batch(table, batch_id):
+        table.compact(condense)
         table.append(rows, batch_id=batch_id, **state)
 
 
 def add_once(table: StoredTable, deltas: DataFrame, keys: Sequence[str], batch_id: int, keep: str = "true") -> None:
     """Add a batch's integer ``deltas`` to a table of running totals, keeping groups where ``keep``."""
-    if not _skip_if_stored(table, deltas, batch_id):
+    if not has_batch(table, batch_id):
         rows = deltas.unionByName(table.read()) if table.exists() else deltas
         sums = (F.sum(name).alias(name) for name in deltas.columns if name not in keys)
         table.overwrite(rows.groupBy(*keys).agg(*sums).where(keep), batch_id=batch_id)
