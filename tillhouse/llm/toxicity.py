@@ -25,6 +25,7 @@ from tillhouse.llm.workers import Columns, text_chunks, with_text_columns
 TRAINING_SAMPLE = SampleBound(rows=4000, text_bytes=12 * MIB)
 TOXIC_SCORE = 0.3
 SPAN_PROBABILITY = 0.5
+TYPICAL_WORDS = 400
 
 PREFIX_LENGTHS = np.arange(3, 9)
 FEATURE_BITS = 20
@@ -35,6 +36,9 @@ CUE_RATIO = 12
 CUE_TEXTS = 3
 MOST_VOTES_PER_TEXT = 4
 
+# How many stems of one length may be expected to pass the test by chance.
+CHANCE_CUES = 0.135
+
 # The field is trained on excerpts of the sample: all that hold a cue, and a share of the others.
 EXCERPT_WORDS = 6
 PLAIN_EXCERPT_WORDS = 150_000
@@ -68,9 +72,9 @@ def _chains(rows: np.ndarray, stems: np.ndarray) -> Chains:
 
 
 def _evidence(marginals: np.ndarray, rows: np.ndarray, count: int) -> SparseRows:
-    """Per text, on log scales: how many toxic words it is expected to hold, and how many words."""
-    expected, words = np.bincount(rows, marginals**2, count), np.bincount(rows, minlength=count)
-    return SparseRows.dense(np.log1p(expected), np.log(expected + 0.01), np.log1p(words) - 6)
+    """Per text, on log scales: its toxic words and all its words. Squaring keeps many faint doubts from adding up."""
+    toxic_words, words = np.bincount(rows, marginals**2, count), np.bincount(rows, minlength=count)
+    return SparseRows.dense(np.log1p(toxic_words), np.log((words + 1) / TYPICAL_WORDS))
 
 
 def _spans(tokens: Tokens, marginals: np.ndarray, count: int) -> pa.Array:
@@ -126,7 +130,8 @@ def _cues(rows: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         surprise = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
         tested = texts >= CUE_TEXTS
         frequent = hits / chance >= CUE_RATIO * (misses + 0.5) / (1 - chance)
-        marked |= np.isin(hashes, pairs[firsts][tested & frequent & (surprise >= np.log(tested.sum() + 1) + 2)] >> 31)
+        significant = surprise >= np.log((tested.sum() + 1) / CHANCE_CUES)
+        marked |= np.isin(hashes, pairs[firsts][tested & frequent & significant] >> 31)
     return marked
 
 
