@@ -33,21 +33,39 @@ def test_a_text_has_the_same_features_in_any_company():
     assert sum(value**2 for value in features(["", "x"], 0).values()) == pytest.approx(1)
 
 
+def enumerated(crf, features):
+    """Every tagging of one sequence, the tags before its tokens, and its probability."""
+    taggings = np.array(list(product([0, 1], repeat=features.shape[1])))
+    previous = np.pad(taggings[:, :-1], [(0, 0), (1, 0)])
+    weights = np.exp(taggings @ crf.weights[features].sum(axis=0) + crf.transitions[previous, taggings].sum(axis=1))
+    return taggings, previous, weights / weights.sum()
+
+
 @pytest.mark.parametrize("lengths", [[1], [2, 1, 5], [7, 4]])
 def test_marginals_equal_those_of_enumerating_every_tagging(lengths):
     random = np.random.default_rng(len(lengths))
     crf = Crf(random.normal(size=9), random.normal(size=(2, 2)))
-    features = random.integers(9, size=(2, sum(lengths)))
-    expected = []
-    for scores in np.split(crf.weights[features].sum(axis=0), np.cumsum(lengths)[:-1]):
-        taggings = np.array(list(product([0, 1], repeat=len(scores))))
-        previous = np.pad(taggings[:, :-1], [(0, 0), (1, 0)])
-        weights = np.exp(taggings @ scores + crf.transitions[previous, taggings].sum(axis=1))
-        expected += list(weights @ taggings / weights.sum())
+    features, expected = random.integers(9, size=(2, sum(lengths))), []
+    for sequence in np.split(features, np.cumsum(lengths)[:-1], axis=1):
+        taggings, _, probabilities = enumerated(crf, sequence)
+        expected += list(probabilities @ taggings)
     begins = np.concatenate([np.arange(length) == 0 for length in lengths])
     assert crf.marginals(Chains(features, begins)) == pytest.approx(expected)
 
 
+def test_the_fitted_field_expects_each_transition_as_often_as_it_was_seen():
+    random = np.random.default_rng(0)
+    words = random.integers(3, size=(200, 3))
+    tags = (random.random(words.shape) < 0.2 + 0.3 * words).astype(int)
+    crf = fit_crf(Chains(words.reshape(1, -1), np.arange(words.size) % 3 == 0), tags.ravel(), 3, penalty=0)
+    expected = np.zeros(4)
+    for sequence in words:
+        taggings, previous, probabilities = enumerated(crf, sequence[None])
+        np.add.at(expected, 2 * previous + taggings, probabilities[:, None])
+    seen = np.bincount((2 * np.pad(tags[:, :-1], [(0, 0), (1, 0)]) + tags).ravel())
+    assert expected == pytest.approx(seen, rel=0.02)
+
+
 def test_the_field_learns_to_carry_one_telling_word_along_its_sequence():
     random = np.random.default_rng(0)
     kinds, words = random.integers(2, size=300), np.full((300, 6), 2)

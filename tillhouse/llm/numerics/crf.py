@@ -75,7 +75,8 @@ def fit_crf(chains: Chains, tags: np.ndarray, width: int, penalty: float, iterat
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         steps, forward, backward = Crf(point[:-4], point[-4:].reshape(2, 2)).forward_backward(chains)
-        reached = np.roll(forward, 1, axis=1)[:, None] * steps
+        before = np.where(chains.begins, [[1], [0]], np.roll(forward, 1, axis=1))
+        reached = before[:, None] * steps
         pairs = reached * backward
         pairs /= pairs.sum(axis=(0, 1))
         loss = np.log(reached.sum(axis=(0, 1))).sum() - observed @ point + penalty / 2 * point @ point
