@@ -23,8 +23,9 @@ def overlapping_shifts(words, item):
             yield shift
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
-def test_exactly_the_overlaps_of_a_brute_force_search_are_found(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, segment_words", [("-1", 5), ("10m", 256)])
+def test_exactly_the_overlaps_of_a_brute_force_search_are_found(spark, monkeypatch, broadcast_bytes, segment_words):
+    monkeypatch.setattr("tillhouse.llm.decontamination.SEGMENT_WORDS", segment_words)
     random = Random(0)
     items = [random.choices("abcdef", k=random.randint(5, 30)) for _ in range(12)]
     texts = []

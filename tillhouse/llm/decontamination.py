@@ -27,6 +27,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 BEYOND_DOCUMENT = 0
 BEYOND_ITEM = 1
 
+# Texts are seeded this many words at a time, so that no row per word refers to a whole long text.
+SEGMENT_WORDS = 256
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -59,35 +62,53 @@ class SpacedSeeds:
         """How many words before a seed a window that holds it can begin."""
         return self.window - self.shortest
 
+    @property
+    def context(self) -> int:
+        """How many words all the windows that can hold a seed cover."""
+        return self.lead + self.window
 
-def _seeds(texts: DataFrame, owner: str, beyond: int, seeds: SpacedSeeds) -> DataFrame:
-    """One row per word ``position`` and mask. ``words`` are the text's word hashes, padded at both ends."""
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+
+def _segments(texts: DataFrame, owner: str, beyond: int, seeds: SpacedSeeds) -> DataFrame:
+    """Each text's word hashes in overlapping segments: ``words`` has those from ``first`` on, with their context."""
+    hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
     padding = F.lit(beyond).cast("bigint")
-    padded = F.concat(F.array_repeat(padding, seeds.lead), words, F.array_repeat(padding, seeds.window))
-    n_words = F.size("words") - seeds.lead - seeds.window
-    positions = F.when(n_words >= seeds.shortest, F.sequence(F.lit(0), n_words - seeds.shortest))
-    placed = texts.select(owner, padded.alias("words"))
-    placed = placed.select("*", n_words.alias("n_words"), F.explode(positions).alias("position"))
+    padded = F.concat(F.array_repeat(padding, seeds.lead), hashes, F.array_repeat(padding, seeds.window))
+    n_words = F.size("padded") - seeds.context
+
+    def segment(first: Column) -> Column:
+        words = F.slice("padded", first + 1, SEGMENT_WORDS + seeds.context)
+        return F.struct(first.alias("first"), words.alias("words"), n_words.alias("n_words"))
+
+    segments = F.transform(F.sequence(F.lit(0), n_words, F.lit(SEGMENT_WORDS)), segment)
+    return texts.select(owner, padded.alias("padded")).select(owner, F.inline(segments))
+
+
+def _seeds(texts: DataFrame, owner: str, beyond: int, seeds: SpacedSeeds) -> DataFrame:
+    """One row for each mask at each word, which is ``at`` a place in its segment and at a ``position`` in its text."""
+    last = F.least(F.col("n_words") - F.col("first") - seeds.shortest, F.lit(SEGMENT_WORDS - 1))
+    places = F.when(last >= 0, F.sequence(F.lit(0), last))
+    placed = _segments(texts, owner, beyond, seeds).withColumn("at", F.explode(places))
 
     def seed(mask: str) -> Column:
-        return F.xxhash64(*(F.col("words")[F.col("position") + (seeds.lead + at)] for at in seeds.positions(mask)))
+        return F.xxhash64(*(F.col("words")[F.col("at") + (seeds.lead + step)] for step in seeds.positions(mask)))
 
     hashes = F.array(*(seed(mask).bitwiseXOR(number) for number, mask in enumerate(seeds.masks)))
-    return placed.select("*", F.posexplode(hashes).alias("mask", "seed"))
+    return placed.select("*", F.expr("first + at AS position"), F.posexplode(hashes).alias("mask", "seed"))
 
 
 def _most_agreeing(seeds: SpacedSeeds) -> Column:
     """The most words that ``context`` and ``item_context`` share in any one window."""
-    agreeing = F.zip_with("context", "item_context", lambda word, other: (word == other).cast("bigint"))
-    bits = F.aggregate(agreeing, F.lit(0).cast("bigint"), lambda seen, agrees: seen * 2 + agrees)
     windows = [(2**seeds.window - 1) << shift for shift in range(seeds.lead + 1)]
-    counts = F.transform(F.array(bits), lambda word: F.array(*(F.bit_count(word.bitwiseAND(w)) for w in windows)))
-    return F.array_max(counts[0])
+    return F.aggregate(
+        F.zip_with("context", "item_context", lambda word, other: (word == other).cast("bigint")),
+        F.lit(0).cast("bigint"),
+        lambda bits, agrees: bits * 2 + agrees,
+        lambda bits: F.array_max(F.array(*(F.bit_count(bits.bitwiseAND(window)) for window in windows))),
+    )
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    context = F.slice("words", F.col("position") + 1, seeds.lead + seeds.window)
+    context = F.slice("words", F.col("at") + 1, seeds.context)
     tests = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", BEYOND_ITEM, seeds)
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
     item_position = F.col("position").alias("item_position")
