@@ -34,10 +34,11 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
+    "legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion "
+    "rail recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 
 NAMING_ATTRIBUTES = ("class", "id", "role")

@@ -43,13 +43,14 @@ def _bits(tag: str, names: tuple[str, ...]) -> int:
 def _wrappers(page: Page) -> set[Element]:
     """Elements such as a page-wide form or a ``with-sidebar`` layout, which only look like furniture.
 
-    They hold most of the prose along with the page's first article or, if it has none, its first title.
+    The first article with a title is one. So is all that holds most of the prose along with that
+    article or, failing one, with the page's first title or other sign of an article.
     """
     articles = [element for element in page.elements if element.tag in ARTICLE_TAGS]
     titles = [element for element in page.elements if element.tag == "h1"]
     hinted = [element for element in page.elements if element.hint is Hint.ARTICLE]
     titled = [element for element in articles if element.has_title]
-    element, wrappers = next(iter(titled or titles or hinted or articles), None), set()
+    element, wrappers = next(iter(titled or titles or hinted or articles), None), set(titled[:1])
     while element:
         if 2 * element.prose > page.elements[0].prose and element.tag not in NEVER_WRAPPERS:
             wrappers.add(element)
