@@ -66,23 +66,25 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = PROBE + "".join(f" {token.content} a\n{token.content}\nb" for token in added)
-        self._cuts = True
-        self._cuts = self.encode(pa.array([probe])).ids.tobytes() == self._ask([probe.encode()])[0]
+        self._may_cut = self._encode(pa.array([probe]), cut=True).ids.tobytes() == self._ask([probe.encode()])[0]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """The ids of each text, followed by ``end_id`` if one is given. A null text is empty."""
+        ids, bounds = self._encode(texts, self._may_cut)
+        if end_id is None:
+            return Encoded(ids, bounds)
+        return Encoded(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+
+    def _encode(self, texts: pa.Array, cut: bool) -> Encoded:
         content, text_bounds = flat_bytes(texts.cast(pa.large_string()).fill_null(""))
-        starts = _piece_starts(content) if self._cuts else np.zeros(len(content) + 1, bool)
+        starts = _piece_starts(content) if cut else np.zeros(len(content) + 1, bool)
         starts[text_bounds] = True
         piece_bounds = np.flatnonzero(starts)
         pieces = cut_binaries(content, piece_bounds).dictionary_encode()
         distinct_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         raw_ids, byte_bounds = flat_bytes(pa.array(distinct_ids, pa.large_binary()).take(pieces.indices))
-        ids = raw_ids.view(self.id_type)
         bounds = byte_bounds[np.searchsorted(piece_bounds, text_bounds)] // self.id_type.itemsize
-        if end_id is None:
-            return Encoded(ids, bounds)
-        return Encoded(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        return Encoded(raw_ids.view(self.id_type), bounds)
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
