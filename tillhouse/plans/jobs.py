@@ -40,8 +40,8 @@ def medallion_build(
 ) -> DataFrame:
     """Build and test every model as a full refresh, and count the rows of each as read back.
 
-    This is the first build of a warehouse; ``select`` limits it to some layers or models. Failed tests
-    are recorded under ``audit``, and by default stop nothing.
+    This is the first build of a warehouse; ``select`` limits it to some layers or models and the tables
+    they need. Failed tests are recorded under ``audit``, and by default stop nothing.
     """
     run = run_folder(spark, "build")
     warehouse = Warehouse(Exports(spark, data_dir), run.path, Catalog.private_to(run))
