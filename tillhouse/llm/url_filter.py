@@ -153,7 +153,9 @@ def judge_urls(
     examples = listed.drop("rule")
     if labelled is not None:
         examples = examples.unionByName(labelled.select("url", "verdict"))
-    mined = match_rules(urls.join(listed, "url", "left_anti"), mine_rules(examples, mining))
+    # URLs compress so well that Spark would take a long list of them for small enough to broadcast.
+    unlisted = urls.join(listed.hint("merge"), "url", "left_anti")
+    mined = match_rules(unlisted, mine_rules(examples, mining))
     mined = mined.select("url", "verdict", F.array_join("tokens", " ").alias("mined_rule"), "confidence")
     decided = listed.unionByName(mined, allowMissingColumns=True)
 
