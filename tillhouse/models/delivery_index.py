@@ -1,8 +1,8 @@
 """An index of when each order's deliveries arrived, so that a refresh reads only those loads.
 
 Ids are random, so no layout of bronze lets a scan skip by them. But bronze is written load by load,
-and a scan can skip by arrival time. The index holds nothing but hashed ids and times. Two ids with
-one hash only cause some needless rework.
+and a scan can skip by ``ingestion_ts``. The index holds nothing but hashed ids and times. Two ids
+with one hash only cause some needless rework.
 """
 
 from collections.abc import Mapping
@@ -15,9 +15,9 @@ from tillhouse.models.sales import Deliveries, lines_of_orders
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import arrival_column, hours_of, rows_after, rows_during
 from tillhouse.operators.stacking import stack
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently, side_by_side
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import Stage, staged
+from tillhouse.storage.scratch import Stage
 from tillhouse.storage.table import Partition
 
 type Positions = Mapping[str, int | None]
@@ -36,6 +36,10 @@ def of_orders(rows: DataFrame, order_refs: DataFrame) -> DataFrame:
     return having_key(rows.select("*", order_ref()), "order_ref", order_refs).drop("order_ref")
 
 
+def _times(deliveries: DataFrame) -> list[Column]:
+    return [F.col(arrival_column(deliveries)).alias("arrival"), F.col("ingestion_ts")]
+
+
 def newest_arrivals(orders: DataFrame, lines: DataFrame) -> Positions:
     """The positions of those of the two that have any rows, in one job."""
     arrivals = {
@@ -57,31 +61,36 @@ class DeliveryIndex:
         self.lines = KeyedTable(spark, f"{path}/lines", "line_ref")
         self.orders = KeyedTable(spark, f"{path}/orders", "order_ref")
 
-    def catch_up(self, orders: DataFrame, lines: DataFrame) -> Positions:
-        """Index the deliveries that are new to it, and say how far that is. A repeated entry does no harm."""
-        indexed = NO_POSITIONS | self.orders.state
+    def catch_up(self, orders: DataFrame, lines: DataFrame, afresh: bool = False) -> Positions:
+        """Index the deliveries that are new to it, or all ``afresh``, and say how far that is.
+
+        A repeated entry does no harm, so a stop between the two tables needs no repair.
+        """
+        afresh = afresh or not self.orders.exists()
+        indexed = NO_POSITIONS if afresh else self.orders.state
         new_orders = rows_after(orders, arrival_column(orders), indexed["orders_through"])
         new_lines = rows_after(lines, arrival_column(lines), indexed["lines_through"])
-        named = new_lines.select(
-            F.xxhash64("order_item_id").alias("line_ref"), order_ref(), F.col(arrival_column(lines)).alias("arrival")
-        )
+        named = new_lines.select(F.xxhash64("order_item_id").alias("line_ref"), order_ref(), *_times(lines))
         reached, earlier = side_by_side(
             self.spark,
-            lambda: newest_arrivals(new_orders, new_lines),
-            lambda: self.lines.lookup(named) if self.lines.exists() else named.limit(0),
+            lambda: indexed | newest_arrivals(new_orders, new_lines),
+            lambda: named.limit(0) if afresh else self.lines.lookup(named),
+        )
+        if reached == indexed and not afresh:
+            return reached
+
+        write = KeyedTable.overwrite if afresh else KeyedTable.append
+        write(self.lines, named.union(earlier).distinct())
+        histories = self.lines.read_last_write()
+        ever_named = histories.select("line_ref", "order_ref").dropna().distinct()
+        by_lines = spread_join(histories.drop("order_ref"), ever_named, "line_ref").drop("line_ref")
+        by_headers = new_orders.select(order_ref(), *_times(orders), utc_date("order_date").alias("sale_date"))
+        entries = by_headers.withColumn("is_header", F.lit(True)).unionByName(
+            by_lines.withColumn("is_header", F.lit(False)), allowMissingColumns=True
         )
-        if self.orders.exists() and not reached:
-            return indexed
-
-        with staged(named.union(earlier).distinct()) as histories:
-            ever_named = histories.select("line_ref", "order_ref").dropna().distinct()
-            by_lines = spread_join(histories.drop("order_ref"), ever_named, "line_ref")
-            by_lines = by_lines.selectExpr("order_ref", "arrival", "false AS is_header", "date(NULL) AS sale_date")
-            by_headers = new_orders.select(order_ref(), arrival_column(orders), F.lit(True), utc_date("order_date"))
-            self.lines.append(histories)
-            self.orders.append(by_lines.union(by_headers).distinct(), **reached)
-        side_by_side(self.spark, lambda: self.lines.compact(_distinct), lambda: self.orders.compact(_distinct))
-        return indexed | reached
+        write(self.orders, entries.distinct(), **reached)
+        concurrently(self.spark, lambda table: table.compact(lambda rows: rows.distinct()), (self.lines, self.orders))
+        return reached
 
     def affected_since(self, positions: Positions) -> DataFrame:
         """The ``order_ref`` of every order that later deliveries affect, perhaps several times."""
@@ -98,11 +107,7 @@ class DeliveryIndex:
         The deliveries are read from their own loads alone, and set aside by ``stage``.
         """
         days = F.collect_set(F.when(F.col("is_header"), F.struct(F.col("sale_date").cast("string"))))
-        hours, days = self.orders.lookup(order_refs).agg(hours_of("arrival"), days).first()
-        headers = stage(of_orders(rows_during(orders, arrival_column(orders), hours), order_refs))
-        their_lines = stage(lines_of_orders(rows_during(lines, arrival_column(lines), hours), headers))
+        hours, days = self.orders.lookup(order_refs).agg(hours_of("ingestion_ts"), days).first()
+        headers = stage(of_orders(rows_during(orders, "ingestion_ts", hours), order_refs))
+        their_lines = stage(lines_of_orders(rows_during(lines, "ingestion_ts", hours), headers))
         return Deliveries.of(headers, their_lines), {day for (day,) in days}
-
-
-def _distinct(entries: DataFrame) -> DataFrame:
-    return entries.distinct()

@@ -122,7 +122,7 @@ def start_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: Fac
     side_by_side(
         table.spark,
         lambda: rebuild_fact(table, orders, lines, build, **state),
-        lambda: table.index.catch_up(orders, lines),
+        lambda: table.index.catch_up(orders, lines, afresh=True),
     )
 
 
