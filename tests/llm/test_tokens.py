@@ -21,7 +21,7 @@ from tillhouse.llm.tokens.encoding import END_ID, Encoder, Vocabulary
 from tillhouse.llm.tokens.store import TokenStore, train_dictionary, write_token_store
 from tillhouse.session import default_settings
 
-FRAGMENTS = [*" \n\t\r.,'!aZs1é×Σ́  \u0085　語😀", "  ", "\n\n", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!aZs1é×Σ\u0301  \u0085\u3000語😀", "  ", "\n\n", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6)
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -117,6 +117,14 @@ def test_odd_rows_are_all_stored_and_a_lost_attempt_is_ignored(spark, tmp_path,
     assert sorted(unpacked(row["ids"]) for row in rows) == expected
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, tmp_path, byte_vocabulary):
+    # The text is deliberately corrupted.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
+    expected = library_ids(byte_vocabulary, "a\ufffdb")
+    assert unpacked(write_token_store(docs, str(tmp_path), byte_vocabulary).read().first().ids) == [*expected, END_ID]
+    assert length_histogram(docs, byte_vocabulary).first().length == len(expected)
+
+
 def test_damage_is_noticed(spark, tmp_path, byte_vocabulary):
     store = write_token_store(documents(spark, [(1, "one"), (2, "two")]), str(tmp_path), byte_vocabulary)
     shard = next((tmp_path / "shards").glob("*.bin"))

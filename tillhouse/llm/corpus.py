@@ -40,6 +40,11 @@ class Corpus:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
 
+def valid_text(column: str) -> Column:
+    """A column as text that Python can decode. Spark lets bytes pass that are no UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def held_out() -> Column:
     """Whether a row's ``doc_id`` is in the quarter that is kept for measuring models. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
@@ -73,4 +78,4 @@ def in_order(docs: DataFrame, *columns: str) -> DataFrame:
     """Documents sorted across partitions. Ties go by the text's hash, and a run of repeats may be split."""
     placed = docs.select(*columns, F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("salt"), "text")
     ranged = placed.repartitionByRange(*columns, "text_hash", "salt")
-    return ranged.sortWithinPartitions(*columns, "text_hash").select(*columns, "text")
+    return ranged.sortWithinPartitions(*columns, "text_hash").select(*columns, valid_text("text"))

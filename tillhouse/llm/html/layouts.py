@@ -15,7 +15,7 @@ import numpy as np
 from tillhouse.llm.html.blocks import ARTICLE_WORDS, FURNITURE_WORDS, Page, split_page
 
 # A private-use character that marks the article's blocks until the page has been split.
-MARK = ""
+MARK = "\ue000"
 
 # Words typical of notices and footers.
 NOTICE_WORDS = "© | · accept all contact cookies copyright policy privacy reserved rights sign subscribe terms".split()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.llm.corpus import valid_text
 from tillhouse.session import small_table
 from tillhouse.storage.scratch import staged
 
@@ -64,7 +65,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
         totals = accumulate(row["size"] for row in sizes)
         fitting = [(row["tie"],) for row, total in zip(sizes, totals, strict=True) if total <= bound.text_bytes]
         chosen = ordered.join(F.broadcast(small_table(docs.sparkSession, fitting, "tie bigint")), "tie", "left_semi")
-        table = chosen.toArrow().sort_by([("rank", "ascending"), ("tie", "ascending")])
+        table = chosen.withColumn("text", valid_text("text")).toArrow()
+    table = table.sort_by([("rank", "ascending"), ("tie", "ascending")])
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), table["weight"].to_numpy())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.corpus import valid_text
 from tillhouse.storage.files import create_file
 from tillhouse.storage.scratch import run_folder
 
@@ -98,7 +99,7 @@ def with_text_columns(
         chunks = [pa.RecordBatch.from_pydict(measure(chunk), fields) for chunk in text_chunks(texts, limit)]
         return pa.chunked_array([chunk.to_struct_array() for chunk in chunks], pa.struct(fields)).combine_chunks()
 
-    measured = F.arrow_udf(measure_texts, schema)(F.col(text).cast("string"))
+    measured = F.arrow_udf(measure_texts, schema)(valid_text(text))
     return rows.withColumns({name: measured[name] for name in schema.names})
 
 
