@@ -56,8 +56,11 @@ def training_labels(rows: DataFrame, column: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Tells documents apart even if their ids are null or shared. Only repeated rows have equal keys."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    """Tells documents apart even if their ids are null or shared. Only repeated rows have equal keys.
+
+    It has the very type that it is read back from Parquet with; a join across two types would shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
