@@ -22,13 +22,17 @@ from tillhouse.storage.scratch import run_folder
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 2048
 
+# A task holds several copies of an Arrow batch outside its heap, and Spark's default is 64 MiB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 10**6
+
 type Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 _shipping_lock = Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's sources to the executors, unless it already came as an archive."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _shipping_lock:
@@ -45,6 +49,13 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Results are computed later, by the caller, so the batch size stays set unless the session has its own."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``limit``. A larger row comes alone and whole."""
     ends = np.cumsum(sizes)
@@ -91,7 +102,7 @@ def with_text_columns(
 
     Only the text is sent to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
 
@@ -105,6 +116,6 @@ def with_text_columns(
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], ddl: str) -> DataFrame:
     """Stream each partition through ``work``, which yields columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(ddl))
     return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(made, fields) for made in work(batches)), ddl)
