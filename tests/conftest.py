@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
+        # By default the plans of the last thousand queries stay on the heap.
+        "spark.sql.ui.retainedExecutions": "50",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(folder / "shared"),

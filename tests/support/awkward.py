@@ -128,6 +128,10 @@ DOCUMENTS = {
         "[]",
         '{"orders": [{"order_id": "a"}]}',
         '[{"order_id": "a"}] []',
+        '[{"order_id": "a"}], []',
+        '[{"order_id": "a"}]]',
+        "null",
+        '["\\u007b}", {"order_id": "{braced}"}, {"order_id": "\\u007B\\"{"}]',
         '[\n {},\n null, 3, "{}", [{}],\n {"order_id": 1, "total_amount_local": "2", "order_date": "soon"}\n]',
         '[{"order_id": "two\\nlines }", "source": "old", "ingestion_ts": null, "total_amount_local": 2}]',
     ],
@@ -135,6 +139,8 @@ DOCUMENTS = {
     "users": [
         '{"users": null}',
         '{"users": {"id": 1}}',
+        '{"users": [{"id": 1}], "total": oops}',
+        '{"users": [{"id": 1}, oops, {"id": 2}]}',
         '{"Users": [{"id": 1}]}',
         '[{"users": [{"id": 1}]}]',
         '{"users": [{"id": 2.0, "username": 5}, {"id": 3, "username": " Zo\u00eb "}, 4], "total": 3}',

@@ -17,7 +17,7 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import StoredTable, distinct_values
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,23 +34,25 @@ def split_documents(documents: DataFrame, entity: Entity) -> DataFrame:
     unusable. Bodies are only split into texts, since a VARIANT has a size limit and would write 2.0
     back as 2. Two checks rest on the body's own hash, which it cannot contain:
 
-    * Wrapped in an array with the hash, the body is one JSON value just if the hash comes second.
+    * Followed by a document of just the hash, the body is one JSON value only if that comes second.
     * The hash is put before every string that starts with a brace, so that none passes for an object.
+
+    All of this is one expression with one parse, because each further step would keep a copy of the body.
     """
-    mark = F.xxhash64("body").cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
-    parsed = documents.select("doc_id", "dt", "body", mark.alias("mark"), wrapped.alias("wrapped"))
-    value = F.expr("""if(get(wrapped, 1) = mark, replace(get(wrapped, 0), '"{', '"' || mark || '{'), NULL)""")
-    value = F.when(F.col("body").rlike(r"^\s*[\[{]"), value)
+    marked = r"""replace(replace(body, '"{', '"' || mark || '{'), r'"\u007', '"' || mark || r'\u007')"""
+    kind, before, after, path = "array<string>", '["', '"]', ""
     if entity.full_extract:
-        texts = F.from_json(value, f"{entity.name} array<string>")[entity.name]
-    else:
-        texts = F.from_json(value, "array<string>")
-    split = parsed.withColumn("texts", F.filter(texts, lambda text: text.startswith("{")))
-    split = split.selectExpr("doc_id", "dt", "mark", "texts", "if(texts IS NULL, body, NULL) AS body")
-    return split.withColumn("text", F.explode_outer("texts")).selectExpr(
-        "doc_id", "dt", "body", "replace(text, mark || '{', '{') AS record"
-    )
+        kind, before, after, path = f"struct<{entity}: {kind}>", f'{{"{entity}": ["', '"]}', f".{entity}"
+    both = f"concat('[', {marked}, ',{before}', mark, '{after}]')"
+    objects = f"filter(parsed[0]{path}, text -> startswith(text, '{{'))"
+    records = f"""transform({objects}, text -> (string(NULL) AS body, replace(text, '"' || mark, '"') AS record))"""
+    rows = f"""coalesce(
+        transform(
+            array(from_json({both}, 'array<{kind}>', {STRICT_JSON})),
+            parsed -> if(get(get(parsed, 1){path}, 0) = mark, {records}, NULL))[0],
+        array((body AS body, string(NULL) AS record)))"""
+    hashed = documents.withColumn("mark", F.xxhash64("body").cast("string"))
+    return hashed.selectExpr("doc_id", "dt", f"inline_outer({rows})")
 
 
 def _without_members(record: str, names: Iterable[str]) -> Column:
