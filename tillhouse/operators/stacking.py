@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Frames with the same columns as one, each marked with its name in a leading column ``label``."""
+def stack(frames: Mapping[str, DataFrame], label: str, allow_missing: bool = False) -> DataFrame:
+    """Frames with the same columns as one, each marked with its name in a leading column ``label``.
+
+    With ``allow_missing``, a column that a frame lacks is null in its rows.
+    """
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing), labelled)

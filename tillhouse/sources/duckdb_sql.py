@@ -1,6 +1,6 @@
 """The source jobs that do not depend on JSON parsing, restated as DuckDB SQL."""
 
-from tillhouse.functions.duckdb_sql import PRODUCTS, USERS, day
+from tillhouse.functions.duckdb_sql import PRODUCTS, USERS, cents, day, dollars
 
 RETENTION_REPORT = """
 SELECT entity, dt, CAST(DATE '2026-03-06' - dt AS INTEGER) AS age_days,
@@ -21,3 +21,9 @@ SELECT entity, id, CAST(row_number() OVER (PARTITION BY entity ORDER BY id) AS I
 FROM (SELECT 'users' AS entity, id, username AS name FROM {USERS}
       UNION ALL SELECT 'products', id, title FROM {PRODUCTS})
 QUALIFY position <= 100"""
+
+MONTHLY_LOADS = f"""
+SELECT strftime({day("ingestion_ts")}, '%Y-%m') AS year_month, count(DISTINCT ingestion_ts) AS loads,
+       count(*) AS row_count, count(DISTINCT order_item_id) AS distinct_lines,
+       {dollars(f"coalesce(sum({cents('final_price')}), 0)")} AS total_amount
+FROM raw_order_items GROUP BY year_month"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.functions.money import from_cents, sum_or_zero, to_cents
 from tillhouse.operators.skew import spread_over_cores
 from tillhouse.operators.stacking import stack
 from tillhouse.session import concurrently
@@ -30,7 +31,8 @@ from tillhouse.sources.landing import Feed, LandingZone
 from tillhouse.sources.listings import PAGE_SIZE, RowsOf, catalog_listing, first_pages, per_entity, sales_listing
 from tillhouse.sources.retention import apply_retention
 from tillhouse.storage.files import OwnedFolder
-from tillhouse.storage.scratch import run_folder
+from tillhouse.storage.loads import ROWS_PER_FILE, LoadTable
+from tillhouse.storage.scratch import run_folder, save
 from tillhouse.storage.table import StoredTable, distinct_values, has_value
 
 LANDING_TIME = datetime(2026, 2, 11, 2, tzinfo=UTC)
@@ -231,6 +233,33 @@ def bronze_day_rewrite(
     return rows.groupBy("dt").agg(*counts).withColumn("rewritten", has_value("dt", days))
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Store order lines load by load, merge each month's small files, and delete the ones that this replaces.
+
+    No row changes, repeats included. One row per month as read back, with its number of files before and after.
+    """
+    run = run_folder(spark, "compaction")
+    table = LoadTable(spark, run / "bronze/order_items")
+    table.append(Exports(spark, data_dir).order_items)
+    before = save(table.data_files().groupBy("year_month").agg(F.count("*").alias("files_before")), run / "files")
+    table.merge_small_files(rows_per_file)
+    concurrently(spark, run.remove, table.unreferenced_folders())
+
+    after = table.data_files().groupBy("year_month").agg(F.count("*").alias("files_after"))
+    by_month = table.read().groupBy(table.month)
+    # Apart, because two distinct counts in one grouping would shuffle every row several times.
+    lines = by_month.agg(F.count_distinct("order_item_id").alias("distinct_lines"))
+    totals = by_month.agg(
+        F.count_distinct("ingestion_ts").alias("loads"),
+        F.count("*").alias("row_count"),
+        from_cents(sum_or_zero(to_cents("final_price"))).alias("total_amount"),
+    )
+    months = totals.join(lines, "year_month").join(before, "year_month").join(after, "year_month")
+    return months.select(
+        "year_month", "loads", "row_count", "distinct_lines", "total_amount", "files_before", "files_after"
+    )
+
+
 def source_first_page(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
     """List the first page of users and of products: the smallest ids of the newest extracts.
 

@@ -54,17 +54,24 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def move_file(spark: SparkSession, source: str, path: str) -> None:
+    """Give a finished file its final path, which must still be free."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"another writer created {path} first")
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and never replaces an existing one."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another writer created {path} first")
+    move_file(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -54,7 +54,8 @@ class Commit:
     state: dict[str, Any] = field(default_factory=dict)
 
 
-def _partition_of(folder: str) -> Partition:
+def partition_of(folder: str) -> Partition:
+    """The value that a data folder is named after."""
     value = folder.rpartition("=")[2]
     return None if value == NULL_PARTITION else unquote(value)
 
@@ -113,7 +114,7 @@ class StoredTable:
         return self._commit().schema is not None
 
     def partitions(self, version: int | None = None) -> set[Partition]:
-        return {_partition_of(folder) for folder in self._commit(version).folders}
+        return {partition_of(folder) for folder in self._commit(version).folders}
 
     def partitions_with(
         self, pick: Callable[[DataFrame], DataFrame], among: Collection[Partition] | None = None
@@ -126,7 +127,7 @@ class StoredTable:
     def partitions_changed_since(self, version: int) -> set[Partition]:
         """The partitions that gained, lost or replaced files after an earlier version."""
         then, now = set(self._commit(version).folders), set(self._commit().folders)
-        return {_partition_of(folder) for folder in then ^ now}
+        return {partition_of(folder) for folder in then ^ now}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later commits do not affect the result."""
@@ -142,6 +143,14 @@ class StoredTable:
         added = [folder for folder in commit.folders if folder not in older]
         return self._from_layout(self._open(replace(commit, folders=added)))
 
+    def read_with_places(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows, each with the path of its file as ``file_name`` and its place there, from 1, as ``file_row``."""
+        commit = self._commit()
+        folders = [folder for folder in commit.folders if partitions is None or partition_of(folder) in partitions]
+        name, row = ("_metadata.file_path", "_metadata.row_index + 1") if folders else ("string(NULL)", "bigint(NULL)")
+        rows = self._open(replace(commit, folders=folders))
+        return self._from_layout(rows.selectExpr("*", f"{name} AS file_name", f"{row} AS file_row"))
+
     def select_sql(self) -> str:
         """A query for the current version, to define a catalog view with."""
         commit = self._commit()
@@ -171,7 +180,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], **state: Any) -> None:
         """Drop the named partitions and add the rows, which may also fall into other partitions."""
-        self._write(rows, lambda folder: _partition_of(folder) not in partitions, state)
+        self._write(rows, lambda folder: partition_of(folder) not in partitions, state)
 
     def compact(self, condense: Condenser | None = None) -> None:
         """Merge folders that have piled up, each generation in a commit of its own.
@@ -183,7 +192,7 @@ class StoredTable:
             piles = defaultdict(list)
             for folder in commit.folders:
                 if _generation_of(folder) == generation:
-                    piles[self.partition_by and _partition_of(folder)].append(folder)
+                    piles[self.partition_by and partition_of(folder)].append(folder)
             due = [folder for pile in piles.values() if len(pile) >= FOLDERS_PER_MERGE for folder in pile]
             if not due:
                 return
@@ -204,15 +213,18 @@ class StoredTable:
         return stored
 
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any], prefix: str = "w") -> None:
-        base, stored = self._commit(), self._to_layout(rows)
-        write = f"write={prefix}{uuid.uuid4().hex[:16]}"
+        stored = self._to_layout(rows)
+        # Rebalancing gathers each partition into few files yet splits an oversized one.
+        self._store(stored.hint("rebalance", self.partition_by) if self.partition_by else stored, keep, state, prefix)
+
+    def _store(self, stored: DataFrame, keep: Callable[[str], bool], state: dict[str, Any], prefix: str = "w") -> None:
+        """Write laid-out rows as they are spread over tasks, and commit them with the folders to ``keep``."""
+        base, write = self._commit(), f"write={prefix}{uuid.uuid4().hex[:16]}"
         layout, settings = [], WRITE_SETTINGS
         if self.partition_by:
-            # Rebalancing gathers each partition into few files yet splits an oversized one.
             layout, settings = [self.partition_by], WRITE_SETTINGS | PARTITIONED_WRITE_SETTINGS
-            stored = stored.hint("rebalance", self.partition_by)
         ordered = stored.sortWithinPartitions(*layout, *self.sort_by) if self.sort_by else stored
-        with default_settings(rows.sparkSession, settings):
+        with default_settings(stored.sparkSession, settings):
             ordered.write.partitionBy(layout).parquet(f"{self.path}/data/{write}")
         added = self._list(f"{write}/*=*") if self.partition_by else [write]
         folders = [*filter(keep, base.folders), *added]
@@ -254,7 +266,7 @@ class StoredTable:
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if partitions is not None:
-            return self._open(replace(commit, folders=[f for f in commit.folders if _partition_of(f) in partitions]))
+            return self._open(replace(commit, folders=[f for f in commit.folders if partition_of(f) in partitions]))
         last = self._last_scan
         if last is None or last[0] != commit.version:
             last = self._last_scan = commit.version, self._open(commit)
