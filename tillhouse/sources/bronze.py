@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, micros
+from tillhouse.operators.joins import spread_join
 from tillhouse.session import concurrently, small_table
-from tillhouse.sources.entities import ENTITIES, Entity
+from tillhouse.sources.entities import ENTITIES, SALES_ENTITIES, Entity
 from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.sources.json_forms import BLANK, bad_lines, good_lines, parse_lines
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.ledger import Ledger
+from tillhouse.sources.ledger import DELIVERY_COLUMNS, FileChanges, FileLedger, Ledger, content_signature
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Partition, StoredTable, has_value, no_rows_sql
+from tillhouse.storage.table import Partition, StoredTable, distinct_values, has_value, no_rows_sql
 
 
 class LineCounts(NamedTuple):
@@ -29,12 +30,12 @@ class LineCounts(NamedTuple):
 
 
 class BronzeStore(Bronze):
-    """Bronze tables under ``root``, each with a quarantine and a record of the days it holds.
+    """Bronze tables under ``root``, each with a quarantine and a record of the days and files it holds.
 
-    Beside its declared columns a row carries the ``dt`` and ``line_id`` it was landed under and
-    the time it was ``loaded_at``. The record of loaded days is committed together with the rows,
-    so a load that stops at any point can simply be run again. Sales rows that a day no longer has
-    when it is landed again move to ``withdrawn/<entity>``.
+    Beside its declared columns a row carries the ``dt``, ``file_name`` and ``line_id`` it was landed
+    under and the time it was ``loaded_at``. The record is committed together with the rows, so a
+    load that stops at any point can simply be run again. Sales rows that a file no longer has when
+    it is delivered again move to ``withdrawn/<entity>``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -44,6 +45,7 @@ class BronzeStore(Bronze):
             for entity in ENTITIES
         }
         self.withdrawals = {entity: StoredTable(spark, f"{root}/withdrawn/{entity.name}") for entity in ENTITIES}
+        self.files = {entity: FileLedger(spark, f"{root}/loaded_files/{entity.name}") for entity in SALES_ENTITIES}
         self.quarantine = {
             entity: StoredTable(spark, f"{root}/quarantine/lines/{entity.name}", partition_by="dt")
             for entity in ENTITIES
@@ -71,9 +73,8 @@ class BronzeStore(Bronze):
             return stored.read()
         start = history.table(entity) if history else self.spark.sql(no_rows_sql(entity.schema))
         # A constant load time lets Spark skip the adopted files when asked for newer loads.
-        start = start.selectExpr(
-            "*", "CAST(NULL AS date) AS dt", "CAST(NULL AS bigint) AS line_id", "timestamp_micros(0) AS loaded_at"
-        )
+        never_landed = ("date(NULL) AS dt", "string(NULL) AS file_name", "bigint(NULL) AS line_id")
+        start = start.selectExpr("*", *never_landed, "timestamp_micros(0) AS loaded_at")
         return start.unionByName(stored.read()) if stored.exists() else start
 
     def withdrawn(self, entity: Entity) -> DataFrame | None:
@@ -98,8 +99,9 @@ class BronzeStore(Bronze):
         """Load the entity's days that are new or whose files have changed, optionally only up to a day.
 
         All of them are parsed in one pass. A day with the same lines as before changes nothing,
-        whatever its files are called. Otherwise sales replace what was loaded from that day. For a
-        full extract, the newest day that has good lines replaces the table, unless the table
+        whatever its files are called. Otherwise sales go file by file: a new file is appended, one
+        with its old content is skipped, and one that has changed or gone gives up its earlier rows.
+        For a full extract, the newest day that has good lines replaces the table, unless the table
         already holds a newer one.
         """
         table = self.stored[entity]
@@ -122,7 +124,8 @@ class BronzeStore(Bronze):
             if entity.full_extract:
                 _replace_extract(table, rows, counts, state)
             else:
-                self._replace_days(entity, rows, counts, ledger, state)
+                files = self.files[entity].advance(table.state.get("files"), ledger.entries, counts, parsed, loaded_at)
+                self._replace_files(entity, rows, files, state | _sales_log(table, counts, ledger))
 
     def load_log(self, loads: int | None = None) -> DataFrame:
         """One row for each day that a load took in, accounting for every line of it; of all or the last ``loads``."""
@@ -135,30 +138,38 @@ class BronzeStore(Bronze):
         counts = "total_lines long, blank_lines long, good_lines long, bad_lines long"
         return small_table(self.spark, entries, f"entity string, dt date, {counts}, rows_in_table long")
 
-    def _replace_days(
-        self, entity: Entity, rows: DataFrame, counts: dict[str, LineCounts], ledger: Ledger, state: dict[str, Any]
-    ) -> None:
-        """Rows that a day had before retention emptied its folder are not on the ledger, and stay."""
+    def _replace_files(self, entity: Entity, rows: DataFrame, files: FileChanges, state: dict[str, Any]) -> None:
+        """Only days with a superseded file are rewritten.
+
+        Rows that a day had before retention emptied its folder are not on the ledger, and stay.
+        """
         table = self.stored[entity]
-        earlier = {day: ledger.entries[day] for day in counts if day in ledger.entries}
-        log, size = [], table.state.get("size", 0)
-        for day, lines in counts.items():
-            size += lines.good - earlier.get(day, {}).get("good", 0)
-            log.append([day, lines.blank, lines.good, lines.bad, size])
-        if earlier:
-            stored = table.read_partitions(earlier)
-            load = F.concat_ws(" ", "dt", F.unix_micros("loaded_at"))
-            replaced = load.isin([f"{day} {entry['loaded_at']}" for day, entry in earlier.items()])
-            gone = stored.where(replaced).select(*entity.columns, "dt").exceptAll(rows.select(*entity.columns, "dt"))
+        rewritten = set()
+        if "files" in table.state:
+            rows = spread_join(rows, files.fresh, DELIVERY_COLUMNS, "left_semi")
+            rewritten = distinct_values(files.superseded, "dt")
+        if rewritten:
+            stored = table.read_partitions(rewritten)
+            replaced, kept = (spread_join(stored, files.superseded, DELIVERY_COLUMNS, how) for how in ("semi", "anti"))
+            gone = replaced.select(*entity.columns, "dt").exceptAll(rows.select(*entity.columns, "dt"))
             self.withdrawals[entity].append(gone.withColumn("loaded_at", instant(state["loaded_at"])))
-            rows = rows.unionByName(stored.where(~replaced))
-        table.replace_partitions(rows, earlier, **state, log=log, size=size)
+            rows = rows.unionByName(kept)
+        table.replace_partitions(rows, rewritten, **state, files=files.version)
 
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
         return Exports(self.spark, folder) if folder else None
 
 
+def _sales_log(table: StoredTable, counts: dict[str, LineCounts], ledger: Ledger) -> dict[str, Any]:
+    """The ``log`` of a load's days, and the table's ``size`` after the last."""
+    log, size = [], table.state.get("size", 0)
+    for day, lines in counts.items():
+        size += lines.good - ledger.entries.get(day, {}).get("good", 0)
+        log.append([day, lines.blank, lines.good, lines.bad, size])
+    return {"log": log, "size": size}
+
+
 def _replace_extract(table: StoredTable, rows: DataFrame, counts: dict[str, LineCounts], state: dict[str, Any]) -> None:
     log, size, newest = [], table.state.get("size", 0), None
     for day, lines in counts.items():
@@ -179,13 +190,14 @@ def next_load_time(table: StoredTable) -> int:
 
 def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int) -> DataFrame:
     """The good lines as rows of the entity's bronze table."""
-    return good_lines(parsed).selectExpr(*entity.columns, "dt", "line_id").withColumn("loaded_at", instant(loaded_at))
+    rows = good_lines(parsed).selectExpr(*entity.columns, "dt", "file_name", "line_id")
+    return rows.withColumn("loaded_at", instant(loaded_at))
 
 
 def _count_lines(parsed: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
-    reason, content = F.col("reason"), F.sum(F.col("line_hash").cast("decimal(28)")).cast("string")
+    reason = F.col("reason")
     counted = parsed.groupBy(F.col("dt").cast("string")).agg(
-        F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK), content
+        F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK), content_signature()
     )
     return dict.fromkeys(sorted(days), LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
 

@@ -40,14 +40,17 @@ class LandingZone:
         return {date.fromisoformat(path.rpartition("=")[2]): path for path in paths}
 
     def listings(self, feed: Feed) -> dict[str, int]:
-        """For each landed day, a hash of its files' names, sizes and times. No file is opened."""
-        paths = list(self.day_folders(feed).values())
-        if not paths:
+        """For each day that has a file, even an empty one, a hash of their names, sizes and times. None is opened."""
+        folders = {day.isoformat(): path for day, path in self.day_folders(feed).items()}
+        if not folders:
             return {}
         with batched_listing(self.spark):
-            listed = self.spark.read.format("binaryFile").load(paths)
+            listed = self.spark.read.format("binaryFile").load(list(folders.values()))
         by_day = listed.groupBy(F.regexp_extract("path", r"/dt=([^/]*)/[^/]*\z", 1))
-        return dict(by_day.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+        hashes = dict(by_day.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+        # Spark does not list empty files, yet a feed that empties its file takes that file's rows back.
+        unlisted = folders.keys() - hashes.keys()
+        return hashes | {day: 0 for day in unlisted if files.matching(self.spark, f"{folders[day]}/[^_.]*")}
 
     def write(self, feed: Feed, lines: DataFrame) -> None:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
@@ -61,10 +64,10 @@ class LandingZone:
         return self
 
     def read(self, feed: Feed, days: Collection[str] | None = None) -> DataFrame:
-        """``dt``, ``block``, ``line_id`` and ``line`` for every line of the named days, or of all."""
+        """``dt``, ``file_name``, ``block``, ``line_id`` and ``line`` for every line of the named days, or of all."""
         paths = [path for day, path in self.day_folders(feed).items() if days is None or day.isoformat() in days]
         if not paths:
-            return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, block string"))
+            return self.split_lines(small_table(self.spark, [], f"{_TEXT_SCHEMA}, file_name string, block string"))
         reader = self.spark.read.schema(_TEXT_SCHEMA).option("lineSep", "\n")
         with batched_listing(self.spark):
             text = reader.option("basePath", self.folder(feed)).text(paths)
@@ -83,7 +86,7 @@ class LandingZone:
             line_id, line = parts[0].cast("bigint"), parts[1]
         else:
             line_id, line = F.monotonically_increasing_id(), F.col("value")
-        return text.select("dt", "block", line_id.alias("line_id"), line.alias("line"))
+        return text.select("dt", "file_name", "block", line_id.alias("line_id"), line.alias("line"))
 
     def in_file_order(self, lines: DataFrame) -> DataFrame:
         """Renumber cached lines so that ``line_id`` rises with the day, the file's name and the place in the file.
@@ -99,6 +102,6 @@ class LandingZone:
 
 
 def _with_block(text: DataFrame) -> DataFrame:
-    """Add ``block``, a name for the scanned part of a file that sorts by day, file and offset."""
+    """Add ``file_name``, and ``block``: a name for the scanned part of a file that sorts by day, file and offset."""
     name = "concat_ws(' ', string(dt), _metadata.file_name, lpad(string(_metadata.file_block_start), 19, '0'))"
-    return text.withColumn("block", F.expr(name))
+    return text.withColumns({"file_name": F.col("_metadata.file_name"), "block": F.expr(name)})

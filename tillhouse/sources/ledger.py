@@ -1,11 +1,25 @@
-"""A loader's record of the landed days that its table holds."""
+"""A loader's record of the landed days and files that its table holds."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import instant
+from tillhouse.session import small_table
 from tillhouse.sources.landing import Feed, LandingZone
-from tillhouse.storage.table import StoredTable
+from tillhouse.storage.table import StoredTable, has_value
+
+# What ties a stored row to one delivery of one file.
+DELIVERY_COLUMNS = ("dt", "file_name", "loaded_at")
+
+
+def content_signature() -> Column:
+    """An aggregate over ``line_hash`` that ignores the order of the lines, but not their repeats."""
+    return F.sum(F.col("line_hash").cast("decimal(28)")).cast("string").alias("content")
 
 
 @dataclass(frozen=True)
@@ -33,3 +47,44 @@ class Ledger:
             day: self.entries.get(day, {}) | (notes or {}).get(day, {}) | {"listing": listing}
             for day, listing in self.pending.items()
         }
+
+
+class FileChanges(NamedTuple):
+    """The files that are ``fresh`` in a ``version`` of the record, and the earlier ones that it has ``superseded``."""
+
+    version: int
+    fresh: DataFrame
+    superseded: DataFrame
+
+
+class FileLedger:
+    """One row per loaded file, with a signature of its ``content``. It is a table, so it may be of any length.
+
+    The loader commits the number of a version together with its rows. A version that no commit
+    names stems from a load that failed, and is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path)
+
+    def read(self, version: int | None) -> DataFrame:
+        if version is None:
+            return small_table(self.table.spark, [], "dt date, file_name string, content string, loaded_at timestamp")
+        return self.table.read(version)
+
+    def advance(
+        self, version: int | None, known_days: Collection[str], days: Collection[str], lines: DataFrame, loaded_at: int
+    ) -> FileChanges:
+        """Record that some ``days`` now consist of these ``lines``, and say which of their files that changes.
+
+        A file with its old content keeps its load time. Days that are no longer known drop out.
+        """
+        recorded = self.read(version).where(has_value("dt", known_days))
+        earlier, identity = recorded.where(has_value("dt", days)), ["dt", "file_name", "content"]
+        landed = lines.groupBy("dt", "file_name").agg(content_signature()).join(earlier, identity, "left")
+        stamped = landed.withColumn("loaded_at", F.coalesce("loaded_at", instant(loaded_at)))
+        self.table.overwrite(stamped.unionByName(recorded.where(~has_value("dt", days))).hint("rebalance"))
+        current = self.table.read()
+        fresh = current.where(F.col("loaded_at") == instant(loaded_at))
+        superseded = earlier.join(current, identity, "left_anti")
+        return FileChanges(self.table.version, fresh.select(*DELIVERY_COLUMNS), superseded.select(*DELIVERY_COLUMNS))
