@@ -20,6 +20,7 @@ STATEMENTS = {
     plans.medallion_incremental_run: plans_sql.SCHEDULED_DAILY_SALES,
     plans.medallion_restart: plans_sql.DAILY_SALES_WITH_LINES,
     plans.aggregate_drift_audit: plans_sql.SCHEDULE_DRIFT,
+    plans.late_dimension_key_repair: plans_sql.REPAIRED_KEYS,
     sources.landing_retention: sources_sql.RETENTION_REPORT,
     sources.bronze_day_rewrite: sources_sql.REPAIRED_DAYS,
     sources.source_first_page: sources_sql.FIRST_PAGES,
@@ -36,6 +37,7 @@ STATEMENTS = {
     models.fct_sales_incremental: models_sql.HIGH_WATER_MARK_FACT,
     models.fct_sales_late_arrivals: models_sql.SALES_WITH_LAST_RUN,
     models.fct_sales_point_in_time: models_sql.POINT_IN_TIME_SALES,
+    models.fct_sales_recategorised: models_sql.RECATEGORISED_SALES,
     models.agg_daily_sales: models_sql.DAILY_SALES,
     models.agg_sales_by_category: models_sql.CATEGORY_SALES,
     models.agg_daily_sales_trailing: models_sql.TRAILING_DAILY_SALES,

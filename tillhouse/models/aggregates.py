@@ -38,6 +38,11 @@ def category_sales(facts: DataFrame) -> DataFrame:
     return facts.groupBy("sale_date", or_unknown("category").alias("category")).agg(*_measures())
 
 
+def category_sales_with_lines(facts: DataFrame) -> DataFrame:
+    groups = facts.groupBy("sale_date", or_unknown("category").alias("category"))
+    return groups.agg(F.count("*").alias("total_lines"), *_measures())
+
+
 @dataclass(frozen=True)
 class Aggregate:
     """A summary of fact rows whose ``keys`` start with the day, and the dashboard view it feeds."""
@@ -113,3 +118,17 @@ def changed_lines(fact: DatedTable, since: int) -> dict[Partition, int]:
     differing = before.union(after).groupBy(*compared).count().where("count = 1")
     counts = differing.groupBy(F.col("sale_date").cast("string")).agg(F.count_distinct("order_item_id"))
     return dict(counts.collect())
+
+
+def category_moves(fact: DatedTable, since: int) -> DataFrame:
+    """Per day and category, the ``lines_in`` and ``lines_out`` that products took along when they changed category.
+
+    A product's lines all move together, so counts per product are compared and no line is shuffled.
+    Only the folders that the fact rewrote after version ``since`` are read.
+    """
+    rewritten = fact.partitions_changed_since(since)
+    before = fact.read_partitions(rewritten, since).withColumn("sign", F.lit(-1))
+    after = fact.read_partitions(rewritten).withColumn("sign", F.lit(1))
+    products = before.unionByName(after).groupBy("sale_date", or_unknown("category").alias("category"), "product_id")
+    groups = products.agg(F.sum("sign").alias("gained")).groupBy("sale_date", "category")
+    return groups.agg(F.expr("sum(greatest(gained, 0)) AS lines_in"), F.expr("sum(greatest(-gained, 0)) AS lines_out"))

@@ -85,9 +85,10 @@ def merge_customer_dimension(table: StoredTable, history: DataFrame) -> None:
 
 
 def with_merge_action(dimension: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``action``: whether each row was 'inserted', 'closed' or 'kept' since an earlier state."""
+    """Add ``action``: whether each row was 'inserted', 'closed', 'reopened' or 'kept' since an earlier state."""
     before = earlier.selectExpr("customer_key", "is_current AS was_current")
     action = """CASE WHEN was_current IS NULL THEN 'inserted'
                      WHEN was_current AND NOT is_current THEN 'closed'
+                     WHEN is_current AND NOT was_current THEN 'reopened'
                      ELSE 'kept' END AS action"""
     return dimension.join(before, "customer_key", "left").selectExpr(*dimension.columns, action)

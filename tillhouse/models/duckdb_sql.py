@@ -125,16 +125,16 @@ LEFT JOIN (FROM ({CUSTOMER_VERSIONS}) WHERE valid_to IS NULL) c ON c.user_id = s
 LEFT JOIN {PRODUCTS} p ON p.id = s.product_id"""
 
 
-def _with_product(cutoff: str | None) -> str:
+def with_product(cutoff: str | None) -> str:
     return f"""
     SELECT s.*, md5(CAST(p.id AS VARCHAR)) AS product_key, p.category
     FROM {sales(cutoff)} s LEFT JOIN {current(before("product_extracts", cutoff))} p ON p.id = s.product_id"""
 
 
 HIGH_WATER_MARK_ROWS = f"""
-WITH first_run AS ({_with_product(JANUARY)}),
+WITH first_run AS ({with_product(JANUARY)}),
 second_run AS (
-    FROM ({_with_product(None)})
+    FROM ({with_product(None)})
     WHERE coalesce(least(ingestion_ts, line_ts) > (SELECT max(ingestion_ts) FROM first_run), true))
 FROM first_run WHERE order_item_id NOT IN (SELECT order_item_id FROM second_run)
 UNION ALL
@@ -217,3 +217,15 @@ FROM {ORDERS} JOIN (
     SELECT order_id, first(order_status ORDER BY ingestion_ts) AS first_status,
            min(ingestion_ts) AS first_ingestion_ts, count(DISTINCT ingestion_ts) AS deliveries
     FROM raw_orders GROUP BY order_id) USING (order_id)"""
+
+RECATEGORISED_SALES = f"""
+WITH facts AS (
+    SELECT s.*, coalesce(p.category, 'Unknown') AS old_category
+    FROM {categorised_sales()} s LEFT JOIN {current(before("product_extracts", JANUARY))} p ON p.id = s.product_id),
+groups AS (
+    SELECT sale_date, category, count(*) AS total_lines, {SALES_MEASURES},
+           count(*) FILTER (old_category <> category) AS lines_in
+    FROM facts GROUP BY sale_date, category),
+departures AS (SELECT sale_date, old_category, count(*) AS moved FROM facts WHERE old_category <> category GROUP BY ALL)
+SELECT g.*, coalesce(moved, 0) AS lines_out
+FROM groups g LEFT JOIN departures d ON d.sale_date IS NOT DISTINCT FROM g.sale_date AND old_category = category"""

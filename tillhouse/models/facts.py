@@ -3,9 +3,10 @@
 ``rebuild_fact`` replaces it. ``merge_above_high_water_mark`` is the classic scheduled load, which
 misses rows that arrive apart from their order. ``rework_affected_orders`` misses nothing. Both of
 these find their work in the delivery index, and read only the loads and sale dates it points to.
+A change in a dimension alone needs no deliveries: ``restate_dimensions`` corrects the stored rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -18,9 +19,10 @@ from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, lates
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import rows_after
 from tillhouse.operators.merge import merge_staged
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, small_table
 from tillhouse.storage.dated import DatedTable, Period, overlapping
-from tillhouse.storage.scratch import staging_area
+from tillhouse.storage.scratch import staged, staging_area
+from tillhouse.storage.table import Partition
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -61,6 +63,12 @@ class SalesFact:
     customers: DataFrame
     products: DataFrame
 
+    @classmethod
+    def without_customers(cls, products: DataFrame) -> "SalesFact":
+        """A builder that leaves every ``customer_key`` to be filled in later."""
+        nobody = small_table(products.sparkSession, [], "user_id long, customer_key long, is_current boolean")
+        return cls(nobody, products)
+
     def __call__(self, deliveries: Deliveries, lines_after: int | None = None) -> DataFrame:
         """The fact rows; with ``lines_after``, only of lines ingested since that position.
 
@@ -78,6 +86,13 @@ class SalesFact:
         wanted = rows_after(facts, "line_ts", lines_after)
         return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
 
+    def restated(self, facts: DataFrame) -> DataFrame:
+        """Stored rows with their product's present category and any key that they lacked. All else stays."""
+        fresh = {name: f"fresh_{name}" for name in FIRST_LOADED_COLUMNS}
+        rows = spread_join(facts.drop("category"), self._product_keys().withColumnsRenamed(fresh), "product_id", "left")
+        rows = spread_join(rows, self._customer_keys().withColumnsRenamed(fresh), "user_id", "left")
+        return rows.withColumns({name: F.coalesce(name, fresh[name]) for name in fresh}).select(facts.columns)
+
     def changes_since(self, earlier: "SalesFact") -> DataFrame:
         """As ``member``, the products that came, went or changed category, and the users who have appeared."""
         products = self._product_keys().union(earlier._product_keys()).groupBy("product_id", "category").count()
@@ -95,18 +110,55 @@ def _member(column: str, value: str | None = None) -> str:
     return f"named_struct('dimension', '{column}', 'id', {value or column}) AS member"
 
 
-def orders_outdated_by(changes: DataFrame, facts: DataFrame) -> DataFrame:
-    """The stored orders with a changed product, or without a key for a user who has appeared, in one narrow scan."""
+def outdated_periods(table: FactTable, build: SalesFact, earlier: SalesFact) -> set[Partition] | None:
+    """The folders with a product that has changed since ``earlier``, or without a key for a user who has appeared.
+
+    They are found in one scan of three integer columns. If the dimensions agree the fact is not
+    read at all, and the answer is None.
+    """
     members = (_member("product_id"), _member("user_id", "if(customer_key IS NULL, user_id, NULL)"))
-    mentions = facts.select("order_id", F.explode(F.array(*map(F.expr, members))).alias("member"))
-    return having_key(mentions, "member", changes).select("order_id")
+    mention = F.explode(F.array(*map(F.expr, members))).alias("member")
+    with staged(build.changes_since(earlier)) as changes:
+        if changes.isEmpty():
+            return None
+        return table.partitions_with(lambda facts: having_key(facts.select("*", mention), "member", changes))
+
 
+def restate_dimensions(table: FactTable, build: SalesFact, periods: Collection[Partition] | None, **state: Any) -> None:
+    """Bring the ``outdated_periods`` in line with the builder's dimensions, in one commit and without reading bronze."""
+    if periods:
+        table.replace_partitions(build.restated(table.read_partitions(periods)), periods, **state)
+    elif periods is not None and state:
+        table.record(**state)
 
-def _with_first_customer_keys(rebuilt: DataFrame, replaced: DataFrame) -> DataFrame:
-    """A line keeps the ``customer_key`` that it was first given, for as long as its user stays the same."""
-    keys = replaced.selectExpr("order_item_id", "user_id", "customer_key AS first_key")
-    joined = rebuilt.join(keys, ["order_item_id", "user_id"], "left")
-    return joined.withColumn("customer_key", F.coalesce("first_key", "customer_key")).select(rebuilt.columns)
+
+def _with_first_keys(rebuilt: DataFrame, replaced: DataFrame) -> DataFrame:
+    """A line keeps each key that it was first given, for as long as its user or its product stays the same.
+
+    A product has only ever one key, so the stored one matters only once the product has left the catalog.
+    """
+    first = F.struct("user_id", "product_id", *FIRST_LOADED_COLUMNS).alias("stored")
+    keys = {
+        "customer_key": F.expr("coalesce(if(stored.user_id = user_id, stored.customer_key, NULL), customer_key)"),
+        "product_key": F.expr("coalesce(product_key, if(stored.product_id = product_id, stored.product_key, NULL))"),
+    }
+    joined = rebuilt.join(replaced.select("order_item_id", first), "order_item_id", "left")
+    return joined.withColumns(keys).select(rebuilt.columns)
+
+
+def key_changes(facts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each line's two keys, and whether each is 'new', 'kept', 'filled' or 'repointed' since an earlier state."""
+
+    def action(dimension: str) -> str:
+        return f"""CASE WHEN stored IS NULL THEN 'new'
+                        WHEN stored.{dimension}_key <=> {dimension}_key THEN 'kept'
+                        WHEN stored.{dimension}_key IS NULL THEN 'filled'
+                        ELSE 'repointed' END AS {dimension}_action"""
+
+    stored = earlier.select("order_item_id", F.struct(*FIRST_LOADED_COLUMNS).alias("stored"))
+    return facts.join(stored, "order_item_id", "left").selectExpr(
+        "order_item_id", "user_id", "customer_key", action("customer"), "product_id", "product_key", action("product")
+    )
 
 
 def rebuild_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
@@ -152,32 +204,33 @@ def rework_affected_orders(
     orders: DataFrame,
     lines: DataFrame,
     build: FactBuilder,
-    outdated: DataFrame | None = None,
+    outdated: Collection[Partition] | None = None,
     **state: Any,
 ) -> None:
-    """Rebuild just the orders that new deliveries affect, and those whose ``order_id`` is in ``outdated``.
+    """Rebuild just the orders that new deliveries affect; a ``SalesFact`` also restates its ``outdated_periods``.
 
-    The fact then equals a full rebuild, except that lines keep their first ``customer_key``. The
-    rows and the new load positions are committed together.
+    The fact then equals a full rebuild, except that lines keep their first keys. The rows and the
+    new load positions are committed together.
     """
     if not table.exists():
         start_fact(table, orders, lines, build, **state)
         return
     loaded, reached = table.state, table.index.catch_up(orders, lines)
-    affected = table.index.affected_since(loaded)
-    if outdated is not None:
-        affected = affected.union(outdated.select(order_ref()))
-    elif reached.items() <= loaded.items():
+    if reached.items() <= loaded.items():
+        restate_dimensions(table, build, outdated, **state)
         return
 
     table.compact()
     with staging_area(table.spark) as stage:
-        order_refs = stage(affected.distinct())
+        order_refs = stage(table.index.affected_since(loaded).distinct())
         deliveries, days = table.index.deliveries_of(order_refs, orders, lines, stage)
         candidates = overlapping(table.partitions(), days)
         touched = table.partitions_with(lambda facts: of_orders(facts, order_refs), candidates)
         stored, rebuilt = table.read_partitions(touched), build(deliveries)
         if touched and "customer_key" in rebuilt.columns:
-            rebuilt = _with_first_customer_keys(rebuilt, of_orders(stored, order_refs))
+            rebuilt = _with_first_keys(rebuilt, of_orders(stored, order_refs))
         kept = spread_join(stored.select("*", order_ref()), order_refs, "order_ref", "left_anti").drop("order_ref")
+        if outdated:
+            kept = build.restated(kept.unionByName(table.read_partitions(set(outdated) - touched)))
+            touched.update(outdated)
         table.replace_partitions(rebuilt.unionByName(kept), touched, merged=None, **reached, **state)

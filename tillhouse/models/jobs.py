@@ -5,6 +5,7 @@ rows ingested before it; the last cutoff, None, sees everything.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.models.aggregates import CATEGORY_SALES, DAILY_SALES, MEASURES, Aggregate, changed_lines
+from tillhouse.models.aggregates import (
+    AGGREGATES,
+    CATEGORY_SALES,
+    DAILY_SALES,
+    MEASURES,
+    Aggregate,
+    category_moves,
+    category_sales_with_lines,
+    changed_lines,
+)
 from tillhouse.models.customers import (
     CUSTOMER_HISTORY,
     TRACKED_COLUMNS,
@@ -34,7 +44,9 @@ from tillhouse.models.facts import (
     FactTable,
     SalesFact,
     merge_above_high_water_mark,
+    outdated_periods,
     rebuild_fact,
+    restate_dimensions,
     rework_affected_orders,
     start_fact,
 )
@@ -51,12 +63,14 @@ from tillhouse.models.sales import (
 )
 from tillhouse.models.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS, STG_USERS, StagingView
 from tillhouse.operators.history import snapshot_table
-from tillhouse.session import small_table
-from tillhouse.sources.exports import THREE_RUNS, TWO_RUNS, Cutoff, Exports
+from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.stacking import stack
+from tillhouse.session import concurrently, small_table
+from tillhouse.sources.exports import JANUARY, THREE_RUNS, TWO_RUNS, Cutoff, Exports
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.dated import Period
 from tillhouse.storage.files import OwnedFolder
-from tillhouse.storage.scratch import run_folder, staging_area
+from tillhouse.storage.scratch import run_folder, staged, staging_area
 from tillhouse.storage.table import StoredTable
 
 # Silver views
@@ -386,3 +400,53 @@ def agg_affected_days_refresh(
     counts = small_table(spark, by_day, "sale_date date, changed_lines long")
     daily = table.read().select("sale_date", *MEASURES)
     return daily.join(counts, "sale_date", "left").fillna({"changed_lines": 0})
+
+
+def fct_sales_recategorised(
+    spark: SparkSession, data_dir: str, catalog_before: Cutoff = JANUARY, period: Period = Period.DAY
+) -> DataFrame:
+    """Store all sales under an earlier catalog, then move them to the categories of the newest one.
+
+    No sale is read again, and only the days with a changed product are rewritten and summed. Returns the category
+    aggregate, which equals a rebuild's, with the lines that entered and left each group.
+    """
+    run, exports = run_folder(spark, "recategorised"), Exports(spark, data_dir)
+    earlier, newest = (
+        SalesFact.without_customers(product_dimension(STG_PRODUCTS.of(visible)))
+        for visible in (exports.before(catalog_before), exports)
+    )
+    aggregate = replace(CATEGORY_SALES, summarise=category_sales_with_lines)
+    fact = FactTable(spark, run / "gold/fct_sales", period)
+    table = StoredTable(spark, run / f"gold/{aggregate.name}", sort_by=aggregate.keys)
+
+    rebuild_fact(fact, exports.orders, exports.order_items, earlier)
+    aggregate.rebuild(table, fact)
+    first_version = fact.version
+    restate_dimensions(fact, newest, outdated_periods(fact, newest, earlier))
+    aggregate.replace_changed_days(table, fact)
+
+    moves = category_moves(fact, since=first_version)
+    return null_safe_join(table.read(), moves, aggregate.keys, "left").fillna({"lines_in": 0, "lines_out": 0})
+
+
+def gold_ordered_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the date dimension and both aggregates with every file in order, and list where each row lies.
+
+    Rows ascend by day, undated first, and then by category, so a dashboard's date filter skips most of a file.
+    Each task sorts its own file; there is no global sort.
+    """
+    run, exports = run_folder(spark, "gold"), Exports(spark, data_dir)
+
+    def store(name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        table = StoredTable(spark, run / f"gold/{name}", sort_by=order)
+        table.overwrite(rows)
+        return table.read_with_places()
+
+    sales = categorised_sales(Deliveries.in_bronze(exports), current_categories(exports))
+    with staged(sales.select("sale_date", "category", "order_id", "quantity", "final_price_usd")) as facts:
+        models = [("dim_date", date_dimension(exports.orders), ["date_day"])]
+        models += [(each.name, each.summarise(facts).select(*each.keys, *MEASURES), each.keys) for each in AGGREGATES]
+        stored = dict(concurrently(spark, lambda model: (model[0], store(*model)), models))
+    stored["dim_date"] = stored["dim_date"].withColumnRenamed("date_day", "sale_date")
+    listed = stack(stored, "table_name", allow_missing=True)
+    return listed.select("table_name", "sale_date", "category", *MEASURES, "file_name", "file_row")

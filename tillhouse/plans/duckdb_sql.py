@@ -1,14 +1,16 @@
 """What whole warehouse runs leave behind, restated as DuckDB SQL."""
 
-from tillhouse.functions.duckdb_sql import PRODUCTS, SALES_MEASURES, USERS, newest, sales
+from tillhouse.functions.duckdb_sql import PRODUCTS, SALES_MEASURES, USERS, day, newest, sales
 from tillhouse.models.duckdb_sql import (
     CATEGORY_SALES,
+    CUSTOMER_VERSIONS,
     DAILY_SALES,
     DATE_DIMENSION,
     HIGH_WATER_MARK_ROWS,
     JANUARY,
     daily_totals,
     trailing_merge,
+    with_product,
 )
 
 _MODELS = (
@@ -46,3 +48,28 @@ SELECT coalesce(r.sale_date, s.sale_date) AS sale_date,
        round(coalesce(r.total_amount_usd, 0) - coalesce(s.total_amount_usd, 0), 2) AS missing_usd
 FROM ({DAILY_SALES}) r FULL JOIN ({SCHEDULED_DAILY_SALES}) s ON r.sale_date IS NOT DISTINCT FROM s.sale_date
 WHERE missing_orders <> 0 OR missing_items <> 0 OR missing_usd <> 0"""
+
+
+def _key_action(name: str) -> str:
+    return f"""CASE WHEN is_new THEN 'new' WHEN first_{name}_key IS NOT DISTINCT FROM {name}_key THEN 'kept'
+                    WHEN first_{name}_key IS NULL THEN 'filled' ELSE 'repointed' END AS {name}_action"""
+
+
+REPAIRED_KEYS = f"""
+WITH versions AS ({CUSTOMER_VERSIONS}),
+first_run AS (
+    SELECT s.*, customer_key FROM ({with_product(JANUARY)}) s
+    LEFT JOIN versions v ON v.user_id = s.user_id AND {day("valid_from")} < DATE '{JANUARY}'
+        AND coalesce({day("valid_to")} >= DATE '{JANUARY}', true)),
+second_run AS (
+    SELECT s.*, customer_key FROM ({with_product(None)}) s
+    LEFT JOIN versions v ON v.user_id = s.user_id AND valid_to IS NULL),
+keyed AS (
+    SELECT s.order_item_id, s.user_id, s.product_id, f.order_item_id IS NULL AS is_new,
+           f.customer_key AS first_customer_key, f.product_key AS first_product_key,
+           coalesce(if(f.user_id = s.user_id, f.customer_key, NULL), s.customer_key) AS customer_key,
+           coalesce(if(f.product_id = s.product_id, f.product_key, NULL), s.product_key) AS product_key
+    FROM second_run s LEFT JOIN first_run f ON f.order_item_id = s.order_item_id)
+SELECT order_item_id, user_id, customer_key, {_key_action("customer")},
+       product_id, product_key, {_key_action("product")}
+FROM keyed"""

@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.aggregates import MEASURES
+from tillhouse.models.facts import key_changes
+from tillhouse.models.staging import STG_USERS
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.warehouse import Refresh, Warehouse
 from tillhouse.session import side_by_side
@@ -14,6 +16,7 @@ from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.exports import JANUARY, TWO_RUNS, Cutoff, Exports
 from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.catalog import Catalog
+from tillhouse.storage.dated import Period
 from tillhouse.storage.scratch import run_folder
 
 
@@ -87,3 +90,23 @@ def medallion_restart(
     resumed = Warehouse(exports, run.path)
     resumed.run("run-2", test=False)
     return resumed.read("agg_daily_sales")
+
+
+def late_dimension_key_repair(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Cutoff] = TWO_RUNS, period: Period = Period.DAY
+) -> DataFrame:
+    """Load the dimensions and the fact run by run, and show what the last run did to each line's keys.
+
+    A line that was sold before its customer or product was known gets its key once they are, and a reassigned
+    line is repointed. Every other key stays as it was first loaded. Needs at least two runs.
+    """
+    run, exports = run_folder(spark, "keys"), Exports(spark, data_dir)
+
+    def load(number: int, visible: Exports) -> DataFrame:
+        warehouse = Warehouse(visible, run.path, period=period)
+        warehouse.backfill_customers(STG_USERS.history(visible))
+        warehouse.run(f"run-{number}", select=["dim_customers", "dim_products", "fct_sales"], test=False)
+        return warehouse.read("fct_sales")
+
+    *_, before, after = (load(number, exports.before(cutoff)) for number, cutoff in enumerate(cutoffs, start=1))
+    return key_changes(after, before)

@@ -22,7 +22,7 @@ from tillhouse.models.facts import (
     FactTable,
     SalesFact,
     merge_above_high_water_mark,
-    orders_outdated_by,
+    outdated_periods,
     rework_affected_orders,
     start_fact,
 )
@@ -41,7 +41,6 @@ from tillhouse.sources.exports import Bronze
 from tillhouse.storage import files
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.dated import Period
-from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -263,9 +262,8 @@ class Warehouse:
         elif refresh is Refresh.HIGH_WATER_MARK:
             merge_above_high_water_mark(table, orders, lines, build)
         else:
-            with staged(build.changes_since(self._last_fact_builder(table))) as changes:
-                outdated = None if changes.isEmpty() else orders_outdated_by(changes, table.read())
-                rework_affected_orders(table, orders, lines, build, outdated, dimensions=versions)
+            outdated = outdated_periods(table, build, self._last_fact_builder(table))
+            rework_affected_orders(table, orders, lines, build, outdated, dimensions=versions)
 
     def _fact_builder(self, versions: Sequence[int]) -> SalesFact:
         return SalesFact(*(self.tables[name].read(version) for name, version in zip(_KEYED_DIMENSIONS, versions)))
