@@ -8,6 +8,7 @@ from tests.support.compare import by_key
 from tests.support.rows import day, put_file
 from tests.support.work import measured
 from tillhouse.plans.warehouse import Refresh, Warehouse
+from tillhouse.quality.rules import run_rules
 from tillhouse.sources.bronze import BronzeStore
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS, USERS
 from tillhouse.sources.landing import LandingZone
@@ -79,3 +80,21 @@ def test_a_night_with_one_order_reads_a_fraction_of_a_full_build(spark, tmp_path
     assert warehouse.read("fct_sales").where("order_id = 'a'").first().final_price_usd == 5
     assert small.rows_read < full.rows_read / 8
     assert small.rows_shuffled < full.rows_shuffled / 20
+
+
+def test_only_the_rules_of_changed_tables_are_run_again(land, night, monkeypatch):
+    def watched(tables, rules):
+        tested.update(rule.table for rule in rules)
+        return run_rules(tables, rules)
+
+    land(USERS, "2026-02-01", {"id": 1}, {"id": 1})
+    land(ORDERS, "2026-02-01", {"order_id": "a"})
+    first = night("bronze").run("first", select=["bronze"]).tests
+    tested = set()
+    monkeypatch.setattr("tillhouse.plans.warehouse.run_rules", watched)
+    assert night("bronze").run("again", select=["bronze"]).tests == first
+    assert not tested
+
+    land(ORDERS, "2026-02-02", {"order_id": "a"})
+    assert night("bronze").run("second", select=["bronze"]).tests.failed_tables == {"users", "orders"}
+    assert tested == {"orders"}

@@ -125,7 +125,7 @@ def outdated_periods(table: FactTable, build: SalesFact, earlier: SalesFact) ->
 
 
 def restate_dimensions(table: FactTable, build: SalesFact, periods: Collection[Partition] | None, **state: Any) -> None:
-    """Bring the ``outdated_periods`` in line with the builder's dimensions, in one commit and without reading bronze."""
+    """Bring the ``outdated_periods`` in line with the builder's dimensions in one commit, without reading bronze."""
     if periods:
         table.replace_partitions(build.restated(table.read_partitions(periods)), periods, **state)
     elif periods is not None and state:

@@ -1,5 +1,6 @@
 """Builds and tests the silver and gold layers from bronze."""
 
+import hashlib
 import logging
 import re
 from collections.abc import Collection, Iterable, Sequence
@@ -33,7 +34,7 @@ from tillhouse.operators.latest import rows_after
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.lineage import LAYERS, STAGES, Model, built_on, select_models, with_missing_parents
 from tillhouse.quality.audits import aggregate_drift
-from tillhouse.quality.rules import QualityReport, run_rules
+from tillhouse.quality.rules import Outcome, QualityReport, Rule, run_rules
 from tillhouse.quality.suites import ALL_RULES
 from tillhouse.session import concurrently, side_by_side, small_table
 from tillhouse.sources.entities import ENTITIES, ORDERS, SALES_ENTITIES, USERS
@@ -51,6 +52,11 @@ _AGGREGATES = {aggregate.name: aggregate for aggregate in AGGREGATES}
 _KEYED_DIMENSIONS = ("dim_customers", "dim_products")
 
 
+def _digest(rule: Rule) -> str:
+    """A short name for a rule that changes with any part of its definition."""
+    return hashlib.sha256(repr(rule).encode()).hexdigest()[:16]
+
+
 class Refresh(Enum):
     """How a run brings the customer dimension, the fact and the aggregates up to date."""
 
@@ -94,6 +100,7 @@ class Warehouse:
             **{each.name: StoredTable(spark, f"{root}/gold/{each.name}", sort_by=each.keys) for each in AGGREGATES},
         }
         self.test_results = StoredTable(spark, f"{root}/audit/test_results", partition_by="run_id")
+        self._tested: dict[str, dict] = {}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a model or of a bronze table."""
@@ -162,13 +169,34 @@ class Warehouse:
         layers = ((run_id, name, layer, layer not in failed_layers) for name, layer in LAYERS.items())
         schema = "run_id string, table_name string, layer string, layer_passed boolean"
         outcomes = report.to_frame(self.spark).join(small_table(self.spark, layers, schema), "table_name")
-        self.test_results.replace_partitions(outcomes, [run_id])
+        self.test_results.replace_partitions(outcomes, [run_id], tested=self._last_tests())
         log.log(logging.INFO if report.passed else logging.WARNING, "run %s: %s", run_id, report)
 
     def check(self, names: Iterable[str]) -> QualityReport:
-        """Run the data tests of the named tables, except those that need a table not built yet."""
+        """Run the data tests of the named tables, except those that need a table not built yet.
+
+        A rule whose tables have not changed since its last recorded outcome is not run again.
+        """
         names, missing = set(names), self._unbuilt()
         rules = [rule for rule in ALL_RULES if rule.table in names and not rule.tables & missing]
+        versions = {name: self._version(name) for name in set().union(*(rule.tables for rule in rules))}
+        inputs, last = {rule: [versions[name] for name in sorted(rule.tables)] for rule in rules}, self._last_tests()
+        due = [rule for rule, now in inputs.items() if None in now or now != last.get(_digest(rule), {}).get("on")]
+        for rule, outcome in zip(due, self._run_rules(due).outcomes):
+            last[_digest(rule)] = self._tested[_digest(rule)] = {"on": inputs[rule], "failures": outcome.failures}
+        outcomes = (Outcome(rule.table, rule.column, rule.name, last[_digest(rule)]["failures"]) for rule in rules)
+        return QualityReport(tuple(outcomes))
+
+    def _last_tests(self) -> dict[str, dict]:
+        """For each rule's digest, its last number of ``failures`` and the table versions that it was run ``on``."""
+        return self.test_results.state.get("tested", {}) | self._tested
+
+    def _version(self, name: str) -> int | None:
+        if name in self.tables:
+            return self.tables[name].version
+        return self.bronze.version(_SOURCES.get(name) or _VIEWS[name].entity)
+
+    def _run_rules(self, rules: Sequence[Rule]) -> QualityReport:
         tables = {name: self.read(name) for name in sorted(set().union(*(rule.tables for rule in rules)))}
         # The two large views pass bronze through as it is, so their keys need only be tallied once.
         for view in STAGING_VIEWS:

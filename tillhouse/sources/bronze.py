@@ -80,6 +80,9 @@ class BronzeStore(Bronze):
     def withdrawn(self, entity: Entity) -> DataFrame | None:
         return self.withdrawals[entity].read() if self.withdrawals[entity].exists() else None
 
+    def version(self, entity: Entity) -> int:
+        return self.stored[entity].version
+
     def extract_day(self, entity: Entity) -> str | None:
         return self.stored[entity].state.get("extract_day")
 

@@ -51,6 +51,10 @@ class Bronze(ABC):
         withdrawn = self.withdrawn(entity)
         return self.table(entity) if withdrawn is None else self.table(entity).unionByName(withdrawn, True)
 
+    def version(self, entity: Entity) -> int | None:
+        """A number that changes whenever the table does, or None if a change could go unnoticed."""
+        return None
+
     def extract_day(self, entity: Entity) -> str | None:
         """The landed day that the current extract is from, if it was landed."""
         return None
