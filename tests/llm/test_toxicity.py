@@ -7,6 +7,7 @@ import pytest
 from tests.llm.support import VERY_LONG, documents, labels, odd_documents, prose
 from tests.support.compare import as_dicts
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
+from tillhouse.session import small_table
 
 INSULTS = ["blorg", "snivvet", "grumbuck", "grumbast", "grumbix"]
 
@@ -68,3 +69,27 @@ def test_too_few_labels_give_scores_but_no_spans(spark, given):
     odd = odd_documents(spark).where("NOT doc_id <=> pow(2, 62)")
     rows = as_dicts(score_toxicity(odd, fit_toxicity_model(odd, labels(spark, given))))
     assert all(0 <= row["score"] <= 1 and row["spans"] == [] for row in rows)
+
+
+def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_apart(spark):
+    random, texts, annotations = Random(2), [], [(None, 0, 3), (1, None, 4), (1, 2, 2), (1, 10**6, 10**7), (0, 0, 5)]
+    for doc_id in range(200):
+        opening, middle, ending = (prose(random, 30) for _ in range(3))
+        if doc_id % 2:
+            texts.append(f"é {opening} wet blorg {ending}")
+            annotations += [(doc_id, len(opening) + 3, len(opening) + stop) for stop in (12, 12, 5)]
+        else:
+            texts.append(f"{opening} wet {middle} blorg {ending}")
+    docs, toxic = documents(spark, enumerate(texts)), labels(spark, ((doc_id, doc_id % 2) for doc_id in range(200)))
+    spans = small_table(spark, annotations, "doc_id bigint, start bigint, stop bigint")
+    unseen = [f"{prose(random, 30)} wet{between}blorg {prose(random, 30)}" for between in (" ", " kati moru ")]
+    together, apart = scored(spark, fit_toxicity_model(docs, toxic, spans=spans), unseen)
+    assert (quoted(together), together["predicted"]) == (["wet blorg"], 1)
+    assert (quoted(apart), apart["predicted"]) == ([], 0)
+
+
+def test_odd_texts_and_an_empty_table_of_spans_teach_no_span(spark):
+    odd = odd_documents(spark).where("NOT doc_id <=> pow(2, 62)")
+    no_spans = small_table(spark, [], "doc_id bigint, start bigint, stop bigint")
+    model = fit_toxicity_model(odd, odd.selectExpr("doc_id", "1 AS label"), spans=no_spans)
+    assert all(row["spans"] == [] for row in as_dicts(score_toxicity(odd, model)))

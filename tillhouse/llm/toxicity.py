@@ -4,10 +4,12 @@ The field tags each word as toxic or not, from the word, its beginnings and its
 Forward-backward gives every word's probability. Runs of likely words are the offending spans, and a
 calibrated curve turns the probabilities of all words into the document's score.
 
-People label whole documents, so the labels of words are derived first: a word of a toxic document
-is toxic if it, or a beginning of it, is found in toxic documents far more often than chance allows.
+The labels of words come from annotated spans. Where people have labelled only whole documents, they
+are derived first: a word of a toxic document is toxic if it, or a beginning of it, is found in toxic
+documents far more often than chance allows.
 """
 
+import hashlib
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import valid_text
 from tillhouse.llm.numerics.crf import LARGEST_SCORE, Chains, Crf, fit_crf
 from tillhouse.llm.numerics.linear import Linear, SparseRows, fit_calibration, sigmoid
 from tillhouse.llm.numerics.ngrams import Characters, combined, is_letter_or_digit
 from tillhouse.llm.sampling import MIB, Sample, SampleBound, labelled_sample
 from tillhouse.llm.workers import Columns, text_chunks, with_text_columns
+from tillhouse.session import small_table
 
 TRAINING_SAMPLE = SampleBound(rows=4000, text_bytes=12 * MIB)
 TOXIC_SCORE = 0.3
@@ -121,6 +125,8 @@ def _without_echoes(sample: Sample) -> Sample:
 def _cues(rows: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Marks the words with a stem that a likelihood-ratio test ties to toxic texts."""
     marked = np.zeros(len(rows), bool)
+    if not len(rows):
+        return marked
     for hashes in stems:
         pairs, counts = np.unique(hashes.astype(np.int64) << 31 | rows, return_counts=True)
         firsts = np.flatnonzero(np.diff(pairs >> 31, prepend=-1))
@@ -135,8 +141,25 @@ def _cues(rows: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return marked
 
 
-def _fit_tagger(rows: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> Crf:
-    cues = _cues(rows, stems, toxic) if len(rows) else np.zeros(0, bool)
+def _annotated(texts: pa.Array, docs: DataFrame, spans: DataFrame) -> np.ndarray:
+    """Marks the words of the sampled texts that overlap a span. At most one span per character is collected."""
+    listed = ((row, hashlib.sha256(text.encode()).hexdigest(), len(text)) for row, text in enumerate(texts.to_pylist()))
+    sampled = small_table(docs.sparkSession, listed, "row int, digest string, length bigint")
+    owners = docs.select("doc_id", F.sha2(valid_text("text"), 256).alias("digest")).join(F.broadcast(sampled), "digest")
+    placed = spans.select("doc_id", "start", "stop").distinct().join(owners.distinct(), "doc_id")
+    widest = placed.where("start >= 0 AND start < stop AND start < length").groupBy("row", "start").max("stop")
+    by_row = dict(widest.groupBy("row").agg(F.sort_array(F.collect_list(F.array("start", "max(stop)")))).collect())
+
+    marked = [np.zeros(0, bool)]
+    for row in range(len(texts)):
+        tokens = Tokens.of(texts[row : row + 1])
+        starts, stops = np.array([[-1, -1], *by_row.get(row, ())]).T
+        marked.append(np.maximum.accumulate(stops)[np.searchsorted(starts, tokens.stops) - 1] > tokens.starts)
+    return np.concatenate(marked)
+
+
+def _fit_tagger(rows: np.ndarray, stems: np.ndarray, cues: np.ndarray, toxic: np.ndarray) -> Crf:
+    """Learn to tag the ``cues`` that lie in ``toxic`` texts."""
     if not cues.any():
         return Crf(np.zeros(2**FEATURE_BITS, np.float32), np.array([[0, -LARGEST_SCORE]] * 2))
     features, begins = _chains(rows, stems)
@@ -148,16 +171,24 @@ def _fit_tagger(rows: np.ndarray, stems: np.ndarray, toxic: np.ndarray) -> Crf:
     return fit_crf(chains, (cues & toxic[rows])[shown], 2**FEATURE_BITS, PENALTY)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_SAMPLE) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_SAMPLE, spans: DataFrame | None = None
+) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 is toxic, 0 clean, null unknown) and those documents' texts.
 
+    ``spans`` (``doc_id``, ``start``, ``stop``, in code points from 0) say which words of the toxic
+    documents offend. They may overlap or repeat; those with a null, and those that are empty or
+    begin outside their text, are ignored. Without ``spans`` the words are inferred from the labels.
+
     The sample within ``bound`` is half toxic and half clean; calibration restores their true shares.
     If no word can be tied to the toxic label, no span is ever found. Without any toxic label, every
     score is 0.
     """
     sample = _without_echoes(labelled_sample(docs, labels, bound))
     toxic = sample.labels == 1
-    tagger = _fit_tagger(*_sample_words(sample.texts), toxic)
+    rows, stems = _sample_words(sample.texts)
+    cues = _cues(rows, stems, toxic) if spans is None else _annotated(sample.texts, docs, spans)
+    tagger = _fit_tagger(rows, stems, cues, toxic)
 
     def evidence(texts: pa.Array) -> SparseRows:
         tokens = Tokens.of(texts)
