@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import runs_python
-from tests.support.compare import as_dicts, by_key
+from tests.support.compare import as_dicts, assert_same_rows, by_key
 from tillhouse.llm.queries import URL_LIST
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Mining, judge_urls, match_rules, mine_rules, url_list
 from tillhouse.session import small_table
@@ -120,6 +120,39 @@ def test_a_common_url_of_many_tokens_does_not_make_mining_explode(spark):
     assert ["path:fg"] in [row["tokens"] for row in as_dicts(rules)]
 
 
+def filler_words(count):
+    return [a + b for a in "abcdef" for b in "abcdefg"][:count]
+
+
+@pytest.mark.parametrize("between", [9, 40])
+def test_a_deciding_pair_is_found_however_far_apart_it_lies(spark, between):
+    def url(host, page, number=""):
+        return f"http://{host}.test/{'/'.join(filler_words(between))}/{page}#{number}"
+
+    verdicts = {("free", "bets"): BLOCK, ("free", "maps"): ALLOW, ("news", "bets"): ALLOW}
+    by_hand = labelled(spark, [(url(*pair, n), verdict) for pair, verdict in verdicts.items() for n in range(5)])
+    assert sorted(map(tuple, mine_rules(by_hand).collect())) == [
+        (["host:free", "path:bets"], BLOCK, 1.0, 5),
+        (["host:news"], ALLOW, 1.0, 5),
+        (["path:maps"], ALLOW, 1.0, 5),
+    ]
+    judged = judge_urls(pages(spark, [url("free", "bets")]), url_list(spark, []), by_hand).first()
+    assert (judged.verdict, judged.mined_rule) == (BLOCK, "host:free path:bets")
+
+
+def test_a_common_long_url_is_mined_whole_when_its_words_also_occur_alone(spark):
+    words = filler_words(40)
+    together = [(f"http://a.test/{'/'.join(words)}#{n}", BLOCK) for n in range(5)]
+    rules = mine_rules(labelled(spark, [*together, *((f"http://a.test/{word}", ALLOW) for word in words)]))
+    expected = [([f"path:{a}", f"path:{b}"], BLOCK, 1.0, 5) for a, b in combinations(words, 2)]
+    assert sorted(map(tuple, rules.collect())) == expected
+
+
+def test_growing_level_by_level_gives_the_rules_of_fp_growth(spark, rules, examples, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.url_filter.FP_GROWTH_TOKENS", 0)
+    assert_same_rows(mine_rules(labelled(spark, examples), MINING), rules)
+
+
 def test_empty_tables_block_nothing(spark):
     assert judge_urls(pages(spark, []), url_list(spark, URL_LIST)).isEmpty()
     assert judge_urls(pages(spark, ["http://a.net/"]), url_list(spark, [])).first().verdict == ALLOW

@@ -4,11 +4,16 @@ A list names hosts and paths that someone has judged. FP-growth mines the token
 with each verdict, and those that are frequent and confident enough judge the URLs that the list
 does not cover. Of several matching rules the most confident wins, then the best supported, then the
 shortest (Liu, Hsu and Ma, "Integrating classification and association rule mining", KDD 1998).
+
+FP-growth lists every subset of a frequent set, which would never end on a common URL of forty tokens.
+Where long URLs are common, the same rules are grown level by level instead (AprioriTid: Agrawal and
+Srikant, "Fast algorithms for mining association rules", VLDB 1994). Both ways count whole URLs.
 """
 
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
 from tillhouse.session import small_table
-from tillhouse.storage.scratch import materialize, staged
+from tillhouse.storage.scratch import Stage, materialize, staging_area
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -26,21 +31,20 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 RULES = "tokens array<string>, verdict string, confidence double, support bigint"
 
+# The longest frequent set whose subsets are cheap to list. It picks the way of mining, never the rules.
+FP_GROWTH_TOKENS = 12
+
 
 @dataclass(frozen=True)
 class Mining:
     """Which rules are kept.
 
     A rule must be right for ``min_support`` of the labelled URLs, and for ``min_urls`` at least.
-    FP-growth lists every subset of a frequent set, which would never end on a common URL of forty
-    tokens. So a URL with over ``basket_tokens`` tokens is mined as several baskets of neighbouring
-    tokens. All of them count, and rules are always matched against whole URLs.
     """
 
     min_support: float = 0.01
     min_urls: int = 3
     min_confidence: float = 0.95
-    basket_tokens: int = 10
 
 
 def url_list(spark: SparkSession, entries: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -95,12 +99,79 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return spread_join(rows.withColumn("token", F.explode_outer("tokens")), index, "token", where=all_present)
 
 
+def _parts(rules: DataFrame) -> DataFrame:
+    """Each rule with every ``part`` that lacks just one of its tokens."""
+    return rules.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    """Drop the rules that can never win, because a part of their tokens makes a rule that is as confident."""
+    """Drop the rules that can never win, because a part of their tokens makes a rule that is as confident.
+
+    Most lose to a rule with one token fewer, which an equi-join finds. The rest are compared with all their parts.
+    """
+    shorter = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
+    beaten = spread_join(_parts(rules), shorter, "part", where=F.col("part_confidence") >= F.col("confidence"))
+    rules = materialize(rules.join(beaten.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti"))
     beaten = _matches(rules, rules).where("size(rule.tokens) < size(tokens) AND rule.confidence >= confidence")
     return rules.join(beaten.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
+def _rules_by_fp_growth(urls: DataFrame, n_urls: int, least: int, min_confidence: float) -> DataFrame:
+    """All frequent and confident rules, with each URL and its verdict as one basket."""
+    baskets = urls.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    model = FPGrowth(minSupport=(least - 0.5) / n_urls, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * n_urls).cast("bigint").alias("support"),
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _frequent(occurrences: DataFrame, least: int) -> DataFrame:
+    """The rules that are right for ``least`` URLs or more, and for how many they are wrong, as ``errors``."""
+    right = {verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("n_urls"))) for verdict in (ALLOW, BLOCK)}
+    supports = F.array(*(F.struct(F.lit(verdict).alias("verdict"), n.alias("support")) for verdict, n in right.items()))
+    tallies = occurrences.groupBy("tokens").agg(F.sum("n_urls").alias("n_urls"), supports.alias("supports"))
+    rules = tallies.select("tokens", "n_urls", F.inline("supports")).where(F.col("support") >= least)
+    return rules.selectExpr("tokens", "verdict", "support", "n_urls - support AS errors")
+
+
+def _improving(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, without any one of their tokens, are a ``shorter`` rule with more errors."""
+    shorter = shorter.selectExpr("tokens AS part", "verdict", "errors AS part_errors")
+    improved = spread_join(_parts(rules), shorter, ["part", "verdict"], where=F.col("errors") < F.col("part_errors"))
+    return improved.groupBy(*rules.columns).count().where("count = size(tokens)").drop("count")
+
+
+def _extended(occurrences: DataFrame, stage: Stage) -> DataFrame:
+    """Within each basket, the union of every two sorted sets that differ only in their last token."""
+    basket = ("basket", "verdict", "n_urls")
+    stems = occurrences.groupBy(*basket, F.slice("tokens", 1, F.size("tokens") - 1).alias("stem"))
+    stems = stage(stems.agg(F.collect_list(F.element_at("tokens", -1)).alias("ends")).where("size(ends) > 1"))
+    pairs = stems.withColumn("low", F.explode("ends")).withColumn("high", F.explode("ends")).where("low < high")
+    return pairs.select(*basket, F.concat("stem", F.array("low", "high")).alias("tokens"))
+
+
+def _rules_by_level(urls: DataFrame, least: int, min_confidence: float, stage: Stage) -> DataFrame:
+    """Frequent and confident rules of any length, among them all that are not redundant.
+
+    A token that spares a rule no error spares none to any longer rule either, so all of those are as
+    confident without it. They are never grown, and neither are the rules that have no error left.
+    """
+    baskets = urls.groupBy(F.sort_array("tokens").alias("tokens"), "verdict").agg(F.count("*").alias("n_urls"))
+    baskets = stage(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    occurrences = baskets.withColumn("tokens", F.explode(F.transform("tokens", lambda token: F.array(token))))
+    levels = [stage(_frequent(occurrences, least))]
+    while not (growing := levels[-1].where("errors > 0")).isEmpty():
+        occurrences = _extended(spread_join(occurrences, growing.select("tokens"), "tokens", "left_semi"), stage)
+        levels.append(stage(_improving(_frequent(occurrences, least), growing)))
+    rules = reduce(DataFrame.union, levels)
+    rules = rules.selectExpr("tokens", "verdict", "support / (support + errors) AS confidence", "support")
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules learned from all distinct pairs of ``url`` and ``verdict``; rows with a null in either are ignored.
 
@@ -108,21 +179,16 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     ``confidence`` of theirs. Without labels there are no rules.
     """
     urls = labelled.select("url", "verdict").dropna().distinct().select(_tokens().alias("tokens"), "verdict")
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(mining.basket_tokens))
-    basket = F.array_append(F.slice("tokens", "first", mining.basket_tokens), F.col("verdict"))
-    with staged(urls.withColumn("first", F.explode(firsts)).select("first", basket.alias("items"))) as baskets:
-        n_urls, n_baskets = baskets.agg(F.count_if(F.col("first") == 1), F.count("*")).first()
+    with staging_area(labelled.sparkSession) as stage:
+        urls = stage(urls)
+        n_urls, n_long = urls.agg(F.count("*"), F.count_if(F.size("tokens") > FP_GROWTH_TOKENS)).first()
         least = max(math.ceil(mining.min_support * n_urls), mining.min_urls, 1)
         if n_urls < least:
             return small_table(labelled.sparkSession, [], RULES)
-        model = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=mining.min_confidence).fit(baskets)
-        rules = model.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            F.round(F.col("support") * n_baskets).cast("bigint").alias("support"),
-        )
-        rules = materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
+        if n_long < least:
+            rules = materialize(_rules_by_fp_growth(urls, n_urls, least, mining.min_confidence))
+        else:
+            rules = materialize(_rules_by_level(urls, least, mining.min_confidence, stage))
     return materialize(_without_redundant(rules))
 
 
