@@ -103,9 +103,35 @@ def test_targets_hold_until_a_source_runs_out_however_the_work_is_split(spark, r
 
 
 def test_rarer_sources_share_a_queue_and_lose_nothing(spark, rows, word_vocabulary):
-    pieces = in_output_order(pack_mixture(documents(spark, rows), word_vocabulary, window=WINDOW, own_queues=1))
-    assert {piece["source"] for piece in pieces} == {"web", None}
-    assert sum(piece["length"] for piece in pieces) == sum(len(library_ids(word_vocabulary, r[1])) + 1 for r in rows)
+    rare = [(1000 + n, "a few words", None, f"{'acdz'[n % 4]}-rare-{n}") for n in range(80)]
+    rows = rows + rare
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = in_output_order(pack_mixture(documents(spark, rows), word_vocabulary, window=WINDOW))
+    assert_gapless(pieces, WINDOW)
+    rebuilt = defaultdict(list)
+    for piece in pieces:
+        rebuilt[piece["doc_id"], piece["source"]] += unpacked(piece["ids"])
+    assert rebuilt == {(row[0], row[3]): [*library_ids(word_vocabulary, row[1]), END_ID] for row in rows}
+
+    is_rare = [piece["doc_id"] >= 1000 for piece in pieces for _ in range(piece["length"])]
+    for window in list(batched(is_rare, WINDOW))[:-1]:
+        assert sum(window) == pytest.approx(WINDOW * sum(is_rare) / len(is_rare), abs=3)
+
+
+def test_each_of_a_hundred_sources_keeps_its_share_by_tokens(spark, word_vocabulary):
+    random, window = Random(1), 1024
+    rows = [(n, prose(random, random.randint(40, 80)), None, f"site-{n % 100}") for n in range(200)]
+    rows.append((200, prose(random, 4000), None, "one-long-book"))
+    pieces = in_output_order(pack_mixture(documents(spark, rows), word_vocabulary, window=window))
+    assert_gapless(pieces, window)
+
+    tokens = Counter()
+    for _, text, _, source in rows:
+        tokens[source] += len(library_ids(word_vocabulary, text)) + 1
+    names, lengths = zip(*sorted(tokens.items(), key=lambda pair: (-pair[1], pair[0])))
+    sources = [piece["source"] for piece in pieces for _ in range(piece["length"])]
+    assert all(set(held) == set(names) for held in list(batched(sources, window))[:-1])
+    assert sources == [names[queue] for queue in turn_by_turn(lengths, lengths, window)]
 
 
 def test_odd_rows_are_packed_and_only_the_last_sequence_is_padded(spark, word_vocabulary):

@@ -94,5 +94,8 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies, in sequences that each mirror the corpus's mixture of sources."""
+    """Where every piece of every document lies, in sequences that each mirror the corpus's mixture of sources.
+
+    Sources with less than one token per sequence are mirrored together, as one share.
+    """
     return piece_checksums(pack_mixture(Corpus(spark, data_dir).documents, Vocabulary.load(PACKING_TOKENIZER)))

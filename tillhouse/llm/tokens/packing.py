@@ -4,12 +4,15 @@ Every source is a queue of tokens, its documents in id order. Deficit round-robi
 into one stream, which is cut into windows, so only the last window needs padding. The queues are
 range-partitioned, which spreads even a dominant source over many tasks, and each task places its
 own stretch by the shared schedule. The result does not depend on the partitioning.
+
+Sources that are due less than one token per window cannot be in every window. They follow each
+other in one shared queue, which gets the sum of their shares.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +27,50 @@ from tillhouse.llm.workers import Columns, bounded_slices, byte_lengths, cut_bin
 from tillhouse.storage.scratch import materialize
 
 WINDOW = 4096
-OWN_QUEUES = 64
 ID_BYTES = 4
 
-QUEUED = "doc_id bigint, queue int, part int, ids_before bigint, doc_tokens bigint, ids binary"
+QUEUED = "doc_id bigint, source string, part int, ids_before bigint, doc_tokens bigint, ids binary"
 PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
 
 
-def _queue_names(docs: DataFrame, targets: Mapping[str, float], own_queues: int) -> list[str | None]:
-    """The source of each queue. The last has None, and takes all documents without a queue of their own."""
-    counts = docs.where("source IS NOT NULL").groupBy("source").count()
-    commonest = [row["source"] for row in counts.orderBy(F.desc("count"), "source").take(own_queues)]
-    return [*dict.fromkeys([*commonest, *targets]), None]
+class Queues(NamedTuple):
+    """Where the queues lie in the tokens of the sorted corpus. The last is shared, and takes all that lies between."""
+
+    names: list[str | None]
+    lengths: list[int]
+    starts: list[int]
+    part_starts: np.ndarray
+
+    def locate(self, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's queue, and the number of tokens before it there."""
+        places = self.part_starts[docs["part"].to_numpy()] + docs["ids_before"].to_numpy()
+        order = np.argsort(self.starts)
+        starts, lengths = np.array(self.starts)[order], np.array(self.lengths)[order]
+        passed = np.searchsorted(starts + lengths, places, "right")
+        own = places >= starts[passed]
+        skipped = np.where(own, starts[passed], (np.cumsum(lengths) - lengths)[passed])
+        return np.where(own, order[passed], len(order) - 1), places - skipped
+
+
+def _choose_queues(queued: DataFrame, targets: Mapping[str, float], window: int) -> Queues:
+    """A queue for every source with a target or a token per window; no more than ``window`` can have the latter."""
+    in_part = dict(queued.groupBy("part").sum("doc_tokens").collect())
+    part_starts = np.cumsum([0, *(in_part.get(part, 0) for part in range(max(in_part, default=0)))])
+    total = sum(in_part.values())
+    sources = queued.groupBy("source").agg(
+        F.sum("doc_tokens").alias("tokens"), F.min(F.struct("part", "ids_before")).alias("first")
+    )
+    own = sources.where((F.col("tokens") * window >= total) | F.col("source").isin(list(targets))).collect()
+    own.sort(key=lambda row: (-row.tokens, row.first))
+    return Queues(
+        names=[*(row.source for row in own), None],
+        lengths=[*(row.tokens for row in own), total - sum(row.tokens for row in own)],
+        starts=[*(int(part_starts[row.first.part]) + row.first.ids_before for row in own), total],
+        part_starts=part_starts,
+    )
 
 
 def _shares(names: list[str | None], lengths: list[int], targets: Mapping[str, float]) -> list[Fraction]:
@@ -55,7 +87,7 @@ def _encode_part(vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.Recor
             ids, bounds = vocabulary.encoder.encode(batch["text"][rows], end_id)
             yield {
                 "doc_id": batch["doc_id"][rows],
-                "queue": batch["queue"][rows],
+                "source": batch["source"][rows],
                 "part": np.full(len(bounds) - 1, TaskContext.get().partitionId()),
                 "ids_before": ids_before + bounds[:-1],
                 "doc_tokens": np.diff(bounds),
@@ -78,6 +110,7 @@ def _cut_stretch(schedule: Schedule, queue: int, start: int, docs: pa.RecordBatc
     ids = content.view(f"<u{len(content) // (stop - start)}").astype(f"<u{ID_BYTES}")
     return {
         "doc_id": docs["doc_id"].take(doc),
+        "source": docs["source"].take(doc),
         "start": cuts[:-1] - doc_starts[doc],
         "length": np.diff(cuts),
         "doc_tokens": doc_tokens[doc],
@@ -87,19 +120,13 @@ def _cut_stretch(schedule: Schedule, queue: int, start: int, docs: pa.RecordBatc
     }
 
 
-def _cut_pieces(
-    schedule: Schedule, names: list[str | None], part_starts: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    queue_starts = np.cumsum(schedule.lengths) - schedule.lengths
+def _cut_pieces(schedule: Schedule, layout: Queues, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["ids"]), ENCODING_CHUNK_BYTES):
             docs = batch[rows]
-            queues, tokens = docs["queue"].to_numpy(), docs["doc_tokens"].to_numpy()
-            starts = part_starts[docs["part"].to_numpy()] + docs["ids_before"].to_numpy() - queue_starts[queues]
+            (queues, starts), tokens = layout.locate(docs), docs["doc_tokens"].to_numpy()
             for stretch in runs((queues[1:] != queues[:-1]) | (starts[1:] != (starts + tokens)[:-1])):
-                queue = int(queues[stretch.start])
-                pieces = _cut_stretch(schedule, queue, int(starts[stretch.start]), docs[stretch])
-                yield {**pieces, "source": pa.repeat(pa.scalar(names[queue], pa.string()), len(pieces["ids"]))}
+                yield _cut_stretch(schedule, int(queues[stretch.start]), int(starts[stretch.start]), docs[stretch])
 
 
 def pack_mixture(
@@ -108,15 +135,14 @@ def pack_mixture(
     targets: Mapping[str, float] | None = None,
     window: int = WINDOW,
     end_id: int = END_ID,
-    own_queues: int = OWN_QUEUES,
 ) -> DataFrame:
     """Cut all documents into pieces, and give each piece its ``sequence_id`` and ``offset`` there.
 
     ``targets`` gives sources their share of every window. The other sources divide what is left in
     proportion to their tokens, so by default each window mirrors the corpus. Every token is packed
-    exactly once: when a source runs out, the others take over its share. Sources with a target and
-    the ``own_queues`` commonest have a queue each. All others, the null source included, share one,
-    and their pieces have a null ``source``.
+    exactly once: when a source runs out, the others take over its share. Every source with a target or
+    with at least one in ``window`` of all tokens has a queue, and the null source counts like any other.
+    Smaller sources share one, so only their joint share is kept. Every piece names its own ``source``.
 
     A piece holds ``length`` of its document's ``doc_tokens`` ids from ``start`` on, in ``ids`` as
     little-endian uint32. A null or empty text is the end id alone, rows with null or repeated ids
@@ -126,21 +152,11 @@ def pack_mixture(
     if any(share < 0 for share in targets.values()):
         raise ValueError("a source's share cannot be negative")
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "string(source) AS source")
-    names = _queue_names(docs, targets, own_queues)
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    docs = docs.withColumn("queue", F.when(place > 0, place - 1).otherwise(len(names) - 1).cast("int"))
     encode = partial(_encode_part, vocabulary, end_id)
-    queued = materialize(map_batches(in_order(docs, "queue", "doc_id"), encode, QUEUED))
-
-    # Both are sorted, so there are no more pairs of part and queue than parts plus queues.
-    in_part, in_queue = Counter(), Counter()
-    for part, queue, tokens in queued.groupBy("part", "queue").sum("doc_tokens").collect():
-        in_part[part] += tokens
-        in_queue[queue] += tokens
-    lengths = [in_queue[queue] for queue in range(len(names))]
-    schedule = Schedule(lengths, _shares(names, lengths, targets), window)
-    part_starts = np.cumsum([0, *(in_part[part] for part in range(max(in_part, default=0)))])
-    return map_batches(queued, partial(_cut_pieces, schedule, names, part_starts), PIECES)
+    queued = materialize(map_batches(in_order(docs, "source", "doc_id"), encode, QUEUED))
+    queues = _choose_queues(queued, targets, window)
+    schedule = Schedule(queues.lengths, _shares(queues.names, queues.lengths, targets), window)
+    return map_batches(queued, partial(_cut_pieces, schedule, queues), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

@@ -18,6 +18,9 @@ import numpy as np
 # Quanta and deficits are counted in these parts of a token; 2^35 cycles still fit in 64 bits.
 PARTS_PER_TOKEN = 2**28
 
+# Pairs of cycle and queue that are worked out at a time, so that thousands of queues need little memory.
+CHUNK_CELLS = 2**16
+
 
 class Phase(NamedTuple):
     """Cycles with the same queues and quanta, and the state of every queue before the first of them."""
@@ -63,7 +66,7 @@ class Schedule:
             first, end = max(start, int(phase.sent[queue])), min(stop, int(self._sent(phase, phase.cycles)[queue]))
             if first < end:
                 cycles = self._sending_cycles(phase, queue, first, end)
-                for some in np.array_split(cycles[:, None], len(cycles) // self.window + 1):
+                for some in np.array_split(cycles[:, None], len(cycles) * len(self.lengths) // CHUNK_CELLS + 1):
                     before, after = self._sent(phase, some), self._sent(phase, some + 1)
                     in_queue.append(before[:, queue].copy())
                     in_output.append(after[:, :queue].sum(axis=1) + before[:, queue:].sum(axis=1))
