@@ -114,6 +114,19 @@ def test_files_are_written_in_the_tables_order(spark, tmp_path, dated, partition
     assert [row.id for row in table.read().collect()] == list(range(20))
 
 
+def test_a_piled_up_partition_is_rewritten_whole_and_no_other_is_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.FOLDERS_PER_MERGE", 2)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.append(spark.range(100))
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.append(spark.range(7, 8))
+        table.compact(lambda rows: rows.distinct())
+    after = set(table.read().inputFiles())
+    assert ids(table.read()) == list(range(100))
+    assert len(before - after) == len(after - before) == 1 < len(after)
+
+
 def test_a_lookup_of_few_keys_reads_few_rows(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/table", "id")
     table.append(spark.range(400_000, numPartitions=1))

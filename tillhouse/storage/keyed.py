@@ -1,36 +1,29 @@
 """Tables to look keys up in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import having_key
-from tillhouse.storage.table import StoredTable
+from tillhouse.storage.table import StoredTable, distinct_values, has_value
 
-KEY_RANGES = 4096
+KEY_BUCKETS = 16
 
 
 class KeyedTable(StoredTable):
-    """A table whose rows are gathered and sorted by ranges of their ``key``'s hash.
-
-    A lookup names the ranges that it needs, so Parquet skips the files and pages of all others. One
-    key reads about a page per folder, and any number of keys read the table at most once.
-    """
+    """A table that is partitioned by the hash of its ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, sort_by=["key_range"])
+        super().__init__(spark, path, partition_by="key_bucket")
         self.key = key
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key is in the column of that name in ``wanted``."""
-        ranges = [str(row[0]) for row in wanted.select(self._key_range()).distinct().collect()]
-        near = self._scan(self._commit()).where(f"key_range IN ({', '.join(ranges)})" if ranges else "false")
+        """The stored rows whose key is in the column of that name in ``wanted``: a semi-join with their partitions."""
+        buckets = distinct_values(self._to_layout(wanted), self.partition_by)
+        near = self._scan(self._commit()).where(has_value(self.partition_by, buckets))
         return having_key(self._from_layout(near), self.key, wanted)
 
-    def _key_range(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), KEY_RANGES).cast("int")
-
     def _to_layout(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_range", self._key_range()).hint("rebalance", "key_range")
+        return rows.withColumn(self.partition_by, F.pmod(F.xxhash64(self.key), KEY_BUCKETS).cast("int"))
 
     def _from_layout(self, stored: DataFrame) -> DataFrame:
-        return stored.drop("key_range")
+        return stored.drop(self.partition_by)

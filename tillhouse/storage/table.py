@@ -9,15 +9,13 @@ numbered commit file lists it. Partitions that a write does not replace keep the
 
 A commit also carries the writer's ``state``, such as a load position, so that rows and progress
 are stored together or not at all. A table has one writer at a time. Writers that add folders again
-and again call ``compact``, which keeps their number logarithmic in the number of writes.
+and again call ``compact``, which keeps their number per partition small.
 """
 
-import re
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -40,7 +38,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Opening a file can cost more than its rows, so even a small write of many folders uses every core.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# This many folders of one partition and generation are merged into one of the next generation.
+# A partition with this many folders is rewritten as one.
 FOLDERS_PER_MERGE = 8
 
 
@@ -60,12 +58,6 @@ def partition_of(folder: str) -> Partition:
     return None if value == NULL_PARTITION else unquote(value)
 
 
-def _generation_of(folder: str) -> int:
-    """How many merges a folder's rows have been through."""
-    merged = re.match(r"write=m(\d+)_", folder)
-    return int(merged[1]) if merged else 0
-
-
 def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     """The values of a partition column, such as its days, in the text form that tables take."""
     return {row[0] for row in rows.selectExpr(f"CAST({column} AS string)").distinct().collect()}
@@ -183,22 +175,13 @@ class StoredTable:
         self._write(rows, lambda folder: partition_of(folder) not in partitions, state)
 
     def compact(self, condense: Condenser | None = None) -> None:
-        """Merge folders that have piled up, each generation in a commit of its own.
-
-        A row is rewritten once per generation.
-        """
-        for generation in count():
-            commit = self._commit()
-            piles = defaultdict(list)
-            for folder in commit.folders:
-                if _generation_of(folder) == generation:
-                    piles[self.partition_by and partition_of(folder)].append(folder)
-            due = [folder for pile in piles.values() if len(pile) >= FOLDERS_PER_MERGE for folder in pile]
-            if not due:
-                return
-            rows = self._from_layout(self._open(replace(commit, folders=due)))
-            merged = condense(rows) if condense else rows
-            self._write(merged, lambda folder: folder not in due, {}, prefix=f"m{generation + 1}_")
+        """Rewrite, in one job, the partitions whose folders have piled up. A table without partitions is one."""
+        commit = self._commit()
+        partitions = {folder: self.partition_by and partition_of(folder) for folder in commit.folders}
+        piles = Counter(partitions.values())
+        if due := {folder for folder, partition in partitions.items() if piles[partition] >= FOLDERS_PER_MERGE}:
+            rows = self._from_layout(self._open(replace(commit, folders=sorted(due))))
+            self._write(condense(rows) if condense else rows, lambda folder: folder not in due, {})
 
     def record(self, **state: Any) -> None:
         """Update the state without touching the rows."""
@@ -212,14 +195,14 @@ class StoredTable:
     def _from_layout(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any], prefix: str = "w") -> None:
+    def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         stored = self._to_layout(rows)
         # Rebalancing gathers each partition into few files yet splits an oversized one.
-        self._store(stored.hint("rebalance", self.partition_by) if self.partition_by else stored, keep, state, prefix)
+        self._store(stored.hint("rebalance", self.partition_by) if self.partition_by else stored, keep, state)
 
-    def _store(self, stored: DataFrame, keep: Callable[[str], bool], state: dict[str, Any], prefix: str = "w") -> None:
+    def _store(self, stored: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         """Write laid-out rows as they are spread over tasks, and commit them with the folders to ``keep``."""
-        base, write = self._commit(), f"write={prefix}{uuid.uuid4().hex[:16]}"
+        base, write = self._commit(), f"write=w{uuid.uuid4().hex[:16]}"
         layout, settings = [], WRITE_SETTINGS
         if self.partition_by:
             layout, settings = [self.partition_by], WRITE_SETTINGS | PARTITIONED_WRITE_SETTINGS
