@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads and shuffles, from its event log."""
+"""Counting what Spark reads, shuffles and writes, from its event log."""
 
 import json
 from collections.abc import Iterator
@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    bytes_written: int = 0
 
 
 @contextmanager
@@ -38,3 +40,5 @@ def measured(spark: SparkSession, log_folder: Path) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.bytes_written += metrics["Output Metrics"]["Bytes Written"]

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.models.sales import Deliveries, lines_of_orders
+from tillhouse.models.sales import Deliveries
+from tillhouse.operators.bloom import possibly_among, split_among, split_repeated
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import arrival_column, hours_of, rows_after, rows_during
 from tillhouse.operators.stacking import stack
@@ -36,6 +37,12 @@ def of_orders(rows: DataFrame, order_refs: DataFrame) -> DataFrame:
     return having_key(rows.select("*", order_ref()), "order_ref", order_refs).drop("order_ref")
 
 
+def of_other_orders(rows: DataFrame, order_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``of_orders`` leaves: the few that it took a join to tell apart, and the rest as they lie."""
+    near, apart = split_among(rows.select("*", order_ref()), order_refs, ["order_ref"])
+    return spread_join(near, order_refs, "order_ref", "left_anti").drop("order_ref"), apart.drop("order_ref")
+
+
 def _times(deliveries: DataFrame) -> list[Column]:
     return [F.col(arrival_column(deliveries)).alias("arrival"), F.col("ingestion_ts")]
 
@@ -80,10 +87,14 @@ class DeliveryIndex:
             return reached
 
         write = KeyedTable.overwrite if afresh else KeyedTable.append
-        write(self.lines, named.union(earlier).distinct())
+        write(self.lines, named.union(earlier.distinct()))
         histories = self.lines.read_last_write()
-        ever_named = histories.select("line_ref", "order_ref").dropna().distinct()
-        by_lines = spread_join(histories.drop("order_ref"), ever_named, "line_ref").drop("line_ref")
+        resent, _ = split_repeated(histories, "line_ref")
+        # Taken as delivered, where an order's lines tend to lie together and collapse before the shuffle.
+        _, sent_once = split_repeated(named, "line_ref", histories)
+        ever_named = resent.select("line_ref", "order_ref").dropna().distinct()
+        by_resent = spread_join(resent.drop("order_ref").distinct(), ever_named, "line_ref")
+        by_lines = by_resent.unionByName(sent_once.where("order_ref IS NOT NULL")).drop("line_ref")
         by_headers = new_orders.select(order_ref(), *_times(orders), utc_date("order_date").alias("sale_date"))
         entries = by_headers.withColumn("is_header", F.lit(True)).unionByName(
             by_lines.withColumn("is_header", F.lit(False)), allowMissingColumns=True
@@ -104,10 +115,12 @@ class DeliveryIndex:
     ) -> tuple[Deliveries, set[Partition]]:
         """All that is needed to build the referenced orders, and every day on which they were ever dated.
 
-        The deliveries are read from their own loads alone, and set aside by ``stage``.
+        The deliveries are read from their own loads alone, and set aside by ``stage``. The headers are
+        exactly those orders'. The lines are picked without a shuffle, so a few have none of the headers.
         """
         days = F.collect_set(F.when(F.col("is_header"), F.struct(F.col("sale_date").cast("string"))))
         hours, days = self.orders.lookup(order_refs).agg(hours_of("ingestion_ts"), days).first()
         headers = stage(of_orders(rows_during(orders, "ingestion_ts", hours), order_refs))
-        their_lines = stage(lines_of_orders(rows_during(lines, "ingestion_ts", hours), headers))
-        return Deliveries.of(headers, their_lines), {day for (day,) in days}
+        loads = rows_during(lines, "ingestion_ts", hours)
+        their_lines = stage(possibly_among(loads, possibly_among(loads, headers, ["order_id"]), ["order_item_id"]))
+        return Deliveries.of(headers, their_lines, sift=True), {day for (day,) in days}

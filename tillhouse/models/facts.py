@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
-from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, order_ref
+from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, of_other_orders
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import rows_after
@@ -164,7 +164,7 @@ def key_changes(facts: DataFrame, earlier: DataFrame) -> DataFrame:
 def rebuild_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
     """Replace the fact, and note how far the deliveries have been read."""
     rows, reached = side_by_side(
-        table.spark, lambda: build(Deliveries.of(orders, lines)), lambda: newest_arrivals(orders, lines)
+        table.spark, lambda: build(Deliveries.of(orders, lines, sift=True)), lambda: newest_arrivals(orders, lines)
     )
     table.overwrite(rows, merged=None, **NO_POSITIONS | reached, **state)
 
@@ -229,8 +229,9 @@ def rework_affected_orders(
         stored, rebuilt = table.read_partitions(touched), build(deliveries)
         if touched and "customer_key" in rebuilt.columns:
             rebuilt = _with_first_keys(rebuilt, of_orders(stored, order_refs))
-        kept = spread_join(stored.select("*", order_ref()), order_refs, "order_ref", "left_anti").drop("order_ref")
+        kept, staying = of_other_orders(stored, order_refs)
         if outdated:
-            kept = build.restated(kept.unionByName(table.read_partitions(set(outdated) - touched)))
+            others = staying.unionByName(table.read_partitions(set(outdated) - touched))
+            kept, staying = build.restated(kept.unionByName(others)), None
             touched.update(outdated)
-        table.replace_partitions(rebuilt.unionByName(kept), touched, merged=None, **reached, **state)
+        table.replace_partitions(rebuilt.unionByName(kept), touched, staying, merged=None, **reached, **state)

@@ -33,32 +33,36 @@ def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Order and line rows as delivered, and the few ``huge_orders`` whose lines would swamp a task."""
+    """Order and line rows as delivered, and the few ``huge_orders`` whose lines would swamp a task.
+
+    ``sift`` is passed on to ``latest_rows``. It trades a shuffle of all lines for scans.
+    """
 
     orders: DataFrame
     lines: DataFrame
     huge_orders: Sequence[str]
+    sift: bool = False
 
     @classmethod
-    def of(cls, orders: DataFrame, lines: DataFrame) -> "Deliveries":
-        return cls(orders, lines, hot_keys(lines, "order_id"))
+    def of(cls, orders: DataFrame, lines: DataFrame, sift: bool = False) -> "Deliveries":
+        return cls(orders, lines, hot_keys(lines, "order_id"), sift)
 
     @classmethod
     def in_bronze(cls, bronze: Bronze) -> "Deliveries":
         return cls.of(bronze.orders, bronze.order_items)
 
 
-def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def latest_orders(orders: DataFrame, *columns: str, sift: bool = False) -> DataFrame:
     """``order_id`` and the named columns of each order, and ``sale_date`` if ``order_date`` is one."""
-    headers = latest_rows(orders, "order_id", columns)
+    headers = latest_rows(orders, "order_id", columns, sift)
     if "order_date" in columns:
         return headers.withColumn("sale_date", utc_date("order_date"))
     return headers
 
 
-def latest_lines(lines: DataFrame, *columns: str) -> DataFrame:
+def latest_lines(lines: DataFrame, *columns: str, sift: bool = False) -> DataFrame:
     """``order_item_id``, ``order_id`` and the named columns of each line."""
-    return latest_rows(lines, "order_item_id", ["order_id", *columns])
+    return latest_rows(lines, "order_item_id", ["order_id", *columns], sift)
 
 
 def _match_by_shuffle(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,7 +100,8 @@ def sales_lines(
 ) -> DataFrame:
     """One row per line whose order exists, with the named columns and ``final_price_usd``."""
     headers = latest_orders(deliveries.orders, "total_amount_usd", *order_columns)
-    return allocate_usd(headers, latest_lines(deliveries.lines, "final_price", *line_columns), deliveries.huge_orders)
+    lines = latest_lines(deliveries.lines, "final_price", *line_columns, sift=deliveries.sift)
+    return allocate_usd(headers, lines, deliveries.huge_orders)
 
 
 def sales_since(

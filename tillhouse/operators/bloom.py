@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import estimated_bytes
+from tillhouse.session import broadcast_limit, estimated_bytes
 
 # The most rows, of two longs each, that the broadcast can have.
 FILTER_WORDS = 2**22
@@ -20,16 +20,32 @@ FILTER_WORDS = 2**22
 BROADCAST_BYTES = 10 * 2**20
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """The rows whose key is in ``wanted``, and all the rows of a few other keys."""
+def possibly_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS, inverse: bool = False
+) -> DataFrame:
+    """The rows whose key is in ``wanted``, and all the rows of a few other keys; if ``inverse``, just the rest."""
     digest = f"xxhash64({', '.join(keys)})"
     word = f"pmod({digest}, {words})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52))
     bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0"), "left_semi")
+    passes = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
+    return rows.join(F.broadcast(bloom), passes, "left_anti" if inverse else "left_semi")
+
+
+def split_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``wanted``, and those whose key surely is not. Neither are shuffled."""
+    return possibly_among(rows, wanted, keys), possibly_among(rows, wanted, keys, inverse=True)
+
+
+def split_repeated(rows: DataFrame, key: str, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, in them or ``among`` others, and the rest. Only hashes are shuffled."""
+    digest = F.xxhash64(key).alias("_digest")
+    repeated = (rows if among is None else among).groupBy(digest).count().where("count > 1")
+    again, once = split_among(rows.select("*", digest), repeated, ["_digest"])
+    return again.drop("_digest"), once.drop("_digest")
 
 
 def narrowed_for_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin rows out before an exact join with ``wanted``, unless that join needs no shuffle anyway."""
-    is_broadcast = estimated_bytes(wanted.select(*keys)) <= BROADCAST_BYTES
+    is_broadcast = estimated_bytes(wanted.select(*keys)) <= min(BROADCAST_BYTES, broadcast_limit(rows.sparkSession))
     return rows if is_broadcast else possibly_among(rows, wanted, keys)

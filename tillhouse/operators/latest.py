@@ -4,13 +4,14 @@ Bronze keeps every delivery: exact repeats, double loads and corrected re-sends.
 the loader also say when each row was loaded and from which line, which settles ties.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, utc_hour
+from tillhouse.operators.bloom import split_repeated
 
 LINEAGE_COLUMNS = ("loaded_at", "line_id")
 
@@ -52,12 +53,16 @@ def rows_during(rows: DataFrame, column: str, hours: Iterable[int]) -> DataFrame
     return rows.where(" OR ".join(spans) or "false")
 
 
-def latest_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+def latest_rows(rows: DataFrame, key: str, columns: Collection[str], sift: bool = False) -> DataFrame:
     """The key and the given columns of each key's most recent delivery.
 
     Spark applies the rank limit in each input partition before the shuffle, so a key delivered
-    millions of times costs one row per partition.
+    millions of times costs one row per partition. With ``sift``, keys that were delivered only once
+    skip the shuffle. That takes two more scans, and pays for wide rows that go on by another key.
     """
+    if sift:
+        again, once = split_repeated(rows, key)
+        return latest_rows(again, key, columns).union(once.selectExpr(key, *columns))
     newest_first = [F.desc(name) for name in ("ingestion_ts", *lineage_columns(rows))]
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
     return rows.withColumn("_rank", rank).where("_rank = 1").selectExpr(key, *columns)

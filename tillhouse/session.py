@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on any setting here; only speed and the spread of hot keys do.
-# The library applies these two around its own writes, in whatever session it is given.
+# Results never depend on any setting here; only speed, sizes and the spread of hot keys do.
+# The library applies these around its own writes, in whatever session it is given.
 WRITE_SETTINGS = {
     # The default INT96 carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, and typing a nested record generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Random ids are most of a sales row, and the default Snappy stores them at full length.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 SETTINGS = WRITE_SETTINGS | {
@@ -97,6 +99,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The estimated size up to which the session broadcasts one side of a join unasked."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -41,6 +41,12 @@ PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitio
 # A partition with this many folders is rewritten as one.
 FOLDERS_PER_MERGE = 8
 
+# Rows that stay in a replaced partition are copied file by file, until it has this many files.
+FILES_PER_MERGE = 16
+
+# A task sorts what it copies by partition, so it gets no more compressed rows than it can sort in memory.
+COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -170,9 +176,29 @@ class StoredTable:
     def append(self, rows: DataFrame, **state: Any) -> None:
         self._write(rows, lambda folder: True, state)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], **state: Any) -> None:
-        """Drop the named partitions and add the rows, which may also fall into other partitions."""
-        self._write(rows, lambda folder: partition_of(folder) not in partitions, state)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], staying: DataFrame | None = None, **state: Any
+    ) -> None:
+        """Drop the named partitions and add the rows, which may also fall into other partitions.
+
+        ``staying`` are further rows, filtered from a scan of those partitions. They are laid out already,
+        and are only shuffled where a partition's files have piled up.
+        """
+
+        def keep(folder: str) -> bool:
+            return partition_of(folder) not in partitions
+
+        if staying is None or not partitions:
+            self._write(rows, keep, state)
+            return
+        stored, staying = self._to_layout(rows), self._to_layout(staying)
+        uris = self.read_partitions(partitions).inputFiles()
+        piles = Counter(partition_of(unquote(uri.rpartition("/")[0])) for uri in uris)
+        if due := [partition for partition, count in piles.items() if count >= FILES_PER_MERGE]:
+            is_due = has_value(self.partition_by, due)
+            stored, staying = stored.unionByName(staying.where(is_due)), staying.where(~is_due)
+        with default_settings(stored.sparkSession, COPY_SETTINGS):
+            self._store(self._gathered(stored).unionByName(staying), keep, state)
 
     def compact(self, condense: Condenser | None = None) -> None:
         """Rewrite, in one job, the partitions whose folders have piled up. A table without partitions is one."""
@@ -195,10 +221,13 @@ class StoredTable:
     def _from_layout(self, stored: DataFrame) -> DataFrame:
         return stored
 
+    def _gathered(self, stored: DataFrame) -> DataFrame:
+        """Rebalancing gathers each partition into few files yet splits an oversized one."""
+        return stored.hint("rebalance", self.partition_by)
+
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         stored = self._to_layout(rows)
-        # Rebalancing gathers each partition into few files yet splits an oversized one.
-        self._store(stored.hint("rebalance", self.partition_by) if self.partition_by else stored, keep, state)
+        self._store(self._gathered(stored) if self.partition_by else stored, keep, state)
 
     def _store(self, stored: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         """Write laid-out rows as they are spread over tasks, and commit them with the folders to ``keep``."""
