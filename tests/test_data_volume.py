@@ -7,6 +7,7 @@ from tests.support.work import measured
 from tillhouse.models.facts import FactTable, rework_affected_orders
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.operators.latest import latest_rows
+from tillhouse.quality.rules import run_rules, unique
 from tillhouse.session import default_settings
 from tillhouse.storage.table import StoredTable
 
@@ -65,3 +66,26 @@ def test_rows_that_stay_in_their_partition_do_not_pile_up_files(spark, tmp_path,
         table.replace_partitions(rows.where(f"id = {number}"), table.partitions(), staying=table.read())
         assert len(table.read().inputFiles()) <= 3
     assert_same_rows(table.read(), rows)
+
+
+def test_testing_for_unique_texts_shuffles_only_those_that_repeat(spark, tmp_path):
+    ids = spark.range(LINES).selectExpr(f"nullif(id % {LINES - 30}, 7) AS id").selectExpr(f"{LONG_ID} AS key")
+    with measured(spark, tmp_path / "log") as work:
+        report = run_rules({"ids": ids}, [unique("ids", "key")])
+    assert report.outcomes[0].failures == 29
+    assert work.bytes_shuffled < ALL_IDS / 4
+
+
+def keyed_lines(spark, key="md5(string(id))"):
+    """Narrow fact rows, each of another product."""
+    ids = ("string(id) AS order_item_id", "1L AS user_id", "1L AS customer_key", "id AS product_id")
+    return spark.range(LINES, numPartitions=1).selectExpr(*ids, f"{key} AS product_key", "date(NULL) AS sale_date")
+
+
+def test_product_keys_are_stored_as_given_and_only_unusual_ones_are_shuffled(spark, tmp_path):
+    rows = keyed_lines(spark, "decode(id, 0, NULL, 1, '', 2, '=other', md5(string(id)))")
+    fact = FactTable(spark, f"{tmp_path}/fact")
+    with measured(spark, tmp_path / "log") as work:
+        fact.overwrite(rows)
+    assert_same_rows(fact.read(), rows)
+    assert work.bytes_shuffled < LINES * 32

@@ -35,6 +35,17 @@ def product_dimension(products: DataFrame) -> DataFrame:
     )
 
 
+def shorten_product_keys(rows: DataFrame) -> DataFrame:
+    """Before a shuffle, blank each ``product_key`` that its id gives again. Any other is kept behind a mark."""
+    is_usual = F.col("product_key") == surrogate_key("product_id")
+    return rows.withColumn("product_key", F.when(is_usual, "").otherwise(F.concat(F.lit("="), "product_key")))
+
+
+def restore_product_keys(rows: DataFrame, key: str = "product_key", product_id: str = "product_id") -> DataFrame:
+    """Undo ``shorten_product_keys``, in columns that may since have been renamed."""
+    return rows.withColumn(key, F.when(F.col(key) == "", surrogate_key(product_id)).otherwise(F.substr(key, F.lit(2))))
+
+
 def date_dimension(orders: DataFrame) -> DataFrame:
     """One row per day on which any order delivery is dated, and an all-null row for undated ones."""
     days = orders.select(utc_date("order_date").alias("date_day")).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
 from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, of_other_orders
+from tillhouse.models.dimensions import restore_product_keys, shorten_product_keys
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import rows_after
@@ -55,6 +56,11 @@ class FactTable(DatedTable):
         super().__init__(spark, path, "sale_date", period)
         self.index = DeliveryIndex(spark, f"{path}/index")
 
+    def _gathered(self, stored: DataFrame) -> DataFrame:
+        if not {("product_id", "bigint"), ("product_key", "string")} <= set(stored.dtypes):
+            return super()._gathered(stored)
+        return restore_product_keys(super()._gathered(shorten_product_keys(stored)))
+
 
 @dataclass(frozen=True)
 class SalesFact:
@@ -76,14 +82,15 @@ class SalesFact:
         """
         order_columns = ("user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts")
         line_columns = ("product_id", "quantity", "unit_price", "discount_pct", "final_price", "ingestion_ts")
-        headers = latest_orders(deliveries.orders, *order_columns)
-        lines = latest_lines(deliveries.lines, *line_columns).withColumnRenamed("ingestion_ts", "line_ts")
+        headers = latest_orders(deliveries.orders, *order_columns, sift=deliveries.sift)
+        lines = latest_lines(deliveries.lines, *line_columns, sift=deliveries.sift)
+        products = shorten_product_keys(self._product_keys())
         facts = allocate_usd(
             spread_join(headers, self._customer_keys(), "user_id", "left"),
-            spread_join(lines, self._product_keys(), "product_id", "left"),
+            spread_join(lines.withColumnRenamed("ingestion_ts", "line_ts"), products, "product_id", "left"),
             deliveries.huge_orders,
         )
-        wanted = rows_after(facts, "line_ts", lines_after)
+        wanted = restore_product_keys(rows_after(facts, "line_ts", lines_after))
         return wanted.withColumnRenamed("final_price", "final_price_local").select(*FACT_COLUMNS, "sale_date")
 
     def restated(self, facts: DataFrame) -> DataFrame:

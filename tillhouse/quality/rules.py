@@ -1,7 +1,7 @@
 """Declarative data tests, and a runner that checks any number of them in one Spark job."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_literal
+from tillhouse.operators.bloom import split_repeated
 from tillhouse.session import small_table
 
 type Source = tuple[str, str]
 """A table, and an SQL expression on its rows."""
 
+_IS_REPEATED = "if({rows} > 1, 1, 0)"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -57,7 +60,7 @@ def not_null(table: str, column: str) -> Rule:
 
 def unique(table: str, column: str) -> Rule:
     """Counts the non-null values that several rows hold."""
-    return Rule(table, column, "unique", column, "if({rows} > 1, 1, 0)")
+    return Rule(table, column, "unique", column, _IS_REPEATED)
 
 
 def accepted_values(table: str, column: str, accepted: Iterable[str]) -> Rule:
@@ -124,12 +127,15 @@ def _domains(rules: Sequence[Rule]) -> list[list[Source]]:
     return domains
 
 
-def tally(tables: Mapping[str, DataFrame], domains: Sequence[Sequence[Source]]) -> DataFrame:
+def tally(
+    tables: Mapping[str, DataFrame], domains: Sequence[Sequence[Source]], repeats_only: Collection[Source] = ()
+) -> DataFrame:
     """One row per ``domain`` and non-null value, with its count in the domain's n-th source as ``rows_<n>``.
 
     Each table is scanned once, and a value is shuffled once however many rules judge it. It keeps
     its type, in the one value column of that type. Values are tallied on the map side first, so a
-    hot key, in a child or a parent, is one row per partition.
+    hot key, in a child or a parent, is one row per partition. Texts of which ``repeats_only`` matter
+    are sifted by their hashes in scans of their own, and most of those that occur once are left out.
     """
     values_of, types = defaultdict(list), {}
     for name, value in chain(*domains):
@@ -139,12 +145,17 @@ def tally(tables: Mapping[str, DataFrame], domains: Sequence[Sequence[Source]])
     kinds = [types[domain[0]] if len({types[source] for source in domain}) == 1 else "string" for domain in domains]
     columns = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(kinds))}
 
-    cells = defaultdict(list)
+    cells, scans = defaultdict(list), []
     for number, (domain, own_kind) in enumerate(zip(domains, kinds)):
         for place, (name, value) in enumerate(domain):
             typed = (f"CAST({value if kind == own_kind else 'NULL'} AS {kind}) AS {columns[kind]}" for kind in columns)
-            cells[name].append(f"struct({number} AS domain, {place} AS place, {', '.join(typed)})")
-    scans = (tables[name].selectExpr(f"inline(array({', '.join(row)}))") for name, row in cells.items())
+            cell = f"struct({number} AS domain, {place} AS place, {', '.join(typed)})"
+            if (name, value) in repeats_only and own_kind == "string":
+                again, _ = split_repeated(tables[name].withColumn("_value", F.expr(value)), "_value")
+                scans.append(again.selectExpr(f"inline(array({cell}))"))
+            else:
+                cells[name].append(cell)
+    scans += (tables[name].selectExpr(f"inline(array({', '.join(row)}))") for name, row in cells.items())
     values = reduce(DataFrame.union, scans).where(" OR ".join(f"{name} IS NOT NULL" for name in columns.values()))
     counts = (F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in range(max(map(len, domains))))
     return values.groupBy("domain", *columns.values()).agg(*counts)
@@ -160,7 +171,9 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> li
         of_one_value = rule.failures.format(rows=f"rows_{own}", parent_rows=f"rows_{parent}")
         return f"sum(if(domain = {number}, {of_one_value}, 0))"
 
-    return [count or 0 for count in tally(tables, domains).selectExpr(*map(failures, rules)).first()]
+    in_full = {source for rule in rules if rule.failures != _IS_REPEATED for source in rule.sources}
+    tallies = tally(tables, domains, places.keys() - in_full)
+    return [count or 0 for count in tallies.selectExpr(*map(failures, rules)).first()]
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> QualityReport:
