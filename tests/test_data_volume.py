@@ -1,14 +1,19 @@
 """How much data the loads shuffle and write. All rows are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from tests.support.compare import assert_same_rows, by_key
+from tests.support.rows import write_exports
 from tests.support.work import measured
 from tillhouse.models.facts import FactTable, rework_affected_orders
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.operators.latest import latest_rows
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.rules import run_rules, unique
 from tillhouse.session import default_settings
+from tillhouse.sources.exports import Exports
 from tillhouse.storage.table import StoredTable
 
 LINES = 3000
@@ -89,3 +94,14 @@ def test_product_keys_are_stored_as_given_and_only_unusual_ones_are_shuffled(spa
         fact.overwrite(rows)
     assert_same_rows(fact.read(), rows)
     assert work.bytes_shuffled < LINES * 32
+
+
+def test_a_drift_audit_shuffles_no_id_of_a_line_that_came_once(spark, tmp_path):
+    orders, lines = (rows.toArrow().to_pylist() for rows in sales(spark, 0, LINES, night=3))
+    folder = write_exports(tmp_path, raw_orders=orders, raw_order_items=lines)
+    warehouse = Warehouse(Exports(spark, folder), f"{tmp_path}/warehouse")
+    totals = (f"{LINES}L AS total_lines", "1L AS total_orders", f"{LINES}L AS total_items", "1D AS total_amount_usd")
+    warehouse.tables["agg_daily_sales"].overwrite(spark.range(1).selectExpr("DATE '1970-01-01' AS sale_date", *totals))
+    with measured(spark, tmp_path / "log") as work:
+        assert [row.sale_date for row in warehouse.drift().collect()] == [date(1970, 1, 1)]
+    assert work.bytes_shuffled < ALL_IDS / 4

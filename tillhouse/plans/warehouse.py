@@ -121,7 +121,8 @@ class Warehouse:
 
     def drift(self) -> DataFrame:
         """The days on which the stored daily sales differ from what bronze says now."""
-        rebuilt = DAILY_SALES.summarise(sales_lines(Deliveries.in_bronze(self.bronze)))
+        deliveries = Deliveries.of(self.bronze.orders, self.bronze.order_items, sift=True)
+        rebuilt = DAILY_SALES.summarise(sales_lines(deliveries))
         return aggregate_drift(self.read(DAILY_SALES.name), rebuilt, DAILY_SALES.keys)
 
     def backfill_customers(self, user_extracts: DataFrame) -> None:
