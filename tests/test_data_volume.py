@@ -7,13 +7,14 @@ import pytest
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import write_exports
 from tests.support.work import measured
-from tillhouse.models.facts import FactTable, rework_affected_orders
+from tillhouse.models.facts import FactTable, SalesFact, restate_dimensions, rework_affected_orders
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.rules import run_rules, unique
 from tillhouse.session import default_settings
 from tillhouse.sources.exports import Exports
+from tillhouse.sources.landing import LandingZone
 from tillhouse.storage.table import StoredTable
 
 LINES = 3000
@@ -105,3 +106,30 @@ def test_a_drift_audit_shuffles_no_id_of_a_line_that_came_once(spark, tmp_path):
     with measured(spark, tmp_path / "log") as work:
         assert [row.sale_date for row in warehouse.drift().collect()] == [date(1970, 1, 1)]
     assert work.bytes_shuffled < ALL_IDS / 4
+
+
+def fact_builder(spark, category="'tools'"):
+    customers = spark.range(1, 2).selectExpr("id AS user_id", "id AS customer_key", "true AS is_current")
+    columns = ("id AS product_id", "md5(string(id)) AS product_key", f"{category} AS category")
+    return SalesFact(customers, spark.range(50).selectExpr(*columns))
+
+
+def test_a_new_category_shuffles_only_the_lines_of_its_product(spark, tmp_path):
+    fact, deliveries = FactTable(spark, f"{tmp_path}/fact"), Deliveries.of(*sales(spark, 0, LINES, night=1))
+    fact.overwrite(fact_builder(spark)(deliveries))
+    changed = fact_builder(spark, "if(id = 7, 'toys', 'tools')")
+    with measured(spark, tmp_path / "log") as work:
+        restate_dimensions(fact, changed, fact.partitions())
+    assert_same_rows(fact.read(), changed(deliveries))
+    assert work.bytes_shuffled < ALL_IDS / 4
+
+
+def test_a_compressed_zone_gives_its_lines_back_from_several_small_files(spark, tmp_path):
+    columns = ("DATE '2026-02-01' AS dt", "id AS line_id", "repeat(' ', 100) || id AS line")
+    lines = spark.range(30_000, numPartitions=1).selectExpr(*columns)
+    zone = LandingZone(spark, f"{tmp_path}/landing", numbered=True, compressed=True)
+    with measured(spark, tmp_path / "log") as work:
+        zone.write("notes", lines)
+    assert_same_rows(zone.read("notes").select(lines.columns), lines)
+    assert len(zone.read("notes").inputFiles()) == 2
+    assert work.bytes_written < 30_000 * 25

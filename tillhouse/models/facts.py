@@ -17,6 +17,7 @@ from tillhouse.functions.dates import greatest_micros
 from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, of_other_orders
 from tillhouse.models.dimensions import restore_product_keys, shorten_product_keys
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
+from tillhouse.operators.bloom import split_among
 from tillhouse.operators.joins import having_key, spread_join
 from tillhouse.operators.latest import rows_after
 from tillhouse.operators.merge import merge_staged
@@ -100,6 +101,15 @@ class SalesFact:
         rows = spread_join(rows, self._customer_keys().withColumnsRenamed(fresh), "user_id", "left")
         return rows.withColumns({name: F.coalesce(name, fresh[name]) for name in fresh}).select(facts.columns)
 
+    def split_outdated(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that ``restated`` may change, and those that it would not. Neither are shuffled."""
+        marked = facts.withColumn("keyless", F.expr("customer_key IS NULL OR product_key IS NULL"))
+        stored = marked.selectExpr("product_id", "keyless", "category AS stored_category").distinct()
+        compared = stored.join(self._product_keys(), "product_id", "left")
+        outdated = compared.where("keyless OR NOT (category <=> stored_category)")
+        due, current = split_among(marked, outdated, ["product_id", "keyless"])
+        return due.drop("keyless"), current.drop("keyless")
+
     def changes_since(self, earlier: "SalesFact") -> DataFrame:
         """As ``member``, the products that came, went or changed category, and the users who have appeared."""
         products = self._product_keys().union(earlier._product_keys()).groupBy("product_id", "category").count()
@@ -134,7 +144,8 @@ def outdated_periods(table: FactTable, build: SalesFact, earlier: SalesFact) ->
 def restate_dimensions(table: FactTable, build: SalesFact, periods: Collection[Partition] | None, **state: Any) -> None:
     """Bring the ``outdated_periods`` in line with the builder's dimensions in one commit, without reading bronze."""
     if periods:
-        table.replace_partitions(build.restated(table.read_partitions(periods)), periods, **state)
+        due, staying = build.split_outdated(table.read_partitions(periods))
+        table.replace_partitions(build.restated(due), periods, staying, **state)
     elif periods is not None and state:
         table.record(**state)
 
@@ -238,7 +249,7 @@ def rework_affected_orders(
             rebuilt = _with_first_keys(rebuilt, of_orders(stored, order_refs))
         kept, staying = of_other_orders(stored, order_refs)
         if outdated:
-            others = staying.unionByName(table.read_partitions(set(outdated) - touched))
-            kept, staying = build.restated(kept.unionByName(others)), None
+            due, staying = build.split_outdated(staying.unionByName(table.read_partitions(set(outdated) - touched)))
+            kept = build.restated(kept.unionByName(due))
             touched.update(outdated)
         table.replace_partitions(rebuilt.unionByName(kept), touched, staying, merged=None, **reached, **state)

@@ -28,7 +28,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "nightly")
     warehouse = Warehouse(BronzeStore(spark, run.path).adopt(data_dir), run.path)
-    zone = LandingZone(spark, run / "landing", numbered=True)
+    zone = LandingZone(spark, run / "landing", numbered=True, compressed=True)
     side_by_side(
         spark,
         lambda: warehouse.run("setup", Refresh.FULL, test=False),

@@ -18,18 +18,23 @@ type Feed = Entity | str
 
 _TEXT_SCHEMA = "value string, dt date"
 
+# One task reads a whole gzip file, so each is kept short.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "20000"}
+
 
 @dataclass(frozen=True)
 class LandingZone:
     """Landed files under ``root``.
 
     In a ``numbered`` zone each line is preceded by its ``line_id`` and a tab. That keeps the
-    order of an archive whose lines are spread over many part files.
+    order of an archive whose lines are spread over many part files. A ``compressed`` zone writes
+    gzip files; any zone reads both kinds.
     """
 
     spark: SparkSession
     root: str
     numbered: bool = False
+    compressed: bool = False
 
     def folder(self, feed: Feed) -> str:
         """The feed's folder. Its name is escaped, so no name can point outside the zone."""
@@ -56,6 +61,8 @@ class LandingZone:
         """Land ``line`` by ``dt``, replacing the days that ``lines`` holds and no other."""
         text = F.concat_ws("\t", "line_id", "line") if self.numbered else F.col("line")
         writer = lines.select(text.alias("value"), "dt").write.partitionBy("dt")
+        if self.compressed:
+            writer = writer.options(**_GZIP_OPTIONS)
         writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").text(self.folder(feed))
 
     def restore(self, archive: DataFrame, feeds: Iterable[Feed]) -> "LandingZone":
