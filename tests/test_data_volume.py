@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import write_exports
 from tests.support.work import measured
-from tillhouse.models.facts import FactTable, SalesFact, restate_dimensions, rework_affected_orders
+from tillhouse.models.facts import FactTable, SalesFact, key_changes, restate_dimensions, rework_affected_orders
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.warehouse import Warehouse
@@ -133,3 +133,11 @@ def test_a_compressed_zone_gives_its_lines_back_from_several_small_files(spark,
     assert_same_rows(zone.read("notes").select(lines.columns), lines)
     assert len(zone.read("notes").inputFiles()) == 2
     assert work.bytes_written < 30_000 * 25
+
+
+def test_keys_are_compared_without_shuffling_the_usual_product_keys(spark, tmp_path):
+    earlier = keyed_lines(spark, "decode(id, 1, NULL, 2, '', md5(string(id)))").where("product_id > 0")
+    with measured(spark, tmp_path / "log") as work:
+        actions = by_key(key_changes(keyed_lines(spark), earlier), "product_id", "product_action")
+    assert actions == dict.fromkeys(range(LINES), "kept") | {0: "new", 1: "filled", 2: "repointed"}
+    assert work.bytes_shuffled < 2 * LINES * 32

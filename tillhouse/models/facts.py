@@ -169,12 +169,14 @@ def key_changes(facts: DataFrame, earlier: DataFrame) -> DataFrame:
 
     def action(dimension: str) -> str:
         return f"""CASE WHEN stored IS NULL THEN 'new'
-                        WHEN stored.{dimension}_key <=> {dimension}_key THEN 'kept'
-                        WHEN stored.{dimension}_key IS NULL THEN 'filled'
+                        WHEN stored_{dimension}_key <=> {dimension}_key THEN 'kept'
+                        WHEN stored_{dimension}_key IS NULL THEN 'filled'
                         ELSE 'repointed' END AS {dimension}_action"""
 
-    stored = earlier.select("order_item_id", F.struct(*FIRST_LOADED_COLUMNS).alias("stored"))
-    return facts.join(stored, "order_item_id", "left").selectExpr(
+    compared = (f"{name} AS stored_{name}" for name in ("product_id", *FIRST_LOADED_COLUMNS))
+    stored = shorten_product_keys(earlier).selectExpr("order_item_id", "true AS stored", *compared)
+    both = restore_product_keys(shorten_product_keys(facts).join(stored, "order_item_id", "left"))
+    return restore_product_keys(both, "stored_product_key", "stored_product_id").selectExpr(
         "order_item_id", "user_id", "customer_key", action("customer"), "product_id", "product_key", action("product")
     )
 
