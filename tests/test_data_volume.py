@@ -10,6 +10,7 @@ from tests.support.work import measured
 from tillhouse.models.facts import FactTable, SalesFact, key_changes, restate_dimensions, rework_affected_orders
 from tillhouse.models.sales import Deliveries, sales_lines
 from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.merge import merge_into
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.rules import run_rules, unique
 from tillhouse.session import default_settings
@@ -141,3 +142,14 @@ def test_keys_are_compared_without_shuffling_the_usual_product_keys(spark, tmp_p
         actions = by_key(key_changes(keyed_lines(spark), earlier), "product_id", "product_action")
     assert actions == dict.fromkeys(range(LINES), "kept") | {0: "new", 1: "filled", 2: "repointed"}
     assert work.bytes_shuffled < 2 * LINES * 32
+
+
+def test_a_merge_shuffles_only_the_stored_rows_that_it_matches(spark, tmp_path):
+    rows = spark.range(LINES).selectExpr("nullif(id, 1) AS id", f"{LONG_ID} AS text", "if(id = 1, 'a', 'b') AS part")
+    table = StoredTable(spark, f"{tmp_path}/table", "part")
+    table.overwrite(rows)
+    changes = spark.range(-1, 3).selectExpr("int(nullif(id, 1)) AS id", "'new' AS text", "'a' AS part")
+    with measured(spark, tmp_path / "log") as work:
+        merge_into(table, changes, ["id"])
+    assert_same_rows(table.read(), rows.where("id > 2").union(changes))
+    assert work.bytes_shuffled < ALL_IDS / 4

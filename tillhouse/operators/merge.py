@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import narrowed_for_join
+from tillhouse.operators.bloom import narrowed_for_join, split_among
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import staged
@@ -76,11 +76,20 @@ def merge_staged(
         table.overwrite(merged, **state)
         return
 
+    # Equal keys only hash alike if they are of one type, so each side takes on the types of their union.
+    changes = table.read_partitions([]).unionByName(changes)
+
+    def widened(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(changes.limit(0), allowMissingColumns=True)
+
     def matched(stored: DataFrame) -> DataFrame:
-        return null_safe_join(narrowed_for_join(stored, changes, keys), changes.select(*keys), keys, "left_semi")
+        near = narrowed_for_join(widened(stored), changes, keys)
+        return null_safe_join(near, changes.select(*keys), keys, "left_semi")
 
     touched, _ = side_by_side(
         table.spark, lambda: table.partitions_with(matched, candidates), lambda: require_unique(changes, keys)
     )
     table.compact()
-    table.replace_partitions(upsert(table.read_partitions(touched), changes, keys, update), touched, **state)
+    near, staying = split_among(widened(table.read_partitions(touched)), changes, keys)
+    updates, inserts = split_among(changes, near, keys)
+    table.replace_partitions(upsert(near, updates, keys, update).unionByName(inserts), touched, staying, **state)
