@@ -153,3 +153,13 @@ def test_a_merge_shuffles_only_the_stored_rows_that_it_matches(spark, tmp_path):
         merge_into(table, changes, ["id"])
     assert_same_rows(table.read(), rows.where("id > 2").union(changes))
     assert work.bytes_shuffled < ALL_IDS / 4
+
+
+def test_new_lines_are_shuffled_only_by_product_order_and_day(spark, tmp_path):
+    fact, build, first = FactTable(spark, f"{tmp_path}/fact"), fact_builder(spark), sales(spark, 0, 3, night=1)
+    rework_affected_orders(fact, *first, build)
+    both = two_nights(first, sales(spark, 0, LINES, night=2))
+    with measured(spark, tmp_path / "log") as work:
+        rework_affected_orders(fact, *both, build)
+    assert_same_rows(fact.read(), build(Deliveries.of(*both)))
+    assert work.bytes_shuffled < ALL_IDS * 3.9

@@ -160,8 +160,9 @@ def _with_first_keys(rebuilt: DataFrame, replaced: DataFrame) -> DataFrame:
         "customer_key": F.expr("coalesce(if(stored.user_id = user_id, stored.customer_key, NULL), customer_key)"),
         "product_key": F.expr("coalesce(product_key, if(stored.product_id = product_id, stored.product_key, NULL))"),
     }
-    joined = rebuilt.join(replaced.select("order_item_id", first), "order_item_id", "left")
-    return joined.withColumns(keys).select(rebuilt.columns)
+    known, new = split_among(rebuilt, replaced, ["order_item_id"])
+    joined = known.join(replaced.select("order_item_id", first), "order_item_id", "left")
+    return joined.withColumns(keys).select(rebuilt.columns).union(new)
 
 
 def key_changes(facts: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -248,7 +249,9 @@ def rework_affected_orders(
         touched = table.partitions_with(lambda facts: of_orders(facts, order_refs), candidates)
         stored, rebuilt = table.read_partitions(touched), build(deliveries)
         if touched and "customer_key" in rebuilt.columns:
-            rebuilt = _with_first_keys(rebuilt, of_orders(stored, order_refs))
+            replaced = of_orders(stored, order_refs)
+            keys = replaced.select("order_item_id", "user_id", "product_id", *FIRST_LOADED_COLUMNS)
+            rebuilt = _with_first_keys(rebuilt, stage(keys))
         kept, staying = of_other_orders(stored, order_refs)
         if outdated:
             due, staying = build.split_outdated(staying.unionByName(table.read_partitions(set(outdated) - touched)))
