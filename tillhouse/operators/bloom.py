@@ -45,6 +45,18 @@ def split_repeated(rows: DataFrame, key: str, among: DataFrame | None = None) ->
     return again.drop("_digest"), once.drop("_digest")
 
 
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows.exceptAll(others)`` for tables that mostly agree. Rows that cancel out move as 128 bits of hash."""
+    # The hash skips nulls, so it is also told where they stand.
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    digests = {"_forward": F.xxhash64(*values), "_backward": F.xxhash64(*reversed(values))}
+    ours, theirs = rows.withColumns(digests), others.withColumns(digests)
+    signed = ours.select(*digests, F.lit(1).alias("sign")).union(theirs.select(*digests, F.lit(-1)))
+    surplus = signed.groupBy(*digests).agg(F.sum("sign").alias("balance")).where("balance > 0")
+    ours, theirs = (possibly_among(side, surplus, list(digests)).drop(*digests) for side in (ours, theirs))
+    return ours.exceptAll(theirs)
+
+
 def narrowed_for_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin rows out before an exact join with ``wanted``, unless that join needs no shuffle anyway."""
     is_broadcast = estimated_bytes(wanted.select(*keys)) <= min(BROADCAST_BYTES, broadcast_limit(rows.sparkSession))

@@ -1,6 +1,6 @@
 """The stored bronze tables and the loader that fills them from the landing zone."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime
 from itertools import chain
 from typing import Any, NamedTuple
@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, micros
+from tillhouse.operators.bloom import surplus_rows
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import concurrently, small_table
+from tillhouse.session import concurrently, default_settings, small_table
 from tillhouse.sources.entities import ENTITIES, SALES_ENTITIES, Entity
 from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.sources.json_forms import BLANK, bad_lines, good_lines, parse_lines
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.ledger import DELIVERY_COLUMNS, FileChanges, FileLedger, Ledger, content_signature
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Partition, StoredTable, distinct_values, has_value, no_rows_sql
+from tillhouse.storage.table import (
+    COPY_SETTINGS,
+    Partition,
+    StoredTable,
+    distinct_values,
+    gathered_values,
+    has_value,
+    no_rows_sql,
+)
 
 
 class LineCounts(NamedTuple):
@@ -101,8 +110,8 @@ class BronzeStore(Bronze):
     def load(self, zone: LandingZone, entity: Entity, through: date | None = None) -> None:
         """Load the entity's days that are new or whose files have changed, optionally only up to a day.
 
-        All of them are parsed in one pass. A day with the same lines as before changes nothing,
-        whatever its files are called. Otherwise sales go file by file: a new file is appended, one
+        A day with the same lines as before changes nothing, whatever its files are called. All other
+        days are parsed in one pass. Their sales go file by file: a new file is appended, one
         with its old content is skipped, and one that has changed or gone gives up its earlier rows.
         For a full extract, the newest day that has good lines replaces the table, unless the table
         already holds a newer one.
@@ -111,10 +120,10 @@ class BronzeStore(Bronze):
         ledger = Ledger.of(table, zone, entity, through)
         if not ledger.pending:
             return
-        lines = zone.read(entity, ledger.pending).withColumn("line_hash", F.xxhash64("line"))
-        with cached(parse_lines(lines, entity)) as parsed:
-            counts = _count_lines(parsed, ledger.pending)
-            counts = {day: c for day, c in counts.items() if c.content != ledger.entries.get(day, {}).get("content")}
+        days = _changed_days(zone, entity, ledger)
+        lines = _hashed_lines(zone, entity, days)
+        with default_settings(self.spark, COPY_SETTINGS), cached(parse_lines(lines, entity)) as parsed:
+            counts = _count_lines(parsed, days)
             loaded_at = next_load_time(table)
             notes = {day: {"content": c.content, "good": c.good, "loaded_at": loaded_at} for day, c in counts.items()}
             state = {"days": ledger.with_pending_loaded(notes), "loaded_at": loaded_at}
@@ -142,22 +151,22 @@ class BronzeStore(Bronze):
         return small_table(self.spark, entries, f"entity string, dt date, {counts}, rows_in_table long")
 
     def _replace_files(self, entity: Entity, rows: DataFrame, files: FileChanges, state: dict[str, Any]) -> None:
-        """Only days with a superseded file are rewritten.
+        """Only days with a superseded file are rewritten, and only days that came in small pieces are shuffled.
 
         Rows that a day had before retention emptied its folder are not on the ledger, and stay.
         """
         table = self.stored[entity]
-        rewritten = set()
+        rewritten, kept = set(), None
         if "files" in table.state:
             rows = spread_join(rows, files.fresh, DELIVERY_COLUMNS, "left_semi")
             rewritten = distinct_values(files.superseded, "dt")
         if rewritten:
             stored = table.read_partitions(rewritten)
             replaced, kept = (spread_join(stored, files.superseded, DELIVERY_COLUMNS, how) for how in ("semi", "anti"))
-            gone = replaced.select(*entity.columns, "dt").exceptAll(rows.select(*entity.columns, "dt"))
+            replacing = rows.where(has_value("dt", rewritten))
+            gone = surplus_rows(replaced.select(*entity.columns, "dt"), replacing.select(*entity.columns, "dt"))
             self.withdrawals[entity].append(gone.withColumn("loaded_at", instant(state["loaded_at"])))
-            rows = rows.unionByName(kept)
-        table.replace_partitions(rows, rewritten, **state, files=files.version)
+        table.replace_partitions(rows, rewritten, kept, gathered_values(rows, "dt"), **state, files=files.version)
 
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
@@ -197,6 +206,20 @@ def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int) -> DataFrame:
     return rows.withColumn("loaded_at", instant(loaded_at))
 
 
+def _hashed_lines(zone: LandingZone, entity: Entity, days: Collection[str]) -> DataFrame:
+    return zone.read(entity, days).withColumn("line_hash", F.xxhash64("line"))
+
+
+def _changed_days(zone: LandingZone, entity: Entity, ledger: Ledger) -> set[str]:
+    """The pending days that are new or have other lines than on record. Nothing is parsed or kept to tell."""
+    known = {day: ledger.entries[day].get("content") for day in ledger.pending if day in ledger.entries}
+    if not known:
+        return set(ledger.pending)
+    by_day = _hashed_lines(zone, entity, known).groupBy(F.col("dt").cast("string"))
+    landed = dict(by_day.agg(content_signature()).collect())
+    return {day for day in ledger.pending if landed.get(day, LineCounts().content) != known.get(day)}
+
+
 def _count_lines(parsed: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
     reason = F.col("reason")
     counted = parsed.groupBy(F.col("dt").cast("string")).agg(

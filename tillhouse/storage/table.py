@@ -47,6 +47,9 @@ FILES_PER_MERGE = 16
 # A task sorts what it copies by partition, so it gets no more compressed rows than it can sort in memory.
 COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
+# A partition that is written without a shuffle may have one further file for this many rows.
+ROWS_PER_EXTRA_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -69,6 +72,13 @@ def distinct_values(rows: DataFrame, column: str) -> set[Partition]:
     return {row[0] for row in rows.selectExpr(f"CAST({column} AS string)").distinct().collect()}
 
 
+def gathered_values(rows: DataFrame, column: str) -> set[Partition]:
+    """The values of a partition column whose rows lie in so few tasks that each of them may write a file."""
+    placed = rows.selectExpr(f"CAST({column} AS string) AS value", "spark_partition_id() AS task")
+    spread = placed.groupBy("value").agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("size"))
+    return {row.value for row in spread.where(f"tasks <= 1 + size DIV {ROWS_PER_EXTRA_FILE}").collect()}
+
+
 def has_value(column: ColumnOrName, values: Collection[Partition]) -> Column:
     """Whether a partition column holds one of the values; null matches None."""
     texts = sorted(NULL_PARTITION if value is None else value for value in values)
@@ -177,28 +187,35 @@ class StoredTable:
         self._write(rows, lambda folder: True, state)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], staying: DataFrame | None = None, **state: Any
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        staying: DataFrame | None = None,
+        gathered: Collection[Partition] = (),
+        **state: Any,
     ) -> None:
         """Drop the named partitions and add the rows, which may also fall into other partitions.
 
         ``staying`` are further rows, filtered from a scan of those partitions. They are laid out already,
-        and are only shuffled where a partition's files have piled up.
+        and are only shuffled where a partition's files have piled up. Those of ``rows`` that fall into
+        ``gathered`` partitions are written by the tasks that hold them.
         """
 
         def keep(folder: str) -> bool:
             return partition_of(folder) not in partitions
 
+        stored = self._to_layout(rows)
         if staying is None or not partitions:
-            self._write(rows, keep, state)
+            self._store(self._arranged(stored, gathered), keep, state)
             return
-        stored, staying = self._to_layout(rows), self._to_layout(staying)
+        staying = self._to_layout(staying)
         uris = self.read_partitions(partitions).inputFiles()
         piles = Counter(partition_of(unquote(uri.rpartition("/")[0])) for uri in uris)
         if due := [partition for partition, count in piles.items() if count >= FILES_PER_MERGE]:
             is_due = has_value(self.partition_by, due)
             stored, staying = stored.unionByName(staying.where(is_due)), staying.where(~is_due)
         with default_settings(stored.sparkSession, COPY_SETTINGS):
-            self._store(self._gathered(stored).unionByName(staying), keep, state)
+            self._store(self._arranged(stored, set(gathered) - set(due)).unionByName(staying), keep, state)
 
     def compact(self, condense: Condenser | None = None) -> None:
         """Rewrite, in one job, the partitions whose folders have piled up. A table without partitions is one."""
@@ -225,9 +242,15 @@ class StoredTable:
         """Rebalancing gathers each partition into few files yet splits an oversized one."""
         return stored.hint("rebalance", self.partition_by)
 
+    def _arranged(self, stored: DataFrame, gathered: Collection[Partition] = ()) -> DataFrame:
+        """The rows as they are to be spread over tasks. Partitions that are ``gathered`` already stay in place."""
+        if not gathered:
+            return self._gathered(stored) if self.partition_by else stored
+        in_place = has_value(self.partition_by, gathered)
+        return self._gathered(stored.where(~in_place)).unionByName(stored.where(in_place))
+
     def _write(self, rows: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
-        stored = self._to_layout(rows)
-        self._store(self._gathered(stored) if self.partition_by else stored, keep, state)
+        self._store(self._arranged(self._to_layout(rows)), keep, state)
 
     def _store(self, stored: DataFrame, keep: Callable[[str], bool], state: dict[str, Any]) -> None:
         """Write laid-out rows as they are spread over tasks, and commit them with the folders to ``keep``."""
