@@ -6,6 +6,7 @@ with one hash only cause some needless rework.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ def _times(deliveries: DataFrame) -> list[Column]:
     return [F.col(arrival_column(deliveries)).alias("arrival"), F.col("ingestion_ts")]
 
 
+def _line_entries(lines: DataFrame) -> DataFrame:
+    return lines.select(F.xxhash64("order_item_id").alias("line_ref"), order_ref(), *_times(lines))
+
+
 def newest_arrivals(orders: DataFrame, lines: DataFrame) -> Positions:
     """The positions of those of the two that have any rows, in one job."""
     arrivals = {
@@ -56,6 +61,23 @@ def newest_arrivals(orders: DataFrame, lines: DataFrame) -> Positions:
     return dict(stack(arrivals, "name").groupBy("name").max("arrival").collect())
 
 
+@dataclass(frozen=True)
+class Overview:
+    """What a new fact and its index both need to know of all deliveries, so that it is found only once.
+
+    ``resent_lines`` has the ids and times of every delivery of the lines that came more than once, and of a few others.
+    """
+
+    reached: Positions
+    resent_lines: DataFrame
+
+    @classmethod
+    def of(cls, orders: DataFrame, lines: DataFrame, stage: Stage) -> "Overview":
+        columns = dict.fromkeys(["order_item_id", "order_id", "ingestion_ts", arrival_column(lines)])
+        resent, _ = split_repeated(lines.select(*columns), "order_item_id")
+        return cls(*side_by_side(lines.sparkSession, lambda: newest_arrivals(orders, lines), lambda: stage(resent)))
+
+
 class DeliveryIndex:
     """``lines`` has the order that each delivery of a line named. ``orders`` has every arrival that affects an order.
 
@@ -68,7 +90,9 @@ class DeliveryIndex:
         self.lines = KeyedTable(spark, f"{path}/lines", "line_ref")
         self.orders = KeyedTable(spark, f"{path}/orders", "order_ref")
 
-    def catch_up(self, orders: DataFrame, lines: DataFrame, afresh: bool = False) -> Positions:
+    def catch_up(
+        self, orders: DataFrame, lines: DataFrame, afresh: bool = False, overview: Overview | None = None
+    ) -> Positions:
         """Index the deliveries that are new to it, or all ``afresh``, and say how far that is.
 
         A repeated entry does no harm, so a stop between the two tables needs no repair.
@@ -77,10 +101,10 @@ class DeliveryIndex:
         indexed = NO_POSITIONS if afresh else self.orders.state
         new_orders = rows_after(orders, arrival_column(orders), indexed["orders_through"])
         new_lines = rows_after(lines, arrival_column(lines), indexed["lines_through"])
-        named = new_lines.select(F.xxhash64("order_item_id").alias("line_ref"), order_ref(), *_times(lines))
+        named = _line_entries(new_lines)
         reached, earlier = side_by_side(
             self.spark,
-            lambda: indexed | newest_arrivals(new_orders, new_lines),
+            lambda: indexed | (overview.reached if overview else newest_arrivals(new_orders, new_lines)),
             lambda: named.limit(0) if afresh else self.lines.lookup(named),
         )
         if reached == indexed and not afresh:
@@ -88,13 +112,14 @@ class DeliveryIndex:
 
         write = KeyedTable.overwrite if afresh else KeyedTable.append
         write(self.lines, named.union(earlier.distinct()))
-        histories = self.lines.read_last_write()
-        resent, _ = split_repeated(histories, "line_ref")
-        # Taken as delivered, where an order's lines tend to lie together and collapse before the shuffle.
-        _, sent_once = split_repeated(named, "line_ref", histories)
+        if overview:
+            resent = _line_entries(overview.resent_lines)
+        else:
+            resent, _ = split_repeated(self.lines.read_last_write(), "line_ref")
         ever_named = resent.select("line_ref", "order_ref").dropna().distinct()
         by_resent = spread_join(resent.drop("order_ref").distinct(), ever_named, "line_ref")
-        by_lines = by_resent.unionByName(sent_once.where("order_ref IS NOT NULL")).drop("line_ref")
+        # Taken as delivered, where an order's lines tend to lie together and collapse before the shuffle.
+        by_lines = by_resent.unionByName(named.where("order_ref IS NOT NULL")).drop("line_ref")
         by_headers = new_orders.select(order_ref(), *_times(orders), utc_date("order_date").alias("sale_date"))
         entries = by_headers.withColumn("is_header", F.lit(True)).unionByName(
             by_lines.withColumn("is_header", F.lit(False)), allowMissingColumns=True

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import greatest_micros
-from tillhouse.models.delivery_index import NO_POSITIONS, DeliveryIndex, newest_arrivals, of_orders, of_other_orders
+from tillhouse.models.delivery_index import (
+    NO_POSITIONS,
+    DeliveryIndex,
+    Overview,
+    newest_arrivals,
+    of_orders,
+    of_other_orders,
+)
 from tillhouse.models.dimensions import restore_product_keys, shorten_product_keys
 from tillhouse.models.sales import Deliveries, allocate_usd, latest_lines, latest_orders
 from tillhouse.operators.bloom import split_among
@@ -84,7 +91,7 @@ class SalesFact:
         order_columns = ("user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts")
         line_columns = ("product_id", "quantity", "unit_price", "discount_pct", "final_price", "ingestion_ts")
         headers = latest_orders(deliveries.orders, *order_columns, sift=deliveries.sift)
-        lines = latest_lines(deliveries.lines, *line_columns, sift=deliveries.sift)
+        lines = latest_lines(deliveries.lines, *line_columns, sift=deliveries.sift, resent=deliveries.resent_lines)
         products = shorten_product_keys(self._product_keys())
         facts = allocate_usd(
             spread_join(headers, self._customer_keys(), "user_id", "left"),
@@ -182,21 +189,33 @@ def key_changes(facts: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
+def rebuild_fact(
+    table: FactTable,
+    orders: DataFrame,
+    lines: DataFrame,
+    build: FactBuilder,
+    overview: Overview | None = None,
+    **state: Any,
+) -> None:
     """Replace the fact, and note how far the deliveries have been read."""
+    resent_lines = overview.resent_lines if overview else None
     rows, reached = side_by_side(
-        table.spark, lambda: build(Deliveries.of(orders, lines, sift=True)), lambda: newest_arrivals(orders, lines)
+        table.spark,
+        lambda: build(Deliveries.of(orders, lines, sift=True, resent_lines=resent_lines)),
+        lambda: overview.reached if overview else newest_arrivals(orders, lines),
     )
     table.overwrite(rows, merged=None, **NO_POSITIONS | reached, **state)
 
 
 def start_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: FactBuilder, **state: Any) -> None:
     """Rebuild the fact and index its deliveries, so that the next refresh reads only what is new."""
-    side_by_side(
-        table.spark,
-        lambda: rebuild_fact(table, orders, lines, build, **state),
-        lambda: table.index.catch_up(orders, lines, afresh=True),
-    )
+    with staging_area(table.spark) as stage:
+        overview = Overview.of(orders, lines, stage)
+        side_by_side(
+            table.spark,
+            lambda: rebuild_fact(table, orders, lines, build, overview, **state),
+            lambda: table.index.catch_up(orders, lines, afresh=True, overview=overview),
+        )
 
 
 def merge_above_high_water_mark(table: FactTable, orders: DataFrame, lines: DataFrame, build: SalesFact) -> None:

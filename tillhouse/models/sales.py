@@ -35,17 +35,21 @@ def lines_of_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
 class Deliveries:
     """Order and line rows as delivered, and the few ``huge_orders`` whose lines would swamp a task.
 
-    ``sift`` is passed on to ``latest_rows``. It trades a shuffle of all lines for scans.
+    ``sift`` is passed on to ``latest_rows``. It trades a shuffle of all lines for scans, and for one
+    less if the ``resent_lines`` have been found already.
     """
 
     orders: DataFrame
     lines: DataFrame
     huge_orders: Sequence[str]
     sift: bool = False
+    resent_lines: DataFrame | None = None
 
     @classmethod
-    def of(cls, orders: DataFrame, lines: DataFrame, sift: bool = False) -> "Deliveries":
-        return cls(orders, lines, hot_keys(lines, "order_id"), sift)
+    def of(
+        cls, orders: DataFrame, lines: DataFrame, sift: bool = False, resent_lines: DataFrame | None = None
+    ) -> "Deliveries":
+        return cls(orders, lines, hot_keys(lines, "order_id"), sift, resent_lines)
 
     @classmethod
     def in_bronze(cls, bronze: Bronze) -> "Deliveries":
@@ -60,9 +64,9 @@ def latest_orders(orders: DataFrame, *columns: str, sift: bool = False) -> DataF
     return headers
 
 
-def latest_lines(lines: DataFrame, *columns: str, sift: bool = False) -> DataFrame:
+def latest_lines(lines: DataFrame, *columns: str, sift: bool = False, resent: DataFrame | None = None) -> DataFrame:
     """``order_item_id``, ``order_id`` and the named columns of each line."""
-    return latest_rows(lines, "order_item_id", ["order_id", *columns], sift)
+    return latest_rows(lines, "order_item_id", ["order_id", *columns], sift, resent)
 
 
 def _match_by_shuffle(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -100,7 +104,9 @@ def sales_lines(
 ) -> DataFrame:
     """One row per line whose order exists, with the named columns and ``final_price_usd``."""
     headers = latest_orders(deliveries.orders, "total_amount_usd", *order_columns)
-    lines = latest_lines(deliveries.lines, "final_price", *line_columns, sift=deliveries.sift)
+    lines = latest_lines(
+        deliveries.lines, "final_price", *line_columns, sift=deliveries.sift, resent=deliveries.resent_lines
+    )
     return allocate_usd(headers, lines, deliveries.huge_orders)
 
 

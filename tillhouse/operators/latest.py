@@ -53,15 +53,18 @@ def rows_during(rows: DataFrame, column: str, hours: Iterable[int]) -> DataFrame
     return rows.where(" OR ".join(spans) or "false")
 
 
-def latest_rows(rows: DataFrame, key: str, columns: Collection[str], sift: bool = False) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, key: str, columns: Collection[str], sift: bool = False, resent: DataFrame | None = None
+) -> DataFrame:
     """The key and the given columns of each key's most recent delivery.
 
     Spark applies the rank limit in each input partition before the shuffle, so a key delivered
     millions of times costs one row per partition. With ``sift``, keys that were delivered only once
     skip the shuffle. That takes two more scans, and pays for wide rows that go on by another key.
+    One of them is spared by ``resent``, which has a row for every delivery of the keys that repeat.
     """
     if sift:
-        again, once = split_repeated(rows, key)
+        again, once = split_repeated(rows, key, resent)
         return latest_rows(again, key, columns).union(once.selectExpr(key, *columns))
     newest_first = [F.desc(name) for name in ("ingestion_ts", *lineage_columns(rows))]
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
