@@ -1,12 +1,14 @@
 """How often the fact's loads read their tables, and what they make of odd rows. All rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import at, frame, line, order
 from tests.support.work import measured
 from tests.test_data_volume import LINES, fact_builder, sales, two_nights
 from tillhouse.functions.dates import micros
 from tillhouse.models.delivery_index import DeliveryIndex, of_orders
-from tillhouse.models.facts import FactTable, start_fact
+from tillhouse.models.facts import FactTable, merge_above_high_water_mark, start_fact
 from tillhouse.models.sales import Deliveries
 from tillhouse.sources.entities import ORDER_ITEMS, ORDERS
 from tillhouse.storage.scratch import materialize
@@ -42,3 +44,28 @@ def test_a_first_build_indexes_copied_moved_and_unnamed_lines(spark, tmp_path):
     assert_same_rows(fact.index.orders.read(), alone.orders.read())
     affected = fact.index.affected_since(dict.fromkeys(reached, micros(at("2025-08-03"))))
     assert {row.order_id for row in of_orders(orders, affected).collect()} == {"a", "b", "c"}
+
+
+def test_a_merge_finds_its_work_without_rereading_the_index_or_the_fact(spark, tmp_path):
+    early, late = sales(spark, 0, LINES, night=1)[0], sales(spark, 0, LINES, night=3)[1]
+    first = [materialize(rows) for rows in two_nights((early, late), sales(spark, LINES, LINES + 3, night=2))]
+    both = two_nights(first, sales(spark, LINES + 3, LINES + 6, night=4))
+    redated = "if(ingestion_ts > timestamp_seconds(86400), ingestion_ts, order_date)"
+    first[0], both[0] = (orders.withColumn("order_date", F.expr(redated)) for orders in (first[0], both[0]))
+    fact, build = FactTable(spark, f"{tmp_path}/fact"), fact_builder(spark)
+    merge_above_high_water_mark(fact, *first, build)
+    with measured(spark, tmp_path / "log") as work:
+        merge_above_high_water_mark(fact, *both, build)
+    assert_same_rows(fact.read(), build(Deliveries.of(*both)))
+    assert work.rows_read < 1.5 * LINES
+
+
+def test_the_mark_is_an_older_row_if_the_newest_orders_have_no_lines(spark, tmp_path):
+    headers = [order("a", "2025-08-02", None), order("b", "2025-08-03", None), order(None, "2025-08-03", None)]
+    first = [line("a1", "a", "2025-08-02")]
+    later = [line("a2", "a", "2025-08-04"), *[line("b1", "b", "2025-08-04")] * 2, line("stray", None, "2025-08-04")]
+    orders, fact = frame(spark, ORDERS, headers), FactTable(spark, f"{tmp_path}/fact")
+    for lines in (first, first + later, first + later):
+        merge_above_high_water_mark(fact, orders, frame(spark, ORDER_ITEMS, lines), fact_builder(spark))
+    assert sorted(row.order_item_id for row in fact.read().collect()) == ["a1", "b1"]
+    assert fact.state["merged"]["mark"] == micros(at("2025-08-03"))

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import greatest_micros
+from tillhouse.functions.dates import greatest_micros, instant
 from tillhouse.models.delivery_index import (
     NO_POSITIONS,
     DeliveryIndex,
@@ -218,6 +218,13 @@ def start_fact(table: FactTable, orders: DataFrame, lines: DataFrame, build: Fac
         )
 
 
+def _newest_ingestion(table: FactTable) -> int | None:
+    """The fact's greatest ``ingestion_ts``. Older files are only read if the last load of orders left no row."""
+    facts, last_load = table.read(), table.state.get("orders_through")
+    newest = last_load and greatest_micros(facts.where(F.col("ingestion_ts") >= instant(last_load)), "ingestion_ts")
+    return newest or greatest_micros(facts, "ingestion_ts")
+
+
 def merge_above_high_water_mark(table: FactTable, orders: DataFrame, lines: DataFrame, build: SalesFact) -> None:
     """Merge the lines that, like their order, were ingested after the fact's newest row.
 
@@ -225,13 +232,14 @@ def merge_above_high_water_mark(table: FactTable, orders: DataFrame, lines: Data
     new mark is committed with the rows, so only the first merge after another refresh scans for it.
     """
     merged = table.state.get("merged") or table.state
-    mark = merged.get("mark") or (greatest_micros(table.read(), "ingestion_ts") if table.exists() else None)
+    mark = merged.get("mark") or (_newest_ingestion(table) if table.exists() else None)
     if mark is None:
         start_fact(table, orders, lines, build)
         return
     reached = table.index.catch_up(orders, lines)
     with staging_area(table.spark) as stage:
-        deliveries, days = table.index.deliveries_of(table.index.affected_since(merged), orders, lines, stage)
+        order_refs = stage(table.index.affected_since(merged).distinct())
+        deliveries, days = table.index.deliveries_of(order_refs, orders, lines, stage)
         new = replace(deliveries, orders=rows_after(deliveries.orders, "ingestion_ts", mark))
         changes = stage(build(new, lines_after=mark))
         update = [name for name in changes.columns if name not in FIRST_LOADED_COLUMNS]
