@@ -15,6 +15,7 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     bytes_written: int = 0
+    stages: int = 0
 
 
 @contextmanager
@@ -37,6 +38,7 @@ def measured(spark: SparkSession, log_folder: Path) -> Iterator[Work]:
         context.removeSparkListener(logger)
         logger.stop()
     for event in map(json.loads, (log_folder / "events").read_text().splitlines()):
+        work.stages += event["Event"] == "SparkListenerStageCompleted"
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

bronze_redelivered_files: work out a load's bookkeeping once

Symptom: Every load went over its parsed lines again and again, and read the stored rows of a corrected day four times.
Evidence: The block ranks, the superseded files and the hashes of withdrawn rows were lazy plans that each consumer ran again; the ranks alone were computed up to seven times in one load.
Fix: Set these three aside once per load. Day counts, file signatures and line order all come from one summary of the blocks, and only days with bad lines are scanned for the quarantine. On a cluster the loader now needs spark.checkpoint.dir, as the models do.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1903 -> 1998 s, shuffle 2.82 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 34.19 -> 15.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8261 -> 7575 s, shuffle 17.07 -> 15.97 GB, spill 0.00 -> 0.00 GB, read 210.76 -> 94.41 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 558 -> 558 MB; with hot keys, at 1 GB of input CPU 2033 -> 1749 s, shuffle 2.80 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 15.27 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import broadcast_limit, estimated_bytes
+from tillhouse.storage.scratch import Stage
 
 # The most rows, of two longs each, that the broadcast can have.
 FILTER_WORDS = 2**22
@@ -45,14 +46,17 @@ def split_repeated(rows: DataFrame, key: str, among: DataFrame | None = None) ->
     return again.drop("_digest"), once.drop("_digest")
 
 
-def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """``rows.exceptAll(others)`` for tables that mostly agree. Rows that cancel out move as 128 bits of hash."""
+def surplus_rows(rows: DataFrame, others: DataFrame, stage: Stage = lambda rows: rows) -> DataFrame:
+    """``rows.exceptAll(others)`` for tables that mostly agree. Rows that cancel out move as 128 bits of hash.
+
+    ``stage`` sets the hashes that are left over aside. Spark would find them once per side if a side is cached.
+    """
     # The hash skips nulls, so it is also told where they stand.
     values = [*rows.columns, *map(F.isnull, rows.columns)]
     digests = {"_forward": F.xxhash64(*values), "_backward": F.xxhash64(*reversed(values))}
     ours, theirs = rows.withColumns(digests), others.withColumns(digests)
     signed = ours.select(*digests, F.lit(1).alias("sign")).union(theirs.select(*digests, F.lit(-1)))
-    surplus = signed.groupBy(*digests).agg(F.sum("sign").alias("balance")).where("balance > 0")
+    surplus = stage(signed.groupBy(*digests).agg(F.sum("sign").alias("balance")).where("balance > 0"))
     ours, theirs = (possibly_among(side, surplus, list(digests)).drop(*digests) for side in (ours, theirs))
     return ours.exceptAll(theirs)
 

@@ -1,7 +1,8 @@
 """The stored bronze tables and the loader that fills them from the landing zone."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, date, datetime
+from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 
@@ -17,7 +18,7 @@ from tillhouse.sources.exports import Bronze, Exports
 from tillhouse.sources.json_forms import BLANK, bad_lines, good_lines, parse_lines
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.ledger import DELIVERY_COLUMNS, FileChanges, FileLedger, Ledger, content_signature
-from tillhouse.storage.scratch import cached
+from tillhouse.storage.scratch import Stage, cached, staging_area
 from tillhouse.storage.table import (
     COPY_SETTINGS,
     Partition,
@@ -122,22 +123,29 @@ class BronzeStore(Bronze):
             return
         days = _changed_days(zone, entity, ledger)
         lines = _hashed_lines(zone, entity, days)
-        with default_settings(self.spark, COPY_SETTINGS), cached(parse_lines(lines, entity)) as parsed:
-            counts = _count_lines(parsed, days)
+        with (
+            default_settings(self.spark, COPY_SETTINGS),
+            cached(parse_lines(lines, entity)) as parsed,
+            staging_area(self.spark) as stage,
+        ):
+            blocks = stage(zone.ranked(_summarise_blocks(parsed)))
+            counts = _count_lines(blocks, days)
             loaded_at = next_load_time(table)
             notes = {day: {"content": c.content, "good": c.good, "loaded_at": loaded_at} for day, c in counts.items()}
             state = {"days": ledger.with_pending_loaded(notes), "loaded_at": loaded_at}
             if not counts:
                 table.record(**state, log=[])
                 return
-            parsed = zone.in_file_order(parsed.where(has_value("dt", counts)))
-            self.quarantine[entity].replace_partitions(bad_lines(parsed), counts)
-            rows = table_rows(parsed, entity, loaded_at)
+            in_file_order = partial(zone.in_file_order, blocks=blocks)
+            has_bad_lines = has_value("dt", [day for day, c in counts.items() if c.bad])
+            self.quarantine[entity].replace_partitions(bad_lines(in_file_order(parsed.where(has_bad_lines))), counts)
+            rows = table_rows(parsed.where(has_value("dt", counts)), entity, loaded_at, "block")
             if entity.full_extract:
-                _replace_extract(table, rows, counts, state)
+                _replace_extract(table, in_file_order(rows), counts, state)
             else:
-                files = self.files[entity].advance(table.state.get("files"), ledger.entries, counts, parsed, loaded_at)
-                self._replace_files(entity, rows, files, state | _sales_log(table, counts, ledger))
+                files = self.files[entity].advance(table.state.get("files"), ledger.entries, counts, blocks, loaded_at)
+                state |= _sales_log(table, counts, ledger)
+                self._replace_files(entity, rows, files, in_file_order, stage, state)
 
     def load_log(self, loads: int | None = None) -> DataFrame:
         """One row for each day that a load took in, accounting for every line of it; of all or the last ``loads``."""
@@ -150,7 +158,15 @@ class BronzeStore(Bronze):
         counts = "total_lines long, blank_lines long, good_lines long, bad_lines long"
         return small_table(self.spark, entries, f"entity string, dt date, {counts}, rows_in_table long")
 
-    def _replace_files(self, entity: Entity, rows: DataFrame, files: FileChanges, state: dict[str, Any]) -> None:
+    def _replace_files(
+        self,
+        entity: Entity,
+        rows: DataFrame,
+        files: FileChanges,
+        in_file_order: Callable[[DataFrame], DataFrame],
+        stage: Stage,
+        state: dict[str, Any],
+    ) -> None:
         """Only days with a superseded file are rewritten, and only days that came in small pieces are shuffled.
 
         Rows that a day had before retention emptied its folder are not on the ledger, and stay.
@@ -159,14 +175,16 @@ class BronzeStore(Bronze):
         rewritten, kept = set(), None
         if "files" in table.state:
             rows = spread_join(rows, files.fresh, DELIVERY_COLUMNS, "left_semi")
-            rewritten = distinct_values(files.superseded, "dt")
+            superseded = stage(files.superseded)
+            rewritten = distinct_values(superseded, "dt")
         if rewritten:
             stored = table.read_partitions(rewritten)
-            replaced, kept = (spread_join(stored, files.superseded, DELIVERY_COLUMNS, how) for how in ("semi", "anti"))
+            replaced, kept = (spread_join(stored, superseded, DELIVERY_COLUMNS, how) for how in ("semi", "anti"))
             replacing = rows.where(has_value("dt", rewritten))
-            gone = surplus_rows(replaced.select(*entity.columns, "dt"), replacing.select(*entity.columns, "dt"))
+            gone = surplus_rows(replaced.select(*entity.columns, "dt"), replacing.select(*entity.columns, "dt"), stage)
             self.withdrawals[entity].append(gone.withColumn("loaded_at", instant(state["loaded_at"])))
-        table.replace_partitions(rows, rewritten, kept, gathered_values(rows, "dt"), **state, files=files.version)
+        gathered = gathered_values(rows, "dt")
+        table.replace_partitions(in_file_order(rows), rewritten, kept, gathered, **state, files=files.version)
 
     def _history(self, entity: Entity) -> Exports | None:
         folder = self.stored[entity].state.get("history")
@@ -200,9 +218,9 @@ def next_load_time(table: StoredTable) -> int:
     return max(micros(datetime.now(UTC)), table.state.get("loaded_at", 0) + 1)
 
 
-def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int) -> DataFrame:
+def table_rows(parsed: DataFrame, entity: Entity, loaded_at: int, *more_columns: str) -> DataFrame:
     """The good lines as rows of the entity's bronze table."""
-    rows = good_lines(parsed).selectExpr(*entity.columns, "dt", "file_name", "line_id")
+    rows = good_lines(parsed).selectExpr(*entity.columns, "dt", "file_name", "line_id", *more_columns)
     return rows.withColumn("loaded_at", instant(loaded_at))
 
 
@@ -220,10 +238,20 @@ def _changed_days(zone: LandingZone, entity: Entity, ledger: Ledger) -> set[str]
     return {day for day in ledger.pending if landed.get(day, LineCounts().content) != known.get(day)}
 
 
-def _count_lines(parsed: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
+def _summarise_blocks(parsed: DataFrame) -> DataFrame:
+    """The ``LineCounts`` of each scanned block, which add up to those of its file and of its day."""
     reason = F.col("reason")
-    counted = parsed.groupBy(F.col("dt").cast("string")).agg(
-        F.count_if(reason == BLANK), F.count_if(reason.isNull()), F.count_if(reason != BLANK), content_signature()
+    return parsed.groupBy("dt", "file_name", "block").agg(
+        F.count_if(reason == BLANK).alias("blank"),
+        F.count_if(reason.isNull()).alias("good"),
+        F.count_if(reason != BLANK).alias("bad"),
+        content_signature(),
+    )
+
+
+def _count_lines(blocks: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
+    counted = blocks.groupBy(F.col("dt").cast("string")).agg(
+        F.sum("blank"), F.sum("good"), F.sum("bad"), content_signature("content")
     )
     return dict.fromkeys(sorted(days), LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
 

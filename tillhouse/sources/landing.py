@@ -95,15 +95,22 @@ class LandingZone:
             line_id, line = F.monotonically_increasing_id(), F.col("value")
         return text.select("dt", "file_name", "block", line_id.alias("line_id"), line.alias("line"))
 
-    def in_file_order(self, lines: DataFrame) -> DataFrame:
+    def ranked(self, blocks: DataFrame) -> DataFrame:
+        """Add the ``rank`` of each ``block`` in file order, unless the lines bring their own numbers."""
+        return blocks if self.numbered else blocks.withColumn("rank", F.row_number().over(Window.orderBy("block")))
+
+    def in_file_order(self, lines: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
         """Renumber cached lines so that ``line_id`` rises with the day, the file's name and the place in the file.
 
         Spark scans blocks by size, so a position in the scan only orders the lines of one block.
         There are as many blocks as scan tasks have, which bounds the window and the broadcast.
+        Every use of the result ranks them again, unless the ``blocks`` are given already ``ranked``.
         """
         if self.numbered:
             return lines.drop("block")
-        ranks = lines.select("block").distinct().withColumn("rank", F.row_number().over(Window.orderBy("block")))
+        if blocks is None:
+            blocks = self.ranked(lines.select("block").distinct())
+        ranks = blocks.select("block", "rank")
         line_id = F.col("rank") * 2**POSITION_BITS + F.col("line_id") % 2**POSITION_BITS
         return lines.join(F.broadcast(ranks), "block").withColumn("line_id", line_id).drop("block", "rank")
 

@@ -17,9 +17,12 @@ from tillhouse.storage.table import StoredTable, has_value
 DELIVERY_COLUMNS = ("dt", "file_name", "loaded_at")
 
 
-def content_signature() -> Column:
-    """An aggregate over ``line_hash`` that ignores the order of the lines, but not their repeats."""
-    return F.sum(F.col("line_hash").cast("decimal(28)")).cast("string").alias("content")
+def content_signature(parts: str = "line_hash") -> Column:
+    """An aggregate that ignores the order of the lines, but not their repeats.
+
+    ``parts`` is a column of the lines' hashes, or of the signatures of groups of them.
+    """
+    return F.sum(F.col(parts).cast("decimal(38)")).cast("string").alias("content")
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,15 @@ class FileLedger:
         return self.table.read(version)
 
     def advance(
-        self, version: int | None, known_days: Collection[str], days: Collection[str], lines: DataFrame, loaded_at: int
+        self, version: int | None, known_days: Collection[str], days: Collection[str], blocks: DataFrame, loaded_at: int
     ) -> FileChanges:
-        """Record that some ``days`` now consist of these ``lines``, and say which of their files that changes.
+        """Record that some ``days`` now consist of these ``blocks`` of lines, and say which of their files that changes.
 
         A file with its old content keeps its load time. Days that are no longer known drop out.
         """
         recorded = self.read(version).where(has_value("dt", known_days))
         earlier, identity = recorded.where(has_value("dt", days)), ["dt", "file_name", "content"]
-        landed = lines.groupBy("dt", "file_name").agg(content_signature()).join(earlier, identity, "left")
+        landed = blocks.groupBy("dt", "file_name").agg(content_signature("content")).join(earlier, identity, "left")
         stamped = landed.withColumn("loaded_at", F.coalesce("loaded_at", instant(loaded_at)))
         self.table.overwrite(stamped.unionByName(recorded.where(~has_value("dt", days))).hint("rebalance"))
         current = self.table.read()
