@@ -40,5 +40,24 @@ def test_rules_on_one_key_share_one_tally(spark, tmp_path):
     assert work.rows_shuffled < 2100
 
 
+def test_unique_texts_are_tallied_in_the_same_scan_as_the_other_rules(spark, tmp_path):
+    spark.range(1000).selectExpr("string(id % 990) AS id").write.parquet(f"{tmp_path}/ids")
+    tables = {"ids": spark.read.parquet(f"{tmp_path}/ids")}
+    with measured(spark, tmp_path / "log") as work:
+        report = run_rules(tables, [unique("ids", "id"), not_null("ids", "id")])
+    assert [outcome.failures for outcome in report.outcomes] == [10, 0]
+    assert work.rows_read <= 2000
+
+
+def test_sifting_one_column_hides_no_row_from_other_rules(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES ('a', 'x', 'a'), ('a', 'y', 'p'), ('', NULL, 'q'), ('', 'z', NULL),
+                                (NULL, 'z', 'q'), (NULL, NULL, NULL), ('b', 'a', 'r') AS t(id, code, status)"""
+    )
+    rules = [unique("t", "id"), unique("t", "code"), not_null("t", "id"), accepted_values("t", "status", ["a"])]
+    assert [outcome.failures for outcome in run_rules({"t": rows}, rules).outcomes] == [2, 1, 2, 3]
+    assert run_rules({"t": rows.limit(0)}, rules).passed
+
+
 def test_a_clean_table_passes(spark):
     assert run_rules({"numbers": spark.range(5)}, [unique("numbers", "id"), not_null("numbers", "id")]).passed

@@ -8,7 +8,7 @@ million keys. Beyond that it lets ever more rows through, which costs time but n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import broadcast_limit, estimated_bytes
@@ -22,27 +22,46 @@ BROADCAST_BYTES = 10 * 2**20
 
 
 def possibly_among(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS, inverse: bool = False
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    words: int = FILTER_WORDS,
+    inverse: bool = False,
+    exempt: Column | None = None,
 ) -> DataFrame:
-    """The rows whose key is in ``wanted``, and all the rows of a few other keys; if ``inverse``, just the rest."""
+    """The rows whose key is in ``wanted``, and all the rows of a few other keys; if ``inverse``, just the rest.
+
+    Rows for which ``exempt`` is true pass the filter whatever their key.
+    """
     digest = f"xxhash64({', '.join(keys)})"
     word = f"pmod({digest}, {words})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52))
     bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
     passes = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
-    return rows.join(F.broadcast(bloom), passes, "left_anti" if inverse else "left_semi")
+    if exempt is None:
+        return rows.join(F.broadcast(bloom), passes, "left_anti" if inverse else "left_semi")
+    passed = F.col("_word").isNotNull() | exempt.eqNullSafe(True)
+    return rows.join(F.broadcast(bloom), passes, "left").where(~passed if inverse else passed).drop(*bloom.columns)
 
 
-def split_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], exempt: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in ``wanted``, and those whose key surely is not. Neither are shuffled."""
-    return possibly_among(rows, wanted, keys), possibly_among(rows, wanted, keys, inverse=True)
+    near = possibly_among(rows, wanted, keys, exempt=exempt)
+    return near, possibly_among(rows, wanted, keys, inverse=True, exempt=exempt)
 
 
-def split_repeated(rows: DataFrame, key: str, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur again, in them or ``among`` others, and the rest. Only hashes are shuffled."""
+def split_repeated(
+    rows: DataFrame, key: str, among: DataFrame | None = None, exempt: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, in them or ``among`` others, and the rest. Only hashes are shuffled.
+
+    Rows that are ``exempt`` always go with the former.
+    """
     digest = F.xxhash64(key).alias("_digest")
     repeated = (rows if among is None else among).groupBy(digest).count().where("count > 1")
-    again, once = split_among(rows.select("*", digest), repeated, ["_digest"])
+    again, once = split_among(rows.select("*", digest), repeated, ["_digest"], exempt)
     return again.drop("_digest"), once.drop("_digest")
 
 

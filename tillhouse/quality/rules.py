@@ -135,7 +135,7 @@ def tally(
     Each table is scanned once, and a value is shuffled once however many rules judge it. It keeps
     its type, in the one value column of that type. Values are tallied on the map side first, so a
     hot key, in a child or a parent, is one row per partition. Texts of which ``repeats_only`` matter
-    are sifted by their hashes in scans of their own, and most of those that occur once are left out.
+    first have their hashes counted in a scan of their own, and most of those that occur once are left out.
     """
     values_of, types = defaultdict(list), {}
     for name, value in chain(*domains):
@@ -145,17 +145,22 @@ def tally(
     kinds = [types[domain[0]] if len({types[source] for source in domain}) == 1 else "string" for domain in domains]
     columns = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(kinds))}
 
-    cells, scans = defaultdict(list), []
+    cells, sifted = defaultdict(list), defaultdict(list)
     for number, (domain, own_kind) in enumerate(zip(domains, kinds)):
         for place, (name, value) in enumerate(domain):
             typed = (f"CAST({value if kind == own_kind else 'NULL'} AS {kind}) AS {columns[kind]}" for kind in columns)
-            cell = f"struct({number} AS domain, {place} AS place, {', '.join(typed)})"
+            cells[name].append(f"struct({number} AS domain, {place} AS place, {', '.join(typed)})")
             if (name, value) in repeats_only and own_kind == "string":
-                again, _ = split_repeated(tables[name].withColumn("_value", F.expr(value)), "_value")
-                scans.append(again.selectExpr(f"inline(array({cell}))"))
-            else:
-                cells[name].append(cell)
-    scans += (tables[name].selectExpr(f"inline(array({', '.join(row)}))") for name, row in cells.items())
+                sifted[name].append((number, value))
+
+    def scan(name: str) -> DataFrame:
+        found = tables[name].selectExpr(f"inline(array({', '.join(cells[name])}))")
+        for number, value in sifted[name]:
+            texts = tables[name].selectExpr(f"{value} AS {columns['string']}")
+            found, _ = split_repeated(found, columns["string"], texts, exempt=F.col("domain") != number)
+        return found
+
+    scans = map(scan, cells)
     values = reduce(DataFrame.union, scans).where(" OR ".join(f"{name} IS NOT NULL" for name in columns.values()))
     counts = (F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in range(max(map(len, domains))))
     return values.groupBy("domain", *columns.values()).agg(*counts)
