@@ -69,3 +69,27 @@ def test_the_mark_is_an_older_row_if_the_newest_orders_have_no_lines(spark, tmp_
         merge_above_high_water_mark(fact, orders, frame(spark, ORDER_ITEMS, lines), fact_builder(spark))
     assert sorted(row.order_item_id for row in fact.read().collect()) == ["a1", "b1"]
     assert fact.state["merged"]["mark"] == micros(at("2025-08-03"))
+
+
+def test_a_merge_scans_a_file_of_old_and_new_lines_once_to_index_them(spark, tmp_path):
+    first = sales(spark, 0, LINES, night=1)
+    both = [materialize(rows.coalesce(1)) for rows in two_nights(first, sales(spark, LINES, LINES + 90, night=2))]
+    fact, build = FactTable(spark, f"{tmp_path}/fact"), fact_builder(spark)
+    merge_above_high_water_mark(fact, *first, build)
+    with measured(spark, tmp_path / "log") as work:
+        merge_above_high_water_mark(fact, *both, build)
+    assert_same_rows(fact.read(), build(Deliveries.of(*both)))
+    assert work.rows_read < 10 * LINES
+
+
+def test_staging_the_new_lines_changes_no_entry_of_the_index(spark, tmp_path):
+    orders = frame(spark, ORDERS, [order(name, "2025-08-02", None) for name in ("a", "b", None)])
+    first = [line("moved", "a", "2025-08-02"), line(None, "a", "2025-08-02")]
+    later = [*[line("moved", "b", "2025-08-04")] * 2, line("stray", None, "2025-08-05"), line(None, "b", "2025-08-04")]
+    direct, staged = (DeliveryIndex(spark, f"{tmp_path}/{name}") for name in ("direct", "staged"))
+    for deliveries in (first, first + later, first + later):
+        lines = frame(spark, ORDER_ITEMS, deliveries)
+        assert staged.catch_up(orders, lines, stage=materialize) == direct.catch_up(orders, lines)
+    assert staged.orders.state["lines_through"] == micros(at("2025-08-05"))
+    assert_same_rows(staged.lines.read(), direct.lines.read())
+    assert_same_rows(staged.orders.read(), direct.orders.read())

@@ -91,20 +91,26 @@ class DeliveryIndex:
         self.orders = KeyedTable(spark, f"{path}/orders", "order_ref")
 
     def catch_up(
-        self, orders: DataFrame, lines: DataFrame, afresh: bool = False, overview: Overview | None = None
+        self,
+        orders: DataFrame,
+        lines: DataFrame,
+        afresh: bool = False,
+        overview: Overview | None = None,
+        stage: Stage = lambda rows: rows,
     ) -> Positions:
         """Index the deliveries that are new to it, or all ``afresh``, and say how far that is.
 
         A repeated entry does no harm, so a stop between the two tables needs no repair.
+        The entries of the new lines are used five times. If ``stage`` sets them aside, ``lines`` are scanned once.
         """
         afresh = afresh or not self.orders.exists()
         indexed = NO_POSITIONS if afresh else self.orders.state
         new_orders = rows_after(orders, arrival_column(orders), indexed["orders_through"])
-        new_lines = rows_after(lines, arrival_column(lines), indexed["lines_through"])
-        named = _line_entries(new_lines)
+        named = stage(_line_entries(rows_after(lines, arrival_column(lines), indexed["lines_through"])))
+        line_arrivals = named.select(F.col("arrival").alias(arrival_column(lines)))
         reached, earlier = side_by_side(
             self.spark,
-            lambda: indexed | (overview.reached if overview else newest_arrivals(new_orders, new_lines)),
+            lambda: indexed | (overview.reached if overview else newest_arrivals(new_orders, line_arrivals)),
             lambda: named.limit(0) if afresh else self.lines.lookup(named),
         )
         if reached == indexed and not afresh:

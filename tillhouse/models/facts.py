@@ -236,8 +236,8 @@ def merge_above_high_water_mark(table: FactTable, orders: DataFrame, lines: Data
     if mark is None:
         start_fact(table, orders, lines, build)
         return
-    reached = table.index.catch_up(orders, lines)
     with staging_area(table.spark) as stage:
+        reached = table.index.catch_up(orders, lines, stage=stage)
         order_refs = stage(table.index.affected_since(merged).distinct())
         deliveries, days = table.index.deliveries_of(order_refs, orders, lines, stage)
         new = replace(deliveries, orders=rows_after(deliveries.orders, "ingestion_ts", mark))
