@@ -6,7 +6,7 @@ from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, micros
@@ -128,7 +128,7 @@ class BronzeStore(Bronze):
             cached(parse_lines(lines, entity)) as parsed,
             staging_area(self.spark) as stage,
         ):
-            blocks = stage(zone.ranked(_summarise_blocks(parsed)))
+            blocks = _summarise_blocks(zone, parsed, stage)
             counts = _count_lines(blocks, days)
             loaded_at = next_load_time(table)
             notes = {day: {"content": c.content, "good": c.good, "loaded_at": loaded_at} for day, c in counts.items()}
@@ -238,21 +238,26 @@ def _changed_days(zone: LandingZone, entity: Entity, ledger: Ledger) -> set[str]
     return {day for day in ledger.pending if landed.get(day, LineCounts().content) != known.get(day)}
 
 
-def _summarise_blocks(parsed: DataFrame) -> DataFrame:
-    """The ``LineCounts`` of each scanned block, which add up to those of its file and of its day."""
+def _summed_counts() -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in ("blank", "good", "bad")), content_signature("content")]
+
+
+def _summarise_blocks(zone: LandingZone, parsed: DataFrame, stage: Stage) -> DataFrame:
+    """The rank and the ``LineCounts`` of each scanned block, which add up to those of its file and of its day.
+
+    A numbered zone has nothing to rank, so a summary would not repay its job. There each line stands for itself.
+    """
     reason = F.col("reason")
-    return parsed.groupBy("dt", "file_name", "block").agg(
-        F.count_if(reason == BLANK).alias("blank"),
-        F.count_if(reason.isNull()).alias("good"),
-        F.count_if(reason != BLANK).alias("bad"),
-        content_signature(),
-    )
+    kinds = {"blank": reason == BLANK, "good": reason.isNull(), "bad": reason != BLANK}
+    counts = (F.when(is_kind, 1).otherwise(0).alias(name) for name, is_kind in kinds.items())
+    lines = parsed.select("dt", "file_name", "block", *counts, F.col("line_hash").alias("content"))
+    if zone.numbered:
+        return lines
+    return stage(zone.ranked(lines.groupBy("dt", "file_name", "block").agg(*_summed_counts())))
 
 
 def _count_lines(blocks: DataFrame, days: Iterable[str]) -> dict[str, LineCounts]:
-    counted = blocks.groupBy(F.col("dt").cast("string")).agg(
-        F.sum("blank"), F.sum("good"), F.sum("bad"), content_signature("content")
-    )
+    counted = blocks.groupBy(F.col("dt").cast("string")).agg(*_summed_counts())
     return dict.fromkeys(sorted(days), LineCounts()) | {day: LineCounts(*counts) for day, *counts in counted.collect()}
 
 
